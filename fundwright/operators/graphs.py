@@ -101,7 +101,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         even = F.lit((total - passed_on) / count).alias("score")
         start = ranks.select("node", "outgoing", F.col("score").alias("before"), even)
         for _ in range(STEPS_PER_PASS):
-            sent = links.join(ranks, "node").selectExpr("target AS node", "score * share AS score")
+            sent = lookup_join(links, ranks, ["node"]).selectExpr(
+                "target AS node", "score * share AS score"
+            )
             ranks = aggregate(
                 start.unionByName(sent, allowMissingColumns=True),
                 ["node"],

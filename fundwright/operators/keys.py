@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
+from fundwright.operators.intermediate import materialize, measured
 from fundwright.operators.joins import key_sample, lookup_join
 
 ID_SERIES = 4096
@@ -57,6 +57,7 @@ def translate_ids(
     own ids and the first unmatched kind in `missing_kind`.
     """
     kinds = {**required, **(optional or {})}
+    pairs = materialize(pairs.where(F.col("kind").isin(*kinds.values())))
     matched, sample = rows, key_sample(rows)
     for column, kind in kinds.items():
         ids = pairs.where(f"kind = {text_literal(kind)}").selectExpr(

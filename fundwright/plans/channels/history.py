@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import measured
+from fundwright.operators.intervals import common_periods
 from fundwright.operators.joins import as_of_join, key_sample, lookup_join
 from fundwright.operators.sequences import with_previous
 from fundwright.sources.warehouse import Warehouse, of_kind
@@ -70,6 +71,15 @@ def specialist_coverage(warehouse: Warehouse) -> DataFrame:
     return covered.select(*columns).distinct()
 
 
+def policy_timeline(assignments: DataFrame, policy_versions: DataFrame) -> DataFrame:
+    """The periods in which a policy had both a given broker and a given wrap fund."""
+    versions = policy_versions.drop("policy_creation_date")
+    periods = common_periods(assignments.distinct(), versions, ["policy_id"])
+    return periods.select(
+        "policy_id", "version_id", "broker_id", "start_date", "end_date", "wrap_fund_name"
+    ).distinct()
+
+
 def _assigned_channels(warehouse: Warehouse) -> DataFrame:
     assignments = warehouse.table("policy_broker")
     terms = _flag_known(consultant_terms(warehouse), warehouse, "consultant").selectExpr(

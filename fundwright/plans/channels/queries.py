@@ -25,6 +25,17 @@ def specialist_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return history.specialist_coverage(Warehouse(spark, folder))
 
 
+def policy_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each policy's broker history and wrap fund history, cut into common periods."""
+    warehouse = Warehouse(spark, folder)
+    return history.policy_timeline(warehouse.table("policy_broker"), warehouse.table("policy_attrs"))
+
+
+def transitions_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Every move of a policy out of the channel, whatever its date and the policy's age."""
+    return transfers.transfers_out_of(Warehouse(spark, folder), CHANNEL_LEFT)
+
+
 def transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The money that young policies moved before and after they left the channel."""
     return transfers.transfer_flows(Warehouse(spark, folder), REPORT_DATE, CHANNEL_LEFT)

@@ -1,14 +1,7 @@
+-- uses: parsed_messages
 -- The outcome of routing every message, whatever its state.
-WITH parsed AS (
-    SELECT message_id, message_state, enqueued_time, dead_letter_reason,
-           replace(replace(try(decode(body)), '''', '"'), '""""', '""') AS text,
-           if(json_valid(text), text, NULL) AS event,
-           event ->> 'eventType' AS incoming_type,
-           coalesce(nullif(regexp_extract((event ->> 'subject')[34:], '(?s).*/'), ''), '/')
-               AS folder
-    FROM queue_messages),
-judged AS (
-    SELECT parsed.*,
+WITH judged AS (
+    SELECT parsed_messages.*,
            CASE WHEN json_type(event) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                 WHEN incoming_type = 'pipeline_queue_trigger' THEN NULL
                 WHEN incoming_type IS DISTINCT FROM 'Microsoft.Storage.BlobCreated'
@@ -22,12 +15,12 @@ judged AS (
                 THEN json_merge_patch(event, '{"eventType": "pipeline_event_trigger"}')
                 ELSE json_object(
                     'id', 'I01', 'eventType', 'blob_event_trigger', 'subject', route.subject,
-                    'data', {'source_file_name': split(event ->> '$.data.blobUrl', '/')[-1]},
+                    'data', {'source_file_name': file_name},
                     'dataVersion', json_extract(event, 'dataVersion'),
                     'metadataVersion', json_extract(event, 'metadataVersion'),
                     'eventTime', json_extract(event, 'eventTime'), 'topic', '/topics/warehouse')
            END::VARCHAR AS payload
-    FROM parsed LEFT JOIN lookups route ON route.kind = 'route' AND lookup_key = folder)
+    FROM parsed_messages LEFT JOIN lookups route ON route.kind = 'route' AND lookup_key = folder)
 SELECT message_id, message_state, enqueued_time, dead_letter_reason, reject_reason,
        payload ->> 'eventType' AS event_type,
        if(json_type(payload, 'subject') = 'VARCHAR', payload ->> 'subject', NULL) AS subject,

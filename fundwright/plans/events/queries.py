@@ -79,6 +79,11 @@ def queue_depth(spark: SparkSession, folder: str) -> DataFrame:
     return queues.queue_depth(_messages(spark, folder))
 
 
+def route_by_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder and file that each waiting file event names, and the folder's route, if any."""
+    return queues.waiting_files(_messages(spark, folder), _routes(spark, folder), RULES)
+
+
 def route_trigger_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which waiting subjects no trigger listens to, and which routes and triggers are idle."""
     return queues.subject_coverage(

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from fundwright.functions.json_text import string_field, utf8_text, with_json_object
 from fundwright.operators.grouping import aggregate
 from fundwright.plans.events.logs import event_triggers
-from fundwright.plans.events.routing import RoutingRules, route_messages
+from fundwright.plans.events.routing import (
+    RoutingRules,
+    has_type,
+    read_bodies,
+    route_messages,
+    with_route,
+)
 
 
 def active_messages(messages: DataFrame) -> DataFrame:
@@ -45,6 +51,13 @@ def dead_letter_report(messages: DataFrame) -> DataFrame:
     return letters.distinct().selectExpr("*", "subject IS NOT NULL AS readable")
 
 
+def waiting_files(messages: DataFrame, routes: DataFrame, rules: RoutingRules) -> DataFrame:
+    """The folder, file and route of each waiting file event; a null route is one to be added."""
+    events = read_bodies(active_messages(messages)).where(has_type(rules.file_type))
+    routed = with_route(events, routes, rules)
+    return routed.select("message_id", "folder", "file_name", "route").distinct()
+
+
 def subject_coverage(
     messages: DataFrame, routes: DataFrame, triggers: DataFrame, rules: RoutingRules
 ) -> DataFrame:

@@ -45,28 +45,37 @@ def read_bodies(messages: DataFrame) -> DataFrame:
     return with_json_object(messages.selectExpr("*", f"{repaired} AS text"), "event", "text")
 
 
-def with_file_location(events: DataFrame, rules: RoutingRules) -> DataFrame:
-    """Add the `folder` and `file_name` that each parsed `event` names, if it is about a file."""
+def with_route(events: DataFrame, routes: DataFrame, rules: RoutingRules) -> DataFrame:
+    """Add the `file_name` and `folder` that each parsed `event` names, and that folder's `route`.
+
+    `routes` is a settings table. Folders match exactly, so a route does not cover subfolders.
+    """
     fields = events.selectExpr(
         "*",
         f"substring({string_field('event', 'subject')}, {len(rules.file_subject_prefix) + 1})"
         " AS _path",
         f"{file_name_of(string_field('event', 'data.blobUrl'))} AS file_name",
     )
-    return fields.selectExpr("* EXCEPT (_path)", f"{folder_of('_path')} AS folder")
+    located = fields.selectExpr("* EXCEPT (_path)", f"{folder_of('_path')} AS folder")
+    subjects = routes.where("subject != ''").selectExpr("lookup_key AS folder", "subject AS route")
+    return located.join(F.broadcast(subjects), "folder", "left")
+
+
+def has_type(event_type: str) -> str:
+    """Whether the parsed `event` is of the given type. Never null."""
+    return f"({string_field('event', 'eventType')} <=> {text_literal(event_type)})"
 
 
 def route_messages(messages: DataFrame, routes: DataFrame, rules: RoutingRules) -> DataFrame:
     """Add the `OUTCOME` columns: each message's outgoing event, or only its `reject_reason`.
 
-    A queue trigger gets a new type and is otherwise passed on. A file event is reshaped, with the
-    subject that `routes`, a settings table, gives for exactly its folder.
+    A queue trigger gets a new type and is otherwise passed on. A file event is reshaped, with its
+    folder's route as the subject.
     """
-    subjects = routes.where("subject != ''").selectExpr("lookup_key AS folder", "subject AS route")
-    events = with_file_location(read_bodies(messages), rules).selectExpr(
+    events = with_route(read_bodies(messages), routes, rules).selectExpr(
         "*",
-        f"{string_field('event', 'eventType')} <=> {text_literal(rules.queue_type)} AS is_trigger",
-        f"{string_field('event', 'eventType')} <=> {text_literal(rules.file_type)} AS is_file",
+        f"{has_type(rules.queue_type)} AS is_trigger",
+        f"{has_type(rules.file_type)} AS is_file",
     )
     reason = """CASE WHEN event IS NULL THEN 'unreadable'
                      WHEN is_trigger THEN NULL
@@ -74,7 +83,7 @@ def route_messages(messages: DataFrame, routes: DataFrame, rules: RoutingRules)
                      WHEN folder IS NULL OR file_name IS NULL THEN 'missing_field'
                      WHEN route IS NULL THEN 'no_route'
                 END AS reject_reason"""
-    judged = events.join(F.broadcast(subjects), "folder", "left").selectExpr("*", reason)
+    judged = events.selectExpr("*", reason)
     retagged, reshaped = _retagged(rules), _reshaped(rules)
     outgoing = (
         f"IF(reject_reason IS NULL, IF(is_trigger, {retagged[c]}, {reshaped[c]}), NULL) AS {c}"

@@ -19,6 +19,9 @@ from fundwright.sources.tables import Table
 FUNDS = DimensionSpec("fund_id", tuple(FUND_ATTRIBUTES))
 MESSAGE_LENGTH = 1000
 
+# Loads are named by their batch id behind this prefix, since no folder can have an empty name.
+_LOAD_PREFIX = "batch-"
+_STAGING = f"{SCHEMAS['fund_stage']}, load string"
 _AUDIT = """batch_id string, file_name string, provider string, data_source string,
             table_name string, load_status smallint, added bigint, updated bigint, message string,
             archive_file_name string"""
@@ -73,46 +76,55 @@ class FundLoader:
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: DataFrame) -> None:
-        self.staging = Table(spark, f"{root}/staging", SCHEMAS["fund_stage"], partition="batch_id")
+        self.staging = Table(spark, f"{root}/staging", _STAGING, partition="load")
         self.dimension = Table(spark, f"{root}/dimension", SCHEMAS["fund_attrs"])
         self.audit = Table(spark, f"{root}/audit", _AUDIT)
         self._opening = opening
 
+    def stage(self, rows: DataFrame, delivery: str) -> None:
+        """Add rows of any batches to staging, unless a `delivery` of that name is already in."""
+        self.staging.append(rows.selectExpr("*", f"'{_LOAD_PREFIX}' || batch_id AS load"), delivery)
+
+    def staged(self) -> DataFrame:
+        """The rows that are waiting to be loaded."""
+        return self.staging.read().drop("load")
+
     def versions(self) -> DataFrame:
         """The whole dimension as of the last completed load."""
         return self.dimension.read() if self.dimension.exists() else self._opening
 
     def load(self, request: LoadRequest) -> Status:
         """Load one staged batch. Raises `LoadFailed` last of all if the batch is refused."""
-        batch_id = request.batch_id
-        if batch_id in self.audit.labels():
-            status, message = self.audit.read([batch_id]).select("load_status", "message").first()
+        load = _LOAD_PREFIX + request.batch_id
+        if load in self.audit.labels():
+            status, message = self.audit.read([load]).select("load_status", "message").first()
         else:
-            status, message = self._merge(request)
-            self.audit.append(self._audit_record(request, status, message), batch_id)
-        self.staging.replace_partition(batch_id, None)
+            status, message = self._merge(load, request.atomic)
+            self.audit.append(self._audit_record(request, status, message), load)
+        self.staging.replace_partition(load, None)
         if status == Status.FAILED:
-            raise LoadFailed(f"{batch_id}: {message}")
+            raise LoadFailed(f"{request.batch_id}: {message}")
         return Status(status)
 
     def load_waiting(self, request_for: Callable[[str], LoadRequest]) -> dict[str, Status]:
         """Load all staged batches in order of their ids. A refused one doesn't stop the rest."""
         outcomes = {}
-        for batch_id in self.staging.partitions():
+        for load in self.staging.partitions():
+            batch_id = load.removeprefix(_LOAD_PREFIX)
             try:
                 outcomes[batch_id] = self.load(request_for(batch_id))
             except LoadFailed:
                 outcomes[batch_id] = Status.FAILED
         return outcomes
 
-    def _merge(self, request: LoadRequest) -> tuple[Status, str]:
-        batch = rows_of_batch(self.staging.read(), request.batch_id)
+    def _merge(self, load: str, atomic: bool) -> tuple[Status, str]:
+        batch = self.staging.read().where(f"load = {text_literal(load)}")
         status = Status.PASSED
         if not batch.where("NOT is_valid").isEmpty():
-            status = Status.FAILED if request.atomic else Status.WARNING
+            status = Status.FAILED if atomic else Status.WARNING
         if status != Status.FAILED:
             try:
-                self.dimension.replace(merge_batch(self.versions(), batch, FUNDS), request.batch_id)
+                self.dimension.replace(merge_batch(self.versions(), batch, FUNDS), load)
             except PySparkException as error:
                 # Only bad values are the batch's fault. After anything else it stays staged.
                 if not is_data_error(error):
@@ -139,7 +151,7 @@ class FundLoader:
 
 
 def rows_of_batch(rows: DataFrame, batch_id: str) -> DataFrame:
-    """The rows of one batch. On the staging table this reads that batch's folder only."""
+    """The staged rows, or the stored versions, of one batch."""
     return rows.where(f"batch_id = {text_literal(batch_id)}")
 
 

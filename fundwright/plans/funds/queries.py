@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.defaults import HOUSE_ASSET_MANAGER
 from fundwright.operators import scd2
+from fundwright.operators.intervals import make_contiguous
 from fundwright.plans.funds import checks, history
 from fundwright.plans.funds.loader import (
     FUNDS,
@@ -81,6 +82,50 @@ def fund_reclassification_impact(spark: SparkSession, folder: str) -> DataFrame:
     return checks.reclassified_money(legs, before, after, HOUSE_ASSET_MANAGER)
 
 
+def fund_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The fund dimension with its gaps closed and its overlaps cut, and what was done to each row."""
+    return make_contiguous(Warehouse(spark, folder).table("fund_attrs"), ["fund_id"])
+
+
+def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The one staged row per batch and fund that a load would use."""
+    return scd2.latest_changes(Warehouse(spark, folder).table("fund_stage"), FUNDS)
+
+
+def scd2_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored versions that each waiting batch, loaded alone, would correct or split."""
+    touched = _classified(spark, folder).where("effect IS NOT NULL")
+    return touched.selectExpr("staged_batch_id AS batch_id", "fund_id", "version_id", "effect")
+
+
+def scd2_correct(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that each waiting batch, loaded alone, would patch, as they would become."""
+    return scd2.revised_versions(_classified(spark, folder).where("effect = 'correct'"), FUNDS)
+
+
+def scd2_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that each waiting batch, loaded alone, would split off stored ones."""
+    return scd2.successor_versions(_classified(spark, folder), FUNDS)
+
+
+def scd2_insert_new(spark: SparkSession, folder: str) -> DataFrame:
+    """The first versions that each waiting batch, loaded alone, would give to new funds."""
+    versions, stage = _versions_and_stage(spark, folder)
+    return scd2.first_versions(versions, scd2.latest_changes(stage, FUNDS), FUNDS)
+
+
+def purge_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the next staged batch and read back what is still waiting in staging."""
+    loader = _staged_loader(spark, folder)
+    loader.load(LoadRequest.from_registry(NEXT_BATCH))
+    return loader.staged()
+
+
+def _classified(spark: SparkSession, folder: str) -> DataFrame:
+    versions, stage = _versions_and_stage(spark, folder)
+    return scd2.classify(versions, scd2.latest_changes(stage, FUNDS), FUNDS)
+
+
 def _versions_and_stage(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse(spark, folder)
     return warehouse.table("fund_attrs"), warehouse.table("fund_stage")
@@ -89,5 +134,5 @@ def _versions_and_stage(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 def _staged_loader(spark: SparkSession, folder: str) -> FundLoader:
     versions, stage = _versions_and_stage(spark, folder)
     loader = FundLoader(spark, scratch_folder(spark, "funds"), versions)
-    loader.staging.append(stage, "opening")
+    loader.stage(stage, "opening")
     return loader

@@ -32,6 +32,11 @@ def run_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def running_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of runs that count towards the run limit at the end of the monitored week."""
+    return load.running_count(_logs(spark, folder), MONITOR_AS_OF)
+
+
 def running_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The running and the stale runs at every hour of the monitored week."""
     return load.hourly_counts(_logs(spark, folder), MONITOR_AS_OF, hours=7 * 24)

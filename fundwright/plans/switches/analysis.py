@@ -4,41 +4,71 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.money import money_sum
+from fundwright.functions.money import TOTAL, money_sum
 from fundwright.operators.graphs import page_rank
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize, measured
 from fundwright.operators.intervals import without_overlaps
 from fundwright.operators.joins import as_of_join, key_sample, lookup_join
+from fundwright.operators.sequences import with_running
 from fundwright.plans.switches.pairing import PAIR_KEYS, all_switch_legs, split_by_sign
 from fundwright.plans.switches.portfolios import PORTFOLIO_CODE, model_funds, portfolios
 from fundwright.plans.transactions.codes import manager_class
 from fundwright.sources.warehouse import Warehouse
 
+_TRANSACTION = ["policy_id", "policy_transaction_number"]
+
 
 def unpaired_legs(switch_legs: DataFrame) -> DataFrame:
     """The legs without an opposite leg of equal size in their transaction, and the `reason`.
 
     Legs are never joined to each other: it is enough to know which signs each size occurs with.
     """
-    transaction = ["policy_id", "policy_transaction_number"]
-    columns = [*transaction, "transaction_reference_number", "fund_id", "price_date", "net_amount"]
+    columns = [*_TRANSACTION, "transaction_reference_number", "fund_id", "price_date", "net_amount"]
     legs = switch_legs.where("net_amount != 0").selectExpr(*columns, "abs(net_amount) AS size")
     numbered = legs.where("policy_transaction_number IS NOT NULL")
     sizes = aggregate(
         numbered, PAIR_KEYS, has_in="bool_or(net_amount > 0)", has_out="bool_or(net_amount < 0)"
     )
-    sides = aggregate(sizes, transaction, two_sided="bool_or(has_in) AND bool_or(has_out)")
+    sides = aggregate(sizes, _TRANSACTION, two_sided="bool_or(has_in) AND bool_or(has_out)")
     paired = sizes.where("has_in AND has_out").select(*PAIR_KEYS)
     unpaired = lookup_join(legs, paired, PAIR_KEYS, "left_anti")
     reason = """CASE WHEN policy_transaction_number IS NULL THEN 'no_number'
                      WHEN two_sided THEN 'amount_differs'
                      ELSE 'no_opposite'
                 END AS reason"""
-    explained = lookup_join(unpaired, sides, transaction, "left", sample=key_sample(legs))
+    explained = lookup_join(unpaired, sides, _TRANSACTION, "left", sample=key_sample(legs))
     return explained.selectExpr(*columns, reason)
 
 
+def allocate_unpaired(switch_legs: DataFrame) -> DataFrame:
+    """Follow the money of switches that arrived split or short, from fund to fund.
+
+    The distinct unpaired legs of a transaction are laid end to end on each side, in order of their
+    funds. Two funds exchange the stretch on which they lie side by side. That allocates every cent
+    that both left and arrived, in fewer rows than the transaction has legs.
+    """
+    legs = unpaired_legs(switch_legs).where("reason = 'amount_differs'").distinct()
+    sides = aggregate(
+        legs, [*_TRANSACTION, "net_amount > 0 AS is_in", "fund_id"], size="sum(abs(net_amount))"
+    )
+    laid_out = with_running(sides, [*_TRANSACTION, "is_in"], ["fund_id"], ends=("sum", "size"))
+    stretch = "struct(ends, fund_id)"
+    abreast = with_running(
+        laid_out.selectExpr("*", "ends - size AS begins"),
+        _TRANSACTION,
+        ["begins", "is_in"],
+        giver=("max", f"IF(is_in, NULL, {stretch})"),
+        taker=("max", f"IF(is_in, {stretch}, NULL)"),
+    )
+    return abreast.where("giver.ends > begins AND taker.ends > begins").selectExpr(
+        *_TRANSACTION,
+        "giver.fund_id AS from_fund_id",
+        "taker.fund_id AS to_fund_id",
+        f"CAST(least(giver.ends, taker.ends) - begins AS {TOTAL}) AS allocated",
+    )
+
+
 def category_flows(
     switch_legs: DataFrame, fund_versions: DataFrame, house_asset_manager: str
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from fundwright.functions.dates import day_literal
 from fundwright.functions.money import money_sum
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import measured
 from fundwright.operators.keys import crosswalk, translate_ids
 from fundwright.operators.loading import LINEAGE_SCHEMA
 from fundwright.operators.sequences import with_rank
@@ -70,7 +71,8 @@ def switch_fact(
     pairs = switch_pairs(warehouse, list(batches), settings.manager, settings.house_asset_manager)
     eligible = mart_entities.where(f"kind != 'user' OR {IS_SPECIALIST}")
     ids = crosswalk(warehouse.entities(), eligible)
-    in_mart = translate_ids(pairs, ids, LEG_IDS, _OPTIONAL_IDS).where("missing_kind IS NULL")
+    translated = translate_ids(measured(pairs), ids, LEG_IDS, _OPTIONAL_IDS)
+    in_mart = translated.where("missing_kind IS NULL")
     return in_mart.join(F.broadcast(_batch_list(warehouse.spark, batches)), "month_end").selectExpr(
         "batch_id",
         "true AS is_valid",

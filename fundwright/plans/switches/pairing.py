@@ -49,6 +49,25 @@ def split_by_sign(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized.where("net_amount > 0"), sized.where("net_amount < 0")
 
 
+def pair_legs(legs: DataFrame) -> DataFrame:
+    """Pair distinct in-legs and out-legs of equal size in one transaction, in a table or a stream.
+
+    Reloaded legs are dropped before the join, so copies can neither double a pair nor pile up
+    under one of its keys. Out-legs that differ only in their fund count once.
+    """
+    ins, outs = split_by_sign(legs.where("policy_transaction_number IS NOT NULL"))
+    ins = ins.selectExpr(
+        *PAIR_KEYS,
+        "fund_id AS in_fund_id",
+        "transaction_reference_number AS in_reference_number",
+        "price_date AS in_price_date",
+    )
+    outs = outs.selectExpr(
+        *PAIR_KEYS, "price_date AS out_price_date", "gross_amount AS out_gross_amount"
+    )
+    return ins.distinct().join(outs.distinct(), PAIR_KEYS).withColumnRenamed("size", "net_amount")
+
+
 def month_bounds(calendar: DataFrame, month_ends: Sequence[date]) -> DataFrame:
     """The calendar's first and last day of each month, and the start of the month's span.
 

@@ -23,6 +23,11 @@ def wrap_fund_codes(spark: SparkSession, folder: str) -> DataFrame:
     return portfolios.wrap_fund_codes(Warehouse(spark, folder))
 
 
+def resolve_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """Every policy version with its portfolio's code and manager, and those of the one before."""
+    return portfolios.portfolio_history(Warehouse(spark, folder))
+
+
 def manager_switches(spark: SparkSession, folder: str) -> DataFrame:
     """The policy versions that move into an in-house portfolio, with its model funds."""
     return portfolios.manager_switches(Warehouse(spark, folder), HOUSE_MANAGER)
@@ -59,11 +64,26 @@ def switch_remuneration_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fact.remuneration_summary(rows)
 
 
+def pair_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of opposite switch legs, whatever their date and portfolio."""
+    return pairing.pair_legs(pairing.all_switch_legs(Warehouse(spark, folder)))
+
+
 def unpaired_switch_legs(spark: SparkSession, folder: str) -> DataFrame:
     """The switch legs that pairing by exact amount loses, and why."""
     return analysis.unpaired_legs(pairing.all_switch_legs(Warehouse(spark, folder)))
 
 
+def split_switch_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """The fund-to-fund amounts of the switches that exact pairing loses."""
+    return analysis.allocate_unpaired(pairing.all_switch_legs(Warehouse(spark, folder)))
+
+
+def fund_to_fund_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The money switched from each fund to each other one."""
+    return analysis.fund_to_fund_flows(pairing.all_switch_legs(Warehouse(spark, folder)))
+
+
 def switch_category_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly money switched into and out of each fund category, in-house and outside."""
     warehouse = Warehouse(spark, folder)

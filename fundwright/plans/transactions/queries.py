@@ -72,6 +72,11 @@ def transaction_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.size_quantiles(Warehouse(spark, folder).table("fund_tx"))
 
 
+def late_loading_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each month's legs are loaded, and how much misses a close after five days."""
+    return statistics.loading_delays(Warehouse(spark, folder).table("fund_tx"), days_to_close=5)
+
+
 def dominant_policies_and_funds(spark: SparkSession, folder: str) -> DataFrame:
     """The policies and funds that are on at least one leg in a hundred."""
     legs = Warehouse(spark, folder).table("fund_tx")

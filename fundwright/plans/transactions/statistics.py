@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.dates import day_literal, end_of_month
+from fundwright.functions.dates import day_literal, end_of_month, local_day
 from fundwright.functions.money import money_sum
 from fundwright.operators.grouping import aggregate, quantiles
 from fundwright.plans.transactions.codes import legs_of_type
@@ -24,6 +24,24 @@ def size_quantiles(legs: DataFrame) -> DataFrame:
     )
 
 
+def loading_delays(legs: DataFrame, days_to_close: int) -> DataFrame:
+    """Per price month, how many days legs take to be loaded, and what comes after the close.
+
+    A month closes `days_to_close` days after its end. Later legs restate published figures.
+    """
+    loaded_on = local_day("loaded_at")
+    is_late = f"datediff({loaded_on}, last_day(price_date)) > {int(days_to_close)}"
+    return aggregate(
+        legs.where("price_date IS NOT NULL"),
+        ["last_day(price_date) AS month_end"],
+        legs="count(*)",
+        mean_delay_days=f"avg(datediff({loaded_on}, price_date))",
+        max_delay_days=f"max(datediff({loaded_on}, price_date))",
+        late_legs=f"count_if({is_late})",
+        late_turnover=money_sum("abs(gross_amount)", is_late),
+    )
+
+
 def dominant_ids(legs: DataFrame, kinds: Sequence[str], share: float) -> DataFrame:
     """The ids, in columns `<kind>_id`, that are on at least `share` of all legs, with their legs.
 

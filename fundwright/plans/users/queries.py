@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.defaults import LAST_MERGE
 from fundwright.functions.dates import instant_literal
 from fundwright.operators.loading import Lineage
+from fundwright.plans.users.extracts import flatten, with_users
 from fundwright.plans.users.store import ServiceLoader, UserDirectory
 from fundwright.session import scratch_folder
 from fundwright.sources.warehouse import Warehouse, of_kind
@@ -17,6 +18,11 @@ EXTRACT_DATE = date(2024, 10, 31)
 LINEAGE = Lineage(f"USERS-{EXTRACT_DATE}", provider="service_api", data_source="api_extracts")
 
 
+def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user and service in the extracts as a flat row, before any check or lookup."""
+    return flatten(with_users(Warehouse(spark, folder).table("api_extracts")))
+
+
 def service_user_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load all extracts and read back the loaded and the quarantined rows."""
     loader = ServiceLoader(spark, scratch_folder(spark, "services"))

@@ -52,13 +52,13 @@ class Table:
         options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
         self._format = file_format
         self._options = dict(options or {})
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._files.makeQualified(self._path(str(root))).toString()
 
     def append(self, df: DataFrame, label: str = "", partitions: Iterable[object] = ()) -> None:
         """Add rows. The listed `partitions` count as written even if `df` has no rows for them."""
@@ -103,6 +103,11 @@ class Table:
             if with_empty or any(self._files.listStatus(self._path(folder)) for folder in folders)
         )
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and of unfinished writes, for a retention job to expire."""
+        written = self._matching("*=*/commit=*" if self.partition else "commit=*")
+        return sorted(set(written) - set(self._folders(self._live_commits())))
+
     def _write(self, df: DataFrame, mode: str, label: str, values: Iterable[object] = ()) -> None:
         if label in self.labels():
             return
@@ -161,11 +166,13 @@ class Table:
                 live[value] = [*live[value], folder] if commit.mode == "append" else [folder]
         return live
 
+    def _folders(self, commits: Sequence[_Commit]) -> list[str]:
+        if self.partition is None:
+            return [self._folder(commit) for commit in commits]
+        return [folder for group in self._partition_folders(commits).values() for folder in group]
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if self.partition:
-            folders = [f for group in self._partition_folders(commits).values() for f in group]
-        else:
-            folders = [self._folder(commit) for commit in commits]
+        folders = self._folders(commits)
         schema = StructType([*self.schema, StructField("commit", StringType())])
         reader = self.spark.read.schema(schema).format(self._format).options(**self._options)
         if folders:

@@ -1,33 +1,33 @@
-"""What all streaming jobs share: a folder, a checkpoint in it, and exactly-once writes."""
+"""What all streaming jobs share: a folder, a checkpoint in it, and writes that survive a replay.
+
+None of the jobs sets a watermark. Their sources promise no limit on lateness, and a watermark would
+drop what comes after it.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from fundwright.sources.tables import KeyedTable
 
-class StreamJob(ABC):
-    """A stream that keeps tables under `root` current. Its checkpoint lives and moves with them.
 
-    None of the jobs sets a watermark: their sources promise no limit on lateness, and a watermark
-    would drop what comes after it.
-    """
+class StreamJob(ABC):
+    """A stream that keeps tables under `root` current. Its checkpoint lives beside them."""
 
     output_mode = "append"
 
-    def __init__(self, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
         self.root = str(root).rstrip("/")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, with any state that it keeps."""
         return stream
 
-    @abstractmethod
-    def write(self, batch: DataFrame, label: str) -> None:
-        """Store one micro-batch. After a stop, the same batch comes again with the same label."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """What has been stored so far."""
@@ -36,10 +36,9 @@ class StreamJob(ABC):
         """Go on from the checkpoint: `every` interval (`"1 minute"`), or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
+            self._sink(self.transform(stream))
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self._write_once_computed)
             .trigger(**trigger)
             .start()
         )
@@ -49,11 +48,58 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _write_once_computed(self, batch: DataFrame, number: int) -> None:
-        # State is saved only when a batch is computed, which a repeated write would skip.
-        batch.persist()
-        try:
-            if batch.count():
-                self.write(batch, f"micro-batch-{number}")
-        finally:
-            batch.unpersist()
+    @abstractmethod
+    def _sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the transformed rows go."""
+
+
+class AppendJob(StreamJob):
+    """Appends rows of `schema` to the folder `table`, exactly once, through Spark's file sink."""
+
+    table: str
+    schema: str
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{self.table}")
+
+    def _sink(self, rows: DataFrame) -> DataStreamWriter:
+        writer = rows.to(StructType.fromDDL(self.schema)).writeStream
+        return writer.format("parquet").option("path", f"{self.root}/{self.table}")
+
+
+class UpsertJob(StreamJob):
+    """Keeps the table `table` equal to a streaming aggregate by `keys`.
+
+    Changed rows carry whole totals and not increments, so writing them twice does no harm.
+    """
+
+    output_mode = "update"
+    table: str
+    schema: str
+    keys: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._table = KeyedTable(spark, f"{self.root}/{self.table}", self.schema, self.keys)
+
+    def result(self) -> DataFrame:
+        return self._table.current()
+
+    def _sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(lambda changed, _: self._table.upsert(changed))
+
+
+class BatchwiseJob(StreamJob):
+    """Hands each micro-batch to `write`, for jobs that keep several tables in step."""
+
+    @abstractmethod
+    def write(self, batch: DataFrame, label: str) -> None:
+        """Store one micro-batch. After a stop, the same batch comes again with the same label.
+
+        A batch from a plan with state must be computed in full even then, as that saves the state.
+        """
+
+    def _sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(
+            lambda batch, number: self.write(batch, f"micro-batch-{number}")
+        )

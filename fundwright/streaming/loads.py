@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.functions.dates import local_day
 from fundwright.plans.funds.loader import FundLoader, LoadRequest
 from fundwright.plans.users.extracts import with_users
-from fundwright.sources.tables import Table
-from fundwright.streaming.job import StreamJob
+from fundwright.streaming.job import AppendJob, BatchwiseJob
 
 
-class FileStaging(StreamJob):
+class FileStaging(AppendJob):
     """Take each landed extract into staging once, broken ones too, with its size and its users."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(root)
-        schema = """file_name string, landed_day date, byte_count bigint, user_count int,
-                    file_text string"""
-        self._staging = Table(spark, f"{root}/staging", schema)
+    table = "staging"
+    schema = "file_name string, landed_day date, byte_count bigint, user_count int, file_text string"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_users(stream).selectExpr(
@@ -31,14 +27,8 @@ class FileStaging(StreamJob):
             "file_text",
         )
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        self._staging.append(batch, label)
-
-    def result(self) -> DataFrame:
-        return self._staging.read()
-
 
-class FundDimensionFeed(StreamJob):
+class FundDimensionFeed(BatchwiseJob):
     """Stage and load fund batches as they arrive, each whole. A batch id loads only once."""
 
     def __init__(
@@ -48,12 +38,12 @@ class FundDimensionFeed(StreamJob):
         opening: DataFrame,
         request_for: Callable[[str], LoadRequest] = LoadRequest.from_registry,
     ) -> None:
-        super().__init__(root)
+        super().__init__(spark, root)
         self.loader = FundLoader(spark, root, opening)
         self._request_for = request_for
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.loader.staging.append(batch, label)
+        self.loader.stage(batch, label)
         self.loader.load_waiting(self._request_for)
 
     def result(self) -> DataFrame:

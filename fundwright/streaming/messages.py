@@ -7,21 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import materialize
 from fundwright.plans.events.admission import with_release_time
 from fundwright.plans.events.outbox import EVENT_SCHEMA, Outbox
 from fundwright.plans.events.queues import active_messages
 from fundwright.plans.events.routing import OUTCOME, RoutingRules
-from fundwright.sources.tables import KeyedTable, Table
-from fundwright.streaming.job import StreamJob
+from fundwright.sources.tables import Table
+from fundwright.streaming.job import BatchwiseJob, UpsertJob
 
 
-class EventRouting(StreamJob):
+class EventRouting(BatchwiseJob):
     """Route each active message once, however often it is delivered, to the outbox or rejects."""
 
     def __init__(
         self, spark: SparkSession, root: str, routes: DataFrame, rules: RoutingRules
     ) -> None:
-        super().__init__(root)
+        super().__init__(spark, root)
         self.outbox = Outbox(spark, root, routes, rules)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -29,13 +30,17 @@ class EventRouting(StreamJob):
         return self.outbox.route(messages.dropDuplicates(["message_id"]))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.outbox.rejects.append(batch.where("reject_reason IS NOT NULL"), label)
-        self.outbox.events.append(batch.where("reject_reason IS NULL"), label)
+        routed = materialize(batch)
+        self.outbox.rejects.append(routed.where("reject_reason IS NOT NULL"), label)
+        self._hand_over(routed.where("reject_reason IS NULL"), label)
 
     def result(self) -> DataFrame:
         events, rejects = self.outbox.events.read(), self.outbox.rejects.read()
         return events.unionByName(rejects, allowMissingColumns=True).select("message_id", *OUTCOME)
 
+    def _hand_over(self, events: DataFrame, label: str) -> None:
+        self.outbox.events.append(events, label)
+
 
 class ThrottledDispatch(EventRouting):
     """Route like `EventRouting`, but hold events back while more than `run_limit` runs are going.
@@ -60,11 +65,6 @@ class ThrottledDispatch(EventRouting):
         self._read_logs = read_logs
         self._run_limit = run_limit
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        self.outbox.rejects.append(batch.where("reject_reason IS NOT NULL"), label)
-        held = self._held().drop("released_at")
-        self._decide(held.union(batch.where("reject_reason IS NULL").select(*held.columns)), label)
-
     def release_held(self) -> None:
         """Judge the held events again without waiting for new messages. Call it between runs."""
         self._decide(self._held().drop("released_at"), f"retry-{len(self._decisions.labels())}")
@@ -73,6 +73,10 @@ class ThrottledDispatch(EventRouting):
         events = self.released.read().unionByName(self._held())
         return events.selectExpr("*", "NOT released_at <=> enqueued_time AS was_deferred")
 
+    def _hand_over(self, events: DataFrame, label: str) -> None:
+        held = self._held().drop("released_at")
+        self._decide(held.union(events.select(*held.columns)), label)
+
     def _held(self) -> DataFrame:
         return self._decisions.read().where("released_at IS NULL")
 
@@ -87,16 +91,13 @@ class ThrottledDispatch(EventRouting):
             self.released.append(self._decisions.read().where("released_at IS NOT NULL"), label)
 
 
-class ResentMessages(StreamJob):
+class ResentMessages(UpsertJob):
     """Keep a table of the bodies that came through one queue under several message ids."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(root)
-        schema = """first_message_id bigint, queue_name string, first_enqueued timestamp,
-                    last_enqueued timestamp, messages bigint, digest string"""
-        self._resent = KeyedTable(spark, f"{root}/resent", schema, ["queue_name", "digest"])
+    table = "resent"
+    schema = """first_message_id bigint, queue_name string, first_enqueued timestamp,
+                last_enqueued timestamp, messages bigint, digest string"""
+    keys = ("queue_name", "digest")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # State holds a SHA-256 digest of each whole body, not the body.
@@ -112,8 +113,5 @@ class ResentMessages(StreamJob):
             messages="count(*)",
         ).where("messages > 1")
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        self._resent.upsert(batch, label)
-
     def result(self) -> DataFrame:
-        return self._resent.current().drop("digest")
+        return super().result().drop("digest")

@@ -7,60 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.functions.money import fraction
 from fundwright.operators.grouping import aggregate
 from fundwright.plans.flows.inflows import INFLOW_TOTALS, IS_INFLOW
-from fundwright.plans.switches.pairing import PAIR_KEYS, split_by_sign
+from fundwright.plans.switches.pairing import pair_legs
 from fundwright.plans.transactions.codes import IS_SWITCH, legs_of_type
-from fundwright.sources.tables import KeyedTable, Table
-from fundwright.streaming.job import StreamJob
+from fundwright.streaming.job import AppendJob, UpsertJob
 
 
-class SwitchPairing(StreamJob):
-    """Pair the opposite legs of switches whenever the second one comes.
+class SwitchPairing(AppendJob):
+    """Pair the opposite legs of switches whenever the second one comes."""
 
-    Reloaded legs are dropped before the join, so copies can neither double a pair nor pile up
-    under one key of the join's state.
-    """
+    table = "pairs"
+    schema = """policy_id bigint, policy_transaction_number string, net_amount decimal(18,2),
+                in_fund_id bigint, in_reference_number string, in_price_date date,
+                out_price_date date, out_gross_amount decimal(18,2)"""
 
     def __init__(self, spark: SparkSession, root: str, types: DataFrame) -> None:
-        super().__init__(root)
-        schema = """policy_id bigint, policy_transaction_number string, net_amount decimal(18,2),
-                    in_fund_id bigint, in_reference_number string, in_price_date date,
-                    out_price_date date, out_gross_amount decimal(18,2)"""
-        self._pairs = Table(spark, f"{root}/pairs", schema)
+        super().__init__(spark, root)
         self._types = types
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        numbered = stream.where("policy_transaction_number IS NOT NULL")
-        ins, outs = split_by_sign(legs_of_type(numbered, self._types, IS_SWITCH))
-        ins = ins.selectExpr(
-            *PAIR_KEYS,
-            "fund_id AS in_fund_id",
-            "transaction_reference_number AS in_reference_number",
-            "price_date AS in_price_date",
-        )
-        outs = outs.selectExpr(
-            *PAIR_KEYS, "price_date AS out_price_date", "gross_amount AS out_gross_amount"
-        )
-        pairs = ins.dropDuplicates().join(outs.dropDuplicates(), PAIR_KEYS)
-        return pairs.withColumnRenamed("size", "net_amount")
-
-    def write(self, batch: DataFrame, label: str) -> None:
-        self._pairs.append(batch, label)
-
-    def result(self) -> DataFrame:
-        return self._pairs.read()
+        return pair_legs(legs_of_type(stream, self._types, IS_SWITCH))
 
 
-class PolicyInflows(StreamJob):
+class PolicyInflows(UpsertJob):
     """Keep each policy's inflow totals and in-house share current."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(root)
-        schema = """policy_id bigint, inflow_rows bigint, last_inflow_date date,
-                    total_inflows decimal(28,2), mm_flows decimal(28,2), tp_flows decimal(28,2),
-                    mm_share double"""
-        self._totals = KeyedTable(spark, f"{root}/totals", schema, ["policy_id"])
+    table = "totals"
+    schema = """policy_id bigint, inflow_rows bigint, last_inflow_date date,
+                total_inflows decimal(28,2), mm_flows decimal(28,2), tp_flows decimal(28,2),
+                mm_share double"""
+    keys = ("policy_id",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         totals = aggregate(
@@ -71,9 +46,3 @@ class PolicyInflows(StreamJob):
             **INFLOW_TOTALS,
         )
         return totals.selectExpr("*", f"{fraction('mm_flows', 'total_inflows')} AS mm_share")
-
-    def write(self, batch: DataFrame, label: str) -> None:
-        self._totals.upsert(batch, label)
-
-    def result(self) -> DataFrame:
-        return self._totals.current()

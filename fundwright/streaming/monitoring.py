@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.functions.dates import instant_literal
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.sequences import latest_per_key
 from fundwright.plans.events.telemetry import over_limit
 from fundwright.plans.runs.history import IS_OPEN, LOG_ORDER, status_logs
 from fundwright.plans.runs.load import COUNTED_FOR
-from fundwright.sources.tables import KeyedTable, Table
+from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import of_kind
-from fundwright.streaming.job import StreamJob
+from fundwright.streaming.job import BatchwiseJob, UpsertJob
 
 
-class OpenRuns(StreamJob):
+class OpenRuns(BatchwiseJob):
     """Keep a table of the runs that are queued or in progress.
 
     Ended runs leave the table but stay in the stream's state, so a late log cannot reopen them.
@@ -26,7 +27,7 @@ class OpenRuns(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(root)
+        super().__init__(spark, root)
         schema = "run_id string, job_name string, run_status string, last_updated timestamp"
         self._open = Table(spark, f"{root}/open_runs", schema)
 
@@ -36,8 +37,9 @@ class OpenRuns(StreamJob):
         return states.withColumnRenamed("logged_at", "last_updated").drop("log_id")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        untouched = self._open.read().join(batch, "run_id", "left_anti")
-        self._open.replace(untouched.unionByName(batch.where(IS_OPEN)), label)
+        changed = materialize(batch)
+        untouched = self._open.read().join(changed, "run_id", "left_anti")
+        self._open.replace(untouched.unionByName(changed.where(IS_OPEN)), label)
 
     def result(self) -> DataFrame:
         return self._open.read()
@@ -50,16 +52,13 @@ class OpenRuns(StreamJob):
         )
 
 
-class QueueLoad(StreamJob):
+class QueueLoad(UpsertJob):
     """Keep a summary of the handler's load samples per quarter hour."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(root)
-        schema = """period_start timestamp, samples bigint, deferred_samples bigint,
-                    peak_running int, mean_active_messages double"""
-        self._periods = KeyedTable(spark, f"{root}/periods", schema, ["period_start"])
+    table = "periods"
+    schema = """period_start timestamp, samples bigint, deferred_samples bigint, peak_running int,
+                mean_active_messages double"""
+    keys = ("period_start",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         periods = aggregate(
@@ -73,9 +72,3 @@ class QueueLoad(StreamJob):
             mean_active_messages="avg(active_messages)",
         )
         return periods.selectExpr("window.start AS period_start", "* EXCEPT (window)")
-
-    def write(self, batch: DataFrame, label: str) -> None:
-        self._periods.upsert(batch, label)
-
-    def result(self) -> DataFrame:
-        return self._periods.current()

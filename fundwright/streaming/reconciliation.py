@@ -12,7 +12,7 @@ from fundwright.functions.dates import local_day, micros_between
 from fundwright.plans.events.logs import readable, sightings
 from fundwright.plans.events.reconciliation import match_runs
 from fundwright.sources.tables import Table
-from fundwright.streaming.job import StreamJob
+from fundwright.streaming.job import BatchwiseJob
 
 # A run answers an event if the two were logged at most a day apart, in either order.
 _WAIT_MICROS = timedelta(days=1) // timedelta(microseconds=1)
@@ -23,7 +23,7 @@ _VERDICT = """event_log_id bigint, run_log_id bigint, event_time string, trigger
               event_type string, subject string, passed boolean, log_day date"""
 
 
-class EventReconciliation(StreamJob):
+class EventReconciliation(BatchwiseJob):
     """Pass an event when its run is logged, and fail it when the logs are a day further on.
 
     Logs can be later than any watermark, and a late run must overturn a failure. So the events and
@@ -32,7 +32,7 @@ class EventReconciliation(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, triggers: DataFrame) -> None:
-        super().__init__(root)
+        super().__init__(spark, root)
         self._seen = Table(spark, f"{root}/seen", _SIGHTING, partition="log_day")
         self._verdicts = Table(spark, f"{root}/verdicts", _VERDICT, partition="log_day")
         self._triggers = triggers
@@ -43,8 +43,11 @@ class EventReconciliation(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         earlier = [other for other in self._seen.labels() if other != label]
         self._seen.append(batch, label)
+        touched = self._days([label])
+        if not touched:
+            return
         # Events still waiting lie within a day of the latest day seen before.
-        days = _with_neighbours([*self._days([label]), *self._days(earlier)[-1:]])
+        days = _with_neighbours([*touched, *self._days(earlier)[-1:]])
         newest = self._seen.read().where(F.col("log_day") == self._days()[-1])
         self._judge(days, newest.selectExpr("unix_micros(max(logged_at))").first()[0])
 
@@ -67,7 +70,7 @@ class EventReconciliation(StreamJob):
             overdue = f"unix_micros(logged_at) < {clock_micros - _WAIT_MICROS}"
             verdicts = verdicts.where(f"passed OR {overdue}")
         dated = verdicts.selectExpr("*", f"{local_day('logged_at')} AS log_day")
-        self._verdicts.replace_partitions(dated)
+        self._verdicts.replace_partitions(dated, days)
 
 
 def _with_neighbours(days: Iterable[date]) -> list[date]:

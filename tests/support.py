@@ -9,15 +9,19 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.sources.schemas import SCHEMAS
+from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import Warehouse
 
 # With these, small inputs take the paths of large ones: shuffled, salted and cut into pieces.
@@ -106,6 +110,36 @@ def configured(settings: Mapping[str, str]) -> Iterator[None]:
             conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for the death of a job."""
+
+
+@contextmanager
+def stopping_before_commit(table: str) -> Iterator[None]:
+    """Expect the block to die after it wrote files to a table but before they were committed."""
+    mark = Table._mark
+
+    def mark_or_stop(self: Table, commit: object) -> None:
+        if self.root.endswith(f"/{table}"):
+            raise Stopped(table)
+        mark(self, commit)
+
+    with patch.object(Table, "_mark", mark_or_stop), pytest.raises(Stopped):
+        yield
+
+
+def entity(entity_id: int, kind: str, key: str | None = None, **others: object) -> dict:
+    return dict(db_name="warehouse", entity_id=entity_id, kind=kind, natural_key=key) | others
+
+
+def link(link_id: int, kind: str, **others: object) -> dict:
+    return dict(link_id=link_id, kind=kind, start_date=OPEN_START, end_date=OPEN_END) | others
+
+
+def log(log_id: int, kind: str, logged_at: str | datetime, **others: object) -> dict:
+    return dict(log_id=log_id, kind=kind, logged_at=logged_at, ingested_at=logged_at) | others
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))
