@@ -36,10 +36,10 @@ def flow_segments(monthly_tx: DataFrame, end_date: date, segments: int, seed: in
     then costs one point, and cannot be drawn as several of the starting centres.
     """
     profiles = materialize(flow_profiles(monthly_tx, end_date))
-    if profiles.isEmpty():
+    points = materialize(aggregate(profiles, list(_PROFILE), policies="count(*)"))
+    if len(points.take(2)) < 2:
         return profiles.selectExpr("*", "0 AS segment")
     to_vector = VectorAssembler(inputCols=list(_PROFILE), outputCol="features")
-    points = aggregate(profiles, list(_PROFILE), policies="count(*)")
     k_means = KMeans(
         k=segments, weightCol="policies", predictionCol="segment", maxIter=200, tol=1e-3, seed=seed
     )

@@ -28,7 +28,8 @@ def triggers():
 
 def trace(log_id, at, event_time, subject="load"):
     event = {"eventTime": event_time, "eventType": "file", "subject": subject}
-    return log(log_id, "trace", at, message=f"Triggering new event: {event}")
+    printed = str(event).replace('"', "\\u0022")
+    return log(log_id, "trace", at, message=f"Triggering new event: {printed}")
 
 
 def trigger_run(log_id, at, event_time, subject="load"):
