@@ -52,24 +52,24 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     """
     nodes = materialize(nodes)
     known = nodes.selectExpr("node AS parent", "true AS has_parent")
-    paths = materialize(
-        lookup_join(nodes, known, ["parent"], "left").selectExpr(
-            "node",
-            "IF(has_parent, parent, node) AS reached",
-            "IF(has_parent, 1L, 0L) AS steps",
-            "has_parent IS NULL AS settled",
-        )
+    linked = materialize(lookup_join(nodes, known, ["parent"], "left"))
+    paths = linked.where("has_parent").selectExpr(
+        "node", "parent AS reached", "1L AS steps", "false AS settled"
     )
-    previously_open, still_open = None, paths.where("NOT settled").count()
+    previously_open, still_open = None, paths.count()
     while still_open not in (0, previously_open):
         onward = paths.toDF("reached", "next_reached", "next_steps", "next_settled")
-        longer = lookup_join(paths.where("NOT settled"), onward, ["reached"]).selectExpr(
-            "node", "next_reached", "steps + next_steps", "next_settled"
+        longer = lookup_join(paths.where("NOT settled"), onward, ["reached"], "left").selectExpr(
+            "node",
+            "coalesce(next_reached, reached)",
+            "steps + coalesce(next_steps, 0)",
+            "coalesce(next_settled, true)",
         )
         paths = materialize(paths.where("settled").union(longer))
         previously_open, still_open = still_open, paths.where("NOT settled").count()
-    return paths.selectExpr(
-        "node", "IF(settled, reached, NULL) AS root", "IF(settled, steps, NULL) AS steps"
+    roots = linked.where("has_parent IS NULL").selectExpr("node", "node AS root", "0L AS steps")
+    return roots.union(
+        paths.selectExpr("node", "IF(settled, reached, NULL)", "IF(settled, steps, NULL)")
     )
 
 

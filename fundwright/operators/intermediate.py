@@ -20,13 +20,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """Let the planner see the size of a lookup that is a small part of a large table.
+def measured(df: DataFrame) -> DataFrame:
+    """Materialize a result that is much smaller than its source tables, unless those are small.
 
-    Filters don't shrink Spark's estimates, so without this the facts would be shuffled to meet a
-    lookup of a few rows.
+    Filters don't shrink Spark's estimates. Without this, facts would be shuffled to meet a lookup
+    of a few rows, and each step that uses the result would scan the large tables again.
     """
-    return lookup if has_small_sources(lookup) else materialize(lookup)
+    return df if has_small_sources(df) else materialize(df)
 
 
 def has_small_sources(df: DataFrame) -> bool:

@@ -42,33 +42,26 @@ def lookup_join(
     `how` is `inner`, `left`, `left_semi` or `left_anti`. If `facts` is costly to compute, pass a
     `key_sample` of the table that its keys come from.
     """
-    if not keys:
-        raise ValueError("A join needs at least one key")
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be joined as {how!r}")
-    if not (has_small_sources(lookup) or has_small_sources(facts)):
-        facts, lookup = _salt(facts, lookup, keys, key_sample(facts) if sample is None else sample)
-        keys = [*keys, "_salt"]
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    conditions = [f"{key} = {other}" for key, other in renamed.items()]
-    if when:
-        conditions.append(f"({when})")
-    joined = facts.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*renamed.values(), "_salt")
+    return _join_each(facts, [lookup], keys, how, when, sample)
 
 
 def as_of_join(
     facts: DataFrame,
-    history: DataFrame,
+    history: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     day: str,
     how: str = "inner",
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach every row of `history` whose `start_date` to `end_date` covers the column `day`."""
-    dated = history.withColumnsRenamed({"start_date": "_from", "end_date": "_to"})
-    in_force = f"{day} >= _from AND {day} <= _to"
-    return lookup_join(facts, dated, keys, how, in_force, sample).drop("_from", "_to")
+    """Attach every row of `history` whose `start_date` to `end_date` covers the column `day`.
+
+    Several histories with the same keys share one shuffle of the facts.
+    """
+    histories = [history] if isinstance(history, DataFrame) else history
+    dates = {"start_date": "_lookup_from", "end_date": "_lookup_to"}
+    dated = [each.withColumnsRenamed(dates) for each in histories]
+    in_force = f"{day} >= _lookup_from AND {day} <= _lookup_to"
+    return _join_each(facts, dated, keys, how, in_force, sample)
 
 
 def snapshot_join(
@@ -84,9 +77,34 @@ def snapshot_join(
     return lookup_join(facts, snapshot, keys, how, sample=sample)
 
 
+def _join_each(
+    facts: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str,
+    when: str | None,
+    sample: DataFrame | None,
+) -> DataFrame:
+    if not keys:
+        raise ValueError("A join needs at least one key")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be joined as {how!r}")
+    if not (all(map(has_small_sources, lookups)) or has_small_sources(facts)):
+        sample = key_sample(facts) if sample is None else sample
+        facts, lookups = _salt(facts, lookups, keys, sample)
+        keys = [*keys, "_salt"]
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    condition = F.expr(f"{equal_keys} AND ({when})" if when else equal_keys)
+    for lookup in lookups:
+        joined = facts.join(lookup.withColumnsRenamed(renamed), condition, how)
+        facts = joined.drop(*(name for name in joined.columns if name.startswith("_lookup_")))
+    return facts.drop("_salt")
+
+
 def _salt(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], sample: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+    facts: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], sample: DataFrame
+) -> tuple[DataFrame, list[DataFrame]]:
     """Give each fact one `_salt`, and each lookup row all the salts of its key."""
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
@@ -102,10 +120,9 @@ def _salt(
     unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
     # A salt made from the row's own values is the same when a lost task is run again.
     salt = f"CAST(pmod(xxhash64(*), IF({unmatched}, {pieces}, {ways})) AS INT)"
-    return (
-        facts.selectExpr("*", f"{salt} AS _salt"),
-        lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt"),
-    )
+    every_salt = f"explode(sequence(0, {ways} - 1)) AS _salt"
+    repeated = [lookup.selectExpr("*", every_salt) for lookup in lookups]
+    return facts.selectExpr("*", f"{salt} AS _salt"), repeated
 
 
 def _busiest(sample: DataFrame, key_hash: str) -> dict[int, float]:

@@ -85,16 +85,21 @@ def with_running(
     piece_keys = [*keys, "_piece"]
     within = _window(piece_keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     before = _window(keys, ["_piece"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    totals, carried, results = {}, [], []
+    totals, carried, results = {}, [f"count(*) OVER {before} > 0 AS _continues"], []
     for name, (function, expression) in aggregates.items():
         totals[name] = f"{function}({expression})"
         carried.append(f"{function}({name}) OVER {before} AS _before_{name}")
         results.append(f"{_COMBINE[function].format(f'_before_{name}', name)} AS {name}")
 
     piece = f"struct({', '.join(piece_keys)}) AS _piece_key"
-    local = pieces.selectExpr("*", piece, *(f"{t} OVER {within} AS {n}" for n, t in totals.items()))
+    # Hashing would put several pieces into some tasks and none into others.
+    local = pieces.repartitionById(len(pieces.inputFiles()) or 1, "_piece").selectExpr(
+        "*", piece, *(f"{total} OVER {within} AS {name}" for name, total in totals.items())
+    )
     earlier = aggregate(pieces, piece_keys, **totals).selectExpr(piece, *carried)
-    return local.join(earlier, "_piece_key").selectExpr(*df.columns, *results)
+    # Only the key that straddles a boundary has anything to take over: one row per piece at most.
+    handovers = F.broadcast(earlier.where("_continues"))
+    return local.join(handovers, "_piece_key", "left").selectExpr(*df.columns, *results)
 
 
 def with_rank(

@@ -11,8 +11,11 @@ from fundwright.functions.dates import day_literal, look_back_start
 from fundwright.functions.money import money_sum
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import as_of_join
-from fundwright.plans.flows.inflows import IS_FLOW, IS_INFLOW
+from fundwright.operators.joins import as_of_join, key_sample
+from fundwright.plans.flows.inflows import INFLOW_TOTALS, IS_FLOW, IS_INFLOW
+
+# The dashboard's dimensions, and the bit of `rolled_up` that marks each as left out.
+_SLICE = {"month_end": 4, "product_id": 2, "manco_type": 1}
 
 
 def trailing_flows(monthly_tx: DataFrame, month_ends: Sequence[date]) -> DataFrame:
@@ -45,39 +48,33 @@ def dashboard_totals(monthly_tx: DataFrame) -> DataFrame:
     """Money, policies and unit holders for every subset of month, product and manager type.
 
     The distinct counts are exact. Ids are held as bits of 64-bit words, which roll up with a
-    bitwise OR, so the cube multiplies pre-aggregated words and not the rows of the fact.
+    bitwise OR. A word has at most one row per slice, so all its roll-ups fit into one task, and
+    the eightfold copies that a cube needs are never shuffled.
     """
-    ids = monthly_tx.where(IS_FLOW).selectExpr(
-        "last_day(effective_date) AS month_end",
-        "product_id",
-        "manco_type",
-        "contribution_type",
-        "stack(2, true, policy_id, gross_amount, false, unit_holder_id, NULL)"
-        " AS (is_policy, id, amount)",
+    flows = monthly_tx.where(IS_FLOW).selectExpr("*", "last_day(effective_date) AS month_end")
+    money = aggregate(
+        flows,
+        list(_SLICE),
+        contributions=money_sum("gross_amount", "contribution_type = 'C'"),
+        withdrawals=money_sum("gross_amount", "contribution_type = 'W'"),
     )
     words = aggregate(
-        ids,
-        ["month_end", "product_id", "manco_type", "is_policy", "shiftright(id, 6) AS word"],
+        flows.selectExpr("*", "stack(2, true, policy_id, false, unit_holder_id) AS (is_policy, id)"),
+        [*_SLICE, "is_policy", "shiftright(id, 6) AS word"],
         bits="bit_or(shiftleft(1L, INT(id & 63)))",
-        paid_in="sum(IF(contribution_type = 'C', amount, NULL))",
-        paid_out="sum(IF(contribution_type = 'W', amount, NULL))",
     )
-    sliced = monthly_tx.sparkSession.sql(
-        """SELECT INT(4 * grouping(month_end) + 2 * grouping(product_id) + grouping(manco_type))
-                      AS rolled_up,
-                  month_end, product_id, manco_type, is_policy,
-                  bit_count(bit_or(bits)) AS ids, sum(paid_in) AS paid_in, sum(paid_out) AS paid_out
-           FROM {words}
-           GROUP BY is_policy, word, CUBE(month_end, product_id, manco_type)""",
-        words=words,
+    ids = aggregate(
+        _in_every_roll_up(words.repartition("is_policy", "word")),
+        ["rolled_up", *_SLICE, "is_policy", "word"],
+        ids="bit_count(bit_or(bits))",
     )
     return aggregate(
-        sliced,
-        ["rolled_up", "month_end", "product_id", "manco_type"],
-        contributions=money_sum("paid_in"),
-        withdrawals=money_sum("paid_out"),
+        ids.unionByName(_in_every_roll_up(money), allowMissingColumns=True),
+        ["rolled_up", *_SLICE],
+        contributions=money_sum("contributions"),
+        withdrawals=money_sum("withdrawals"),
         policies="sum(IF(is_policy, ids, 0))",
-        unit_holders="sum(IF(is_policy, 0, ids))",
+        unit_holders="sum(IF(NOT is_policy, ids, 0))",
     )
 
 
@@ -86,17 +83,24 @@ def top_brokers(monthly_tx: DataFrame, assignments: DataFrame, top: int) -> Data
 
     Every broker in force on the day gets the full amount, once.
     """
-    inflows = monthly_tx.where(IS_INFLOW).select(
-        "policy_id", "effective_date", "gross_amount", "manco_type"
-    )
+    inflows = monthly_tx.where(IS_INFLOW)
+    daily = aggregate(inflows, ["policy_id", "effective_date"], **INFLOW_TOTALS)
     terms = without_overlaps(assignments.where("broker_id IS NOT NULL"), ["policy_id", "broker_id"])
     totals = aggregate(
-        as_of_join(inflows, terms, ["policy_id"], "effective_date"),
+        as_of_join(daily, terms, ["policy_id"], "effective_date", sample=key_sample(inflows)),
         ["trunc(effective_date, 'quarter') AS quarter_start", "broker_id"],
-        inflows=money_sum("gross_amount"),
-        mm_inflows=money_sum("gross_amount", "manco_type = 'MM'"),
+        inflows=money_sum("total_inflows"),
+        mm_inflows=money_sum("mm_flows"),
         policies="count(DISTINCT policy_id)",
     )
     # Spark applies the rank limit in every task before it gathers a quarter's candidates.
     rank = "rank() OVER (PARTITION BY quarter_start ORDER BY inflows DESC) AS broker_rank"
     return totals.selectExpr("*", rank).where(f"broker_rank <= {int(top)}")
+
+
+def _in_every_roll_up(slices: DataFrame) -> DataFrame:
+    copies = slices.selectExpr("*", f"explode(sequence(0, {sum(_SLICE.values())})) AS rolled_up")
+    return copies.selectExpr(
+        f"* EXCEPT ({', '.join(_SLICE)})",
+        *(f"IF((rolled_up & {bit}) = 0, {name}, NULL) AS {name}" for name, bit in _SLICE.items()),
+    )

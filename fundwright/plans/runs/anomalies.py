@@ -28,23 +28,16 @@ def failure_risk(logs: DataFrame, cutoff: datetime) -> DataFrame:
     first attempts or retries. A job never seen before gets the overall rate. `failed` is returned
     beside `risk` so that the model can be judged.
     """
+    is_early = f"logged_at < {instant_literal(cutoff)}"
     runs = aggregate(
         status_logs(logs),
         ["run_id"],
         opening="min(struct(logged_at, log_id, job_name, retry_of IS NOT NULL AS is_retry))",
-        final="max(struct(logged_at, log_id, run_status))",
+        at_cutoff=f"max(IF({is_early}, struct(logged_at, log_id, run_status), NULL)).run_status",
+        at_end="max(struct(logged_at, log_id, run_status)).run_status",
     )
-    runs = materialize(
-        runs.where("final.run_status IN ('Succeeded', 'Failed')").selectExpr(
-            "run_id",
-            "opening.job_name",
-            "opening.is_retry",
-            "final.run_status = 'Failed' AS failed",
-            f"final.logged_at < {instant_literal(cutoff)} AS is_past",
-            f"opening.logged_at >= {instant_literal(cutoff)} AS is_new",
-        )
-    )
-    past = runs.where("is_past")
+    runs = materialize(runs.selectExpr("run_id", "opening.*", "at_cutoff", "at_end"))
+    past, new = _finished(runs, "at_cutoff"), _finished(runs.where(f"NOT {is_early}"), "at_end")
     overall = past.selectExpr("(count_if(failed) + 1) / (count(*) + 2)").scalar()
     jobs = aggregate(
         past,
@@ -60,7 +53,7 @@ def failure_risk(logs: DataFrame, cutoff: datetime) -> DataFrame:
         "IF(is_retry, retries, runs - retries)",
         job_rate,
     )
-    scored = lookup_join(runs.where("is_new"), measured(jobs), ["job_name"], "left")
+    scored = lookup_join(new, measured(jobs), ["job_name"], "left")
     return scored.withColumn("overall", overall).selectExpr(
         "run_id", "job_name", "failed", f"coalesce({risk}, overall) AS risk"
     )
@@ -95,5 +88,10 @@ def slow_runs(logs: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _finished(runs: DataFrame, status: str) -> DataFrame:
+    ended = runs.where(f"{status} IN ('Succeeded', 'Failed')")
+    return ended.selectExpr("*", f"{status} = 'Failed' AS failed")
+
+
 def _smoothed(failures: str, runs: str, wider_rate: str) -> str:
     return f"(({failures} + {PRIOR_RUNS} * {wider_rate}) / ({runs} + {PRIOR_RUNS}))"

@@ -25,7 +25,8 @@ def unpaired_legs(switch_legs: DataFrame) -> DataFrame:
     Legs are never joined to each other: it is enough to know which signs each size occurs with.
     """
     columns = [*_TRANSACTION, "transaction_reference_number", "fund_id", "price_date", "net_amount"]
-    legs = switch_legs.where("net_amount != 0").selectExpr(*columns, "abs(net_amount) AS size")
+    moving = measured(switch_legs.where("net_amount != 0").select(*columns))
+    legs = moving.selectExpr("*", "abs(net_amount) AS size")
     numbered = legs.where("policy_transaction_number IS NOT NULL")
     sizes = aggregate(
         numbered, PAIR_KEYS, has_in="bool_or(net_amount > 0)", has_out="bool_or(net_amount < 0)"

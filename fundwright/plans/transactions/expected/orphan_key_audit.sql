@@ -1,4 +1,5 @@
 -- uses: warehouse_entities
+-- This leaves out the rows of zeros that the query gives for an empty table.
 WITH ids (table_name, kind, entity_id) AS (
     SELECT 'fund_tx', unnest(['policy', 'product', 'fund', 'unit_holder']),
            unnest([policy_id, product_id, fund_id, unit_holder_id]) FROM fund_tx

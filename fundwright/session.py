@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every key, which has to live on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # JSON may name a field twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one has row-group statistics for time filters.

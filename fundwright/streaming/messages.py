@@ -13,6 +13,7 @@ from fundwright.plans.events.outbox import EVENT_SCHEMA, Outbox
 from fundwright.plans.events.queues import active_messages
 from fundwright.plans.events.routing import OUTCOME, RoutingRules
 from fundwright.sources.tables import Table
+from fundwright.streaming.copies import thin_out
 from fundwright.streaming.job import BatchwiseJob, UpsertJob
 
 
@@ -27,7 +28,7 @@ class EventRouting(BatchwiseJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = active_messages(stream).select("message_id", "enqueued_time", "body")
-        return self.outbox.route(messages.dropDuplicates(["message_id"]))
+        return self.outbox.route(thin_out(messages).dropDuplicates(["message_id"]))
 
     def write(self, batch: DataFrame, label: str) -> None:
         routed = materialize(batch)
@@ -105,7 +106,7 @@ class ResentMessages(UpsertJob):
             "message_id", "queue_name", "enqueued_time", "sha2(body, 256) AS digest"
         )
         return aggregate(
-            messages.dropDuplicates(["message_id"]),
+            thin_out(messages).dropDuplicates(["message_id"]),
             ["queue_name", "digest"],
             first_message_id="min_by(message_id, struct(enqueued_time, message_id))",
             first_enqueued="min(enqueued_time)",

@@ -9,6 +9,7 @@ from fundwright.operators.grouping import aggregate
 from fundwright.plans.flows.inflows import INFLOW_TOTALS, IS_INFLOW
 from fundwright.plans.switches.pairing import pair_legs
 from fundwright.plans.transactions.codes import IS_SWITCH, legs_of_type
+from fundwright.streaming.copies import thin_out
 from fundwright.streaming.job import AppendJob, UpsertJob
 
 
@@ -25,7 +26,8 @@ class SwitchPairing(AppendJob):
         self._types = types
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return pair_legs(legs_of_type(stream, self._types, IS_SWITCH))
+        legs = legs_of_type(stream, self._types, IS_SWITCH)
+        return pair_legs(thin_out(legs.drop("loaded_at")))
 
 
 class PolicyInflows(UpsertJob):

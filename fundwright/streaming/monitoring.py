@@ -15,6 +15,7 @@ from fundwright.plans.runs.history import IS_OPEN, LOG_ORDER, status_logs
 from fundwright.plans.runs.load import COUNTED_FOR
 from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import of_kind
+from fundwright.streaming.copies import thin_out
 from fundwright.streaming.job import BatchwiseJob, UpsertJob
 
 
@@ -61,10 +62,11 @@ class QueueLoad(UpsertJob):
     keys = ("period_start",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        samples = of_kind(stream, "telemetry").select(
+            "log_id", "logged_at", "running_count", "run_limit", "active_messages"
+        )
         periods = aggregate(
-            of_kind(stream, "telemetry")
-            .select("log_id", "logged_at", "running_count", "run_limit", "active_messages")
-            .dropDuplicates(["log_id"]),
+            thin_out(samples).dropDuplicates(["log_id"]),
             ["window(logged_at, '15 minutes')"],
             samples="count(*)",
             deferred_samples=f"count_if({over_limit()})",

@@ -38,7 +38,7 @@ def test_salted_join_equals_the_plain_one(skewed, as_if_large, how):
 def test_salting_spreads_the_busy_key_and_repeats_only_its_lookup_rows(spark):
     facts = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS owner")
     lookup = frame("owner bigint", [(-1,), (1,)])
-    salted, repeated = joins._salt(facts, lookup, ["owner"], joins.key_sample(facts))
+    salted, (repeated,) = joins._salt(facts, [lookup], ["owner"], joins.key_sample(facts))
     assert max(Counter(rows(salted, "owner", "_salt")).values()) < 30_000 / 10
     copies = Counter(owner for owner, _ in rows(repeated))
     assert copies[1] == 1 and copies[-1] > 1
