@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
-from fundwright.operators.joins import key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 
 STEPS_PER_PASS = 8
 

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import latest_per_key
 
 # The order of an owner's versions, and blocks of it that stay small on a crowded start date.
 VERSION_ORDER = ("start_date", "version_id")
-VERSION_BLOCKS = ("start_date", "shiftright(version_id, 20)")
+VERSION_BLOCKS = ("start_date", "shiftright(version_id, 16)")
 
 
 def coverage(history: DataFrame, keys: Sequence[str], /, **weights: str) -> DataFrame:
@@ -41,22 +40,6 @@ def without_overlaps(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return coverage(history, keys, _depth="1").where("_depth > 0").drop("_depth")
 
 
-def common_periods(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair the rows of two histories that share a day, dated by the days that they share."""
-    dates = {"start_date": "_from", "end_date": "_to"}
-    pairs = lookup_join(
-        left.where("start_date <= end_date"),
-        right.where("start_date <= end_date").withColumnsRenamed(dates),
-        keys,
-        when="start_date <= _to AND _from <= end_date",
-    )
-    return pairs.selectExpr(
-        "* EXCEPT (start_date, end_date, _from, _to)",
-        "greatest(start_date, _from) AS start_date",
-        "least(end_date, _to) AS end_date",
-    )
-
-
 def make_contiguous(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repair a history so that one version covers each day from its first covered day to its last.
 

@@ -1,133 +1,78 @@
-"""Joins of facts to lookups and dated histories that hold up when one key has most of the facts.
+"""Joins of facts to lookups that hold up when one key has most of the facts.
 
 No join here forces a broadcast. Where one side comes from small files, Spark broadcasts it on its
-own evidence and the facts never move. Otherwise the busiest keys are found in a sample and salted:
+own evidence and the other never moves. Otherwise the busy keys are found in a sample and salted:
 their facts are spread over many tasks, and only their lookup rows are repeated.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.functions.dates import covers, day_literal
 from fundwright.operators.intermediate import has_small_sources
+from fundwright.operators.skew import busy_keys, key_hash, key_sample, piece_count
 
-SAMPLE_FRACTION = 0.01
-# Lighter keys than these hold under 1% of the facts each; adaptive execution splits them if needed.
-SALTED_KEYS = 100
-# Pieces of a salted key are smaller than a partition, so that two can share a task.
-PIECES_PER_PARTITION = 4
-
-
-def key_sample(df: DataFrame) -> DataFrame:
-    """Enough rows of `df` to tell its busiest keys. It steers salting only, never a result."""
-    return df.sample(SAMPLE_FRACTION, seed=0)
+# Equal facts are told apart by the partition they are in. A task that is run again after a loss
+# gets the same rows, in whatever order, and so gives them the same salts.
+BY_PARTITION = "spark_partition_id()"
 
 
 def lookup_join(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     how: str = "inner",
     when: str | None = None,
     sample: DataFrame | None = None,
+    spread_by: str = BY_PARTITION,
 ) -> DataFrame:
     """Join on equal `keys`, which both sides name alike, and on the SQL condition `when`.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. If `facts` is costly to compute, pass a
-    `key_sample` of the table that its keys come from.
+    Args:
+        lookup: One lookup, or several that then share one shuffle of the facts. Columns named
+            `_lookup_...` serve `when` only and are left out of the result.
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+        sample: A `key_sample` of the table that the keys come from, if `facts` is costly.
+        spread_by: What tells equal facts apart. Spark pushes no later filter past the default, so
+            name a column here if that matters.
     """
-    return _join_each(facts, [lookup], keys, how, when, sample)
-
-
-def as_of_join(
-    facts: DataFrame,
-    history: DataFrame | Sequence[DataFrame],
-    keys: Sequence[str],
-    day: str,
-    how: str = "inner",
-    sample: DataFrame | None = None,
-) -> DataFrame:
-    """Attach every row of `history` whose `start_date` to `end_date` covers the column `day`.
-
-    Several histories with the same keys share one shuffle of the facts.
-    """
-    histories = [history] if isinstance(history, DataFrame) else history
-    dates = {"start_date": "_lookup_from", "end_date": "_lookup_to"}
-    dated = [each.withColumnsRenamed(dates) for each in histories]
-    in_force = f"{day} >= _lookup_from AND {day} <= _lookup_to"
-    return _join_each(facts, dated, keys, how, in_force, sample)
-
-
-def snapshot_join(
-    facts: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    day: date,
-    how: str = "inner",
-    sample: DataFrame | None = None,
-) -> DataFrame:
-    """Attach `history` as it stood on one fixed day."""
-    snapshot = history.where(covers(day_literal(day))).drop("start_date", "end_date")
-    return lookup_join(facts, snapshot, keys, how, sample=sample)
-
-
-def _join_each(
-    facts: DataFrame,
-    lookups: Sequence[DataFrame],
-    keys: Sequence[str],
-    how: str,
-    when: str | None,
-    sample: DataFrame | None,
-) -> DataFrame:
     if not keys:
         raise ValueError("A join needs at least one key")
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
+    lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
     if not (all(map(has_small_sources, lookups)) or has_small_sources(facts)):
         sample = key_sample(facts) if sample is None else sample
-        facts, lookups = _salt(facts, lookups, keys, sample)
+        facts, lookups = _salt(facts, lookups, keys, sample, spread_by)
         keys = [*keys, "_salt"]
+
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
     condition = F.expr(f"{equal_keys} AND ({when})" if when else equal_keys)
-    for lookup in lookups:
-        joined = facts.join(lookup.withColumnsRenamed(renamed), condition, how)
+    for each in lookups:
+        joined = facts.join(each.withColumnsRenamed(renamed), condition, how)
         facts = joined.drop(*(name for name in joined.columns if name.startswith("_lookup_")))
     return facts.drop("_salt")
 
 
 def _salt(
-    facts: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], sample: DataFrame
+    facts: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    sample: DataFrame,
+    spread_by: str,
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Give each fact one `_salt`, and each lookup row all the salts of its key."""
     types = dict(facts.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = partitions * PIECES_PER_PARTITION
-    entries = [
-        f"{busy}L, {math.ceil(share * pieces)}"
-        for busy, share in _busiest(sample, key_hash).items()
-        if share * pieces > 1
-    ]
-    ways = f"coalesce(map({', '.join(entries)})[{key_hash}], 1)" if entries else "1"
+    typed = [f"CAST({key} AS {types[key]})" for key in keys]
+    busy = ", ".join(f"{key}L, {pieces}" for key, pieces in busy_keys(sample, typed).items())
+    ways = f"coalesce(map({busy})[{key_hash(typed)}], 1)" if busy else "1"
     # Null keys match nothing, so they can be spread without repeating any lookup row.
     unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
-    # A salt made from the row's own values is the same when a lost task is run again.
-    salt = f"CAST(pmod(xxhash64(*), IF({unmatched}, {pieces}, {ways})) AS INT)"
-    every_salt = f"explode(sequence(0, {ways} - 1)) AS _salt"
-    repeated = [lookup.selectExpr("*", every_salt) for lookup in lookups]
+    salt = f"INT(pmod(xxhash64(*, {spread_by}), IF({unmatched}, {piece_count(facts)}, {ways})))"
+    every_salt = f"explode(sequence(0, {ways} - 1))"
+    repeated = [lookup.selectExpr("*", f"{every_salt} AS _salt") for lookup in lookups]
     return facts.selectExpr("*", f"{salt} AS _salt"), repeated
-
-
-def _busiest(sample: DataFrame, key_hash: str) -> dict[int, float]:
-    """The share of the sample that each of its busiest keys holds, by the key's hash."""
-    counts = sample.selectExpr(f"{key_hash} AS key").rollup("key").count()
-    rows = dict(counts.orderBy(F.desc("count")).limit(SALTED_KEYS + 1).collect())
-    total = rows.pop(None, 0)
-    return {key: count / total for key, count in rows.items()}

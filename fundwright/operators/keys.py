@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize, measured
-from fundwright.operators.joins import key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 
 ID_SERIES = 4096
 

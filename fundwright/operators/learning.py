@@ -27,6 +27,6 @@ def with_probability(
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
     # Scoring by a plain expression keeps it inside generated code.
-    terms = (f"{weight:.17e} * ({feature})" for weight, feature in zip(model.coefficients, features))
+    terms = (f"{weight:.17e} * ({term})" for weight, term in zip(model.coefficients, features))
     margin = f"{model.intercept:.17e} + {' + '.join(terms)}"
     return rows.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS {name}")

@@ -62,7 +62,8 @@ def classify(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> D
              WHEN start_date < staged_effective_date AND staged_effective_date <= end_date
                   AND (hash_key IS NULL OR hash_key != staged_hash_key) THEN 'split'
         END AS effect"""
-    return lookup_join(dimension, changes, [spec.key], "left").selectExpr("*", effect)
+    paired = lookup_join(dimension, changes, [spec.key], "left", spread_by="version_id")
+    return paired.selectExpr("*", effect)
 
 
 def revised_versions(classified: DataFrame, spec: DimensionSpec) -> DataFrame:

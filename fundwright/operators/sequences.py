@@ -1,4 +1,4 @@
-"""Ordered work per key, without ever putting all the rows of a key into one task.
+"""Ordered work per key, without putting all the rows of a busy key into one task.
 
 `order` always lists columns that ascend, nulls first, and that tell apart the rows of a key.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
+from fundwright.operators.skew import is_lopsided
 
 # How a running aggregate of earlier pieces combines with that of the current piece.
 _COMBINE = {
@@ -33,41 +34,37 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     blocks: Sequence[str],
-    /,
-    **values: str,
+    value: str,
+    name: str,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Add, under each given name, a value of the row just before; null for a key's first row.
+    """Add column `name`: the `value` of the row just before, or null for a key's first row.
 
-    `blocks` are as for `split_into_lanes`.
+    `blocks` are expressions, from coarse to fine, that cut a sequence into unbroken stretches,
+    such as the hour and the second of an ordering timestamp. If a key is too busy for one task,
+    each fine block is handled alone. Only its first and last row move up to meet those of the
+    neighbouring blocks, level by level. `sample` is as for `is_lopsided`.
     """
-    block = _window([*keys, *blocks], order)
-    inside = [f"lag({value}) OVER {block} AS {name}" for name, value in values.items()]
-    rows, lane = split_into_lanes(df.selectExpr("*", *inside), keys, order, blocks)
-    across = [
-        f"IF(_opens_block, lag({value}) OVER {lane}, {name}) AS {name}"
-        for name, value in values.items()
-    ]
-    return rows.selectExpr(*df.columns, *across)
+    rows = df.selectExpr("*", "true AS _opens", "true AS _closes", f"NULL AS {name}")
+    for lane in _lanes(keys, order, blocks if is_lopsided(df, keys, sample) else ()):
+        previous = f"IF(_opens, lag({value}) OVER {lane}, {name}) AS {name}"
+        rows = rows.selectExpr(*df.columns, *_edges_of(lane), previous)
+    return rows.drop("_opens", "_closes")
 
 
 def split_into_lanes(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Sequence[str]
 ) -> tuple[DataFrame, str]:
-    """Split each key's sequence for window functions that look only at neighbours.
+    """Prepare for window functions that only relate neighbours from different coarse blocks.
 
-    `blocks` are expressions that cut the sequence into unbroken stretches, such as the day of an
-    ordering timestamp. The inner rows of each block form a lane of their own. The first and last
-    rows of all blocks share one more lane, in which neighbouring blocks meet. Returns the rows,
-    with `_opens_block` and `_closes_block` added, and the SQL window of a lane.
+    Returns the rows, with helper columns, and a SQL window in which any two such neighbours are
+    still next to each other, although a busy key is split as in `with_previous`.
     """
-    block = _window([*keys, *blocks], order)
-    rows = df.selectExpr(
-        "*",
-        f"lag(false, 1, true) OVER {block} AS _opens_block",
-        f"lead(false, 1, true) OVER {block} AS _closes_block",
-    )
-    lane = f"IF(_opens_block OR _closes_block, NULL, struct({', '.join(blocks)}))"
-    return rows, _window([*keys, lane], order)
+    *lower, top = _lanes(keys, order, blocks if is_lopsided(df, keys) else ())
+    rows = df.selectExpr("*", "true AS _opens", "true AS _closes")
+    for lane in lower:
+        rows = rows.selectExpr(*df.columns, *_edges_of(lane))
+    return rows, top
 
 
 def with_running(
@@ -116,6 +113,20 @@ def with_rank(
     return placed.join(ranks, "_tie").selectExpr(*df.columns, name)
 
 
+def _lanes(keys: Sequence[str], order: Sequence[str], blocks: Sequence[str]) -> list[str]:
+    """One window per level, finest first. Rows that did not move up stay in their fine block."""
+    stays = f"IF(_opens OR _closes, NULL, struct({', '.join(blocks)}))"
+    upper = ([*keys, *blocks[:depth], stays] for depth in reversed(range(len(blocks))))
+    return [_window(partition, order) for partition in ([*keys, *blocks], *upper)]
+
+
+def _edges_of(lane: str) -> list[str]:
+    return [
+        f"_opens AND lag(false, 1, true) OVER {lane} AS _opens",
+        f"_closes AND lead(false, 1, true) OVER {lane} AS _closes",
+    ]
+
+
 def _window(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"({partition_by} ORDER BY {', '.join(order)} {frame})"

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import covers, day_literal
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import measured
-from fundwright.operators.joins import as_of_join, lookup_join
+from fundwright.operators.joins import lookup_join
 from fundwright.plans.channels.history import consultant_channels, consultant_terms
 from fundwright.sources.warehouse import Warehouse
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fundwright.operators.dated_joins import as_of_join, common_periods
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import measured
-from fundwright.operators.intervals import common_periods
-from fundwright.operators.joins import as_of_join, key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_previous
+from fundwright.operators.skew import key_sample
 from fundwright.sources.warehouse import Warehouse, of_kind
 
 IS_SPECIALIST = "user_role = 'Investment Specialist'"
@@ -39,7 +40,8 @@ def channel_history(warehouse: Warehouse) -> DataFrame:
     order = ["start_date", "broker_id", "consultant_id", "channel", "end_date"]
     distinct = aggregate(_assigned_channels(warehouse), ["policy_id", *order], copies="count(*)")
     blocks = ["start_date", "shiftright(broker_id, 16)"]
-    sequenced = with_previous(distinct, ["policy_id"], order, blocks, before="channel")
+    sample = key_sample(warehouse.table("policy_broker"))
+    sequenced = with_previous(distinct, ["policy_id"], order, blocks, "channel", "before", sample)
     # A row's second copy follows its first, and so has its own channel as the previous one.
     previous = "array_distinct(IF(copies > 1, array(before, channel), array(before)))"
     return sequenced.selectExpr(
@@ -71,10 +73,10 @@ def specialist_coverage(warehouse: Warehouse) -> DataFrame:
     return covered.select(*columns).distinct()
 
 
-def policy_timeline(assignments: DataFrame, policy_versions: DataFrame) -> DataFrame:
+def policy_timeline(warehouse: Warehouse) -> DataFrame:
     """The periods in which a policy had both a given broker and a given wrap fund."""
-    versions = policy_versions.drop("policy_creation_date")
-    periods = common_periods(assignments.distinct(), versions, ["policy_id"])
+    versions = warehouse.table("policy_attrs").drop("policy_creation_date")
+    periods = common_periods(warehouse.table("policy_broker").distinct(), versions, ["policy_id"])
     return periods.select(
         "policy_id", "version_id", "broker_id", "start_date", "end_date", "wrap_fund_name"
     ).distinct()

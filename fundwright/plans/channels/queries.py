@@ -27,8 +27,7 @@ def specialist_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def policy_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's broker history and wrap fund history, cut into common periods."""
-    warehouse = Warehouse(spark, folder)
-    return history.policy_timeline(warehouse.table("policy_broker"), warehouse.table("policy_attrs"))
+    return history.policy_timeline(Warehouse(spark, folder))
 
 
 def transitions_out(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,16 +11,19 @@ callers and the SQL function run one definition; Spark pushes its date ranges do
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import day_literal, in_look_back, look_back_start
 from fundwright.functions.money import fraction, money_sum
 from fundwright.functions.text import moved_out_of
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import measured
 from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import as_of_join, key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 from fundwright.plans.channels.history import channel_history, specialist_coverage
 from fundwright.plans.flows.inflows import (
     FLOW_MONTHS,
@@ -123,11 +126,8 @@ def _report_inputs(warehouse: Warehouse, channel_left: str) -> dict[str, DataFra
 
 def _transfer_money(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
     """Every flow of a transferred policy, with the policy and holder versions of the flow's day."""
-    flows = (
-        warehouse.table("monthly_tx")
-        .where(IS_FLOW)
-        .select("policy_id", "unit_holder_id", "product_id", "effective_date", "gross_amount")
-    )
+    columns = ["policy_id", "unit_holder_id", "product_id", "effective_date", "gross_amount"]
+    flows = warehouse.table("monthly_tx").where(IS_FLOW).select(*columns, "_metadata.row_index")
     policy_versions = warehouse.table("policy_attrs").selectExpr(
         "policy_id",
         "version_id AS policy_attributes_id",
@@ -138,12 +138,11 @@ def _transfer_money(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
     holder_versions = warehouse.links("unit_holder_attrs").selectExpr(
         "unit_holder_id", "link_id AS unit_holder_attributes_id", "start_date", "end_date"
     )
-    transferred = lookup_join(policy_versions, transfers, ["policy_id"])
-    rows = as_of_join(flows, transferred, ["policy_id"], "effective_date")
-    rows = as_of_join(
-        rows, holder_versions, ["unit_holder_id"], "effective_date", "left", key_sample(flows)
-    )
-    return rows.select(*_FLOW_KEYS, *(c for c in rows.columns if c not in _FLOW_KEYS))
+    transferred = lookup_join(policy_versions, transfers, ["policy_id"], spread_by="start_date")
+    join = partial(as_of_join, sample=key_sample(flows), spread_by="row_index")
+    rows = join(flows, transferred, ["policy_id"], "effective_date")
+    rows = join(rows, holder_versions, ["unit_holder_id"], "effective_date", "left")
+    return rows.select(*_FLOW_KEYS, *rows.drop(*_FLOW_KEYS, "row_index").columns)
 
 
 def _flows_sql(end: str) -> str:

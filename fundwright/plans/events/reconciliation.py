@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fundwright.functions.dates import local_day, micros_between, seconds_between
 from fundwright.operators.grouping import aggregate, quantiles
 from fundwright.operators.intermediate import materialize
-from fundwright.operators.joins import key_sample, lookup_join
+from fundwright.operators.joins import BY_PARTITION, lookup_join
 from fundwright.operators.sequences import latest_per_key
+from fundwright.operators.skew import key_sample
 from fundwright.plans.events.logs import EVENT_KEY, event_triggers, readable, sightings
 from fundwright.plans.runs.history import LOG_ORDER, logged_between, status_logs
 from fundwright.sources.tables import CSV_OPTIONS, Table
@@ -49,8 +50,10 @@ class ReconciliationReports:
         self.unreadable.replace_partition(day, recent.where("reject_reason IS NOT NULL"))
         verdicts = match_runs(readable(recent), triggers)
         report = verdicts.select("event_time", "trigger_time", "event_type", "subject", "passed")
-        header = self.reports.schema.names[:-1]
-        self.reports.replace_partition(day, report.orderBy(*report.columns).toDF(*header))
+        # The last sort key lets a flood of equal rows be split over several files.
+        parted = report.selectExpr("*", f"{BY_PARTITION} AS part")
+        in_order = parted.orderBy(*parted.columns).drop("part")
+        self.reports.replace_partition(day, in_order.toDF(*self.reports.schema.names[:-1]))
         return report
 
 

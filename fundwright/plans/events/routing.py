@@ -7,12 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.functions.json_text import (
-    double_quoted,
-    string_field,
-    utf8_text,
-    with_json_object,
-)
+from fundwright.functions.json_text import double_quoted, string_field, utf8_text, with_json_object
 from fundwright.functions.text import file_name_of, folder_of, text_literal
 
 OUTCOME = ("reject_reason", "event_type", "subject", "event_time", "source_file_name", "payload")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import day_literal, look_back_start
 from fundwright.functions.money import money_sum
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import as_of_join, key_sample
+from fundwright.operators.skew import key_sample
 from fundwright.plans.flows.inflows import INFLOW_TOTALS, IS_FLOW, IS_INFLOW
 
 # The dashboard's dimensions, and the bit of `rolled_up` that marks each as left out.
@@ -58,8 +59,9 @@ def dashboard_totals(monthly_tx: DataFrame) -> DataFrame:
         contributions=money_sum("gross_amount", "contribution_type = 'C'"),
         withdrawals=money_sum("gross_amount", "contribution_type = 'W'"),
     )
+    each_id = "stack(2, true, policy_id, false, unit_holder_id) AS (is_policy, id)"
     words = aggregate(
-        flows.selectExpr("*", "stack(2, true, policy_id, false, unit_holder_id) AS (is_policy, id)"),
+        flows.selectExpr("*", each_id),
         [*_SLICE, "is_policy", "shiftright(id, 6) AS word"],
         bits="bit_or(shiftleft(1L, INT(id & 63)))",
     )

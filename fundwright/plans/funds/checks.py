@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.money import money_sum
 from fundwright.functions.text import text_literal
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 from fundwright.operators.intervals import coverage
-from fundwright.operators.joins import as_of_join
 from fundwright.sources.warehouse import Warehouse
 
 # The dated tables that should cover each day of an owner once, and their owner columns.

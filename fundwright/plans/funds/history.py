@@ -61,7 +61,7 @@ def compact_versions(versions: DataFrame) -> DataFrame:
 def attribute_changes(versions: DataFrame) -> DataFrame:
     """One row for each attribute in which a version differs from the one before, as text."""
     rows = versions.selectExpr("version_id", "fund_id", "start_date", _ATTRIBUTES)
-    rows = with_previous(rows, ["fund_id"], VERSION_ORDER, VERSION_BLOCKS, before="attributes")
+    rows = with_previous(rows, ["fund_id"], VERSION_ORDER, VERSION_BLOCKS, "attributes", "before")
     values = ", ".join(
         f"'{name}', STRING(before.{name}), STRING(attributes.{name})" for name in FUND_ATTRIBUTES
     )

@@ -83,7 +83,7 @@ def fund_reclassification_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fund_history_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The fund dimension with its gaps closed and its overlaps cut, and what was done to each row."""
+    """The fund dimension with gaps closed and overlaps cut, and what was done to each row."""
     return make_contiguous(Warehouse(spark, folder).table("fund_attrs"), ["fund_id"])
 
 

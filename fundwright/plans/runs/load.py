@@ -10,28 +10,23 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.dates import instant_literal, local_day, micros_between
+from fundwright.functions.dates import MICROS_PER_SECOND, instant_literal, local_day, micros_between
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.sequences import latest_per_key, with_previous, with_running
-from fundwright.plans.runs.history import (
-    HAS_ENDED,
-    IS_OPEN,
-    LOG_ORDER,
-    logged_between,
-    status_logs,
-)
+from fundwright.operators.skew import key_sample
+from fundwright.plans.runs.history import HAS_ENDED, IS_OPEN, LOG_ORDER, logged_between, status_logs
 
 COUNTED_FOR = timedelta(hours=24)
 
 _MICROSECOND = timedelta(microseconds=1)
 _HOUR_MICROS = timedelta(hours=1) // _MICROSECOND
-_MINUTE_MICROS = timedelta(minutes=1) // _MICROSECOND
 
 
 def running_count(logs: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the `running_count` at `as_of`. Only the 24 hours before it are read."""
     recent = logged_between(status_logs(logs), as_of, COUNTED_FOR)
-    states = latest_per_key(recent.select("run_id", "run_status", *LOG_ORDER), ["run_id"], LOG_ORDER)
+    statuses = recent.select("run_id", "run_status", *LOG_ORDER)
+    states = latest_per_key(statuses, ["run_id"], LOG_ORDER)
     return states.selectExpr(f"count_if({IS_OPEN}) AS running_count")
 
 
@@ -103,8 +98,10 @@ def _open_spells(logs: DataFrame) -> DataFrame:
     states = aggregate(
         rows, ["run_id", "backwards"], is_open="max(log_id) <=> max(IF(is_open, log_id, NULL))"
     )
-    minute = f"backwards DIV {_MINUTE_MICROS}"
-    followed = with_previous(states, ["run_id"], ["backwards"], [minute], following="backwards")
+    blocks = [f"backwards DIV {micros}" for micros in (_HOUR_MICROS, MICROS_PER_SECOND)]
+    followed = with_previous(
+        states, ["run_id"], ["backwards"], blocks, "backwards", "following", key_sample(rows)
+    )
     return followed.where("is_open").selectExpr(
         "timestamp_micros(-backwards) AS opened_at",
         f"timestamp_micros({COUNTED_FOR // _MICROSECOND + 1} - backwards) AS stale_at",

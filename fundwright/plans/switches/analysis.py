@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundwright.functions.money import TOTAL, money_sum
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.graphs import page_rank
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize, measured
 from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import as_of_join, key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_running
+from fundwright.operators.skew import key_sample
 from fundwright.plans.switches.pairing import PAIR_KEYS, all_switch_legs, split_by_sign
 from fundwright.plans.switches.portfolios import PORTFOLIO_CODE, model_funds, portfolios
 from fundwright.plans.transactions.codes import manager_class

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.functions.dates import covers, day_literal, end_of_month
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize, measured
-from fundwright.operators.joins import as_of_join, key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 from fundwright.plans.channels.history import specialist_coverage
 from fundwright.plans.switches.portfolios import moves_to_manager
 from fundwright.plans.transactions.codes import IS_SWITCH, legs_of_type, manager_class

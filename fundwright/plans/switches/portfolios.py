@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundwright.functions.text import bracket_code, moved_into, text_literal
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import measured
 from fundwright.operators.intervals import VERSION_BLOCKS, VERSION_ORDER
-from fundwright.operators.joins import as_of_join, key_sample, lookup_join
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_previous
+from fundwright.operators.skew import key_sample
 from fundwright.sources.warehouse import Warehouse, of_kind
 
 PORTFOLIO_CODE = f"{bracket_code('wrap_fund_name')} AS portfolio_code"
@@ -44,8 +46,9 @@ def portfolio_history(warehouse: Warehouse) -> DataFrame:
     """
     versions = warehouse.table("policy_attrs").where("start_date < end_date")
     known = lookup_join(versions, warehouse.ids("policy"), ["policy_id"], "left_semi")
+    sample = key_sample(versions)
     rows = with_previous(
-        known, ["policy_id"], VERSION_ORDER, VERSION_BLOCKS, name_before="wrap_fund_name"
+        known, ["policy_id"], VERSION_ORDER, VERSION_BLOCKS, "wrap_fund_name", "name_before", sample
     ).selectExpr(
         "policy_id",
         "start_date",
@@ -54,7 +57,7 @@ def portfolio_history(warehouse: Warehouse) -> DataFrame:
         "name_before AS previous_wrap_fund_name",
     )
     managers = measured(portfolios(warehouse).drop("portfolio_id").distinct())
-    codes = key_sample(versions).selectExpr(PORTFOLIO_CODE)
+    codes = sample.selectExpr(PORTFOLIO_CODE)
     for side in ("current", "previous"):
         code = f"{side}_portfolio_code"
         rows = lookup_join(

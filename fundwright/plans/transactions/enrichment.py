@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import day_literal
 from fundwright.functions.money import fraction, money_sum
+from fundwright.operators.dated_joins import as_of_join, snapshot_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
-from fundwright.operators.joins import as_of_join, key_sample, lookup_join, snapshot_join
+from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 from fundwright.plans.transactions.codes import manager_class
 from fundwright.sources.warehouse import Warehouse
 

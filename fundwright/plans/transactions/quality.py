@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.functions.money import TOTAL, money_sum
+from fundwright.functions.money import TOTAL
 from fundwright.operators.grouping import aggregate
 from fundwright.plans.flows.inflows import IS_FLOW
 from fundwright.plans.transactions.codes import with_type_summary

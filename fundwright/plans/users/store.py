@@ -74,7 +74,7 @@ class UserDirectory:
 
     def read(self) -> DataFrame:
         """Each user's latest record, the number of their records and when the first landed."""
-        users = self._users.current().selectExpr("user_ref", "latest.*", "records", "first_landed_at")
+        users = self._users.current().select("user_ref", "latest.*", "records", "first_landed_at")
         return users.drop("landed_at", "user_index")
 
 

@@ -95,8 +95,10 @@ class Table:
         """The labels of the writes that have succeeded, oldest first."""
         return [commit.label for commit in self._commits() if commit.label]
 
-    def partitions(self, labels: Iterable[str] | None = None, with_empty: bool = False) -> list[str]:
-        """The values, as text, of the partitions in which `read` would find files."""
+    def partitions(
+        self, labels: Iterable[str] | None = None, with_empty: bool = False
+    ) -> list[str]:
+        """The partition values, as text, that `read` finds files for; optionally empty ones too."""
         return sorted(
             value
             for value, folders in self._partition_folders(self._live_commits(labels)).items()

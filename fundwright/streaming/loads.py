@@ -16,7 +16,8 @@ class FileStaging(AppendJob):
     """Take each landed extract into staging once, broken ones too, with its size and its users."""
 
     table = "staging"
-    schema = "file_name string, landed_day date, byte_count bigint, user_count int, file_text string"
+    schema = """file_name string, landed_day date, byte_count bigint, user_count int,
+                file_text string"""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_users(stream).selectExpr(

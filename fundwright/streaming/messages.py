@@ -84,7 +84,8 @@ class ThrottledDispatch(EventRouting):
     def _decide(self, events: DataFrame, label: str) -> None:
         # Decisions are stored before they are acted on, since a restart would see other logs.
         self._release_decided()
-        self._decisions.replace(with_release_time(events, self._read_logs(), self._run_limit), label)
+        decisions = with_release_time(events, self._read_logs(), self._run_limit)
+        self._decisions.replace(decisions, label)
         self._release_decided()
 
     def _release_decided(self) -> None:

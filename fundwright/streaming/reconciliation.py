@@ -42,7 +42,7 @@ class EventReconciliation(BatchwiseJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         earlier = [other for other in self._seen.labels() if other != label]
-        self._seen.append(batch, label)
+        self._seen.append(batch.distinct(), label)
         touched = self._days([label])
         if not touched:
             return

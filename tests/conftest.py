@@ -9,6 +9,7 @@ from tests.support import AS_IF_LARGE, configured
 
 def pytest_addoption(parser):
     parser.addoption("--data-set", default="sf0.01", help="folder under TEST_DATA_DIR to read")
+    parser.addoption("--all-tangled", action="store_true", help="run all queries on tangled tables")
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -37,6 +38,7 @@ def data_folder(request):
 
 
 @pytest.fixture
-def as_if_large():
+def as_if_large(monkeypatch):
+    monkeypatch.setattr("fundwright.operators.skew.SAMPLE_FRACTION", 1.0)
     with configured(AS_IF_LARGE):
         yield

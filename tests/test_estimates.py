@@ -52,8 +52,8 @@ def test_holder_counts_are_within_five_percent(spark, data_folder):
 
 
 def test_size_quantiles_have_the_right_ranks(spark, data_folder):
-    exact = """SELECT last_day(price_date), transaction_type_code, list(abs(net_amount)) FROM fund_tx
-               WHERE price_date IS NOT NULL AND net_amount IS NOT NULL GROUP BY ALL"""
+    exact = """SELECT last_day(price_date), transaction_type_code, list(abs(net_amount))
+               FROM fund_tx WHERE price_date IS NOT NULL AND net_amount IS NOT NULL GROUP BY ALL"""
     estimated = rows(transaction_size_quantiles(spark, data_folder))
     for row, (*group, sizes) in zip(estimated, rows(run_sql(data_folder, exact)), strict=True):
         assert row[:3] == (*group, len(sizes))

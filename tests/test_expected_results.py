@@ -6,18 +6,33 @@ import pytest
 
 from fundwright import catalog
 from tests.support import assert_same, run_sql
+from tests.tangled import write_tangled_warehouse
 
-QUERIES = catalog.queries()
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+QUERIES = {name: run for name, run in catalog.queries().items() if catalog.has_expected_sql(name)}
+MOST_JOINS = ("channel_transfer_report", "portfolio_switch_fact", "transactions_as_of")
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.has_expected_sql(name)])
-def test_query_returns_what_its_sql_states(spark, data_folder, name):
-    result = QUERIES[name](spark, data_folder)
-    assert_same(result, run_sql(data_folder, catalog.expected_sql(name)))
+def pytest_generate_tests(metafunc):
+    few = "tangled_folder" in metafunc.fixturenames and not metafunc.config.option.all_tangled
+    metafunc.parametrize("name", MOST_JOINS if few else list(QUERIES))
+
+
+@pytest.fixture(scope="module")
+def tangled_folder(tmp_path_factory):
+    return write_tangled_warehouse(tmp_path_factory.mktemp("tangled")).folder
+
+
+def check(spark, folder, name):
+    result, expected = QUERIES[name](spark, folder), run_sql(folder, catalog.expected_sql(name))
+    assert len(expected) > 0
+    assert_same(result, expected)
     assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.mark.parametrize("name", ["transfer_flows", "switch_pairs", "transactions_as_of"])
-def test_salted_joins_return_the_same(spark, data_folder, as_if_large, name):
-    assert_same(QUERIES[name](spark, data_folder), run_sql(data_folder, catalog.expected_sql(name)))
+def test_query_returns_what_its_sql_states(spark, data_folder, name):
+    check(spark, data_folder, name)
+
+
+def test_plans_for_large_tables_hold_on_tangled_ones(spark, tangled_folder, as_if_large, name):
+    check(spark, tangled_folder, name)

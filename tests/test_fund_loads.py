@@ -210,9 +210,9 @@ def test_atomic_loads_are_audited_as_in_the_row_by_row_model(spark, data_folder)
         "version_integrity_check",
     ],
 )
-def test_tangled_histories(spark, tmp_path, name):
+def test_tangled_histories(spark, tmp_path, as_if_large, name):
     chance, versions = random.Random(5), []
-    for version_id in chance.sample(range(0, 2**22, 1000), 600):
+    for version_id in chance.sample(range(0, 2**18, 100), 600):
         start = JAN_1 + timedelta(chance.randrange(12))
         end = start + timedelta(chance.choice([-1, 0, 0, 0, 1]))
         fund = chance.choice([0, chance.randrange(40)])

@@ -7,13 +7,14 @@ from datetime import timedelta
 import pytest
 
 from fundwright.functions.dates import OPEN_END, OPEN_START
-from fundwright.operators import joins
+from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.intermediate import has_small_sources, measured
 from fundwright.operators.intervals import coverage
-from fundwright.operators.joins import as_of_join, lookup_join
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.keys import crosswalk, translate_ids, with_new_ids
 from fundwright.operators.loading import validate_required
 from fundwright.operators.sequences import with_previous, with_rank, with_running
+from fundwright.operators.skew import is_lopsided
 from tests.support import assert_same, configured, day, frame, rows
 
 
@@ -35,13 +36,26 @@ def test_salted_join_equals_the_plain_one(skewed, as_if_large, how):
     assert_same(lookup_join(skewed, lookup, ["owner"], how), plain)
 
 
-def test_salting_spreads_the_busy_key_and_repeats_only_its_lookup_rows(spark):
-    facts = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS owner")
-    lookup = frame("owner bigint", [(-1,), (1,)])
-    salted, (repeated,) = joins._salt(facts, [lookup], ["owner"], joins.key_sample(facts))
-    assert max(Counter(rows(salted, "owner", "_salt")).values()) < 30_000 / 10
-    copies = Counter(owner for owner, _ in rows(repeated))
-    assert copies[1] == 1 and copies[-1] > 1
+def test_a_flood_of_copies_is_spread_evenly_over_the_join(spark, as_if_large):
+    facts = spark.range(60_000, numPartitions=24).selectExpr("IF(id % 3 = 0, -1, id) AS owner")
+    with configured({"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup_join(facts, frame("owner bigint", [(-1,), (1,)]), ["owner"], "left")
+        per_task = Counter(rows(joined.selectExpr("spark_partition_id()")))
+    assert sum(per_task.values()) == 60_000 and max(per_task.values()) < 60_000 / 8
+
+
+def test_a_history_with_a_busy_key_loses_and_doubles_no_fact(skewed, as_if_large):
+    start = "date_add(DATE '2024-01-01', 7 * step)"
+    history = skewed.selectExpr(
+        "owner", "id", f"{start} AS start_date", f"date_add({start}, INT(amount)) AS end_date"
+    )
+    days = [None, *(day("2023-12-30") + timedelta(n) for n in range(20))]
+    facts = frame("owner int, due date", [(o, d) for o in (0, 0, 1, 9, None) for d in days])
+    in_force = facts.due.between(history.start_date, history.end_date)
+    plain = facts.join(history, (facts.owner == history.owner) & in_force, "left")
+    actual = as_of_join(facts, history, ["owner"], "due", "left")
+    assert is_lopsided(history, ["owner"])
+    assert_same(actual, plain.select(facts.owner, "due", "id"))
 
 
 def test_a_join_without_a_key_is_refused(skewed):
@@ -56,9 +70,11 @@ def test_a_small_part_of_a_large_table_is_seen_to_be_small(spark):
         assert has_small_sources(measured(few))
 
 
-def test_previous_values_cross_blocks(skewed):
+def test_previous_values_cross_blocks_of_every_level(skewed, as_if_large):
     plain = "lag(amount) OVER (PARTITION BY owner ORDER BY step, id) AS before"
-    actual = with_previous(skewed, ["owner"], ["step", "id"], ["step DIV 3"], before="amount")
+    blocks = ["step DIV 7", "step", "id DIV 500"]
+    actual = with_previous(skewed, ["owner"], ["step", "id"], blocks, "amount", "before")
+    assert is_lopsided(skewed, ["owner"]) and not is_lopsided(skewed, ["id"])
     assert_same(actual, skewed.selectExpr("*", plain))
 
 
@@ -117,7 +133,8 @@ def test_matches_multiply_a_row_but_a_missing_one_keeps_it_single():
     source = frame(schema, [(1, "a", "x"), (2, "b", "x"), (3, "b", None), (4, "c", "z")])
     target = frame(schema, [(11, "a", "x"), (12, "a", "x"), (21, "b", "x"), (31, "b", None)])
     ids = frame("a_id bigint, b_id bigint, c_id bigint", [(1, 2, 4), (1, 3, 4), (2, None, None)])
-    result = translate_ids(ids, crosswalk(source, target), {"a_id": "a", "b_id": "b"}, {"c_id": "c"})
+    pairs = crosswalk(source, target)
+    result = translate_ids(ids, pairs, {"a_id": "a", "b_id": "b"}, {"c_id": "c"})
     assert rows(result) == [
         (1, 3, 4, "b"),
         (2, None, None, "a"),

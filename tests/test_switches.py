@@ -88,8 +88,8 @@ def test_months_are_staged_once_and_only_if_the_calendar_has_them(spark, warehou
         ("twin", 1043, 40, 40),
         ("twin", 1044, 40, 40),
     ]
-    shared = rows(fact, "policy_id", "broker_id", "portfolio_switch_date", "switch_out_manager_code")
-    assert set(shared) == {(1001, None, day("2024-03-10"), "THEM")}
+    shared = ("policy_id", "broker_id", "portfolio_switch_date", "switch_out_manager_code")
+    assert set(rows(fact, *shared)) == {(1001, None, day("2024-03-10"), "THEM")}
     assert staging.partitions(with_empty=True) == ["feb", "mar"]
     assert rows(control_totals(staging.read(), batches)) == [
         (FEBRUARY, "feb", 0, 0, 0, 0),
