@@ -11,6 +11,7 @@ OPEN_START = date(1753, 1, 1)
 OPEN_END = date(9999, 12, 31)
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def day_literal(day: date) -> str:
@@ -51,7 +52,8 @@ def local_time(instant: str, zone: str = "UTC") -> str:
 
 def local_day(instant: str, zone: str = "UTC") -> str:
     """The date in `zone` at `instant`."""
-    return f"CAST({local_time(instant, zone)} AS DATE)"
+    shifted = instant if zone == "UTC" else f"from_utc_timestamp({instant}, '{ZoneInfo(zone).key}')"
+    return f"date_from_unix_date(INT(floor(unix_seconds({shifted}) / {SECONDS_PER_DAY})))"
 
 
 def micros_between(earlier: str, later: str) -> str:

@@ -9,6 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import materialize
+
 
 def with_probability(
     rows: DataFrame, training: DataFrame, features: Sequence[str], outcome: str, name: str
@@ -18,14 +21,14 @@ def with_probability(
     `features` are numeric, non-null SQL expressions over both tables. If the training rows don't
     show both outcomes there is nothing to fit, and every row gets their smoothed rate.
     """
-    cases, positives = training.selectExpr("count(*)", f"count_if({outcome})").first()
-    if positives in (0, cases):
-        return rows.withColumn(name, F.lit((positives + 1) / (cases + 2)))
-    vector = F.expr(f"array({', '.join(f'DOUBLE({feature})' for feature in features)})")
-    examples = training.select(
-        array_to_vector(vector).alias("features"), F.expr(f"DOUBLE({outcome}) AS label")
-    )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+    # Equal rows become one weighted example, so the solver's passes don't grow with the table.
+    vector = f"array({', '.join(f'DOUBLE({feature})' for feature in features)}) AS features"
+    cells = materialize(aggregate(training, [vector, f"INT({outcome}) AS label"], cases="count(*)"))
+    outcomes = dict(aggregate(cells, ["label"], cases="sum(cases)").collect())
+    if len(outcomes) < 2:
+        return rows.withColumn(name, F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)))
+    examples = cells.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(weightCol="cases", regParam=1e-3, tol=1e-4).fit(examples)
     # Scoring by a plain expression keeps it inside generated code.
     terms = (f"{weight:.17e} * ({term})" for weight, term in zip(model.coefficients, features))
     margin = f"{model.intercept:.17e} + {' + '.join(terms)}"

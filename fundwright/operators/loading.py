@@ -20,11 +20,11 @@ class Lineage:
     provider: str
     data_source: str
 
-    def stamp(self, valid_rows: DataFrame) -> DataFrame:
+    def stamp(self, rows: DataFrame, is_valid: str = "true") -> DataFrame:
         """Put the columns of `LINEAGE_SCHEMA` in front of the rows."""
-        return valid_rows.selectExpr(
+        return rows.selectExpr(
             f"{text_literal(self.batch_id)} AS batch_id",
-            "true AS is_valid",
+            f"{is_valid} AS is_valid",
             f"{text_literal(self.provider)} AS provider",
             f"{text_literal(self.data_source)} AS data_source",
             "*",

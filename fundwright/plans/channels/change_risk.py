@@ -6,55 +6,58 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.dates import day_literal
+from fundwright.functions.dates import day_literal, in_look_back
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 from fundwright.operators.learning import with_probability
 
 TRAINING_QUARTERS = 4
 
-# The hinge lets the effect of time with the broker bend after the first half year.
-_FEATURES = (
-    "log1p(days_with_broker)",
-    "greatest(log1p(days_with_broker) - log1p(180), 0)",
-    "log1p(policy_age)",
-    "log(brokers)",
-)
+# Risk is level for about a quarter after a change and then fades. A policy's age and its number of
+# past brokers are left out: their effect reverses when many young policies move at once.
+_FEATURES = ("log(days_with_broker + 90)", "INT(withdrew)")
 
 
-def quarterly_snapshots(assignments: DataFrame, as_of: date, earlier_quarters: int) -> DataFrame:
+def quarterly_snapshots(
+    assignments: DataFrame, monthly_tx: DataFrame, as_of: date, earlier_quarters: int
+) -> DataFrame:
     """Each policy as it was known on `as_of` and on the same day of earlier quarters.
 
     `quarters_back` says which snapshot a row is of. Its outcome `moved`, whether a broker new to
     the policy started in the following quarter, is the only column that looks ahead.
     """
     tomorrow = f"date_add({day_literal(as_of)}, 1)"
-    views = (
-        assignments.where("broker_id IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {earlier_quarters})) AS quarters_back")
-        .selectExpr("*", f"date_sub(add_months({tomorrow}, -3 * quarters_back), 1) AS seen_on")
-        .where(f"start_date < add_months({tomorrow}, 3 - 3 * quarters_back)")
-    )
-    age = "IF(start_date <= seen_on, datediff(seen_on, start_date), NULL)"
+
+    def in_every_snapshot(rows: DataFrame) -> DataFrame:
+        copies = rows.selectExpr("*", f"explode(sequence(0, {earlier_quarters})) AS quarters_back")
+        seen_on = f"date_sub(add_months({tomorrow}, -3 * quarters_back), 1) AS seen_on"
+        return copies.selectExpr("*", seen_on)
+
     keys = ["policy_id", "quarters_back"]
-    per_broker = aggregate(views, [*keys, "broker_id"], newest=f"min({age})", oldest=f"max({age})")
+    starts = in_every_snapshot(assignments.where("broker_id IS NOT NULL")).where(
+        f"start_date < add_months({tomorrow}, 3 - 3 * quarters_back)"
+    )
+    days = "min(IF(start_date <= seen_on, datediff(seen_on, start_date), NULL))"
+    brokers = aggregate(starts, [*keys, "broker_id"], days=days)
+    withdrawals = in_every_snapshot(monthly_tx.where("contribution_type = 'W'")).where(
+        in_look_back("effective_date", "seen_on", 3)
+    )
     snapshots = aggregate(
-        per_broker,
+        brokers.unionByName(withdrawals.select(*keys), allowMissingColumns=True),
         keys,
-        days_with_broker="min(newest)",
-        policy_age="max(oldest)",
-        brokers="count(oldest)",
-        moved="bool_or(oldest IS NULL)",
+        days_with_broker="min(days)",
+        withdrew="bool_or(broker_id IS NULL)",
+        moved="bool_or(broker_id IS NOT NULL AND days IS NULL)",
     )
-    return snapshots.where("brokers > 0")
+    return snapshots.where("days_with_broker IS NOT NULL")
 
 
-def change_risk(assignments: DataFrame, as_of: date) -> DataFrame:
+def change_risk(assignments: DataFrame, monthly_tx: DataFrame, as_of: date) -> DataFrame:
     """Score every policy on `as_of` with a model of the moves in the quarters up to that day.
 
-    `moved` is returned beside `risk` so that the model can be judged once the quarter is over.
+    `moved` is returned beside `risk` so that the model can be assessed once the quarter is over.
     """
-    snapshots = materialize(quarterly_snapshots(assignments, as_of, TRAINING_QUARTERS))
+    snapshots = materialize(quarterly_snapshots(assignments, monthly_tx, as_of, TRAINING_QUARTERS))
     past, present = snapshots.where("quarters_back > 0"), snapshots.where("quarters_back = 0")
     scored = with_probability(present, past, _FEATURES, outcome="moved", name="risk")
     return scored.select("policy_id", "days_with_broker", "moved", "risk")

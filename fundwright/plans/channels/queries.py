@@ -74,5 +74,7 @@ def broker_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def broker_change_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each policy's learned risk of a new broker, beside what then happened."""
-    assignments = Warehouse(spark, folder).table("policy_broker")
-    return change_risk.change_risk(assignments, LAST_QUARTER_END)
+    warehouse = Warehouse(spark, folder)
+    return change_risk.change_risk(
+        warehouse.table("policy_broker"), warehouse.table("monthly_tx"), LAST_QUARTER_END
+    )

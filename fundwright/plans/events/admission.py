@@ -6,8 +6,11 @@ message to the runs around it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from fundwright.functions.dates import instant_literal
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_running
@@ -43,11 +46,13 @@ def admission_check(messages: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def with_release_time(events: DataFrame, logs: DataFrame, run_limit: int) -> DataFrame:
+def with_release_time(
+    events: DataFrame, logs: DataFrame, run_limit: int, now: datetime | None = None
+) -> DataFrame:
     """Add `released_at`: the first instant from `enqueued_time` on with runs within the limit.
 
-    It is null if there has been none by the latest status log or arrival. Runs that the released
-    events start count once they are logged.
+    It is null if there has been none by `now`, which defaults to the latest status log or arrival.
+    Runs that the released events start count once they are logged.
     """
     arrivals = events.selectExpr("enqueued_time AS instant", "0 AS change", "true AS is_observed")
     timeline = aggregate(
@@ -62,9 +67,10 @@ def with_release_time(events: DataFrame, logs: DataFrame, run_limit: int) -> Dat
         [],
         ["backwards"],
         next_calm=("min", f"IF(running <= {int(run_limit)}, instant, NULL)"),
-        now=("max", "IF(is_observed, instant, NULL)"),
+        last_seen=("max", "IF(is_observed, instant, NULL)"),
     )
+    horizon = "last_seen" if now is None else instant_literal(now)
     releases = ahead.selectExpr(
-        "instant AS enqueued_time", "IF(next_calm <= now, next_calm, NULL) AS released_at"
+        "instant AS enqueued_time", f"IF(next_calm <= {horizon}, next_calm, NULL) AS released_at"
     )
     return lookup_join(events, releases, ["enqueued_time"])

@@ -26,7 +26,7 @@ def failure_risk(logs: DataFrame, cutoff: datetime) -> DataFrame:
 
     The model is a hierarchy of smoothed failure rates: all runs, the job's runs, and the job's
     first attempts or retries. A job never seen before gets the overall rate. `failed` is returned
-    beside `risk` so that the model can be judged.
+    beside `risk` so that the model can be assessed.
     """
     is_early = f"logged_at < {instant_literal(cutoff)}"
     runs = aggregate(

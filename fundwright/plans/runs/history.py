@@ -50,12 +50,12 @@ class RunHistoryTable:
         """Bring up to date the runs that `logs` mention; the others are not rewritten."""
         arrived = _states(logs)
         mentioned = arrived.select("run_id").distinct()
-        stored = self._table.current().join(mentioned, "run_id", "left_semi")
+        stored = self._table.read().join(mentioned, "run_id", "left_semi")
         self._table.upsert(_combine(stored.unionByName(arrived)))
 
     def read(self) -> DataFrame:
         """The `run_history` of all logs merged so far."""
-        return _present(self._table.current())
+        return _present(self._table.read())
 
 
 def _states(logs: DataFrame) -> DataFrame:

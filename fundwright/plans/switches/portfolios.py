@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fundwright.functions.text import bracket_code, moved_into, text_literal
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
+from fundwright.operators.intermediate import materialize, measured
 from fundwright.operators.intervals import VERSION_BLOCKS, VERSION_ORDER
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_previous
@@ -83,10 +83,13 @@ def manager_switches(warehouse: Warehouse, manager: str) -> DataFrame:
         .where(f"manager_code = {text_literal(manager)}")
         .selectExpr("portfolio_code AS current_portfolio_code", "portfolio_id")
     )
-    moves = measured(moves_to_manager(warehouse, manager))
-    moves = lookup_join(moves, measured(managed), ["current_portfolio_code"])
+    moves = materialize(moves_to_manager(warehouse, manager).distinct())
+    # Many policies move on one day, so a model is looked up once per code and day.
+    keys = ["current_portfolio_code", "start_date"]
+    days = lookup_join(moves.select(*keys).distinct(), measured(managed), keys[:1])
     funds = measured(model_funds(warehouse))
-    rows = as_of_join(moves, funds, ["portfolio_id"], "start_date", "left").selectExpr(
+    models = as_of_join(days, funds, ["portfolio_id"], "start_date", "left").drop("portfolio_id")
+    return lookup_join(moves, models.distinct(), keys).selectExpr(
         "policy_id",
         "start_date",
         "end_date",
@@ -97,4 +100,3 @@ def manager_switches(warehouse: Warehouse, manager: str) -> DataFrame:
         "previous_portfolio_code",
         "previous_manager_code",
     )
-    return rows.distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import cached
 from fundwright.operators.keys import crosswalk, translate_ids, with_new_ids
 from fundwright.operators.loading import LINEAGE_SCHEMA, Lineage
 from fundwright.sources.tables import Table
@@ -23,14 +22,22 @@ _LEG = """policy_id bigint, product_id bigint, fund_id bigint, unit_holder_id bi
 
 
 class Mart:
-    """The mart's tables under one folder: `entities`, `transactions` and their `quarantine`."""
+    """The mart's tables under one folder: its entities, its transactions and their quarantine."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.entities = Table(spark, f"{root}/entities", _ENTITY)
-        self.transactions = Table(spark, f"{root}/transactions", f"{LINEAGE_SCHEMA}, {_LEG}")
-        self.quarantine = Table(
-            spark, f"{root}/quarantine", f"batch_id string, {_LEG}, missing_kind string"
-        )
+        # As two folders of one table, both destinations are filled in one pass and one commit.
+        schema = f"{LINEAGE_SCHEMA}, {_LEG}, missing_kind string, destination string"
+        self._legs = Table(spark, f"{root}/legs", schema, "destination", rebalance=False)
+
+    def transactions(self) -> DataFrame:
+        """The loaded legs, in the mart's ids."""
+        loaded = self._legs.read().where("destination = 'transactions'")
+        return loaded.drop("destination", "missing_kind")
+
+    def quarantine(self) -> DataFrame:
+        """The legs that could not be loaded, in the warehouse's ids, with the `missing_kind`."""
+        return self._legs.read().where("destination = 'quarantine'").drop("destination")
 
     def sync_entities(self, warehouse_entities: DataFrame, opening: DataFrame) -> None:
         """Give every natural key that the mart lacks an id, flagged `is_new` until the next sync.
@@ -59,15 +66,11 @@ class Mart:
 
         A batch id loads once, so a stopped load can simply be run again.
         """
-        copied = legs.select(*(c for c in legs.columns if c in self.transactions.schema.names))
-        pairs = crosswalk(warehouse_entities, mart_entities)
-        with cached(translate_ids(copied, pairs, LEG_IDS)) as rows:
-            unmatched = rows.where("missing_kind IS NOT NULL")
-            self.quarantine.append(
-                unmatched.withColumn("batch_id", F.lit(lineage.batch_id)), lineage.batch_id
-            )
-            matched = rows.where("missing_kind IS NULL")
-            self.transactions.append(lineage.stamp(matched), lineage.batch_id)
+        copied = legs.select(*(c for c in legs.columns if c in self._legs.schema.names))
+        rows = translate_ids(copied, crosswalk(warehouse_entities, mart_entities), LEG_IDS)
+        stamped = lineage.stamp(rows, is_valid="missing_kind IS NULL")
+        destination = "IF(is_valid, 'transactions', 'quarantine') AS destination"
+        self._legs.append(stamped.selectExpr("*", destination), lineage.batch_id)
 
 
 def missing_entities(warehouse_entities: DataFrame, mart_entities: DataFrame) -> DataFrame:

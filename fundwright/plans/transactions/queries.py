@@ -101,9 +101,8 @@ def mart_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     mart.load_transactions(
         warehouse.table("fund_tx"), warehouse.entities(), warehouse.entities("mart"), MART_LOAD
     )
-    quarantined = mart.quarantine.read().drop("batch_id")
-    both = quarantined.unionByName(mart.transactions.read(), allowMissingColumns=True)
-    return both.select(*quarantined.columns)
+    both = mart.transactions().unionByName(mart.quarantine(), allowMissingColumns=True)
+    return both.drop("batch_id", "is_valid", "provider", "data_source")
 
 
 def _legs_and_types(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -69,12 +69,12 @@ class UserDirectory:
         label = uuid.uuid4().hex
         self._files.append(fresh, label)
         with cached(_combine(_records(service_rows(with_users(fresh), products, as_of)))) as users:
-            stored = self._users.current().join(users, "user_ref", "left_semi")
+            stored = self._users.read().join(users, "user_ref", "left_semi")
             self._users.upsert(_combine(stored.unionByName(users)), label)
 
     def read(self) -> DataFrame:
         """Each user's latest record, the number of their records and when the first landed."""
-        users = self._users.current().select("user_ref", "latest.*", "records", "first_landed_at")
+        users = self._users.read().select("user_ref", "latest.*", "records", "first_landed_at")
         return users.drop("landed_at", "user_index")
 
 

@@ -40,7 +40,11 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table with a declared schema, optionally with one folder per value of `partition`."""
+    """A table with a declared schema, optionally with one folder per value of `partition`.
+
+    With `rebalance`, a shuffle gives small partitions one file and spreads large ones over many
+    tasks. It is not worth its cost if there are only a few, large partitions.
+    """
 
     def __init__(
         self,
@@ -50,12 +54,14 @@ class Table:
         partition: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
         self._format = file_format
         self._options = dict(options or {})
+        self._rebalance = rebalance
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(str(root))).toString()
@@ -118,8 +124,9 @@ class Table:
         if self.partition is None:
             self._writer(rows).save(self._folder(commit))
         else:
-            # Rebalancing gives small partitions one file and spreads large ones over many tasks.
-            rows = rows.hint("rebalance", self.partition).withColumn("commit", F.lit(commit.id))
+            if self._rebalance:
+                rows = rows.hint("rebalance", self.partition)
+            rows = rows.withColumn("commit", F.lit(commit.id))
             self._writer(rows).mode("append").partitionBy(self.partition, "commit").save(self.root)
         for value in values:
             self._files.mkdirs(self._path(self._folder(commit, value)))
@@ -155,7 +162,12 @@ class Table:
 
     def _matching(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._path(f"{self.root}/{pattern}"))
-        return [status.getPath().toString() for status in found or []]
+        if not found:
+            return []
+        # One string for all paths, since every call into the JVM is slow. Paths escape line breaks.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
 
     def _partition_folders(self, commits: Sequence[_Commit]) -> dict[str, list[str]]:
         written = defaultdict(list)
@@ -206,11 +218,11 @@ class KeyedTable(Table):
         if len(self._live_commits()) <= self._max_pending:
             self.append(changed, label)
         else:
-            self.replace(self._overlay(self.current(), changed.to(self.schema)), label)
+            self.replace(self._overlay(self.read(), changed.to(self.schema)), label)
 
-    def current(self) -> DataFrame:
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The latest row of every key."""
-        commits = self._live_commits()
+        commits = self._live_commits(labels)
         base = self._scan(commits[:1])
         if len(commits) > 1:
             changed = latest_per_key(self._scan(commits[1:]), self.keys, ["commit"])

@@ -83,7 +83,7 @@ class UpsertJob(StreamJob):
         self._table = KeyedTable(spark, f"{self.root}/{self.table}", self.schema, self.keys)
 
     def result(self) -> DataFrame:
-        return self._table.current()
+        return self._table.read()
 
     def _sink(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(lambda changed, _: self._table.upsert(changed))

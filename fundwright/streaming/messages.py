@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,7 @@ class EventRouting(BatchwiseJob):
 class ThrottledDispatch(EventRouting):
     """Route like `EventRouting`, but hold events back while more than `run_limit` runs are going.
 
-    Each micro-batch judges its events, and those still held, against the logs that `read_logs`
+    Each micro-batch checks its events, and those still held, against the logs that `read_logs`
     returns at that moment. `result` has every routed event, with null `released_at` while held.
     """
 
@@ -66,9 +67,10 @@ class ThrottledDispatch(EventRouting):
         self._read_logs = read_logs
         self._run_limit = run_limit
 
-    def release_held(self) -> None:
-        """Judge the held events again without waiting for new messages. Call it between runs."""
-        self._decide(self._held().drop("released_at"), f"retry-{len(self._decisions.labels())}")
+    def release_held(self, now: datetime) -> None:
+        """Check the held events again without waiting for new messages. Call it between runs."""
+        label = f"retry-{len(self._decisions.labels())}"
+        self._decide(self._held().drop("released_at"), label, now)
 
     def result(self) -> DataFrame:
         events = self.released.read().unionByName(self._held())
@@ -81,10 +83,10 @@ class ThrottledDispatch(EventRouting):
     def _held(self) -> DataFrame:
         return self._decisions.read().where("released_at IS NULL")
 
-    def _decide(self, events: DataFrame, label: str) -> None:
+    def _decide(self, events: DataFrame, label: str, now: datetime | None = None) -> None:
         # Decisions are stored before they are acted on, since a restart would see other logs.
         self._release_decided()
-        decisions = with_release_time(events, self._read_logs(), self._run_limit)
+        decisions = with_release_time(events, self._read_logs(), self._run_limit, now)
         self._decisions.replace(decisions, label)
         self._release_decided()
 

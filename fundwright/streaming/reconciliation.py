@@ -27,7 +27,7 @@ class EventReconciliation(BatchwiseJob):
     """Pass an event when its run is logged, and fail it when the logs are a day further on.
 
     Logs can be later than any watermark, and a late run must overturn a failure. So the events and
-    runs seen are kept in a table by day, not in join state, and each micro-batch judges again only
+    runs seen are kept in a table by day, not in join state, and each micro-batch decides again only
     the days that it can affect.
     """
 
@@ -49,11 +49,11 @@ class EventReconciliation(BatchwiseJob):
         # Events still waiting lie within a day of the latest day seen before.
         days = _with_neighbours([*touched, *self._days(earlier)[-1:]])
         newest = self._seen.read().where(F.col("log_day") == self._days()[-1])
-        self._judge(days, newest.selectExpr("unix_micros(max(logged_at))").first()[0])
+        self._decide(days, newest.selectExpr("unix_micros(max(logged_at))").first()[0])
 
     def finish(self) -> None:
         """Fail the events that are still waiting, because no more logs are expected."""
-        self._judge(_with_neighbours(self._days()[-1:]), None)
+        self._decide(_with_neighbours(self._days()[-1:]), None)
 
     def result(self) -> DataFrame:
         return self._verdicts.read().drop("log_day")
@@ -61,7 +61,7 @@ class EventReconciliation(BatchwiseJob):
     def _days(self, labels: Iterable[str] | None = None) -> list[date]:
         return [date.fromisoformat(day) for day in self._seen.partitions(labels)]
 
-    def _judge(self, days: list[date], clock_micros: int | None) -> None:
+    def _decide(self, days: list[date], clock_micros: int | None) -> None:
         on_day, near = F.col("log_day").isin(days), F.col("log_day").isin(_with_neighbours(days))
         seen = self._seen.read().where(near & (on_day | F.col("is_run"))).distinct()
         in_time = f"abs({micros_between('logged_at', 'run_logged_at')}) <= {_WAIT_MICROS}"

@@ -106,14 +106,17 @@ def test_broker_risk_ranks_well_and_does_not_see_the_future(spark, data_folder):
     assert all(0 <= risk <= 1 for risk in risks)
     assert area_under_curve(risks, moved) >= area_under_curve([-d for d in days], moved) - 0.03
 
-    known = Warehouse(spark, data_folder).table("policy_broker").where("start_date <= '2024-09-30'")
-    blind = rows(change_risk(known.drop("end_date"), day("2024-09-30")))
+    warehouse = Warehouse(spark, data_folder)
+    assignments = warehouse.table("policy_broker").where("start_date <= '2024-09-30'")
+    flows = warehouse.table("monthly_tx").where("effective_date <= '2024-09-30'")
+    blind = rows(change_risk(assignments.drop("end_date"), flows, day("2024-09-30")))
     assert [row[3] for row in blind] == pytest.approx(risks, rel=1e-9)
 
 
 def test_broker_risk_without_any_past_move_is_a_low_constant():
     assignments = frame("policy_broker", [(1, 7, "2020-01-01"), (2, None, "2020-01-01")])
-    assert rows(change_risk(assignments, day("2024-09-30")), "policy_id", "risk") == [(1, 1 / 6)]
+    scored = change_risk(assignments, frame("monthly_tx"), day("2024-09-30"))
+    assert rows(scored, "policy_id", "risk") == [(1, 1 / 6)]
 
 
 def test_failure_risk_ranks_as_well_as_the_rate_of_each_job(spark, data_folder):

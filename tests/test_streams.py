@@ -136,7 +136,7 @@ def test_events_are_held_until_the_logs_show_room(spark, tmp_path):
     logs.append(status(3, "2024-10-30 12:00", "r1", "Succeeded"))
     forget_last_commit(tmp_path / "job")
     job.catch_up(feed.stream)
-    job.release_held()
+    job.release_held(now=instant("2024-10-30 12:05"))
     assert rows(job.result(), *shown) == [prompt, (2, instant("2024-10-30 12:00"), True)]
 
 

@@ -53,7 +53,7 @@ def test_upserts_win_over_older_rows_and_are_folded_in(spark, tmp_path):
     for step, keys in enumerate(["ab", "bc", "c", "ad", "b"]):
         table.upsert(some(*((key, step) for key in keys)))
         expected.update(dict.fromkeys(keys, step))
-        assert rows(table.current()) == sorted(expected.items())
+        assert rows(table.read()) == sorted(expected.items())
     assert len(table.unused_folders()) == 3
 
 

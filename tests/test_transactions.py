@@ -84,12 +84,13 @@ def test_a_stopped_mart_load_doubles_neither_table(spark, tmp_path):
     target = frame("entities", [entity(n + 10, kind, "K") for n, kind in kinds.items()])
     arguments = (frame("fund_tx", [(1, 2, 3, 4), (1, 2, 9, None)]), source, target)
     mart, lineage = Mart(spark, tmp_path), Lineage("B", "provider", "source")
-    with stopping_before_commit("transactions"):
+    with stopping_before_commit("legs"):
         mart.load_transactions(*arguments, lineage)
-    mart.load_transactions(*arguments, lineage)
-    loaded = rows(mart.transactions.read(), "batch_id", "provider", "data_source", "fund_id")
+    for _ in range(2):
+        mart.load_transactions(*arguments, lineage)
+    loaded = rows(mart.transactions(), "batch_id", "provider", "data_source", "fund_id")
     assert loaded == [("B", "provider", "source", 13)]
-    assert rows(mart.quarantine.read(), "fund_id", "missing_kind") == [(9, "fund")]
+    assert rows(mart.quarantine(), "fund_id", "missing_kind") == [(9, "fund")]
 
 
 def test_empty_tables_are_audited_with_zeros(tmp_path):
