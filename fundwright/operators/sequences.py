@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.skew import is_lopsided
 
 # How a running aggregate of earlier pieces combines with that of the current piece.
@@ -110,7 +111,7 @@ def with_rank(
     placed = with_running(rows, keys, ["_behind", *identity], _place=("sum", "1"))
     placed = placed.selectExpr("*", f"struct({', '.join([*keys, '_behind'])}) AS _tie")
     ranks = aggregate(placed, ["_tie"], **{name: "CAST(min(_place) AS INT)"})
-    return placed.join(ranks, "_tie").selectExpr(*df.columns, name)
+    return lookup_join(placed, ranks, ["_tie"]).selectExpr(*df.columns, name)
 
 
 def _lanes(keys: Sequence[str], order: Sequence[str], blocks: Sequence[str]) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,14 @@ def event_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publish(_logs(spark, folder), _triggers(spark, folder), REPORT_TIME, TIME_ZONE)
 
 
+def write_daily_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the reconciliation reports of two days running and read their CSV files back."""
+    reports = reconciliation.ReconciliationReports(spark, scratch_folder(spark, "reconciliation"))
+    for as_of in (REPORT_TIME - timedelta(days=1), REPORT_TIME):
+        reports.publish(_logs(spark, folder), _triggers(spark, folder), as_of, TIME_ZONE)
+    return reports.reports.read()
+
+
 def reconciliation_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each subject's events that started a run, per local day."""
     triggers = _triggers(spark, folder)

@@ -72,14 +72,16 @@ def load_summary(
 
 
 def merge_late_legs(legs: DataFrame, types: DataFrame, table: Table) -> None:
-    """Add the legs loaded since the summary's latest one, whichever month they are priced in.
+    """Add the legs that were loaded after the latest stored leg of their month.
 
-    Only those months are read and rewritten. The load time is stored with the totals it describes,
-    so repeating the merge finds nothing new.
+    Only the months that have such legs are totalled and rewritten. Load times are stored with the
+    totals that they describe, so repeating the merge finds nothing new.
     """
     stored = table.read()
-    mark = stored.selectExpr("unix_micros(max(loaded_through))").first()[0]
-    is_new = "true" if mark is None else f"loaded_at > timestamp_micros({mark})"
+    marks = aggregate(stored, ["month_end"], mark="unix_micros(max(loaded_through))").collect()
+    by_month = ", ".join(f"{day_literal(month_end)}, {mark}L" for month_end, mark in marks)
+    is_stored = f"unix_micros(loaded_at) <= map({by_month})[last_day(price_date)]"
+    is_new = f"(({is_stored}) IS NOT TRUE)" if marks else "true"
     touched = legs.where(f"{is_new} AND price_date IS NOT NULL").selectExpr("last_day(price_date)")
     month_ends = [row[0] for row in touched.distinct().collect()]
     if month_ends:

@@ -25,9 +25,12 @@ def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_user_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load all extracts and read back the loaded and the quarantined rows."""
-    loader = ServiceLoader(spark, scratch_folder(spark, "services"))
-    loader.load(*_extracts_and_products(spark, folder), EXTRACT_DATE, LINEAGE)
-    return loader.all_rows()
+    return _loaded(spark, folder).all_rows()
+
+
+def validate_required(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all extracts and list each required field that a quarantined user record lacks."""
+    return _loaded(spark, folder).missing_fields()
 
 
 def service_user_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +43,12 @@ def service_user_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return directory.read()
 
 
+def _loaded(spark: SparkSession, folder: str) -> ServiceLoader:
+    loader = ServiceLoader(spark, scratch_folder(spark, "services"))
+    loader.load(*_extracts_and_products(spark, folder), EXTRACT_DATE, LINEAGE)
+    return loader
+
+
 def _extracts_and_products(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse(spark, folder)
     return warehouse.table("api_extracts"), of_kind(warehouse.entities(), "product")

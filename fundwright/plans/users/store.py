@@ -53,6 +53,13 @@ class ServiceLoader:
         invalid = self.quarantine.read().drop("batch_id", "missing_fields")
         return self.services.read().select(*invalid.columns).unionByName(invalid)
 
+    def missing_fields(self) -> DataFrame:
+        """What to ask the sender for: one row per quarantined record and field that it lacks."""
+        fields = self.quarantine.read().selectExpr(
+            "file_name", "user_index", "user_ref", "explode(missing_fields) AS missing_field"
+        )
+        return fields.distinct()
+
 
 class UserDirectory:
     """One current record per service user, with the list of the files merged into it."""

@@ -215,19 +215,15 @@ class KeyedTable(Table):
 
     def upsert(self, changed: DataFrame, label: str = "") -> None:
         """Insert or overwrite the rows of `changed`, which has each key once."""
-        if len(self._live_commits()) <= self._max_pending:
-            self.append(changed, label)
-        else:
-            self.replace(self._overlay(self.read(), changed.to(self.schema)), label)
+        self.append(changed, label)
+        if len(self._live_commits()) - 1 > self._max_pending:
+            self.replace(self.read())
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The latest row of every key."""
         commits = self._live_commits(labels)
-        base = self._scan(commits[:1])
+        rows = self._scan(commits[:1])
         if len(commits) > 1:
             changed = latest_per_key(self._scan(commits[1:]), self.keys, ["commit"])
-            base = self._overlay(base, changed)
-        return base.to(self.schema)
-
-    def _overlay(self, base: DataFrame, changed: DataFrame) -> DataFrame:
-        return base.join(changed, self.keys, "left_anti").unionByName(changed)
+            rows = rows.join(changed, self.keys, "left_anti").unionByName(changed)
+        return rows.to(self.schema)

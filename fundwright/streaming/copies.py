@@ -1,4 +1,4 @@
-"""Keeping a flood of copies away from a stream's deduplication."""
+"""Dropping the repeated deliveries of a stream, even a flood of them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def first_deliveries(stream: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
+    """Keep one row per `key`, given that rows with the same key are copies.
+
+    Every key is remembered unless the source can promise a `max_lateness`, such as `"3 days"`. Keys
+    whose `time` is further back than that are then forgotten, and rows that late are dropped.
+    """
+    rows = thin_out(stream)
+    if max_lateness is not None:
+        rows = rows.withWatermark(time, max_lateness)
+    return rows.dropDuplicates([key, time])
+
+
 def thin_out(stream: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie close together, before any shuffle.
 

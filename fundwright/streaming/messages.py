@@ -14,7 +14,7 @@ from fundwright.plans.events.outbox import EVENT_SCHEMA, Outbox
 from fundwright.plans.events.queues import active_messages
 from fundwright.plans.events.routing import OUTCOME, RoutingRules
 from fundwright.sources.tables import Table
-from fundwright.streaming.copies import thin_out
+from fundwright.streaming.copies import first_deliveries
 from fundwright.streaming.job import BatchwiseJob, UpsertJob
 
 
@@ -22,14 +22,21 @@ class EventRouting(BatchwiseJob):
     """Route each active message once, however often it is delivered, to the outbox or rejects."""
 
     def __init__(
-        self, spark: SparkSession, root: str, routes: DataFrame, rules: RoutingRules
+        self,
+        spark: SparkSession,
+        root: str,
+        routes: DataFrame,
+        rules: RoutingRules,
+        max_lateness: str | None = None,
     ) -> None:
         super().__init__(spark, root)
         self.outbox = Outbox(spark, root, routes, rules)
+        self._max_lateness = max_lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = active_messages(stream).select("message_id", "enqueued_time", "body")
-        return self.outbox.route(thin_out(messages).dropDuplicates(["message_id"]))
+        once = first_deliveries(messages, "message_id", "enqueued_time", self._max_lateness)
+        return self.outbox.route(once)
 
     def write(self, batch: DataFrame, label: str) -> None:
         routed = materialize(batch)
@@ -109,7 +116,7 @@ class ResentMessages(UpsertJob):
             "message_id", "queue_name", "enqueued_time", "sha2(body, 256) AS digest"
         )
         return aggregate(
-            thin_out(messages).dropDuplicates(["message_id"]),
+            first_deliveries(messages, "message_id", "enqueued_time", max_lateness=None),
             ["queue_name", "digest"],
             first_message_id="min_by(message_id, struct(enqueued_time, message_id))",
             first_enqueued="min(enqueued_time)",

@@ -15,7 +15,7 @@ from fundwright.plans.runs.history import IS_OPEN, LOG_ORDER, status_logs
 from fundwright.plans.runs.load import COUNTED_FOR
 from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import of_kind
-from fundwright.streaming.copies import thin_out
+from fundwright.streaming.copies import first_deliveries
 from fundwright.streaming.job import BatchwiseJob, UpsertJob
 
 
@@ -61,12 +61,16 @@ class QueueLoad(UpsertJob):
                 mean_active_messages double"""
     keys = ("period_start",)
 
+    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None) -> None:
+        super().__init__(spark, root)
+        self._max_lateness = max_lateness
+
     def transform(self, stream: DataFrame) -> DataFrame:
         samples = of_kind(stream, "telemetry").select(
             "log_id", "logged_at", "running_count", "run_limit", "active_messages"
         )
         periods = aggregate(
-            thin_out(samples).dropDuplicates(["log_id"]),
+            first_deliveries(samples, "log_id", "logged_at", self._max_lateness),
             ["window(logged_at, '15 minutes')"],
             samples="count(*)",
             deferred_samples=f"count_if({over_limit()})",

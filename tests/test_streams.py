@@ -11,6 +11,7 @@ from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.plans.events.routing import RoutingRules
 from fundwright.sources.files import landing_files
 from fundwright.sources.warehouse import Warehouse
+from fundwright.streaming.copies import thin_out
 from fundwright.streaming.loads import FileStaging, FundDimensionFeed
 from fundwright.streaming.messages import EventRouting, ResentMessages, ThrottledDispatch
 from fundwright.streaming.money import PolicyInflows, SwitchPairing
@@ -18,7 +19,7 @@ from fundwright.streaming.monitoring import OpenRuns, QueueLoad
 from fundwright.streaming.queries import throttled_event_dispatch
 from fundwright.streaming.reconciliation import EventReconciliation
 from tests.samples import file_event, message, routes, status, trace, trigger_run, triggers
-from tests.support import arrow_table, assert_same, frame, instant, rows, run_sql
+from tests.support import arrow_table, assert_same, frame, instant, log, rows, run_sql
 
 RULES = RoutingRules(EVENT_TOPIC)
 
@@ -75,6 +76,21 @@ def test_stops_and_disorder_change_nothing(
     assert_same(result, run_sql(data_folder, expected_sql(name)).select(result.columns))
 
 
+def test_a_promised_limit_on_lateness_frees_state_and_keeps_results(spark, tmp_path):
+    job = QueueLoad(spark, tmp_path / "job", max_lateness="1 day")
+    samples = [log(n, "telemetry", f"2024-10-{n:02d} 10:00") for n in (1, 5, 9)] * 2
+    feed = Feed(spark, tmp_path / "source", "workspace_logs")
+    query = job.start(feed.add(arrow_table("workspace_logs", samples)))
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert rows(job.result(), "samples") == [(1,)] * 3
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(9000, numPartitions=3).selectExpr("IF(id < 5, id, NULL) AS key")
+    assert rows(thin_out(flood)) == [(None,)] * 3 + [(n,) for n in range(5)]
+
+
 def test_an_event_waits_then_fails_until_a_late_run_passes_it(spark, tmp_path):
     job = EventReconciliation(spark, tmp_path / "job", triggers())
     feed = Feed(spark, tmp_path / "source", "workspace_logs")

@@ -54,7 +54,8 @@ def test_upserts_win_over_older_rows_and_are_folded_in(spark, tmp_path):
         table.upsert(some(*((key, step) for key in keys)))
         expected.update(dict.fromkeys(keys, step))
         assert rows(table.read()) == sorted(expected.items())
-    assert len(table.unused_folders()) == 3
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.unused_folders()) == 4
 
 
 def test_retries_are_limited_and_skip_errors_that_would_recur(spark):

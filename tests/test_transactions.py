@@ -65,6 +65,14 @@ def test_one_month_is_replaced_alone_after_a_failed_attempt(spark, tmp_path):
     assert rows(table.read(), *SHOWN) == [(JANUARY, 2, 2, 1), (FEBRUARY, 1, 1, 20)]
 
 
+def test_rebuilding_one_month_hides_no_late_leg_of_another(spark, tmp_path):
+    table, types = summary_table(spark, tmp_path), frame("lookups")
+    merge_late_legs(legs(*EARLY), types, table)
+    load_summary(legs(*EARLY, *LATE), types, table, [MARCH])
+    merge_late_legs(legs(*EARLY, *LATE), types, table)
+    assert rows(table.read(), "month_end", "legs") == [(JANUARY, 3), (FEBRUARY, 1), (MARCH, 1)]
+
+
 def test_a_sync_adds_what_the_mart_lacks_and_a_second_one_nothing(spark, data_folder, tmp_path):
     warehouse, mart = Warehouse(spark, data_folder), Mart(spark, tmp_path)
     mart.sync_entities(warehouse.entities(), warehouse.entities("mart"))
