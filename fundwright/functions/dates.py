@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 # The dates that stand for "since always" and "until further notice" in dated histories.
@@ -66,6 +66,11 @@ def seconds_between(earlier: str, later: str) -> str:
     return f"({micros_between(earlier, later)} / {MICROS_PER_SECOND})"
 
 
+def micros(duration: timedelta) -> int:
+    """`duration` in whole microseconds, the resolution of Spark's timestamps."""
+    return duration // timedelta(microseconds=1)
+
+
 def end_of_month(day: date) -> date:
     """The last day of the month that `day` is in."""
     return day.replace(day=calendar.monthrange(day.year, day.month)[1])

@@ -80,23 +80,29 @@ def with_running(
     """
     ranges = df.repartitionByRange(*keys, *order)
     pieces = materialize(ranges.selectExpr("*", "spark_partition_id() AS _piece"))
+    totals = {name: f"{how}({value})" for name, (how, value) in aggregates.items()}
     piece_keys = [*keys, "_piece"]
-    within = _window(piece_keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-    before = _window(keys, ["_piece"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    totals, carried, results = {}, [f"count(*) OVER {before} > 0 AS _continues"], []
-    for name, (function, expression) in aggregates.items():
-        totals[name] = f"{function}({expression})"
-        carried.append(f"{function}({name}) OVER {before} AS _before_{name}")
-        results.append(f"{_COMBINE[function].format(f'_before_{name}', name)} AS {name}")
-
     piece = f"struct({', '.join(piece_keys)}) AS _piece_key"
+
+    so_far = _window(piece_keys, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     # Hashing would put several pieces into some tasks and none into others.
     local = pieces.repartitionById(len(pieces.inputFiles()) or 1, "_piece").selectExpr(
-        "*", piece, *(f"{total} OVER {within} AS {name}" for name, total in totals.items())
+        "*", piece, *(f"{total} OVER {so_far} AS {name}" for name, total in totals.items())
+    )
+
+    before = _window(keys, ["_piece"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier = aggregate(pieces, piece_keys, **totals).selectExpr(
+        piece,
+        f"count(*) OVER {before} > 0 AS _continues",
+        *(f"{how}({name}) OVER {before} AS _prior_{name}" for name, (how, _) in aggregates.items()),
     )
-    earlier = aggregate(pieces, piece_keys, **totals).selectExpr(piece, *carried)
     # Only the key that straddles a boundary has anything to take over: one row per piece at most.
     handovers = F.broadcast(earlier.where("_continues"))
+
+    results = (
+        f"{_COMBINE[how].format(f'_prior_{name}', name)} AS {name}"
+        for name, (how, _) in aggregates.items()
+    )
     return local.join(handovers, "_piece_key", "left").selectExpr(*df.columns, *results)
 
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundwright.functions.dates import instant_literal
+from fundwright.functions.dates import instant_literal, micros
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_running
 from fundwright.plans.events.queues import active_messages
 from fundwright.plans.events.telemetry import over_limit
-from fundwright.plans.runs.load import load_changes
+from fundwright.plans.runs.load import COUNTED_FOR, load_changes
 from fundwright.sources.warehouse import of_kind
 
 
@@ -55,8 +56,11 @@ def with_release_time(
     Runs that the released events start count once they are logged.
     """
     arrivals = events.selectExpr("enqueued_time AS instant", "0 AS change", "true AS is_observed")
+    # Logs from more than a day before the first arrival no longer count, so they are not read.
+    first_arrival = events.selectExpr("unix_micros(min(enqueued_time))").first()[0]
+    since = F.timestamp_micros(F.lit(first_arrival).cast("long") - micros(COUNTED_FOR))
     timeline = aggregate(
-        arrivals.unionByName(load_changes(logs)),
+        arrivals.unionByName(load_changes(logs.where(F.col("logged_at") >= since))),
         ["instant"],
         change="sum(change)",
         is_observed="bool_or(is_observed)",

@@ -10,7 +10,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.dates import MICROS_PER_SECOND, instant_literal, local_day, micros_between
+from fundwright.functions.dates import (
+    MICROS_PER_SECOND,
+    instant_literal,
+    local_day,
+    micros,
+    micros_between,
+)
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.sequences import latest_per_key, with_previous, with_running
 from fundwright.operators.skew import key_sample
@@ -18,8 +24,7 @@ from fundwright.plans.runs.history import HAS_ENDED, IS_OPEN, LOG_ORDER, logged_
 
 COUNTED_FOR = timedelta(hours=24)
 
-_MICROSECOND = timedelta(microseconds=1)
-_HOUR_MICROS = timedelta(hours=1) // _MICROSECOND
+_HOUR_MICROS = micros(timedelta(hours=1))
 
 
 def running_count(logs: DataFrame, as_of: datetime) -> DataFrame:
@@ -98,12 +103,12 @@ def _open_spells(logs: DataFrame) -> DataFrame:
     states = aggregate(
         rows, ["run_id", "backwards"], is_open="max(log_id) <=> max(IF(is_open, log_id, NULL))"
     )
-    blocks = [f"backwards DIV {micros}" for micros in (_HOUR_MICROS, MICROS_PER_SECOND)]
+    blocks = [f"backwards DIV {length}" for length in (_HOUR_MICROS, MICROS_PER_SECOND)]
     followed = with_previous(
         states, ["run_id"], ["backwards"], blocks, "backwards", "following", key_sample(rows)
     )
     return followed.where("is_open").selectExpr(
         "timestamp_micros(-backwards) AS opened_at",
-        f"timestamp_micros({COUNTED_FOR // _MICROSECOND + 1} - backwards) AS stale_at",
+        f"timestamp_micros({micros(COUNTED_FOR) + 1} - backwards) AS stale_at",
         "timestamp_micros(-following) AS closed_at",
     )

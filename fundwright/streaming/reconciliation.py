@@ -8,14 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundwright.functions.dates import local_day, micros_between
+from fundwright.functions.dates import local_day, micros, micros_between
 from fundwright.plans.events.logs import readable, sightings
 from fundwright.plans.events.reconciliation import match_runs
 from fundwright.sources.tables import Table
 from fundwright.streaming.job import BatchwiseJob
 
 # A run answers an event if the two were logged at most a day apart, in either order.
-_WAIT_MICROS = timedelta(days=1) // timedelta(microseconds=1)
+_WAIT_MICROS = micros(timedelta(days=1))
 
 _SIGHTING = """log_id bigint, logged_at timestamp, is_run boolean, event_time string,
                subject string, event_type string, trigger_time string, log_day date"""
@@ -63,13 +63,14 @@ class EventReconciliation(BatchwiseJob):
 
     def _decide(self, days: list[date], clock_micros: int | None) -> None:
         on_day, near = F.col("log_day").isin(days), F.col("log_day").isin(_with_neighbours(days))
-        seen = self._seen.read().where(near & (on_day | F.col("is_run"))).distinct()
+        seen = self._seen.read().where(near & (on_day | F.col("is_run")))
         in_time = f"abs({micros_between('logged_at', 'run_logged_at')}) <= {_WAIT_MICROS}"
         verdicts = match_runs(seen, self._triggers, in_time)
         if clock_micros is not None:
             overdue = f"unix_micros(logged_at) < {clock_micros - _WAIT_MICROS}"
             verdicts = verdicts.where(f"passed OR {overdue}")
-        dated = verdicts.selectExpr("*", f"{local_day('logged_at')} AS log_day")
+        # A log that came in several micro-batches was stored once for each.
+        dated = verdicts.distinct().selectExpr("*", f"{local_day('logged_at')} AS log_day")
         self._verdicts.replace_partitions(dated, days)
 
 

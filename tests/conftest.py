@@ -5,6 +5,7 @@ import pytest
 
 from fundwright.session import build_session
 from tests.support import AS_IF_LARGE, configured
+from tests.tangled import write_tangled_warehouse
 
 
 def pytest_addoption(parser):
@@ -37,6 +38,11 @@ def data_folder(request):
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--data-set")))
 
 
+@pytest.fixture(scope="session")
+def tangled_folder(spark, tmp_path_factory):
+    return write_tangled_warehouse(tmp_path_factory.mktemp("tangled")).folder
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     monkeypatch.setattr("fundwright.operators.skew.SAMPLE_FRACTION", 1.0)

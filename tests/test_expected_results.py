@@ -2,11 +2,8 @@
 
 import re
 
-import pytest
-
 from fundwright import catalog
 from tests.support import assert_same, run_sql
-from tests.tangled import write_tangled_warehouse
 
 QUERIES = {name: run for name, run in catalog.queries().items() if catalog.has_expected_sql(name)}
 MOST_JOINS = ("channel_transfer_report", "portfolio_switch_fact", "transactions_as_of")
@@ -18,11 +15,6 @@ def pytest_generate_tests(metafunc):
     metafunc.parametrize("name", MOST_JOINS if few else list(QUERIES))
 
 
-@pytest.fixture(scope="module")
-def tangled_folder(tmp_path_factory):
-    return write_tangled_warehouse(tmp_path_factory.mktemp("tangled")).folder
-
-
 def check(spark, folder, name):
     result, expected = QUERIES[name](spark, folder), run_sql(folder, catalog.expected_sql(name))
     assert len(expected) > 0

@@ -175,19 +175,21 @@ def load_all_row_by_row(folder, atomic=False, only=None):
 
 
 @pytest.mark.parametrize(
-    ("name", "only"),
+    ("name", "only", "tables"),
     [
-        ("fund_dimension_load", "BATCH-01"),
-        ("fund_dimension_backfill", None),
-        ("stream_fund_dimension_load", None),
+        ("fund_dimension_load", "BATCH-01", "data_folder"),
+        ("fund_dimension_backfill", None, "data_folder"),
+        ("fund_dimension_backfill", None, "tangled_folder"),
+        ("stream_fund_dimension_load", None, "data_folder"),
     ],
 )
-def test_loads_equal_the_row_by_row_model(spark, data_folder, name, only):
-    loaded = catalog.queries()[name](spark, data_folder).toArrow().to_pylist()
+def test_loads_equal_the_row_by_row_model(spark, request, name, only, tables):
+    folder = request.getfixturevalue(tables)
+    loaded = catalog.queries()[name](spark, folder).toArrow().to_pylist()
     assert len({row["version_id"] for row in loaded} - {None}) == len(loaded)
-    old_ids = set(run_sql(data_folder, "FROM fund_attrs")["version_id"].to_pylist())
+    old_ids = set(run_sql(folder, "FROM fund_attrs")["version_id"].to_pylist())
     masked = [row if row["version_id"] in old_ids else row | {"version_id": None} for row in loaded]
-    assert_same(arrow_table("fund_attrs", masked), load_all_row_by_row(data_folder, only=only)[0])
+    assert_same(arrow_table("fund_attrs", masked), load_all_row_by_row(folder, only=only)[0])
 
 
 def test_atomic_loads_are_audited_as_in_the_row_by_row_model(spark, data_folder):
