@@ -6,9 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundwright.session import scratch_folder
 
+CODE_TABLE_BYTES = 8 * 2**20
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared scratch folder, and read it from there.
@@ -31,10 +34,12 @@ def measured(df: DataFrame) -> DataFrame:
 
 def has_small_sources(df: DataFrame) -> bool:
     """Whether every table behind `df` is under the session's broadcast threshold. Runs no job."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return all(int(str(size)) <= threshold for size in sizes)
+    return _largest_source(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(codes: DataFrame) -> DataFrame:
+    """Mark a code or settings table for broadcast. One that has outgrown that is left to Spark."""
+    return F.broadcast(codes) if _largest_source(codes) <= CODE_TABLE_BYTES else codes
 
 
 @contextmanager
@@ -45,3 +50,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _largest_source(df: DataFrame) -> int:
+    """The bytes of the largest table that `df` reads. PySpark has no public call for this."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

@@ -6,11 +6,10 @@ from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundwright.functions.dates import local_day, micros_between, seconds_between
 from fundwright.operators.grouping import aggregate, quantiles
-from fundwright.operators.intermediate import materialize
+from fundwright.operators.intermediate import broadcast_if_small, materialize
 from fundwright.operators.joins import BY_PARTITION, lookup_join
 from fundwright.operators.sequences import latest_per_key
 from fundwright.operators.skew import key_sample
@@ -59,7 +58,7 @@ class ReconciliationReports:
 
 def expected_to_trigger(events: DataFrame, triggers: DataFrame) -> DataFrame:
     """The events whose subject some trigger has, started or not. Triggers are settings."""
-    return events.join(F.broadcast(event_triggers(triggers)), "subject", "left_semi")
+    return events.join(broadcast_if_small(event_triggers(triggers)), "subject", "left_semi")
 
 
 def match_runs(seen: DataFrame, triggers: DataFrame, when: str | None = None) -> DataFrame:

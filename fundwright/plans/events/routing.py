@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundwright.functions.json_text import double_quoted, string_field, utf8_text, with_json_object
 from fundwright.functions.text import file_name_of, folder_of, text_literal
+from fundwright.operators.intermediate import broadcast_if_small
 
 OUTCOME = ("reject_reason", "event_type", "subject", "event_time", "source_file_name", "payload")
 
@@ -53,7 +53,7 @@ def with_route(events: DataFrame, routes: DataFrame, rules: RoutingRules) -> Dat
     )
     located = fields.selectExpr("* EXCEPT (_path)", f"{folder_of('_path')} AS folder")
     subjects = routes.where("subject != ''").selectExpr("lookup_key AS folder", "subject AS route")
-    return located.join(F.broadcast(subjects), "folder", "left")
+    return located.join(broadcast_if_small(subjects), "folder", "left")
 
 
 def has_type(event_type: str) -> str:

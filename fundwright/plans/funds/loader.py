@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import IntEnum
@@ -16,6 +17,8 @@ from fundwright.sources.retries import is_data_error
 from fundwright.sources.schemas import FUND_ATTRIBUTES, SCHEMAS
 from fundwright.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 FUNDS = DimensionSpec("fund_id", tuple(FUND_ATTRIBUTES))
 MESSAGE_LENGTH = 1000
 
@@ -120,7 +123,8 @@ class FundLoader:
     def _merge(self, load: str, atomic: bool) -> tuple[Status, str]:
         batch = self.staging.read().where(f"load = {text_literal(load)}")
         status = Status.PASSED
-        if not batch.where("NOT is_valid").isEmpty():
+        if invalid_rows := batch.where("NOT is_valid").count():
+            logger.warning("%s has %d invalid rows", load, invalid_rows)
             status = Status.FAILED if atomic else Status.WARNING
         if status != Status.FAILED:
             try:

@@ -1,16 +1,15 @@
 """What a transaction leg is, according to its three type codes and the manager of its fund.
 
-The list of transaction types is a code table that does not grow, so it is always broadcast. It may
-list a type twice; that never doubles a leg.
+The code table of transaction types may list a type twice; that never doubles a leg.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import broadcast_if_small
 
 # Subtype 40A is the switch proper; its group also holds others.
 IS_SWITCH = "group_name = 'Switches' AND sub_type_code = '40A'"
@@ -26,12 +25,13 @@ _TYPE_CODES = [
 def legs_of_type(legs: DataFrame, types: DataFrame, condition: str) -> DataFrame:
     """The legs that have a transaction type meeting the SQL `condition`."""
     wanted = types.where(condition).selectExpr(*_TYPE_CODES)
-    return legs.join(F.broadcast(wanted), _LEG_CODES, "left_semi").select(*legs.columns)
+    return legs.join(broadcast_if_small(wanted), _LEG_CODES, "left_semi").select(*legs.columns)
 
 
 def with_type_summary(legs: DataFrame, types: DataFrame, /, **measures: str) -> DataFrame:
     """Add aggregates over each leg's transaction types; they are null for a leg without any."""
-    return legs.join(F.broadcast(aggregate(types, _TYPE_CODES, **measures)), _LEG_CODES, "left")
+    summary = aggregate(types, _TYPE_CODES, **measures)
+    return legs.join(broadcast_if_small(summary), _LEG_CODES, "left")
 
 
 def manager_class(house_asset_manager: str) -> str:
