@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize
+from fundwright.operators.intermediate import has_small_sources, materialize
 from fundwright.operators.joins import lookup_join
-from fundwright.operators.skew import key_sample
+from fundwright.operators.skew import busy_keys, key_sample
 
 STEPS_PER_PASS = 8
 
@@ -87,6 +87,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             "source AS node", "target", f"{damping}D * weight / outgoing AS share"
         )
     )
+    busy = {} if has_small_sources(links) else busy_keys(key_sample(links), ["node"])
     ranks = nodes.selectExpr("node", "outgoing", "1D AS score", "0D AS before")
     while True:
         count, total, passed_on, change = ranks.selectExpr(
@@ -102,7 +103,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         even = F.lit((total - passed_on) / count).alias("score")
         start = ranks.select("node", "outgoing", F.col("score").alias("before"), even)
         for _ in range(STEPS_PER_PASS):
-            sent = lookup_join(links, ranks, ["node"]).selectExpr(
+            sent = lookup_join(links, ranks, ["node"], spread_by="target", busy=busy).selectExpr(
                 "target AS node", "score * share AS score"
             )
             ranks = aggregate(

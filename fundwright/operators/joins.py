@@ -7,7 +7,7 @@ their facts are spread over many tasks, and only their lookup rows are repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ def lookup_join(
     when: str | None = None,
     sample: DataFrame | None = None,
     spread_by: str = BY_PARTITION,
+    busy: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join on equal `keys`, which both sides name alike, and on the SQL condition `when`.
 
@@ -38,6 +39,7 @@ def lookup_join(
         sample: A `key_sample` of the table that the keys come from, if `facts` is costly.
         spread_by: What tells equal facts apart. Spark pushes no later filter past the default, so
             name a column here if that matters.
+        busy: The `busy_keys` of the facts, for a loop that joins the same facts many times.
     """
     if not keys:
         raise ValueError("A join needs at least one key")
@@ -45,9 +47,14 @@ def lookup_join(
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
     if not (all(map(has_small_sources, lookups)) or has_small_sources(facts)):
-        sample = key_sample(facts) if sample is None else sample
-        facts, lookups = _salt(facts, lookups, keys, sample, spread_by)
-        keys = [*keys, "_salt"]
+        types = dict(facts.dtypes)
+        typed_keys = [f"CAST({key} AS {types[key]})" for key in keys]
+        if busy is None:
+            busy = busy_keys(key_sample(facts) if sample is None else sample, typed_keys)
+        keeps_null_keys = how in ("left", "left_anti")
+        if busy or keeps_null_keys:
+            facts, lookups = _salt(facts, lookups, typed_keys, busy, spread_by)
+            keys = [*keys, "_salt"]
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
@@ -62,14 +69,12 @@ def _salt(
     facts: DataFrame,
     lookups: Sequence[DataFrame],
     keys: Sequence[str],
-    sample: DataFrame,
+    busy: Mapping[int, int],
     spread_by: str,
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Give each fact one `_salt`, and each lookup row all the salts of its key."""
-    types = dict(facts.dtypes)
-    typed = [f"CAST({key} AS {types[key]})" for key in keys]
-    busy = ", ".join(f"{key}L, {pieces}" for key, pieces in busy_keys(sample, typed).items())
-    ways = f"coalesce(map({busy})[{key_hash(typed)}], 1)" if busy else "1"
+    entries = ", ".join(f"{key}L, {pieces}" for key, pieces in busy.items())
+    ways = f"coalesce(map({entries})[{key_hash(keys)}], 1)" if busy else "1"
     # Null keys match nothing, so they can be spread without repeating any lookup row.
     unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = f"INT(pmod(xxhash64(*, {spread_by}), IF({unmatched}, {piece_count(facts)}, {ways})))"
