@@ -6,6 +6,9 @@ a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from fundwright.operators.intermediate import has_small_sources, materialize
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.skew import busy_keys, key_sample
 
-STEPS_PER_PASS = 8
+# A multiple of the length of the commonest loops, which have two or three nodes.
+STEPS_PER_PASS = 6
+# Extrapolating sets back the error in other loops a little, so it is not repeated without end.
+MAX_EXTRAPOLATIONS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,6 +85,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     Nodes without outgoing edges share their score among all nodes, and the scores add up to 1. It
     stops when a pass of several steps moves no score by more than `tolerance` of its value.
+
+    A closed loop keeps all but the damping of its error, which makes it the slowest part by far.
+    When changes shrink at just that rate, their remainder is added at once (Haveliwala and others,
+    "Computing PageRank using power extrapolation", 2003).
     """
     ends = edges.selectExpr("stack(2, source, DOUBLE(weight), target, 0D) AS (node, weight)")
     nodes = materialize(aggregate(ends, ["node"], outgoing="sum(weight)"))
@@ -88,29 +98,39 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         )
     )
     busy = {} if has_small_sources(links) else busy_keys(key_sample(links), ["node"])
-    ranks = nodes.selectExpr("node", "outgoing", "1D AS score", "0D AS before")
-    while True:
-        count, total, passed_on, change = ranks.selectExpr(
-            "count(*)",
-            "sum(score)",
-            f"{damping}D * sum(IF(outgoing > 0, score, 0))",
-            "max(abs(score - before) / score)",
-        ).first()
-        if not count or change <= tolerance:
-            return ranks.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        # What the edges don't pass on is shared evenly. Any positive amount gives the same
-        # proportions in the end; this one keeps the total steady, which converges fastest.
-        even = F.lit((total - passed_on) / count).alias("score")
-        start = ranks.select("node", "outgoing", F.col("score").alias("before"), even)
-        for _ in range(STEPS_PER_PASS):
-            sent = lookup_join(links, ranks, ["node"], spread_by="target", busy=busy).selectExpr(
-                "target AS node", "score * share AS score"
-            )
-            ranks = aggregate(
-                start.unionByName(sent, allowMissingColumns=True),
-                ["node"],
-                outgoing="max(outgoing)",
-                score="sum(score)",
-                before="max(before)",
-            )
-        ranks = materialize(ranks)
+    ranks = nodes.selectExpr("node", "outgoing", "1D AS score")
+    if ranks.isEmpty():
+        return ranks.drop("outgoing")
+
+    slowest, extrapolations, change = damping**STEPS_PER_PASS, 0, math.inf
+    while change > tolerance:
+        ranks = materialize(_pass_scores_on(ranks, links, busy, damping))
+        earlier, change = change, ranks.selectExpr("max(abs(1 - before / score))").first()[0]
+        in_loops = math.isclose(change / earlier, slowest, rel_tol=0.2)
+        if in_loops and change > tolerance and extrapolations < MAX_EXTRAPOLATIONS:
+            limit = f"(score - {slowest}D * before) / {1 - slowest}D"
+            ranks, extrapolations = ranks.withColumn("score", F.expr(limit)), extrapolations + 1
+    total = ranks.selectExpr("sum(score)").scalar()
+    return ranks.select("node", (F.col("score") / total).alias("score"))
+
+
+def _pass_scores_on(
+    ranks: DataFrame, links: DataFrame, busy: Mapping[int, int], damping: float
+) -> DataFrame:
+    """Take `STEPS_PER_PASS` steps, keeping the scores at the start as `before`."""
+    # What the links don't pass on is shared evenly. Any positive amount gives the same
+    # proportions in the end; this one keeps the total steady, which converges fastest.
+    even = ranks.selectExpr(f"avg(score * IF(outgoing > 0, {1 - damping}D, 1))").first()[0]
+    start = ranks.selectExpr("node", "outgoing", "score AS before", f"{even}D AS score")
+    for _ in range(STEPS_PER_PASS):
+        sent = lookup_join(links, ranks, ["node"], spread_by="target", busy=busy).selectExpr(
+            "target AS node", "score * share AS score"
+        )
+        ranks = aggregate(
+            start.unionByName(sent, allowMissingColumns=True),
+            ["node"],
+            outgoing="max(outgoing)",
+            score="sum(score)",
+            before="max(before)",
+        )
+    return ranks

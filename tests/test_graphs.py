@@ -33,8 +33,8 @@ def test_attraction_scores_solve_the_linear_system(spark, data_folder):
 
 def test_page_rank_with_a_hub_a_closed_loop_and_dead_ends(as_if_large):
     edges = [(0, n, float(n)) for n in range(1, 40)] + [(1, 2, 1.0), (2, 1, 1.0), (3, 0, 5.0)]
-    scores = page_rank(frame("source bigint, target bigint, weight double", edges), damping=0.2)
-    assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges, damping=0.2), rel=1e-8)
+    scores = page_rank(frame("source bigint, target bigint, weight double", edges), damping=0.4)
+    assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges, damping=0.4), rel=1e-8)
 
 
 def test_page_rank_of_no_edges_is_empty():
