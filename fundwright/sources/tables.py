@@ -189,6 +189,9 @@ class Table:
         folders = self._folders(commits)
         schema = StructType([*self.schema, StructField("commit", StringType())])
         reader = self.spark.read.schema(schema).format(self._format).options(**self._options)
+        if self._format == "csv":
+            # With any null marker but the default, a quoted empty field stays an empty string.
+            reader = reader.option("nullValue", "\0")
         if folders:
             reader = reader.option("basePath", self.root)
         return reader.load(folders).to(schema)

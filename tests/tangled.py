@@ -53,6 +53,7 @@ TYPES = [
     ("10A", "CN", "LS", "Contributions"),
     ("10A", "CN", "LS", "Withdrawals"),
 ]
+NEW_FUND = {"stage_id": -1, "batch_id": "BATCH-01", "is_valid": True, "fund_id": 399}
 # Days on and beside the edges of the reports' periods.
 DAYS = """2022-12-31 2023-12-31 2024-01-01 2024-02-29 2024-03-30 2024-03-31 2024-04-01 2024-06-30
           2024-07-01 2024-09-30 2024-10-01 2024-10-31 2024-11-01 2024-11-30 2024-12-01 2024-12-02
@@ -99,6 +100,7 @@ def write_tangled_warehouse(folder, seed=1):
         columns = arrow_table(table, []).column_names
         records = [{c: chance.value(table, c, n) for c in columns} for n in range(size)]
         tables[table] = records + records[::8] if table in WITH_COPIES else records
+    tables["fund_stage"].append(NEW_FUND)
     return write_warehouse(folder, entities=chance.entities(), lookups=chance.lookups(), **tables)
 
 
