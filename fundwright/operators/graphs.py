@@ -17,6 +17,8 @@ from fundwright.operators.intermediate import has_small_sources, materialize
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.skew import busy_keys, key_sample
 
+# Under one hash a star of any size is merged in two passes; under fresh ones it only halves.
+PASSES_PER_HASH = 3
 # A multiple of the length of the commonest loops, which have two or three nodes.
 STEPS_PER_PASS = 6
 # Extrapolating sets back the error in other loops a little, so it is not repeated without end.
@@ -34,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         ends = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, near)")
-        lowest = f"min_by(near, xxhash64({len(merges)}, near))"
+        lowest = f"min_by(near, xxhash64({len(merges) // PASSES_PER_HASH}, near))"
         merge = materialize(aggregate(ends, ["node"], component=lowest))
         merges.append(merge)
         merged, sample = edges.where("a != b"), key_sample(edges)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.session import scratch_folder
+from fundwright.session import scratch_folder, session_setting
 
 CODE_TABLE_BYTES = 8 * 2**20
 
@@ -16,11 +16,14 @@ CODE_TABLE_BYTES = 8 * 2**20
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared scratch folder, and read it from there.
 
-    This cuts the lineage and, unlike a checkpoint, tells the planner the result's true size.
+    This cuts the lineage and, unlike a checkpoint, tells the planner the result's true size. The
+    shuffles behind it are never needed again, so Spark frees their disk at once.
     """
-    folder = scratch_folder(df.sparkSession, "step")
-    df.write.mode("append").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "step")
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def measured(df: DataFrame) -> DataFrame:
