@@ -43,20 +43,24 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column | str, compute: Callable[..., pa.Array], returns: str, *others: Column | str
+) -> Column:
     """The column that `compute` makes of `text`, one value of type `returns` for each text.
 
-    `compute` gets whole texts, about `SLICE_BYTES` at a time. Nulls reach it as empty texts.
+    `compute` gets whole texts, about `SLICE_BYTES` at a time, and then their values of `others`.
+    Null texts reach it as empty ones.
     """
     ship_library(SparkSession.active())
 
     @F.arrow_udf(returns)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
+    def over_texts(*columns: pa.Array) -> pa.Array:
+        texts = columns[0].fill_null("")
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([compute(part) for part in slices(texts, sizes)])
+        parts = (slices(column, sizes) for column in (texts, *columns[1:]))
+        return pa.concat_arrays(list(map(compute, *parts)))
 
-    return over_texts((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return over_texts((F.col(text) if isinstance(text, str) else text).cast("string"), *others)
 
 
 def slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
