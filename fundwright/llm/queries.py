@@ -8,20 +8,34 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.llm.collision_search import nearest_by_inner_product
 from fundwright.llm.hamming_search import nearest_codes, sign_codes
+from fundwright.llm.jaccard_join import similarity_components
+from fundwright.llm.mixing import Mix, plan_mix, repeating_weights
+from fundwright.llm.quality import QualityModel, fit_quality
 from fundwright.llm.sentence_pieces import decode_ids, encode_texts
 from fundwright.llm.sharding import write_shards
+from fundwright.llm.span_labels import infer_spans
 from fundwright.llm.token_counts import count_tokens
+from fundwright.llm.toxicity import ToxicityTagger, fit_tagger
 from fundwright.llm.url_filter import RULE_SCHEMA, judge_urls
+from fundwright.llm.words import word_count
+from fundwright.operators.intermediate import materialize
 from fundwright.session import scratch_folder
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
+# The least score of a toxic document, and of a good one.
+TOXIC_SCORE, GOOD_SCORE = 0.7, 0.3
+# The documents whose labels each classifier never sees, so that it can be judged on them.
+TOXICITY_HOLDOUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
+QUALITY_HOLDOUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+SOURCE_WEIGHTS = (5, 2, 1)
+MAX_EPOCHS = 3
 SHARD_BYTES = 32 * 2**20
 URL_RULES = (
     ("block", "net", "/"),
@@ -41,6 +55,34 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_tagger(spark: SparkSession, folder: str) -> ToxicityTagger:
+    """Train the tagger on the folder's labelled documents, but for those held out."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({TOXICITY_HOLDOUT})")
+    documents = read_table(spark, folder, "documents")
+    return fit_tagger(infer_spans(documents, labels.selectExpr("doc_id", "toxic AS label")))
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Train the discriminant on the folder's labelled documents, but for those held out."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({QUALITY_HOLDOUT})")
+    documents = read_table(spark, folder, "documents")
+    return fit_quality(documents, labels.selectExpr("doc_id", "quality AS label"))
+
+
+def word_mix(documents: DataFrame) -> tuple[Mix, DataFrame]:
+    """Plan a mix of as many words as there are. Also returns the sizes that it was planned on."""
+    sources, size = F.array(F.col("source").cast("string")), word_count("text")
+    sized = materialize(documents.select("doc_id", sources.alias("sources"), size.alias("size")))
+    return plan_mix(sized, repeating_weights(*SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS), sized
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity and give the spans that offend."""
+    tags = toxicity_tagger(spark, folder).tag("text").alias("tags")
+    tagged = read_table(spark, folder, "documents").select("doc_id", tags).select("doc_id", "tags.*")
+    return tagged.select(*_verdict(TOXICITY_HOLDOUT, TOXIC_SCORE), "spans")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's tokens and flag those that exceed the context length."""
     documents = read_table(spark, folder, "documents")
@@ -55,6 +97,33 @@ def inner_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_by_inner_product(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources to their weights, and say how many words of each document are taken."""
+    mix, sized = word_mix(read_table(spark, folder, "documents"))
+    # One row per source, of which planning the mix has checked the number.
+    totals = spark.createDataFrame(
+        [([source], size, mix.targets[source]) for source, size in mix.sizes.items()],
+        "sources array<string>, source_size long, target double",
+    )
+    drawn = mix.with_draws(sized, F.col("sources"), F.col("size"))
+    return drawn.join(F.broadcast(totals), "sources").selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "size * size(draws) AS taken",
+        "size(draws) AS copies",
+        "sources[0] AS source",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality."""
+    score = quality_model(spark, folder).score("text").alias("score")
+    scored = read_table(spark, folder, "documents").select("doc_id", score)
+    return scored.select(*_verdict(QUALITY_HOLDOUT, GOOD_SCORE))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shards, and list the shard and the size of each from the files."""
     documents = read_table(spark, folder, "documents")
@@ -71,6 +140,11 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by a 5-word shingle similarity of 0.75 or more."""
+    return similarity_components(read_table(spark, folder, "documents")).drop("n_rows")
+
+
 def hamming_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 10 nearest sign codes of every fiftieth embedding among all, its own included."""
     codes = sign_codes(read_table(spark, folder, "embeddings"))
@@ -81,3 +155,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL. A page that no rule fits is allowed."""
     rules = spark.createDataFrame(list(URL_RULES), RULE_SCHEMA)
     return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def _verdict(holdout: str, threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), F.expr(holdout).alias("held_out"), F.col("score"), predicted]
