@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The row of `ChainCrf.transitions` that leads to the first tag of a sequence.
-START = 2
 # Transitions are held back far less than features, so that plain tokens get almost no probability.
 TRANSITION_PENALTY = 0.01
 # Evidence beyond this changes no probability that a double can hold.
@@ -24,7 +22,11 @@ REMEMBERED_STEPS = 10
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """The weight of each numbered feature, and `transitions[previous tag or START, tag]`."""
+    """The weight of each numbered feature, and the two `transitions` to tag 1 from tags 0 and 1.
+
+    A sequence is read as if tag 0 came before and after it. Transitions to tag 0 can then weigh
+    nothing, and a span is scored alike in the middle of a text and at its ends.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -43,9 +45,9 @@ class ChainCrf:
     def steps(self, features: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """The potentials `[previous tag, tag, token]`. A first token ignores the tag before it."""
         evidence = np.append(self.weights, 0)[features].sum(axis=0)
-        potentials = np.exp(self.transitions.clip(-MAX_EVIDENCE, MAX_EVIDENCE))
-        steps = np.where(is_first, potentials[START][None, :, None], potentials[:START, :, None])
-        steps[:, 1] *= np.exp(evidence.clip(-MAX_EVIDENCE, MAX_EVIDENCE))
+        entering = np.where(is_first, self.transitions[0], self.transitions[:, None])
+        steps = np.ones((2, 2, len(is_first)))
+        steps[:, 1] = np.exp((entering + evidence).clip(-MAX_EVIDENCE, MAX_EVIDENCE))
         return steps
 
 
@@ -61,12 +63,12 @@ def fit_chain(
 
     There are `size` features. `counts` says for each token how often its sequence occurs.
     """
-    penalties = np.concatenate((np.full(size, penalty), np.full(6, TRANSITION_PENALTY)))
+    penalties = np.concatenate((np.full(size, penalty), np.full(2, TRANSITION_PENALTY)))
     observed = np.zeros((2, 2, len(tags)))
     observed[np.roll(tags, 1), tags, np.arange(len(tags))] = 1
 
     def model(parameters: np.ndarray) -> ChainCrf:
-        return ChainCrf(parameters[:size], parameters[size:].reshape(3, 2))
+        return ChainCrf(parameters[:size], parameters[size:])
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         steps = model(parameters).steps(features, is_first)
@@ -76,17 +78,13 @@ def fit_chain(
         pairs = reached * backward
         excess = (pairs / pairs.sum(axis=(0, 1)) - observed) * counts
         by_token = excess[:, 1].sum(axis=0)
-        gradient = np.concatenate(
-            (
-                sum(np.bincount(row + 1, by_token, size + 1)[1:] for row in features),
-                (excess * ~is_first).sum(axis=2).ravel(),
-                excess[:, :, is_first].sum(axis=(0, 2)),
-            )
-        )
+        by_feature = sum(np.bincount(row + 1, by_token, size + 1)[1:] for row in features)
+        continuing = excess[1, 1, ~is_first].sum()
+        gradient = np.append(by_feature, (by_token.sum() - continuing, continuing))
         loss = (surprise * counts).sum() + (penalties * parameters**2).sum() / 2
         return loss, gradient + penalties * parameters
 
-    return model(_minimize(loss_and_gradient, np.zeros(size + 6)))
+    return model(_minimize(loss_and_gradient, np.zeros(size + 2)))
 
 
 def _forward_backward(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -180,7 +180,7 @@ def fit_tagger(
     frequent = _commonest(seen, max_features).filter(pc.field("count") > 1)
     vocabulary = frequent["value"].to_numpy()
     if not len(vocabulary):
-        return ToxicityTagger(vocabulary, ChainCrf(np.empty(0), np.tile([0, -MAX_EVIDENCE], (3, 1))))
+        return ToxicityTagger(vocabulary, ChainCrf(np.empty(0), np.full(2, -MAX_EVIDENCE)))
 
     def sequences(texts: pa.Array, spans: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
