@@ -6,8 +6,10 @@ are verified exactly. Widening the windows has the effect of hashing anew with a
 a query ends when its k-th best vector lies within the radius (Huang and others, "Query-aware
 locality-sensitive hashing for approximate nearest neighbor search", 2015).
 
-One more coordinate lifts all vectors onto a sphere, where the largest inner product is the smallest
-distance (Neyshabur and Srebro, "On symmetric and asymmetric LSHs for inner product search", 2015).
+One more coordinate lifts vectors of like length onto a sphere, where the largest inner product is
+the smallest distance. Such shells are searched longest first, while they can still beat the k-th
+best (Huang and others, "Accurate and fast asymmetric locality-sensitive hashing scheme for maximum
+inner product search", 2018).
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from fundwright.llm.block_search import Hits, Points, is_usable, search_in_block
 QUERY_TILE = 32
 PILOT_VECTORS = 16
 SMALLEST_RADIUS = 1e-3
+# The shortest vector of a shell is at least this long, relative to the longest.
+SHELL_RATIO = 0.8
+# Searches start a little below the typical distance of a k-th neighbour.
+FIRST_RADIUS = 0.9
 
 
 @dataclass(frozen=True)
@@ -93,67 +99,50 @@ def nearest_by_inner_product(
 
 
 class CollisionIndex:
-    """The sorted projections of one shard. `verified` counts the exact products of searches."""
+    """One shard, as shells of vectors of like length. `verified` counts the exact products."""
 
     def __init__(self, shard: Points, hashing: Hashing) -> None:
         self.shard, self.hashing, self.verified = shard, hashing, 0
-        self._threshold = hashing.collision_threshold()
-        norms = _norms(shard.values)
-        self._scale = norms.max()
-        heights = np.sqrt(1 - (norms / self._scale) ** 2)
-        lifted = np.column_stack((shard.values / self._scale, heights))
-        self._directions = hashing.directions(lifted.shape[1])
-        projected = self._directions @ lifted.T
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(lifted)))
-        np.put_along_axis(self._places, order, np.arange(len(lifted)), axis=1)
+        directions = hashing.directions(shard.values.shape[1] + 1)
+        lengths = np.log(_norms(shard.values))
+        levels = (lengths - lengths.max()) // math.log(SHELL_RATIO)
+        self._shells = [
+            _Shell(np.flatnonzero(levels == level), shard.values, directions, hashing)
+            for level in np.unique(levels)
+        ]
 
     def search(self, queries: Points, k: int) -> Hits:
         """The best `k` vectors found for each query. Their cost is the negated inner product."""
-        radius, found = self._first_radius(k), []
-        for start in range(0, len(queries.ids), QUERY_TILE):
-            tile = Points(*(part[start : start + QUERY_TILE] for part in queries))
-            found += self._widen_until_settled(tile, k, radius)
-        rows, costs = zip(*found)
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries.ids)
+        units = queries.values / _norms(queries.values)[:, None]
+        # The product of each unit query with its k-th best vector so far.
+        bars = np.full(len(units), -np.inf)
+
+        def widen_until_settled(shell: _Shell, tile: np.ndarray, radius: float) -> None:
+            unseen = self.shard.ids[shell.rows] != queries.ids[tile, None]
+            radii = np.minimum(radius, shell.distance(bars[tile]))
+            while len(tile):
+                fresh = shell.frequent(units[tile], radii) & unseen
+                for query, is_fresh in zip(tile, fresh):
+                    rows = shell.rows[is_fresh]
+                    best[query] = rows, _ = self._verify(queries.values[query], rows, best[query], k)
+                    if len(rows) == k:
+                        bars[query] = self.shard.values[rows[-1]] @ units[query]
+                unseen, reach = unseen & ~fresh, shell.distance(bars[tile])
+                goes_on = (reach > radii) & unseen.any(axis=1)
+                radii = np.minimum(radii * self.hashing.growth, reach)
+                tile, radii, unseen = tile[goes_on], radii[goes_on], unseen[goes_on]
+
+        for shell in self._shells:
+            # No product with a unit query exceeds a vector's length, but for rounding.
+            hopeful = np.flatnonzero(bars <= shell.scale * (1 + 1e-9))
+            radius = shell.first_radius(k)
+            for start in range(0, len(hopeful), QUERY_TILE):
+                widen_until_settled(shell, hopeful[start : start + QUERY_TILE], radius)
+        rows, costs = zip(*best)
         numbers = np.repeat(np.arange(len(rows)), list(map(len, rows)))
         return Hits(numbers, np.concatenate(rows), np.concatenate(costs))
 
-    def _widen_until_settled(
-        self, queries: Points, k: int, radius: float
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        norms = _norms(queries.values)
-        centres = self._directions[:, :-1] @ (queries.values / norms[:, None]).T
-        best = [(np.empty(0, np.int64), np.empty(0))] * len(norms)
-        unseen = self.shard.ids != queries.ids[:, None]
-        radii, reach = np.full(len(norms), radius), np.full(len(norms), np.inf)
-        active = np.arange(len(norms))
-        while len(active):
-            frequent = self._collisions(centres[:, active], radii[active]) >= self._threshold
-            for query, is_frequent in zip(active, frequent):
-                fresh = np.flatnonzero(is_frequent & unseen[query])
-                unseen[query, fresh] = False
-                best[query] = rows, costs = self._verify(queries.values[query], fresh, best[query], k)
-                if len(rows) == k:
-                    reach[query] = _distance(-costs[-1] / norms[query] / self._scale)
-            active = active[(reach[active] > radii[active]) & unseen[active].any(axis=1)]
-            radii = np.minimum(radii * self.hashing.growth, reach)
-        return best
-
-    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each query and vector, the number of arrays in which the window holds the vector."""
-        shape, kind = (len(radii), len(self.shard.ids)), self._places.dtype
-        counts = np.zeros(shape, np.min_scalar_type(len(centres)))
-        offsets, inside = np.empty(shape, kind), np.empty(shape, bool)
-        reach = self.hashing.half_width * radii
-        for values, places, centre in zip(self._sorted, self._places, centres):
-            low = values.searchsorted(centre - reach).astype(kind)[:, None]
-            high = values.searchsorted(centre + reach, "right").astype(kind)[:, None]
-            # Places below the window wrap around to large numbers.
-            np.less(np.subtract(places, low, out=offsets), high - low, out=inside)
-            counts += inside.view(np.uint8)
-        return counts
-
     def _verify(
         self, query: np.ndarray, fresh: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -164,12 +153,49 @@ class CollisionIndex:
         kept = np.lexsort((rows, costs))[:k]
         return rows[kept], costs[kept]
 
-    def _first_radius(self, k: int) -> float:
-        """A step below the distance at which a few of the shard's own vectors have k neighbours."""
-        pilots = self.shard.values[:PILOT_VECTORS]
-        cosines = (pilots / _norms(pilots)[:, None]) @ self.shard.values.T / self._scale
-        kth = np.sort(cosines, axis=1)[:, -min(k + 1, cosines.shape[1])]
-        return max(_distance(np.median(kth)) / math.sqrt(self.hashing.growth), SMALLEST_RADIUS)
+
+class _Shell:
+    """The sorted projections of some `rows` of a shard, lifted onto the unit sphere."""
+
+    def __init__(
+        self, rows: np.ndarray, vectors: np.ndarray, directions: np.ndarray, hashing: Hashing
+    ) -> None:
+        norms = _norms(vectors[rows])
+        self.rows, self.scale = rows, norms.max()
+        self._directions, self._half_width = directions, hashing.half_width
+        self._threshold = hashing.collision_threshold()
+        self._scaled = vectors[rows] / self.scale
+        heights = np.sqrt(1 - (norms / self.scale) ** 2)
+        projected = directions @ np.column_stack((self._scaled, heights)).T
+        order = np.argsort(projected, axis=1)
+        self._sorted = np.take_along_axis(projected, order, axis=1)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(rows)))
+        np.put_along_axis(self._places, order, np.arange(len(rows)), axis=1)
+
+    def frequent(self, units: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each unit query and vector, whether enough of the query's windows hold the vector."""
+        shape, kind = (len(units), len(self.rows)), self._places.dtype
+        counts = np.zeros(shape, np.min_scalar_type(len(self._directions)))
+        offsets, inside = np.empty(shape, kind), np.empty(shape, bool)
+        centres, reach = self._directions[:, :-1] @ units.T, self._half_width * radii
+        for values, places, centre in zip(self._sorted, self._places, centres):
+            low = values.searchsorted(centre - reach).astype(kind)[:, None]
+            high = values.searchsorted(centre + reach, "right").astype(kind)[:, None]
+            # Places below the window wrap around to large numbers.
+            np.less(np.subtract(places, low, out=offsets), high - low, out=inside)
+            counts += inside.view(np.uint8)
+        return counts >= self._threshold
+
+    def distance(self, products: np.ndarray) -> np.ndarray:
+        """How far from a unit query those lifted vectors lie that have these products with it."""
+        return np.sqrt(np.maximum(2 - 2 * products / self.scale, SMALLEST_RADIUS**2))
+
+    def first_radius(self, k: int) -> float:
+        """Where to start, judging by how far a few of the shell's own vectors have to look."""
+        pilots = self._scaled[:PILOT_VECTORS]
+        products = (pilots / _norms(pilots)[:, None]) @ self._scaled.T * self.scale
+        kth = np.sort(products, axis=1)[:, -min(k + 1, len(self.rows))]
+        return FIRST_RADIUS * self.distance(np.median(kth))
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
