@@ -17,23 +17,20 @@ wider overlap. In the limit it is one chunk.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
 
+from fundwright.llm.chunk_encoder import chunk_encoder
 from fundwright.llm.frames import broadcast_if_few
 from fundwright.llm.workers import map_texts
 from fundwright.operators.intermediate import materialize
 
 WIDENING = 4
-# How far a pre-tokenizer looks past a pre-token, beyond the length of an added token.
-LOOK_AHEAD = 4
 
 _TEXT_KEY = ["doc_id", "text_hash", "n_bytes"]
 _SIDES = "total long, head map<long, long>, tail map<long, long>"
@@ -66,8 +63,7 @@ def count_tokens(
     )
 
     def count(chunks: pa.Array) -> pa.Array:
-        encode = _tokenizer(definition.value).encode_batch_fast
-        return pa.array(map(len, encode(chunks.to_pylist(), add_special_tokens=False)), pa.int64())
+        return pa.array(chunk_encoder(definition.value).counts(chunks))
 
     # A text of one chunk has no seam, so it needs neither offsets nor a shuffle.
     is_long = F.col("n_bytes") > chunk_chars + overlap_chars
@@ -117,16 +113,13 @@ def _encode_chunks(chunks: DataFrame, definition: Broadcast, overlap_chars: int)
     """
 
     def encode(batch: pa.Array) -> pa.Array:
-        tokenizer, sides = _tokenizer(definition.value), []
-        added = tokenizer.get_added_tokens_decoder().values()
-        margin = LOOK_AHEAD + max((len(token.content) for token in added), default=0)
+        encoder, sides = chunk_encoder(definition.value), []
         for chunk in batch.to_pylist():
-            encoding = tokenizer.encode(chunk, add_special_tokens=False)
-            characters, tokens = _pre_token_starts(encoding)
-            side = {"total": len(encoding)}
+            characters, tokens, total = encoder.pre_token_starts(chunk)
+            side = {"total": total}
             for name, origin in ("head", 0), ("tail", len(chunk) - overlap_chars):
                 inside = characters - origin
-                stable = (inside >= margin) & (inside <= overlap_chars - margin)
+                stable = (inside >= encoder.margin) & (inside <= overlap_chars - encoder.margin)
                 side[name] = list(zip(inside[stable].tolist(), tokens[stable].tolist()))
             sides.append(side)
         boundaries = pa.map_(pa.int64(), pa.int64())
@@ -137,16 +130,6 @@ def _encode_chunks(chunks: DataFrame, definition: Broadcast, overlap_chars: int)
     return encoded.select(*_TEXT_KEY, "place", "sides.*")
 
 
-def _pre_token_starts(encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """The character and the token at which each pre-token but the first starts."""
-    spans = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-    words = np.array(encoding.word_ids, np.float64)
-    # Normalising can make several pre-tokens of one character; text cannot be cut between them.
-    apart = (spans[1:, 0] >= spans[:-1, 1]) & (spans[1:, 0] > spans[:-1, 0])
-    tokens = np.flatnonzero((words[1:] != words[:-1]) & apart) + 1
-    return spans[tokens, 0], tokens
-
-
 def _splice(chunks: DataFrame) -> DataFrame:
     """Add up each text's chunks, less the tokens on the far side of every splice."""
     # Seam n lies between chunks n - 1 and n. Each chunk reports to the seams at both its ends.
@@ -173,11 +156,3 @@ def _splice(chunks: DataFrame) -> DataFrame:
             F.every(F.col("tokens").isNotNull()).alias("aligned"),
         )
     )
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
