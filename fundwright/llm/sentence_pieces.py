@@ -26,7 +26,7 @@ from fundwright.llm.workers import map_texts, ship_library, slices
 
 SPACE_MARK = "▁"
 # What a worker remembers: so many stretches, of at most so many characters.
-REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 500_000, 32
+REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 650_000, 32
 
 _PAIR_SLOT_BITS = 22
 _Kind = ModelProto.SentencePiece
@@ -140,7 +140,9 @@ class Codec:
         packed = ids.tobytes()
         if len(stretch) <= REMEMBERED_LENGTH:
             if len(self._remembered) >= REMEMBERED_STRETCHES:
-                self._remembered.clear()
+                # Common words are met early, so it is the later ones that make room.
+                for _ in range(REMEMBERED_STRETCHES // 4):
+                    self._remembered.popitem()
             self._remembered[stretch] = packed
         return packed
 

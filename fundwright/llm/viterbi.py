@@ -12,9 +12,9 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from sys import intern
 
-PAIR_CACHE_SIZE = 2**18
+REMEMBERED_PAIRS = 1_000_000
 
 
 class Lattice:
@@ -26,11 +26,13 @@ class Lattice:
         # SentencePiece scores an unknown character this far below its rarest piece.
         self.unknown_score = min(scores.values()) - 10
         beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
+        # For each piece, whether it may follow each of the pieces that it has been tried after.
+        self._follows: dict[str, dict[str, bool]] = {intern(piece): {} for piece in scores}
+        self._pairs_tried = 0
         self._pieces_ending = {
-            text: [text[start:] for start in range(len(text)) if text[start:] in scores]
+            text: tuple(intern(text[at:]) for at in range(len(text)) if text[at:] in scores)
             for text in beginnings
         }
-        self._may_follow = lru_cache(PAIR_CACHE_SIZE)(self._survive_merging)
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of the best path, each soon after no later character can change it.
@@ -40,29 +42,31 @@ class Lattice:
         pieces before the boundary where they all meet are committed and forgotten. A character
         that is no piece is yielded by itself.
         """
-        pieces_ending, may_follow, longest = self._pieces_ending, self._may_follow, self.longest
+        pieces_ending, follows, longest = self._pieces_ending.get, self._follows, self.longest
         window, totals = "", deque([0.0], longest)
         # The last piece on the best path to each boundary since the committed one.
         arrivals = [""]
         for read, character in enumerate(characters, 1):
             window += character
-            while window not in pieces_ending:
+            while (pieces := pieces_ending(window)) is None:
                 window = window[1:]
             if self.is_bpe:
-                for piece in pieces_ending[window]:
-                    if may_follow(arrivals[-len(piece)], piece):
+                for piece in pieces:
+                    before = arrivals[-len(piece)]
+                    allowed = follows[piece].get(before)
+                    if allowed or allowed is None and self._try_pair(before, piece):
                         break
                 else:
                     piece = character
             else:
-                piece = self._likeliest(pieces_ending[window], character, totals)
+                piece = self._likeliest(pieces, character, totals)
             arrivals.append(piece)
             if read % longest == 0 and (boundary := _meeting_point(arrivals, len(window))):
                 yield from _path_to(arrivals, boundary)
                 del arrivals[:boundary]
         yield from _path_to(arrivals, len(arrivals) - 1)
 
-    def _likeliest(self, pieces: list[str], character: str, totals: deque[float]) -> str:
+    def _likeliest(self, pieces: Iterable[str], character: str, totals: deque[float]) -> str:
         """Choose the piece that ends the best path to a new boundary, and append its total."""
         best, best_total = character, -math.inf
         for piece in pieces if character in self.scores else [*pieces, character]:
@@ -72,6 +76,14 @@ class Lattice:
         totals.append(best_total)
         return best
 
+    def _try_pair(self, left: str, right: str) -> bool:
+        self._pairs_tried += 1
+        if self._pairs_tried % REMEMBERED_PAIRS == 0:
+            for verdicts in self._follows.values():
+                verdicts.clear()
+        allowed = self._follows[right][left] = self._survive_merging(left, right)
+        return allowed
+
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether BPE, which makes the best and then leftmost merge, gives just these pieces."""
         symbols, score = list(left + right), self.scores.get
