@@ -1,18 +1,34 @@
-"""Joins to histories, whose rows hold from `start_date` to `end_date` with both days included."""
+"""Joins to histories, whose rows hold from `start_date` to `end_date` with both days included.
+
+A plain join compares a fact with every version of its key. So the time of the keys with the longest
+histories is cut into buckets of a few versions each, and the bucket joins as one more key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fundwright.functions.dates import covers, day_literal
+from fundwright.functions.dates import OPEN_START, covers, day_literal
+from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import has_small_sources, is_file_scan
 from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import BY_PARTITION, lookup_join
-from fundwright.operators.skew import is_lopsided
+from fundwright.operators.joins import BY_PARTITION, lookup_join, with_every_salt, with_one_salt
+from fundwright.operators.skew import MAX_BUSY_KEYS, key_hash, key_sample
+
+# Histories of so many versions are cut into buckets of about so many.
+LONG_HISTORY, VERSIONS_PER_BUCKET = 256, 16
+# Versions that pile up on the same days cannot be parted by date. So many go to one task.
+VERSIONS_PER_TASK = 100_000
+# When the width of buckets is chosen, an open-ended version counts as this many days long.
+LONGEST_DAYS = 3650
 
-_DATES = {"start_date": "_lookup_from", "end_date": "_lookup_to"}
+_LOOKUP_NAMES = {"start_date": "_lookup_from", "end_date": "_lookup_to", "_pile": "_lookup_pile"}
+_PILED = ("inner", "left")
 
 
 def as_of_join(
@@ -23,24 +39,38 @@ def as_of_join(
     how: str = "inner",
     sample: DataFrame | None = None,
     spread_by: str = BY_PARTITION,
+    history_sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach every row of `history` that covers `day`. The arguments are as for `lookup_join`."""
+    """Attach every row of `history` that covers `day`. Most arguments are as for `lookup_join`.
+
+    Long histories are looked for in `history` if it is read straight from files, and otherwise in
+    `history_sample`, a `key_sample` of the table that its dates come from.
+    """
+    histories = [history] if isinstance(history, DataFrame) else list(history)
     in_force = f"{day} >= _lookup_from AND {day} <= _lookup_to"
 
-    def join(rows: DataFrame, histories: Sequence[DataFrame], kind: str) -> DataFrame:
-        dated = [each.withColumnsRenamed(_DATES) for each in histories]
-        return lookup_join(rows, dated, keys, kind, in_force, sample, spread_by)
+    def join(rows: DataFrame, versions: Sequence[DataFrame], when: str) -> DataFrame:
+        renamed = [each.withColumnsRenamed(_LOOKUP_NAMES) for each in versions]
+        return lookup_join(rows, renamed, keys, how, when, sample, spread_by)
 
-    even, lopsided = [], []
-    for each in [history] if isinstance(history, DataFrame) else history:
-        needs_care = how == "left" and is_lopsided(each.dropna(subset=list(keys)), keys)
-        (lopsided if needs_care else even).append(each)
-    joined = join(facts, even, how)
-    # Adaptive execution can split a busy key of the history in an inner join, not in a left one.
-    for each in lopsided:
-        uncovered = join(joined, [without_overlaps(each, keys)], "left_anti")
-        joined = join(joined, [each], "inner").unionByName(uncovered, allowMissingColumns=True)
-    return joined
+    if all(map(has_small_sources, [facts, *histories])):
+        return join(facts, histories, in_force)
+    scans = list(filter(is_file_scan, histories))
+    samples = list(map(key_sample, scans)) if history_sample is None else [history_sample]
+    if not samples:
+        return join(facts, histories, in_force)
+
+    layout = _layout(samples, key_hash(facts, keys))
+    rows = facts.withColumn("_layout", layout).withColumn("_bucket", F.expr(_bucket_of(day)))
+    in_force, is_kept = f"{in_force} AND _bucket = _lookup_bucket", "true"
+    if len(scans) == len(histories) == 1 and how in _PILED and not has_small_sources(scans[0]):
+        rows = with_every_salt(rows, "_pile", F.col("_layout.piles"))
+        histories = [_in_piles(scans[0], keys, layout.piles, how)]
+        in_force += " AND _pile = _lookup_pile"
+        is_kept = "coalesce(_is_version, _pile = 0)"
+    bucketed = [_in_buckets(each, layout, "_lookup_bucket").drop("_layout") for each in histories]
+    joined = join(rows.drop("_layout"), bucketed, in_force).where(is_kept)
+    return joined.drop("_bucket", "_pile", "_is_version")
 
 
 def snapshot_join(
@@ -58,16 +88,85 @@ def snapshot_join(
 
 def common_periods(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair the rows of two histories that share a day, dated by the days that they share."""
+    layout = _layout([key_sample(left), key_sample(right)], key_hash(left, keys))
+    others = _in_buckets(right, layout, "_lookup_bucket").drop("_layout")
+    # Two rows can meet in several buckets. They are paired in that of their first common day.
+    meet = f"""start_date <= _to AND _from <= end_date AND _bucket = _lookup_bucket
+               AND _bucket = {_bucket_of("greatest(start_date, _from)")}"""
     pairs = lookup_join(
-        left.where("start_date <= end_date"),
-        right.where("start_date <= end_date").withColumnsRenamed(
-            {"start_date": "_from", "end_date": "_to"}
-        ),
+        _in_buckets(left, layout, "_bucket"),
+        others.withColumnsRenamed({"start_date": "_from", "end_date": "_to"}),
         keys,
-        when="start_date <= _to AND _from <= end_date",
+        when=meet,
+        sample=key_sample(left),
+        lookup_sample=key_sample(right),
     )
     return pairs.selectExpr(
-        "* EXCEPT (start_date, end_date, _from, _to)",
+        "* EXCEPT (start_date, end_date, _from, _to, _bucket, _layout)",
         "greatest(start_date, _from) AS start_date",
         "least(end_date, _to) AS end_date",
     )
+
+
+def _layout(samples: Sequence[DataFrame], key: str) -> Column:
+    """How a row's key is cut: `buckets` of `width` days from day `first`, each in `piles`.
+
+    Buckets are at least as wide as the average version is long, so few versions are repeated.
+    """
+    dated = (
+        each.where("start_date <= end_date").selectExpr(
+            f"{key} AS key",
+            "_weight",
+            f"unix_date(nullif(start_date, {day_literal(OPEN_START)})) AS start",
+            f"least(datediff(end_date, start_date) + 1, {LONGEST_DAYS}) AS days",
+        )
+        for each in samples
+    )
+    histories = aggregate(
+        reduce(DataFrame.union, dated),
+        ["key"],
+        versions="sum(_weight)",
+        first="coalesce(min(start), 0)",
+        span="coalesce(max(start) - min(start), 0) + 1",
+        days="sum(days) DIV count(*)",
+    )
+    longest = (
+        histories.where(f"versions >= {LONG_HISTORY}")
+        .orderBy(F.desc("versions"), "key")
+        .limit(MAX_BUSY_KEYS)
+        .selectExpr("*", f"greatest(ceil(span / versions * {VERSIONS_PER_BUCKET}), days) AS width")
+        .selectExpr("*", "ceil(span / width) AS buckets")
+        .selectExpr("*", f"ceil(versions / buckets / {VERSIONS_PER_TASK}) AS piles")
+    )
+    layouts = longest.selectExpr(
+        "map_from_entries(collect_list(struct(key, struct(first, width, buckets, piles))))"
+    )
+    whole = F.expr("struct(0 AS first, 1L AS width, 1L AS buckets, 1L AS piles)")
+    return F.coalesce(F.try_element_at(layouts.scalar(), F.expr(key)), whole)
+
+
+def _bucket_of(day: str) -> str:
+    """The bucket of `day` under column `_layout`. The first and the last reach to the open ends."""
+    place = f"(unix_date({day}) - _layout.first) DIV _layout.width"
+    return f"INT(least(greatest({place}, 0), _layout.buckets - 1))"
+
+
+def _in_buckets(history: DataFrame, layout: Column, name: str) -> DataFrame:
+    """Each row that covers any day, once for every bucket that it reaches into."""
+    spanned = f"explode(sequence({_bucket_of('start_date')}, {_bucket_of('end_date')})) AS {name}"
+    valid = history.where("start_date <= end_date")
+    return valid.withColumn("_layout", layout).selectExpr("*", spanned)
+
+
+def _in_piles(history: DataFrame, keys: Sequence[str], piles: Column, how: str) -> DataFrame:
+    """Deal each key's versions into `_pile`s, all of which each of its facts then visits.
+
+    A left join must keep a fact once if it finds no version in any pile. So pile 0 also gets
+    markers for the days that are covered at all, and a fact that meets nothing there is uncovered.
+    """
+    dealt = with_one_salt(history, "_pile", piles).withColumn("_is_version", F.lit(True))
+    if how != "left":
+        return dealt
+    covered = without_overlaps(history.where(piles > 1), keys)
+    markers = covered.selectExpr("*", "0 AS _pile", "false AS _is_version")
+    return dealt.unionByName(markers, allowMissingColumns=True)

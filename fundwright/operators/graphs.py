@@ -7,15 +7,14 @@ a lost executor costs one pass at most.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import has_small_sources, materialize
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
-from fundwright.operators.skew import busy_keys, key_sample
+from fundwright.operators.skew import key_sample
 
 # Under one hash a star of any size is merged in two passes; under fresh ones it only halves.
 PASSES_PER_HASH = 3
@@ -99,14 +98,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             "source AS node", "target", f"{damping}D * weight / outgoing AS share"
         )
     )
-    busy = {} if has_small_sources(links) else busy_keys(key_sample(links), ["node"])
     ranks = nodes.selectExpr("node", "outgoing", "1D AS score")
     if ranks.isEmpty():
         return ranks.drop("outgoing")
 
     slowest, extrapolations, change = damping**STEPS_PER_PASS, 0, math.inf
     while change > tolerance:
-        ranks = materialize(_pass_scores_on(ranks, links, busy, damping))
+        ranks = materialize(_pass_scores_on(ranks, links, damping))
         earlier, change = change, ranks.selectExpr("max(abs(1 - before / score))").first()[0]
         in_loops = math.isclose(change / earlier, slowest, rel_tol=0.2)
         if in_loops and change > tolerance and extrapolations < MAX_EXTRAPOLATIONS:
@@ -116,16 +114,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     return ranks.select("node", (F.col("score") / total).alias("score"))
 
 
-def _pass_scores_on(
-    ranks: DataFrame, links: DataFrame, busy: Mapping[int, int], damping: float
-) -> DataFrame:
+def _pass_scores_on(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Take `STEPS_PER_PASS` steps, keeping the scores at the start as `before`."""
     # What the links don't pass on is shared evenly. Any positive amount gives the same
     # proportions in the end; this one keeps the total steady, which converges fastest.
     even = ranks.selectExpr(f"avg(score * IF(outgoing > 0, {1 - damping}D, 1))").first()[0]
     start = ranks.selectExpr("node", "outgoing", "score AS before", f"{even}D AS score")
     for _ in range(STEPS_PER_PASS):
-        sent = lookup_join(links, ranks, ["node"], spread_by="target", busy=busy).selectExpr(
+        sent = lookup_join(links, ranks, ["node"], spread_by="target").selectExpr(
             "target AS node", "score * share AS score"
         )
         ranks = aggregate(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -16,28 +16,36 @@ CODE_TABLE_BYTES = 8 * 2**20
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a table in the shared scratch folder, and read it from there.
 
-    This cuts the lineage and, unlike a checkpoint, tells the planner the result's true size. The
-    shuffles behind it are never needed again, so Spark frees their disk at once.
+    This cuts the lineage and, unlike a checkpoint, tells the planner the result's true size.
     """
+    return df.sparkSession.read.schema(df.schema).parquet(_store(df))
+
+
+def materialize_parts(df: DataFrame, column: str, values: Collection[str]) -> dict[str, DataFrame]:
+    """Materialize in one pass the rows of each of `values`, which are plain names, as a table."""
     spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = _store(df.where(F.col(column).isin(*values)), column)
+    files = spark.read.schema(df.schema).parquet(folder).inputFiles()
+    written = {file.split("/")[-2] for file in files}
+    reader = spark.read.schema(df.drop(column).schema)
+    return {
+        value: reader.parquet(*(f"{folder}/{part}" for part in written & {f"{column}={value}"}))
+        for value in values
+    }
 
 
-def measured(df: DataFrame) -> DataFrame:
-    """Materialize a result that is much smaller than its source tables, unless those are small.
+def has_small_sources(df: DataFrame) -> bool:
+    """Whether every table behind `df` is under the session's broadcast threshold.
 
-    Filters don't shrink Spark's estimates. Without this, facts would be shuffled to meet a lookup
-    of a few rows, and each step that uses the result would scan the large tables again.
+    It runs no job, and may only choose between lazy plans that give the same rows.
     """
-    return df if has_small_sources(df) else materialize(df)
+    return _largest_source(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def has_small_sources(df: DataFrame) -> bool:
-    """Whether every table behind `df` is under the session's broadcast threshold. Runs no job."""
-    return _largest_source(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_file_scan(df: DataFrame) -> bool:
+    """Whether each row of `df` comes straight from one row of one table's files."""
+    plan = df._jdf.queryExecution().analyzed()
+    return plan.collectLeaves().size() == 1 and plan.metadataOutput().nonEmpty()
 
 
 def broadcast_if_small(codes: DataFrame) -> DataFrame:
@@ -55,6 +63,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _store(df: DataFrame, *partition: str) -> str:
+    """Write to a new scratch folder. The shuffles behind `df` are then freed at once."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "step")
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.mode("append").partitionBy(*partition).parquet(folder)
+    return folder
+
+
 def _largest_source(df: DataFrame) -> int:
     """The bytes of the largest table that `df` reads. PySpark has no public call for this."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,19 +1,20 @@
 """Joins of facts to lookups that hold up when one key has most of the facts.
 
-No join here forces a broadcast. Where one side comes from small files, Spark broadcasts it on its
-own evidence and the other never moves. Otherwise the busy keys are found in a sample and salted:
-their facts are spread over many tasks, and only their lookup rows are repeated.
+No join here forces a broadcast, runs a job while it is planned, or writes anything. Where one side
+comes from small files, Spark broadcasts it on its own evidence and the other never moves. Otherwise
+the busy keys are salted: their facts are spread over many tasks, and only their lookup rows are
+repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.operators.intermediate import has_small_sources
-from fundwright.operators.skew import busy_keys, key_hash, key_sample, piece_count
+from fundwright.operators.skew import key_hash, key_sample, piece_count, pieces_of_key
 
 # Equal facts are told apart by the partition they are in. A task that is run again after a loss
 # gets the same rows, in whatever order, and so gives them the same salts.
@@ -28,7 +29,7 @@ def lookup_join(
     when: str | None = None,
     sample: DataFrame | None = None,
     spread_by: str = BY_PARTITION,
-    busy: Mapping[int, int] | None = None,
+    lookup_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equal `keys`, which both sides name alike, and on the SQL condition `when`.
 
@@ -36,25 +37,34 @@ def lookup_join(
         lookup: One lookup, or several that then share one shuffle of the facts. Columns named
             `_lookup_...` serve `when` only and are left out of the result.
         how: `inner`, `left`, `left_semi` or `left_anti`.
-        sample: A `key_sample` of the table that the keys come from, if `facts` is costly.
+        sample: A `key_sample` of the table that the keys come from. Give it if `facts` is itself a
+            join, which would else be run twice.
         spread_by: What tells equal facts apart. Spark pushes no later filter past the default, so
             name a column here if that matters.
-        busy: The `busy_keys` of the facts, for a loop that joins the same facts many times.
+        lookup_sample: A `key_sample` of the one lookup of an inner join, if a key can be busy in it
+            too. Such a key is then split on both sides.
     """
     if not keys:
         raise ValueError("A join needs at least one key")
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
+    if lookup_sample is not None and (how != "inner" or len(lookups) > 1):
+        raise ValueError("Only the one lookup of an inner join can be split")
+
     if not (all(map(has_small_sources, lookups)) or has_small_sources(facts)):
-        types = dict(facts.dtypes)
-        typed_keys = [f"CAST({key} AS {types[key]})" for key in keys]
-        if busy is None:
-            busy = busy_keys(key_sample(facts) if sample is None else sample, typed_keys)
-        keeps_null_keys = how in ("left", "left_anti")
-        if busy or keeps_null_keys:
-            facts, lookups = _salt(facts, lookups, typed_keys, busy, spread_by)
-            keys = [*keys, "_salt"]
+        key, salts = key_hash(facts, keys), ["_salt"]
+        ways = pieces_of_key(key_sample(facts) if sample is None else sample, key)
+        if lookup_sample is not None:
+            ways, across = _grid(ways, pieces_of_key(lookup_sample, key))
+            lookups = [with_one_salt(lookups[0], "_other_salt", across)]
+            facts = with_every_salt(facts, "_other_salt", across)
+            salts.append("_other_salt")
+        lookups = [with_every_salt(each, "_salt", ways) for each in lookups]
+        # Null keys match nothing, so they can be spread without repeating any lookup row.
+        unmatched = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
+        spread = F.when(unmatched, piece_count(facts)).otherwise(ways)
+        facts, keys = with_one_salt(facts, "_salt", spread, spread_by), [*keys, *salts]
 
     renamed = {key: f"_lookup_{key}" for key in keys}
     equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
@@ -62,22 +72,22 @@ def lookup_join(
     for each in lookups:
         joined = facts.join(each.withColumnsRenamed(renamed), condition, how)
         facts = joined.drop(*(name for name in joined.columns if name.startswith("_lookup_")))
-    return facts.drop("_salt")
+    return facts.drop("_salt", "_other_salt")
 
 
-def _salt(
-    facts: DataFrame,
-    lookups: Sequence[DataFrame],
-    keys: Sequence[str],
-    busy: Mapping[int, int],
-    spread_by: str,
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each fact one `_salt`, and each lookup row all the salts of its key."""
-    entries = ", ".join(f"{key}L, {pieces}" for key, pieces in busy.items())
-    ways = f"coalesce(map({entries})[{key_hash(keys)}], 1)" if busy else "1"
-    # Null keys match nothing, so they can be spread without repeating any lookup row.
-    unmatched = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"INT(pmod(xxhash64(*, {spread_by}), IF({unmatched}, {piece_count(facts)}, {ways})))"
-    every_salt = f"explode(sequence(0, {ways} - 1))"
-    repeated = [lookup.selectExpr("*", f"{every_salt} AS _salt") for lookup in lookups]
-    return facts.selectExpr("*", f"{salt} AS _salt"), repeated
+def with_one_salt(df: DataFrame, name: str, ways: Column, by: str = BY_PARTITION) -> DataFrame:
+    """Add column `name`: a number below `ways` that depends on the whole row and on `by`."""
+    return df.select("*", F.pmod(F.expr(f"xxhash64(*, {by})"), ways).cast("int").alias(name))
+
+
+def with_every_salt(df: DataFrame, name: str, ways: Column) -> DataFrame:
+    """Repeat each row once for every number below `ways`, which becomes column `name`."""
+    return df.withColumn(name, ways.cast("int")).selectExpr(
+        f"* EXCEPT ({name})", f"explode(sequence(0, {name} - 1)) AS {name}"
+    )
+
+
+def _grid(left: Column, right: Column) -> tuple[Column, Column]:
+    """The sides of the grid that repeats fewest rows, with as many cells as either has pieces."""
+    cells = F.greatest(left, right)
+    return F.ceil(F.sqrt(cells * left / right)), F.ceil(F.sqrt(cells * right / left))

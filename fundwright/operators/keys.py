@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize, measured
+from fundwright.operators.intermediate import materialize_parts
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.skew import key_sample
 
@@ -58,13 +58,13 @@ def translate_ids(
     own ids and the first unmatched kind in `missing_kind`.
     """
     kinds = {**required, **(optional or {})}
-    pairs = materialize(pairs.where(F.col("kind").isin(*kinds.values())))
+    by_kind = materialize_parts(pairs, "kind", set(kinds.values()))
     matched, sample = rows, key_sample(rows)
     for column, kind in kinds.items():
-        ids = pairs.where(f"kind = {text_literal(kind)}").selectExpr(
+        ids = by_kind[kind].selectExpr(
             f"source_id AS {column}", f"target_id AS _new_{column}", f"is_first AS _first_{column}"
         )
-        matched = lookup_join(matched, measured(ids), [column], "left", sample=sample)
+        matched = lookup_join(matched, ids, [column], "left", sample=sample)
 
     gaps = " ".join(f"WHEN _new_{c} IS NULL THEN {text_literal(k)}" for c, k in required.items())
     first_combination = " AND ".join(f"coalesce(_first_{column}, true)" for column in kinds)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize
+from fundwright.operators.intermediate import has_small_sources, materialize
 from fundwright.operators.joins import lookup_join
-from fundwright.operators.skew import is_lopsided
+from fundwright.operators.skew import key_sample
 
 # How a running aggregate of earlier pieces combines with that of the current piece.
 _COMBINE = {
@@ -37,17 +37,16 @@ def with_previous(
     blocks: Sequence[str],
     value: str,
     name: str,
-    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add column `name`: the `value` of the row just before, or null for a key's first row.
 
     `blocks` are expressions, from coarse to fine, that cut a sequence into unbroken stretches,
-    such as the hour and the second of an ordering timestamp. If a key is too busy for one task,
+    such as the hour and the second of an ordering timestamp. Unless the whole table is small,
     each fine block is handled alone. Only its first and last row move up to meet those of the
-    neighbouring blocks, level by level. `sample` is as for `is_lopsided`.
+    neighbouring blocks, level by level.
     """
     rows = df.selectExpr("*", "true AS _opens", "true AS _closes", f"NULL AS {name}")
-    for lane in _lanes(keys, order, blocks if is_lopsided(df, keys, sample) else ()):
+    for lane in _lanes(keys, order, () if has_small_sources(df) else blocks):
         previous = f"IF(_opens, lag({value}) OVER {lane}, {name}) AS {name}"
         rows = rows.selectExpr(*df.columns, *_edges_of(lane), previous)
     return rows.drop("_opens", "_closes")
@@ -61,7 +60,7 @@ def split_into_lanes(
     Returns the rows, with helper columns, and a SQL window in which any two such neighbours are
     still next to each other, although a busy key is split as in `with_previous`.
     """
-    *lower, top = _lanes(keys, order, blocks if is_lopsided(df, keys) else ())
+    *lower, top = _lanes(keys, order, () if has_small_sources(df) else blocks)
     rows = df.selectExpr("*", "true AS _opens", "true AS _closes")
     for lane in lower:
         rows = rows.selectExpr(*df.columns, *_edges_of(lane))
@@ -113,11 +112,12 @@ def with_rank(
 
     `identity` tells apart the rows of a key, so that even a long tie is spread over many tasks.
     """
-    rows = df.selectExpr("*", f"-({score}) AS _behind")
+    rows = materialize(df).selectExpr("*", f"-({score}) AS _behind")
+    rows = rows.selectExpr("*", f"struct({', '.join([*keys, '_behind'])}) AS _tie")
     placed = with_running(rows, keys, ["_behind", *identity], _place=("sum", "1"))
-    placed = placed.selectExpr("*", f"struct({', '.join([*keys, '_behind'])}) AS _tie")
     ranks = aggregate(placed, ["_tie"], **{name: "CAST(min(_place) AS INT)"})
-    return lookup_join(placed, ranks, ["_tie"]).selectExpr(*df.columns, name)
+    ranked = lookup_join(placed, ranks, ["_tie"], sample=key_sample(rows))
+    return ranked.selectExpr(*df.columns, name)
 
 
 def _lanes(keys: Sequence[str], order: Sequence[str], blocks: Sequence[str]) -> list[str]:

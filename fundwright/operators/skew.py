@@ -1,14 +1,17 @@
-"""Finding the keys that are too busy for one task. A sample steers plans, never results."""
+"""Finding the keys that are too busy for one task. A sample steers plans, never results.
+
+The counting is a scalar subquery. So building a plan runs no job, and all joins of a plan that name
+the same sample and key share one count.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.operators.intermediate import has_small_sources
+from fundwright.operators.intermediate import is_file_scan
 
 SAMPLE_FRACTION = 0.01
 # Lighter keys than these hold under 1% of the rows each; adaptive execution splits their joins.
@@ -18,8 +21,15 @@ PIECES_PER_PARTITION = 4
 
 
 def key_sample(df: DataFrame) -> DataFrame:
-    """Enough rows of `df` to tell its busy keys."""
-    return df.sample(SAMPLE_FRACTION, seed=0)
+    """Enough rows of `df` to tell its busy keys, with the `_weight` of rows that each stands for.
+
+    Both sides of a join must see the same sample, however often it is taken. So rows are chosen by
+    their place in their file, and a result that has no such places is taken whole.
+    """
+    if not is_file_scan(df):
+        return df.withColumn("_weight", F.lit(1))
+    every = round(1 / SAMPLE_FRACTION)
+    return df.where(f"_metadata.row_index % {every} = 0").withColumn("_weight", F.lit(every))
 
 
 def piece_count(df: DataFrame) -> int:
@@ -27,22 +37,20 @@ def piece_count(df: DataFrame) -> int:
     return PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """One number that stands for the values of the expressions `keys`."""
-    return f"xxhash64({', '.join(keys)})"
-
-
-def busy_keys(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The `key_hash` of each key that fills more than one piece, and how many it fills."""
-    counts = sample.selectExpr(f"{key_hash(keys)} AS key").rollup("key").count()
-    busiest = dict(counts.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS + 1).collect())
-    piece = max(busiest.pop(None, 0) / piece_count(sample), 1)
-    return {key: math.ceil(count / piece) for key, count in busiest.items() if count > piece}
+def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
+    """One number that stands for the values of `keys`, in the types that they have in `df`."""
+    types = dict(df.dtypes)
+    return f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
 
 
-def is_lopsided(df: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> bool:
-    """Whether `df` is large and one key has more rows than a shuffle partition should hold."""
-    if has_small_sources(df):
-        return False
-    pieces = busy_keys(key_sample(df) if sample is None else sample, keys).values()
-    return max(pieces, default=0) > PIECES_PER_PARTITION
+def pieces_of_key(sample: DataFrame, key: str) -> Column:
+    """How many even pieces of the sampled table the rows with this row's `key_hash` fill."""
+    counts = sample.selectExpr(f"{key} AS key").rollup("key").count()
+    busiest = counts.orderBy(F.desc("count"), "key").limit(MAX_BUSY_KEYS + 1)
+    listed = busiest.selectExpr(
+        "map_from_entries(collect_list(struct(key, count)) FILTER (WHERE key IS NOT NULL)) AS counts",
+        f"greatest(max(count) / {piece_count(sample)}, 1) AS piece",
+    )
+    pieces = "transform_values(map_filter(counts, (k, n) -> n > piece), (k, n) -> ceil(n / piece))"
+    busy = listed.selectExpr(pieces).scalar()
+    return F.coalesce(F.try_element_at(busy, F.expr(key)), F.lit(1))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from fundwright.functions.dates import covers, day_literal
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
 from fundwright.operators.joins import lookup_join
 from fundwright.plans.channels.history import consultant_channels, consultant_terms
 from fundwright.sources.warehouse import Warehouse
@@ -55,7 +54,7 @@ def month_end_book(warehouse: Warehouse) -> DataFrame:
     broker_channels = as_of_join(terms, channels, ["consultant_id"], "month_end")
     book = lookup_join(
         at_month_ends(warehouse.table("policy_broker")),
-        measured(broker_channels.drop("consultant_id").distinct()),
+        broker_channels.drop("consultant_id").distinct(),
         ["broker_id", "month_end"],
         "left",
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from fundwright.operators.dated_joins import as_of_join, common_periods
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_previous
 from fundwright.operators.skew import key_sample
@@ -30,22 +31,32 @@ def consultant_channels(warehouse: Warehouse) -> DataFrame:
     return links.select("consultant_id", "channel", "start_date", "end_date")
 
 
-def channel_history(warehouse: Warehouse) -> DataFrame:
+def consultant_sample(warehouse: Warehouse) -> DataFrame:
+    """A `key_sample` of the broker assignments with their consultants. Only the sample is joined."""
+    consultants = consultant_terms(warehouse).select("broker_id", "consultant_id").distinct()
+    return key_sample(warehouse.table("policy_broker")).join(consultants, "broker_id")
+
+
+def channel_history(warehouse: Warehouse, cohorts: DataFrame | None = None) -> DataFrame:
     """Each broker assignment with the consultant and channel of its first day, and the one before.
 
     Assignments without a consultant drop out before the previous channel is taken, and two
     consultants on one day follow each other. Filter the result by date, never the input: the
     previous channel can lie any time back.
+
+    `cohorts` are distinct rows of a `policy_id` and any other columns. Each gets the whole history
+    of its policy, and no other policy is sequenced. Spark applies a later filter on those columns
+    before all other work.
     """
+    keys = ["policy_id"] if cohorts is None else cohorts.columns
     order = ["start_date", "broker_id", "consultant_id", "channel", "end_date"]
-    distinct = aggregate(_assigned_channels(warehouse), ["policy_id", *order], copies="count(*)")
+    distinct = aggregate(_assigned_channels(warehouse, cohorts), [*keys, *order], copies="count(*)")
     blocks = ["start_date", "shiftright(broker_id, 16)"]
-    sample = key_sample(warehouse.table("policy_broker"))
-    sequenced = with_previous(distinct, ["policy_id"], order, blocks, "channel", "before", sample)
+    sequenced = with_previous(distinct, keys, order, blocks, "channel", "before")
     # A row's second copy follows its first, and so has its own channel as the previous one.
     previous = "array_distinct(IF(copies > 1, array(before, channel), array(before)))"
     return sequenced.selectExpr(
-        "policy_id",
+        *keys,
         "broker_id",
         "consultant_id",
         "start_date",
@@ -65,10 +76,12 @@ def specialist_coverage(warehouse: Warehouse) -> DataFrame:
     desks = warehouse.links("consultant_user").selectExpr(
         "user_id AS investment_specialist_id", "channel AS specialist_channel", "consultant_id"
     )
-    desks = lookup_join(desks, specialists, ["investment_specialist_id"], "left_semi")
-    desks = lookup_join(desks, warehouse.ids("consultant"), ["consultant_id"], "left_semi")
-    terms = _flag_known(consultant_terms(warehouse), warehouse, "broker")
-    covered = lookup_join(terms, desks.distinct(), ["consultant_id"])
+    keep_known = partial(lookup_join, how="left_semi", sample=key_sample(desks))
+    desks = keep_known(desks, specialists, ["investment_specialist_id"])
+    desks = keep_known(desks, warehouse.ids("consultant"), ["consultant_id"])
+    terms = consultant_terms(warehouse)
+    flagged = _flag_known(terms, warehouse, "broker")
+    covered = lookup_join(flagged, desks.distinct(), ["consultant_id"], sample=key_sample(terms))
     columns = [*desks.columns, "broker_id", "broker_known", "start_date", "end_date"]
     return covered.select(*columns).distinct()
 
@@ -82,20 +95,27 @@ def policy_timeline(warehouse: Warehouse) -> DataFrame:
     ).distinct()
 
 
-def _assigned_channels(warehouse: Warehouse) -> DataFrame:
-    assignments = warehouse.table("policy_broker")
-    terms = _flag_known(consultant_terms(warehouse), warehouse, "consultant").selectExpr(
+def _assigned_channels(warehouse: Warehouse, cohorts: DataFrame | None) -> DataFrame:
+    table = warehouse.table("policy_broker")
+    rows = table.select("*", "_metadata.row_index")
+    spread = {"sample": key_sample(table), "spread_by": "row_index"}
+    if cohorts is not None:
+        rows = lookup_join(rows, cohorts, ["policy_id"], **spread)
+    rows = lookup_join(rows, warehouse.ids("policy"), ["policy_id"], "left_semi", **spread)
+
+    terms = consultant_terms(warehouse)
+    sample = key_sample(terms)
+    terms = _flag_known(terms, warehouse, "consultant").selectExpr(
         "IF(consultant_known, consultant_id, NULL) AS consultant_id",
         "broker_id",
         "start_date",
         "end_date",
     )
-    terms = lookup_join(terms, warehouse.ids("broker"), ["broker_id"], "left_semi")
-    channels = measured(consultant_channels(warehouse))
-    rows = as_of_join(assignments, measured(terms), ["broker_id"], "start_date")
-    rows = as_of_join(rows, channels, ["consultant_id"], "start_date", "left")
-    policies = warehouse.ids("policy")
-    return lookup_join(rows, policies, ["policy_id"], "left_semi", sample=key_sample(assignments))
+    terms = lookup_join(terms, warehouse.ids("broker"), ["broker_id"], "left_semi", sample=sample)
+    rows = as_of_join(rows, terms, ["broker_id"], "start_date", history_sample=sample, **spread)
+    channels = consultant_channels(warehouse)
+    spread["sample"] = consultant_sample(warehouse)
+    return as_of_join(rows, channels, ["consultant_id"], "start_date", "left", **spread)
 
 
 def _flag_known(rows: DataFrame, warehouse: Warehouse, kind: str) -> DataFrame:

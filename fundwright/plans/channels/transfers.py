@@ -5,7 +5,8 @@ raised. The report measures that money and splits it between in-house and outsid
 proportions of the policy's inflows.
 
 The joins don't depend on the end date and are DataFrames. The rest is SQL text, so that Python
-callers and the SQL function run one definition; Spark pushes its date ranges down to the scans.
+callers and the SQL function run one definition. Spark pushes its date ranges down to the scans:
+only young policies have their history sequenced, and only transferred ones have their money totalled.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ from fundwright.functions.money import fraction, money_sum
 from fundwright.functions.text import moved_out_of
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
 from fundwright.operators.intervals import without_overlaps
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.skew import key_sample
-from fundwright.plans.channels.history import channel_history, specialist_coverage
-from fundwright.plans.flows.inflows import (
-    FLOW_MONTHS,
-    IS_FLOW,
-    first_withdrawals_sql,
-    inflow_shares_sql,
+from fundwright.plans.channels.history import (
+    channel_history,
+    consultant_sample,
+    specialist_coverage,
 )
+from fundwright.plans.flows.inflows import FLOW_MONTHS, IS_FLOW, shares_and_first_withdrawal_sql
 from fundwright.sources.warehouse import Warehouse
 
 TRANSFER_MONTHS = 3
 POLICY_AGE_MONTHS = 6
+# A transferred policy's totals are repeated so often, to spread the rows of its unit holders.
+TOTALS_SALTS = 64
 
+_COHORT = ("policy_id", "policy_creation_date")
+_TRANSFER = (*_COHORT, "transfer_date")
 _FLOW_KEYS = (
     "unit_holder_id",
     "unit_holder_attributes_id",
@@ -51,15 +54,18 @@ _FLOW_KEYS = (
 )
 
 
-def transfers_out_of(warehouse: Warehouse, channel: str) -> DataFrame:
-    """The moves of policies from `channel` to another known channel, over all history."""
-    moves = channel_history(warehouse).where(moved_out_of(channel, "previous_channel", "channel"))
+def transfers_out_of(
+    warehouse: Warehouse, channel: str, cohorts: DataFrame | None = None
+) -> DataFrame:
+    """The moves from `channel` to another known channel in the whole `channel_history`."""
+    history = channel_history(warehouse, cohorts)
+    moves = history.where(moved_out_of(channel, "previous_channel", "channel"))
     return moves.withColumnRenamed("start_date", "transfer_date").drop("end_date")
 
 
 def transfer_flows(warehouse: Warehouse, end_date: date, channel_left: str) -> DataFrame:
     """The money that young, recently transferred policies moved before and since their transfer."""
-    money = _transfer_money(warehouse, transfers_out_of(warehouse, channel_left))
+    money = _transfer_money(warehouse, _transfers_by_age(warehouse, channel_left))
     return warehouse.spark.sql(_flows_sql(day_literal(end_date)), transfer_money=money)
 
 
@@ -116,14 +122,24 @@ def _report_inputs(warehouse: Warehouse, channel_left: str) -> dict[str, DataFra
         specialist_coverage(warehouse).where("broker_known"),
         ["consultant_id", "investment_specialist_id", "specialist_channel"],
     )
-    transfers = measured(transfers_out_of(warehouse, channel_left))
-    transfers = as_of_join(transfers, measured(covered), ["consultant_id"], "transfer_date", "left")
+    transfers, sample = _transfers_by_age(warehouse, channel_left), consultant_sample(warehouse)
+    credited = as_of_join(
+        transfers, covered, ["consultant_id"], "transfer_date", "left", sample, "policy_id"
+    )
+    bookings = warehouse.table("monthly_tx").select("*", "_metadata.row_index")
+    transferred = transfers.select(*_TRANSFER).distinct()
     return {
-        "transfer_money": _transfer_money(warehouse, transfers),
-        "monthly_tx": warehouse.table("monthly_tx"),
+        "transfer_money": _transfer_money(warehouse, credited),
+        "monthly_tx": lookup_join(bookings, transferred, ["policy_id"], spread_by="row_index"),
     }
 
 
+def _transfers_by_age(warehouse: Warehouse, channel_left: str) -> DataFrame:
+    """Transfers, once for each creation date of their policy, by which the report prunes them."""
+    cohorts = warehouse.table("policy_attrs").select(*_COHORT).distinct()
+    return transfers_out_of(warehouse, channel_left, cohorts)
+
+
 def _transfer_money(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
     """Every flow of a transferred policy, with the policy and holder versions of the flow's day."""
     columns = ["policy_id", "unit_holder_id", "product_id", "effective_date", "gross_amount"]
@@ -138,9 +154,10 @@ def _transfer_money(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
     holder_versions = warehouse.links("unit_holder_attrs").selectExpr(
         "unit_holder_id", "link_id AS unit_holder_attributes_id", "start_date", "end_date"
     )
-    transferred = lookup_join(policy_versions, transfers, ["policy_id"], spread_by="start_date")
+    transferred = lookup_join(policy_versions, transfers, _COHORT, spread_by="start_date")
     join = partial(as_of_join, sample=key_sample(flows), spread_by="row_index")
-    rows = join(flows, transferred, ["policy_id"], "effective_date")
+    versions = key_sample(policy_versions)
+    rows = join(flows, transferred, ["policy_id"], "effective_date", history_sample=versions)
     rows = join(rows, holder_versions, ["unit_holder_id"], "effective_date", "left")
     return rows.select(*_FLOW_KEYS, *rows.drop(*_FLOW_KEYS, "row_index").columns)
 
@@ -153,30 +170,41 @@ def _flows_sql(end: str) -> str:
                {before} AS flows_prior_transfer,
                {since} AS flows_post_transfer
         FROM {{transfer_money}}
-        WHERE {in_look_back("transfer_date", end, TRANSFER_MONTHS)}
-          AND {in_look_back("effective_date", end, FLOW_MONTHS)}
-          AND policy_creation_date >= {look_back_start(end, POLICY_AGE_MONTHS)}
+        WHERE {_is_reported(end)} AND {in_look_back("effective_date", end, FLOW_MONTHS)}
         GROUP BY ALL"""
 
 
 def _report_sql(end: str) -> str:
-    withdrawn = "nullif(withdrawals.withdrawal_amount, 0)"
+    withdrawn = "nullif(withdrawal.withdrawal_amount, 0)"
     return f"""
+        WITH flows AS (
+            SELECT *, pmod(xxhash64(*), {TOTALS_SALTS}) AS salt FROM ({_flows_sql(end)})),
+        totals AS (
+            SELECT *, explode(sequence(0L, {TOTALS_SALTS - 1})) AS salt
+            FROM ({shares_and_first_withdrawal_sql(end, _TRANSFER)})
+            WHERE {_is_reported(end)}),
+        joined AS (
+            SELECT *, IF(earliest.product_id = product_id, earliest, NULL) AS withdrawal
+            FROM flows LEFT JOIN totals USING ({", ".join(_TRANSFER)}, salt))
         SELECT * FROM (
             SELECT {end} AS month_end_date, {", ".join(_FLOW_KEYS)},
-                   withdrawal_date, flows_prior_transfer, flows_post_transfer,
-                   coalesce(withdrawals.withdrawal_amount, 0) AS withdrawal_amount,
+                   withdrawal.withdrawal_date, flows_prior_transfer, flows_post_transfer,
+                   coalesce(withdrawal.withdrawal_amount, 0) AS withdrawal_amount,
                    {fraction(withdrawn, "flows_prior_transfer")} AS proportion_withdrawal_prior,
                    {fraction(withdrawn, "flows_post_transfer")} AS proportion_withdrawal_post,
-                   coalesce(shares.total_inflows, 0) AS total_inflows,
-                   coalesce(shares.mm_flows, 0) AS mm_flows,
-                   coalesce(shares.tp_flows, 0) AS tp_flows,
-                   coalesce(shares.mm_flow_percentage, 0) AS mm_flow_percentage,
-                   coalesce(shares.tp_flow_percentage, 0) AS tp_flow_percentage,
-                   coalesce(shares.mm_flow_percentage, 0) * flows_prior_transfer AS final_mm,
-                   coalesce(shares.tp_flow_percentage, 0) * flows_prior_transfer AS final_tp,
+                   coalesce(joined.total_inflows, 0) AS total_inflows,
+                   coalesce(joined.mm_flows, 0) AS mm_flows,
+                   coalesce(joined.tp_flows, 0) AS tp_flows,
+                   coalesce(joined.mm_flow_percentage, 0) AS mm_flow_percentage,
+                   coalesce(joined.tp_flow_percentage, 0) AS tp_flow_percentage,
+                   coalesce(joined.mm_flow_percentage, 0) * flows_prior_transfer AS final_mm,
+                   coalesce(joined.tp_flow_percentage, 0) * flows_prior_transfer AS final_tp,
                    investment_specialist_id, specialist_channel AS channel_split
-            FROM ({_flows_sql(end)}) AS flows
-            LEFT JOIN ({first_withdrawals_sql(end)}) AS withdrawals USING (policy_id, product_id)
-            LEFT JOIN ({inflow_shares_sql(end)}) AS shares USING (policy_id))
+            FROM joined)
         WHERE greatest(final_mm, final_tp) > 0"""
+
+
+def _is_reported(end: str) -> str:
+    """Whether a transfer is recent, and its policy young."""
+    return f"""{in_look_back("transfer_date", end, TRANSFER_MONTHS)}
+        AND policy_creation_date >= {look_back_start(end, POLICY_AGE_MONTHS)}"""

@@ -1,11 +1,8 @@
-"""A policy's inflows by manager class, and its first withdrawal.
-
-The steps that the channel transfer report builds on are SQL text, with the end date as a SQL
-expression and `{monthly_tx}` for the table, so that its SQL function is made of the same steps.
-"""
+"""A policy's inflows by manager class, and its first withdrawal."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,11 +19,15 @@ IS_FLOW = "contribution_type IN ('C', 'W')"
 # The transaction types that bring in new money.
 IS_INFLOW = "transaction_type IN ('LS', 'DO')"
 # Managers other than in-house (MM) and third-party (TP) count towards the total only.
-INFLOW_TOTALS = {
-    "total_inflows": money_sum("gross_amount", IS_INFLOW),
-    "mm_flows": money_sum("gross_amount", f"{IS_INFLOW} AND manco_type = 'MM'"),
-    "tp_flows": money_sum("gross_amount", f"{IS_INFLOW} AND manco_type = 'TP'"),
-}
+_KINDS = (
+    ("total_inflows", IS_INFLOW),
+    ("mm_flows", f"{IS_INFLOW} AND manco_type = 'MM'"),
+    ("tp_flows", f"{IS_INFLOW} AND manco_type = 'TP'"),
+)
+INFLOW_TOTALS = {name: money_sum("gross_amount", own) for name, own in _KINDS}
+
+_SHARES = [f"{fraction(f'{c}_flows', 'total_inflows')} AS {c}_flow_percentage" for c in ("mm", "tp")]
+_EARLIEST = "min(struct(withdrawal_date, product_id, withdrawal_amount))"
 
 
 def monthly_inflows(monthly_tx: DataFrame, end_date: date) -> DataFrame:
@@ -39,52 +40,52 @@ def monthly_inflows(monthly_tx: DataFrame, end_date: date) -> DataFrame:
 
 def inflow_shares(monthly_tx: DataFrame, end_date: date) -> DataFrame:
     """Each policy's twelve-month inflows and the fraction that each manager class received."""
-    statement = inflow_shares_sql(day_literal(end_date))
-    return monthly_tx.sparkSession.sql(statement, monthly_tx=monthly_tx)
+    rows = monthly_tx.where(_counts_for_inflows(day_literal(end_date)))
+    return aggregate(rows, ["policy_id"], **INFLOW_TOTALS).selectExpr("*", *_SHARES)
 
 
 def daily_withdrawals(monthly_tx: DataFrame, end_date: date) -> DataFrame:
     """Signed withdrawals per policy, product and day over the nine months to `end_date`."""
-    statement = _daily_withdrawals_sql(day_literal(end_date))
-    return monthly_tx.sparkSession.sql(statement, monthly_tx=monthly_tx)
+    return aggregate(
+        monthly_tx.where(_is_recent_withdrawal(day_literal(end_date))),
+        ["policy_id", "product_id", "effective_date AS withdrawal_date"],
+        withdrawal_amount=money_sum("gross_amount"),
+    )
 
 
 def first_withdrawals(monthly_tx: DataFrame, end_date: date) -> DataFrame:
     """Each policy's earliest daily withdrawal; on one day the smallest product wins, null first."""
-    statement = first_withdrawals_sql(day_literal(end_date))
-    return monthly_tx.sparkSession.sql(statement, monthly_tx=monthly_tx)
-
-
-def inflow_shares_sql(end: str) -> str:
-    """The statement behind `inflow_shares`."""
-    totals = ", ".join(f"{total} AS {name}" for name, total in INFLOW_TOTALS.items())
-    return f"""
-        SELECT *,
-               {fraction("mm_flows", "total_inflows")} AS mm_flow_percentage,
-               {fraction("tp_flows", "total_inflows")} AS tp_flow_percentage
-        FROM (SELECT policy_id, {totals}
-              FROM {{monthly_tx}}
-              WHERE {_counts_for_inflows(end)}
-              GROUP BY policy_id)"""
-
-
-def first_withdrawals_sql(end: str) -> str:
-    """The statement behind `first_withdrawals`."""
-    return f"""
-        SELECT policy_id, earliest.product_id, earliest.withdrawal_date, earliest.withdrawal_amount
-        FROM (SELECT policy_id,
-                     min(struct(withdrawal_date, product_id, withdrawal_amount)) AS earliest
-              FROM ({_daily_withdrawals_sql(end)})
-              GROUP BY policy_id)"""
-
-
-def _daily_withdrawals_sql(end: str) -> str:
-    return f"""
-        SELECT policy_id, product_id, effective_date AS withdrawal_date,
-               {money_sum("gross_amount")} AS withdrawal_amount
+    firsts = aggregate(daily_withdrawals(monthly_tx, end_date), ["policy_id"], earliest=_EARLIEST)
+    fields = ("product_id", "withdrawal_date", "withdrawal_amount")
+    return firsts.select("policy_id", *(f"earliest.{field}" for field in fields))
+
+
+def shares_and_first_withdrawal_sql(end: str, keys: Sequence[str]) -> str:
+    """`inflow_shares`, and `first_withdrawals` as the struct `earliest`, from one scan.
+
+    This is SQL text, for use in a SQL function: `end` is an expression, and `{monthly_tx}` stands
+    for the table. `keys` are the policy and any columns that it is to be grouped by as well.
+    """
+    parts = (f"{money_sum('inflow', own)} AS {name}" for name, own in _KINDS)
+    totals = (f"{money_sum(name)} AS {name}" for name, _ in _KINDS)
+    classified = f"""
+        SELECT *, IF({_counts_for_inflows(end)}, gross_amount, NULL) AS inflow,
+               IF({_is_recent_withdrawal(end)}, effective_date, NULL) AS withdrawal_date
         FROM {{monthly_tx}}
-        WHERE contribution_type = 'W' AND {in_look_back("effective_date", end, WITHDRAWAL_MONTHS)}
-        GROUP BY ALL"""
+        WHERE {in_look_back("effective_date", end, FLOW_MONTHS)}"""
+    return f"""
+        SELECT *, {", ".join(_SHARES)}
+        FROM (SELECT {", ".join([*keys, *totals])},
+                     {_EARLIEST} FILTER (WHERE withdrawal_date IS NOT NULL) AS earliest
+              FROM (SELECT {", ".join([*keys, *parts])}, product_id, withdrawal_date,
+                           {money_sum("gross_amount")} AS withdrawal_amount
+                    FROM ({classified})
+                    GROUP BY ALL)
+              GROUP BY ALL)"""
+
+
+def _is_recent_withdrawal(end: str) -> str:
+    return f"contribution_type = 'W' AND {in_look_back('effective_date', end, WITHDRAWAL_MONTHS)}"
 
 
 def _counts_for_inflows(end: str) -> str:

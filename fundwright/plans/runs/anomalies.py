@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import instant_literal
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize, measured
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
 from fundwright.plans.runs.history import run_history, status_logs
 
@@ -53,7 +53,7 @@ def failure_risk(logs: DataFrame, cutoff: datetime) -> DataFrame:
         "IF(is_retry, retries, runs - retries)",
         job_rate,
     )
-    scored = lookup_join(new, measured(jobs), ["job_name"], "left")
+    scored = lookup_join(new, jobs, ["job_name"], "left")
     return scored.withColumn("overall", overall).selectExpr(
         "run_id", "job_name", "failed", f"coalesce({risk}, overall) AS risk"
     )
@@ -78,7 +78,7 @@ def slow_runs(logs: DataFrame, cutoff: datetime) -> DataFrame:
     ).where(f"runs >= {MIN_RUNS}")
     later = runs.where(f"ended_at >= {instant_literal(cutoff)}")
     deviation = "(ln(duration_seconds) - centre) / spread"
-    return lookup_join(later, measured(norms), ["job_name"], "left").selectExpr(
+    return lookup_join(later, norms, ["job_name"], "left").selectExpr(
         "run_id",
         "job_name",
         "duration_seconds",

@@ -19,7 +19,6 @@ from fundwright.functions.dates import (
 )
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.sequences import latest_per_key, with_previous, with_running
-from fundwright.operators.skew import key_sample
 from fundwright.plans.runs.history import HAS_ENDED, IS_OPEN, LOG_ORDER, logged_between, status_logs
 
 COUNTED_FOR = timedelta(hours=24)
@@ -104,9 +103,7 @@ def _open_spells(logs: DataFrame) -> DataFrame:
         rows, ["run_id", "backwards"], is_open="max(log_id) <=> max(IF(is_open, log_id, NULL))"
     )
     blocks = [f"backwards DIV {length}" for length in (_HOUR_MICROS, MICROS_PER_SECOND)]
-    followed = with_previous(
-        states, ["run_id"], ["backwards"], blocks, "backwards", "following", key_sample(rows)
-    )
+    followed = with_previous(states, ["run_id"], ["backwards"], blocks, "backwards", "following")
     return followed.where("is_open").selectExpr(
         "timestamp_micros(-backwards) AS opened_at",
         f"timestamp_micros({micros(COUNTED_FOR) + 1} - backwards) AS stale_at",

@@ -8,12 +8,17 @@ from fundwright.functions.money import TOTAL, money_sum
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.graphs import page_rank
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize, measured
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.intervals import without_overlaps
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_running
 from fundwright.operators.skew import key_sample
-from fundwright.plans.switches.pairing import PAIR_KEYS, all_switch_legs, split_by_sign
+from fundwright.plans.switches.pairing import (
+    PAIR_KEYS,
+    all_switch_legs,
+    join_opposites,
+    split_by_sign,
+)
 from fundwright.plans.switches.portfolios import PORTFOLIO_CODE, model_funds, portfolios
 from fundwright.plans.transactions.codes import manager_class
 from fundwright.sources.warehouse import Warehouse
@@ -27,7 +32,7 @@ def unpaired_legs(switch_legs: DataFrame) -> DataFrame:
     Legs are never joined to each other: it is enough to know which signs each size occurs with.
     """
     columns = [*_TRANSACTION, "transaction_reference_number", "fund_id", "price_date", "net_amount"]
-    moving = measured(switch_legs.where("net_amount != 0").select(*columns))
+    moving = materialize(switch_legs.where("net_amount != 0").select(*columns))
     legs = moving.selectExpr("*", "abs(net_amount) AS size")
     numbered = legs.where("policy_transaction_number IS NOT NULL")
     sizes = aggregate(
@@ -47,14 +52,16 @@ def unpaired_legs(switch_legs: DataFrame) -> DataFrame:
 def allocate_unpaired(switch_legs: DataFrame) -> DataFrame:
     """Follow the money of switches that arrived split or short, from fund to fund.
 
-    The distinct unpaired legs of a transaction are laid end to end on each side, in order of their
-    funds. Two funds exchange the stretch on which they lie side by side. That allocates every cent
-    that both left and arrived, in fewer rows than the transaction has legs.
+    As in `fund_to_fund_flows`, money moves only between two different, known funds. So legs without
+    a fund are left out, and a fund's distinct unpaired legs in a transaction are netted first.
+
+    The funds that lost and those that gained are then laid end to end, in order of their ids. Two
+    funds exchange the stretch on which they lie side by side. That allocates every cent that both
+    left and arrived, in fewer rows than the transaction has legs.
     """
-    legs = unpaired_legs(switch_legs).where("reason = 'amount_differs'").distinct()
-    sides = aggregate(
-        legs, [*_TRANSACTION, "net_amount > 0 AS is_in", "fund_id"], size="sum(abs(net_amount))"
-    )
+    legs = unpaired_legs(switch_legs).where("reason = 'amount_differs' AND fund_id IS NOT NULL")
+    netted = aggregate(legs.distinct(), [*_TRANSACTION, "fund_id"], net="sum(net_amount)")
+    sides = netted.where("net != 0").selectExpr("*", "net > 0 AS is_in", "abs(net) AS size")
     laid_out = with_running(sides, [*_TRANSACTION, "is_in"], ["fund_id"], ends=("sum", "size"))
     stretch = "struct(ends, fund_id)"
     abreast = with_running(
@@ -87,7 +94,7 @@ def category_flows(
         "fund_id", "fund_category", "asset_manager_number", "start_date", "end_date"
     )
     return aggregate(
-        as_of_join(measured(daily), funds, ["fund_id"], "price_date", "left"),
+        as_of_join(materialize(daily), funds, ["fund_id"], "price_date", "left"),
         [
             "last_day(price_date) AS month_end",
             "fund_category",
@@ -105,21 +112,25 @@ def off_model_switches(warehouse: Warehouse) -> DataFrame:
         "policy_id", PORTFOLIO_CODE, "start_date", "end_date"
     )
     followed = without_overlaps(
-        lookup_join(versions, measured(portfolios(warehouse)), ["portfolio_code"]),
+        lookup_join(versions, portfolios(warehouse), ["portfolio_code"]),
         ["policy_id", "portfolio_id"],
     )
     ins, _ = split_by_sign(all_switch_legs(warehouse))
     ins = ins.select("policy_id", "fund_id", "price_date", "net_amount")
     keys = ["portfolio_id", "fund_id"]
+    samples = {
+        "sample": key_sample(warehouse.table("fund_tx")),
+        "history_sample": key_sample(versions),
+    }
     daily = aggregate(
-        as_of_join(ins, followed, ["policy_id"], "price_date"),
+        as_of_join(ins, followed, ["policy_id"], "price_date", **samples),
         [*keys, "price_date"],
         day_legs="count(*)",
         amount="sum(net_amount)",
     )
     models = without_overlaps(model_funds(warehouse), keys).selectExpr("*", "true AS in_model")
     return aggregate(
-        as_of_join(measured(daily), models, keys, "price_date", "left"),
+        as_of_join(materialize(daily), models, keys, "price_date", "left"),
         ["portfolio_id", "last_day(price_date) AS month_end"],
         legs="sum(day_legs)",
         switched_in=money_sum("amount"),
@@ -131,11 +142,10 @@ def off_model_switches(warehouse: Warehouse) -> DataFrame:
 def fund_to_fund_flows(switch_legs: DataFrame) -> DataFrame:
     """The money switched from each fund to each other one, as far as legs pair up exactly."""
     amounts = switch_legs.select("policy_id", "policy_transaction_number", "fund_id", "net_amount")
-    ins, outs = split_by_sign(amounts.dropna())
+    ins, outs = split_by_sign(materialize(amounts.dropna()))
     ins = ins.selectExpr(*PAIR_KEYS, "fund_id AS to_fund_id")
     outs = outs.selectExpr(*PAIR_KEYS, "fund_id AS from_fund_id")
-    pairs = lookup_join(ins.distinct(), outs.distinct(), PAIR_KEYS, sample=key_sample(ins))
-    moves = pairs.where("from_fund_id != to_fund_id")
+    moves = join_opposites(ins, outs, PAIR_KEYS).where("from_fund_id != to_fund_id")
     return aggregate(moves, ["from_fund_id", "to_fund_id"], switched=money_sum("size"))
 
 

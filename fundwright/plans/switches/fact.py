@@ -13,7 +13,7 @@ from fundwright.functions.dates import day_literal
 from fundwright.functions.money import money_sum
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.keys import crosswalk, translate_ids
 from fundwright.operators.loading import LINEAGE_SCHEMA
 from fundwright.operators.sequences import with_rank
@@ -48,12 +48,13 @@ _TOTALS = {
 
 @dataclass(frozen=True)
 class FactSettings:
-    """Whose switches count, and how the staged rows are labelled."""
+    """Whose switches count, and how the staged rows are labelled. See `switch_pairs`."""
 
     manager: str
     house_asset_manager: str
     provider: str
     data_source: str
+    days_to_close: int | None = None
 
 
 def staging_table(spark: SparkSession, root: str) -> Table:
@@ -68,12 +69,18 @@ def switch_fact(
     settings: FactSettings,
 ) -> DataFrame:
     """The switch pairs of the month ends in `batches`, in mart ids, under each month's batch id."""
-    pairs = switch_pairs(warehouse, list(batches), settings.manager, settings.house_asset_manager)
+    pairs = switch_pairs(
+        warehouse,
+        list(batches),
+        settings.manager,
+        settings.house_asset_manager,
+        settings.days_to_close,
+    )
     eligible = mart_entities.where(f"kind != 'user' OR {IS_SPECIALIST}")
     ids = crosswalk(warehouse.entities(), eligible)
-    translated = translate_ids(measured(pairs), ids, LEG_IDS, _OPTIONAL_IDS)
+    translated = translate_ids(materialize(pairs), ids, LEG_IDS, _OPTIONAL_IDS)
     in_mart = translated.where("missing_kind IS NULL")
-    return in_mart.join(F.broadcast(_batch_list(warehouse.spark, batches)), "month_end").selectExpr(
+    return in_mart.join(F.broadcast(batch_list(warehouse.spark, batches)), "month_end").selectExpr(
         "batch_id",
         "true AS is_valid",
         f"{text_literal(settings.provider)} AS provider",
@@ -108,7 +115,7 @@ def stage_switch_fact(
 
 def control_totals(fact: DataFrame, batches: Mapping[date, str]) -> DataFrame:
     """Rows, policies and qualifying money of each listed batch; zeros for one without rows."""
-    listed = _batch_list(fact.sparkSession, batches)
+    listed = batch_list(fact.sparkSession, batches)
     rows = fact.join(F.broadcast(listed), "batch_id").unionByName(listed, allowMissingColumns=True)
     return aggregate(rows, ["month_end", "batch_id"], **_TOTALS)
 
@@ -120,6 +127,7 @@ def remuneration_summary(fact: DataFrame) -> DataFrame:
     return with_rank(totals, specialist, "net_total", ["broker_id"], "broker_rank")
 
 
-def _batch_list(spark: SparkSession, batches: Mapping[date, str]) -> DataFrame:
+def batch_list(spark: SparkSession, batches: Mapping[date, str]) -> DataFrame:
+    """`batches` as a table of `month_end` and `batch_id`."""
     rows = ", ".join(f"({day_literal(day)}, {text_literal(name)})" for day, name in batches.items())
     return spark.sql(f"VALUES {rows} AS batches (month_end, batch_id)")

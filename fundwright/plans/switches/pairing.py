@@ -12,11 +12,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.functions.dates import covers, day_literal, end_of_month
+from fundwright.functions.dates import covers, day_literal, end_of_month, local_day
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize, measured
-from fundwright.operators.joins import lookup_join
+from fundwright.operators.intermediate import materialize
+from fundwright.operators.joins import lookup_join, with_every_salt, with_one_salt
 from fundwright.operators.skew import key_sample
 from fundwright.plans.channels.history import specialist_coverage
 from fundwright.plans.switches.portfolios import moves_to_manager
@@ -51,11 +51,15 @@ def split_by_sign(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized.where("net_amount > 0"), sized.where("net_amount < 0")
 
 
-def pair_legs(legs: DataFrame) -> DataFrame:
+def pair_legs(legs: DataFrame, stream_salts: int = 8) -> DataFrame:
     """Pair distinct in-legs and out-legs of equal size in one transaction, in a table or a stream.
 
     Reloaded legs are dropped before the join, so copies can neither double a pair nor pile up
     under one of its keys. Out-legs that differ only in their fund count once.
+
+    A bulk switch with many equal legs is split over several tasks. In a table it is found by a
+    sample. A stream cannot know it in advance, so there every in-leg gets one of `stream_salts`
+    salts and every out-leg gets them all. That number must stay the same for a checkpoint's life.
     """
     ins, outs = split_by_sign(legs.where("policy_transaction_number IS NOT NULL"))
     ins = ins.selectExpr(
@@ -67,7 +71,19 @@ def pair_legs(legs: DataFrame) -> DataFrame:
     outs = outs.selectExpr(
         *PAIR_KEYS, "price_date AS out_price_date", "gross_amount AS out_gross_amount"
     )
-    return ins.distinct().join(outs.distinct(), PAIR_KEYS).withColumnRenamed("size", "net_amount")
+    if legs.isStreaming:
+        salted = with_one_salt(ins.distinct(), "salt", F.lit(stream_salts), by="size")
+        repeated = with_every_salt(outs.distinct(), "salt", F.lit(stream_salts))
+        pairs = salted.join(repeated, [*PAIR_KEYS, "salt"]).drop("salt")
+    else:
+        pairs = join_opposites(ins, outs, PAIR_KEYS)
+    return pairs.withColumnRenamed("size", "net_amount")
+
+
+def join_opposites(ins: DataFrame, outs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the distinct rows of both sides, splitting a key that is busy on either."""
+    samples = {"sample": key_sample(ins), "lookup_sample": key_sample(outs)}
+    return lookup_join(ins.distinct(), outs.distinct(), keys, **samples)
 
 
 def month_bounds(calendar: DataFrame, month_ends: Sequence[date]) -> DataFrame:
@@ -95,29 +111,36 @@ def switch_legs(
     manager are those of the price date and are optional.
     """
     legs = _legs_in_span(warehouse, month_ends)
-    credited = _credit(legs, warehouse, month_ends, house_asset_manager)
+    credited = _credit(legs, key_sample(legs), warehouse, month_ends, house_asset_manager)
     columns = ["month_end", *_PARTIES, "price_date", *_NUMBERS, "mmtp_split", *_AMOUNTS]
     return credited.select(*columns).distinct()
 
 
 def switch_pairs(
-    warehouse: Warehouse, month_ends: Sequence[date], manager: str, house_asset_manager: str
+    warehouse: Warehouse,
+    month_ends: Sequence[date],
+    manager: str,
+    house_asset_manager: str,
+    days_to_close: int | None = None,
 ) -> DataFrame:
     """Pair each month's in-legs with out-legs of equal size, for policies new to `manager`.
 
     Only money that leaves an outside manager's fund qualifies; other pairs have switch amounts of
     0. Out-legs that differ only in their fund count once, while in-legs keep theirs.
+
+    With `days_to_close`, a month sees only the legs loaded up to so many whole UTC days after it.
     """
     moves = moves_to_manager(warehouse, manager).selectExpr(
         "* EXCEPT (current_portfolio_code, previous_portfolio_code)",
         "start_date AS portfolio_switch_date",
     )
-    legs = _legs_in_span(warehouse, month_ends)
+    legs = _legs_in_span(warehouse, month_ends, days_to_close)
     is_due = "price_date >= first_day AND portfolio_switch_date >= span_start"
-    moved = as_of_join(legs, moves, ["policy_id"], "price_date")
+    versions = key_sample(warehouse.table("policy_attrs"))
+    moved = as_of_join(legs, moves, ["policy_id"], "price_date", history_sample=versions)
     moved = moved.where(f"net_amount < 0 OR {is_due}")
     ins, outs = split_by_sign(
-        materialize(_credit(moved, warehouse, month_ends, house_asset_manager))
+        materialize(_credit(moved, key_sample(legs), warehouse, month_ends, house_asset_manager))
     )
 
     shared = ["month_end", "price_date", *_PARTIES, *_NUMBERS, "portfolio_switch_date"]
@@ -129,31 +152,39 @@ def switch_pairs(
         f"IF(switch_out_mmtp_split = 'TP', abs(switch_out_{amount}), 0) AS switch_{amount}"
         for amount in _AMOUNTS
     )
-    keys = ["month_end", *PAIR_KEYS]
-    return lookup_join(ins.distinct(), outs.distinct(), keys, sample=key_sample(ins)).selectExpr(
+    return join_opposites(ins, outs, ["month_end", *PAIR_KEYS]).selectExpr(
         *shared, *(f"switch_{side}_{c}" for side in ("in", "out") for c in _SIDE), *qualifying
     )
 
 
-def _legs_in_span(warehouse: Warehouse, month_ends: Sequence[date]) -> DataFrame:
+def _legs_in_span(
+    warehouse: Warehouse, month_ends: Sequence[date], days_to_close: int | None = None
+) -> DataFrame:
+    """The switch legs of each month's span. They are stored, so the fact is read only once."""
     # These constant bounds reach the scan; the calendar then narrows them.
     earliest = (min(month_ends).replace(day=1) - timedelta(days=1)).replace(day=1)
     latest = end_of_month(max(month_ends))
     legs = all_switch_legs(warehouse).where(
         f"price_date >= {day_literal(earliest)} AND price_date <= {day_literal(latest)}"
     )
-    legs = legs.selectExpr(
-        *_PARTIES[:4], "price_date", *_NUMBERS, *_AMOUNTS, "last_day(price_date) AS price_month"
-    )
+    columns = [*_PARTIES[:4], "price_date", *_NUMBERS, *_AMOUNTS]
+    legs = legs.selectExpr(*columns, "loaded_at", "last_day(price_date) AS price_month")
     spans = month_bounds(warehouse.lookups("calendar"), month_ends).selectExpr(
         "*", "explode(array(last_day(span_start), last_day(month_end))) AS price_month"
     )
     in_span = "price_date >= span_start AND price_date <= last_day"
-    return legs.join(F.broadcast(spans), "price_month").where(in_span).drop("price_month")
+    if days_to_close is not None:
+        in_span += f" AND datediff({local_day('loaded_at')}, month_end) <= {int(days_to_close)}"
+    spanned = legs.join(F.broadcast(spans), "price_month").where(in_span)
+    return materialize(spanned.drop("price_month", "loaded_at"))
 
 
 def _credit(
-    legs: DataFrame, warehouse: Warehouse, month_ends: Sequence[date], house_asset_manager: str
+    legs: DataFrame,
+    sample: DataFrame,
+    warehouse: Warehouse,
+    month_ends: Sequence[date],
+    house_asset_manager: str,
 ) -> DataFrame:
     assignments = warehouse.table("policy_broker")
     brokers = (
@@ -173,10 +204,9 @@ def _credit(
     funds = warehouse.table("fund_attrs").select(
         "fund_id", "asset_manager_number", "start_date", "end_date"
     )
-    sample = key_sample(_legs_in_span(warehouse, month_ends))
     rows = lookup_join(legs, brokers, ["month_end", "policy_id"], sample=sample)
     rows = as_of_join(
-        rows, measured(specialists), ["broker_id"], "price_date", "left", key_sample(assignments)
+        rows, specialists, ["broker_id"], "price_date", "left", key_sample(assignments)
     )
     rows = as_of_join(rows, funds, ["fund_id"], "price_date", "left", sample)
     return rows.selectExpr("*", f"{manager_class(house_asset_manager)} AS mmtp_split")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fundwright.functions.text import bracket_code, moved_into, text_literal
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize, measured
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.intervals import VERSION_BLOCKS, VERSION_ORDER
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.sequences import with_previous
@@ -46,9 +46,8 @@ def portfolio_history(warehouse: Warehouse) -> DataFrame:
     """
     versions = warehouse.table("policy_attrs").where("start_date < end_date")
     known = lookup_join(versions, warehouse.ids("policy"), ["policy_id"], "left_semi")
-    sample = key_sample(versions)
     rows = with_previous(
-        known, ["policy_id"], VERSION_ORDER, VERSION_BLOCKS, "wrap_fund_name", "name_before", sample
+        known, ["policy_id"], VERSION_ORDER, VERSION_BLOCKS, "wrap_fund_name", "name_before"
     ).selectExpr(
         "policy_id",
         "start_date",
@@ -56,8 +55,8 @@ def portfolio_history(warehouse: Warehouse) -> DataFrame:
         "wrap_fund_name AS current_wrap_fund_name",
         "name_before AS previous_wrap_fund_name",
     )
-    managers = measured(portfolios(warehouse).drop("portfolio_id").distinct())
-    codes = sample.selectExpr(PORTFOLIO_CODE)
+    managers = portfolios(warehouse).drop("portfolio_id").distinct()
+    codes = key_sample(versions).selectExpr(PORTFOLIO_CODE)
     for side in ("current", "previous"):
         code = f"{side}_portfolio_code"
         rows = lookup_join(
@@ -86,8 +85,8 @@ def manager_switches(warehouse: Warehouse, manager: str) -> DataFrame:
     moves = materialize(moves_to_manager(warehouse, manager).distinct())
     # Many policies move on one day, so a model is looked up once per code and day.
     keys = ["current_portfolio_code", "start_date"]
-    days = lookup_join(moves.select(*keys).distinct(), measured(managed), keys[:1])
-    funds = measured(model_funds(warehouse))
+    days = materialize(lookup_join(moves.select(*keys).distinct(), managed, keys[:1]))
+    funds = model_funds(warehouse)
     models = as_of_join(days, funds, ["portfolio_id"], "start_date", "left").drop("portfolio_id")
     return lookup_join(moves, models.distinct(), keys).selectExpr(
         "policy_id",

@@ -37,10 +37,9 @@ def legs_as_of(warehouse: Warehouse, house_asset_manager: str) -> DataFrame:
         "start_date",
         "end_date",
     )
-    brokers = warehouse.table("policy_broker")
-    rows = legs
-    for history, key in ((brokers, "policy_id"), (policies, "policy_id"), (funds, "fund_id")):
-        rows = as_of_join(rows, history, [key], "price_date", "left", key_sample(legs))
+    brokers, sample = warehouse.table("policy_broker"), key_sample(legs)
+    rows = as_of_join(legs, [brokers, policies], ["policy_id"], "price_date", "left", sample)
+    rows = as_of_join(rows, funds, ["fund_id"], "price_date", "left", sample)
     classified = rows.selectExpr("*", f"{manager_class(house_asset_manager)} AS mmtp_split")
     return classified.drop("asset_manager_number")
 

@@ -14,7 +14,6 @@ from fundwright.functions.dates import day_literal
 from fundwright.functions.json_text import as_string, evaluate_once, with_json_object
 from fundwright.functions.text import iso_date, trimmed_or_null
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import measured
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.loading import validate_required
 
@@ -60,7 +59,7 @@ def service_rows(files: DataFrame, products: DataFrame, as_of: date) -> DataFram
     product_ids = aggregate(products, ["natural_key AS product_code"], product_id="min(entity_id)")
     checked = validate_required(flatten(files), REQUIRED)
     day = day_literal(as_of)
-    return lookup_join(checked, measured(product_ids), ["product_code"], "left").selectExpr(
+    return lookup_join(checked, product_ids, ["product_code"], "left").selectExpr(
         "file_name",
         "user_index",
         "service_index",

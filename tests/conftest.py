@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
             # On inputs this small, compiling and describing plans costs more than running them.
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.ui.explainMode": "simple",
-            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.retainedExecutions": "100",
         },
     )
     yield session

@@ -110,6 +110,28 @@ def configured(settings: Mapping[str, str]) -> Iterator[None]:
             conf.set(key, value)
 
 
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that the block runs, its writes included."""
+    spark, plans = SparkSession.active(), []
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        runs = (listed.apply(n) for n in range(listed.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    before = max(executions(), default=-1)
+    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    plans += [plan for number, plan in executions().items() if number > before]
+
+
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files under a folder, whether they are still in use or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 class Stopped(Exception):
     """Stands in for the death of a job."""
 

@@ -1,25 +1,37 @@
-"""Every query that SQL can state is compared with that SQL, and its plan is inspected."""
+"""Every query that SQL can state is compared with that SQL, and all its plans are inspected."""
 
 import re
 
 from fundwright import catalog
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, executed_plans, run_sql
 
 QUERIES = {name: run for name, run in catalog.queries().items() if catalog.has_expected_sql(name)}
-MOST_JOINS = ("channel_transfer_report", "portfolio_switch_fact", "transactions_as_of")
+# Between them, these use every kind of join and ordered scan that large tables get.
+WIDEST_COVER = (
+    "channel_transfer_report",
+    "portfolio_switch_fact",
+    "transactions_as_of",
+    "policy_timeline",
+    "pair_legs",
+    "fund_history_repair",
+    "fund_reclassification_impact",
+    "running_run_counts",
+    "broker_book_rollforward",
+)
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
 def pytest_generate_tests(metafunc):
     few = "tangled_folder" in metafunc.fixturenames and not metafunc.config.option.all_tangled
-    metafunc.parametrize("name", MOST_JOINS if few else list(QUERIES))
+    metafunc.parametrize("name", WIDEST_COVER if few else list(QUERIES))
 
 
 def check(spark, folder, name):
-    result, expected = QUERIES[name](spark, folder), run_sql(folder, catalog.expected_sql(name))
+    expected = run_sql(folder, catalog.expected_sql(name))
     assert len(expected) > 0
-    assert_same(result, expected)
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    with executed_plans() as plans:
+        assert_same(QUERIES[name](spark, folder), expected)
+    assert plans and not any(map(UNSCALABLE.search, plans))
 
 
 def test_query_returns_what_its_sql_states(spark, data_folder, name):
