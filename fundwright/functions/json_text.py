@@ -2,8 +2,25 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 
+from fundwright.functions.text import text_literal
+
+# The parser is recursive, and deeper nesting could overflow an executor's stack.
+MAX_DEPTH = 2000
+
+_UNLIMITED = 2**31 - 1
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": MAX_DEPTH + 1,
+}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def utf8_text(binary: str) -> str:
     """`binary` decoded as UTF-8, or null if it is not valid UTF-8."""
@@ -31,9 +48,15 @@ def with_json_object(df: DataFrame, name: str, text: str) -> DataFrame:
     Spark's parser stops at the end of the first value and ignores the rest. So the text is parsed
     as the first item of a list whose second item is the text's own hash: the parser reaches that
     hash in second place only if nothing but white space follows the object.
+
+    Strings and numbers may be of any length that a variant can hold, and nesting may reach
+    `MAX_DEPTH`. If a field is named twice, its last value counts. Spark has only a session-wide
+    setting for that, which it reads when the plan runs, so this turns it on and leaves it on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _PARSER_OPTIONS.items())
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    sealed = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'variant', map({options}))"
     is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
     is_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
     parsed = evaluate_once(df, "_sealed", sealed)
@@ -41,6 +64,28 @@ def with_json_object(df: DataFrame, name: str, text: str) -> DataFrame:
     return evaluate_once(parsed, name, document).drop("_sealed")
 
 
+def with_string_replaced(text: str, field: str, value: str) -> str:
+    """The valid JSON object `text`, with `value` in place of the string in a top-level `field`.
+
+    All other characters stay as they are. The text is cut into braces, members of that name and
+    what lies between, and the last such member at depth 1 is overwritten. There must be one.
+    """
+    spellings = (rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in field)
+    member = rf'"{"".join(spellings)}"\s*+:\s*+{_STRING}'
+    part = rf'{member}|[{{}}]|(?:[^"{{}}]++|(?!{member}){_STRING})++'
+    replacement = text_literal(f"{json.dumps(field)}: {json.dumps(value)}")
+    is_target = f"seen.depth = 1 AND part RLIKE {text_literal(f'^{member}')}"
+    return f"""aggregate(
+        regexp_extract_all({text}, {text_literal(part)}, 0),
+        struct(0 AS depth, 1 AS next, 1 AS start, 0 AS size),
+        (seen, part) -> struct(
+            seen.depth + INT(part = '{{') - INT(part = '}}') AS depth,
+            seen.next + length(part) AS next,
+            IF({is_target}, seen.next, seen.start) AS start,
+            IF({is_target}, length(part), seen.size) AS size),
+        seen -> overlay({text} PLACING {replacement} FROM seen.start FOR seen.size))"""
+
+
 def evaluate_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that later filters must read, not work out again.
 

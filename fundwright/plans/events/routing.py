@@ -6,7 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fundwright.functions.json_text import double_quoted, string_field, utf8_text, with_json_object
+from fundwright.functions.json_text import (
+    double_quoted,
+    string_field,
+    utf8_text,
+    with_json_object,
+    with_string_replaced,
+)
 from fundwright.functions.text import file_name_of, folder_of, text_literal
 from fundwright.operators.intermediate import broadcast_if_small
 
@@ -64,8 +70,8 @@ def has_type(event_type: str) -> str:
 def route_messages(messages: DataFrame, routes: DataFrame, rules: RoutingRules) -> DataFrame:
     """Add the `OUTCOME` columns: each message's outgoing event, or only its `reject_reason`.
 
-    A queue trigger gets a new type and is otherwise passed on. A file event is reshaped, with its
-    folder's route as the subject.
+    A queue trigger gets a new type, and the rest of its repaired text is passed on untouched. A
+    file event is reshaped, with its folder's route as the subject.
     """
     events = with_route(read_bodies(messages), routes, rules).selectExpr(
         "*",
@@ -88,16 +94,12 @@ def route_messages(messages: DataFrame, routes: DataFrame, rules: RoutingRules)
 
 
 def _retagged(rules: RoutingRules) -> dict[str, str]:
-    new_type = text_literal(rules.retagged_type)
-    fields = f"""transform_values(
-        CAST(event AS MAP<STRING, VARIANT>),
-        (field, content) -> IF(field = 'eventType', CAST({new_type} AS VARIANT), content))"""
     return {
-        "event_type": new_type,
+        "event_type": text_literal(rules.retagged_type),
         "subject": string_field("event", "subject"),
         "event_time": string_field("event", "eventTime"),
         "source_file_name": string_field("event", "data.source_file_name"),
-        "payload": f"to_json({fields})",
+        "payload": with_string_replaced("text", "eventType", rules.retagged_type),
     }
 
 

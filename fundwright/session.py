@@ -19,8 +19,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # JSON may name a field twice; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one has row-group statistics for time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows down building plans.
