@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,14 @@ from fundwright.functions.text import text_literal
 LINEAGE_SCHEMA = "batch_id string, is_valid boolean, provider string, data_source string"
 
 
+class Status(IntEnum):
+    """How a load ended."""
+
+    PASSED = 1
+    FAILED = 2
+    WARNING = 3
+
+
 @dataclass(frozen=True)
 class Lineage:
     """The load that a row belongs to."""

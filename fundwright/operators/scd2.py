@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import OPEN_END, OPEN_START, covers, day_literal
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.keys import with_new_ids
 
 ADDED = 1
 UPDATED = 2
 
+_EFFECT = """
+    CASE WHEN start_date = staged_effective_date AND hash_key != staged_hash_key THEN 'correct'
+         WHEN start_date < staged_effective_date AND staged_effective_date <= end_date
+              AND (hash_key IS NULL OR hash_key != staged_hash_key) THEN 'split'
+    END AS effect"""
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -57,43 +64,19 @@ def classify(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> D
     `correct` patches a version that starts on the effective date, `split` cuts one that started
     earlier, and null leaves it alone. A stored null hash is split but never corrected.
     """
-    effect = """
-        CASE WHEN start_date = staged_effective_date AND hash_key != staged_hash_key THEN 'correct'
-             WHEN start_date < staged_effective_date AND staged_effective_date <= end_date
-                  AND (hash_key IS NULL OR hash_key != staged_hash_key) THEN 'split'
-        END AS effect"""
     paired = lookup_join(dimension, changes, [spec.key], "left", spread_by="version_id")
-    return paired.selectExpr("*", effect)
+    return paired.selectExpr("*", _EFFECT)
 
 
 def revised_versions(classified: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Every stored version after the load: corrected, closed the day before a split, or as is."""
-    return classified.selectExpr(
-        "version_id",
-        "IF(effect IS NULL, batch_id, staged_batch_id) AS batch_id",
-        f"IF(effect IS NULL, load_action, {UPDATED}S) AS load_action",
-        spec.key,
-        "start_date",
-        "IF(effect = 'split', date_sub(staged_effective_date, 1), end_date) AS end_date",
-        *spec.origin,
-        *(
-            f"IF(effect = 'correct', coalesce(staged_{c}, {c}), {c}) AS {c}"
-            for c in (*spec.attributes, "hash_key")
-        ),
-    )
+    return classified.selectExpr("version_id", *_revised(spec))
 
 
 def successor_versions(classified: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The second half of each split version; `follows` is the id of the first half."""
-    return classified.where("effect = 'split'").selectExpr(
-        "version_id AS follows",
-        "staged_batch_id AS batch_id",
-        f"{ADDED}S AS load_action",
-        spec.key,
-        "staged_effective_date AS start_date",
-        "end_date",
-        *(f"coalesce(staged_{c}, {c}) AS {c}" for c in spec.values),
-    )
+    splits = classified.where("effect = 'split'")
+    return splits.selectExpr("version_id AS follows", *_successor(spec))
 
 
 def changes_of_new_keys(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -103,25 +86,28 @@ def changes_of_new_keys(dimension: DataFrame, changes: DataFrame, spec: Dimensio
 
 def first_versions(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One version over all time for each new key, so that its older facts find it too."""
-    return changes_of_new_keys(dimension, changes, spec).selectExpr(
-        "staged_batch_id AS batch_id",
-        f"{ADDED}S AS load_action",
-        spec.key,
-        f"{day_literal(OPEN_START)} AS start_date",
-        f"{day_literal(OPEN_END)} AS end_date",
-        *(f"staged_{c} AS {c}" for c in spec.values),
-    )
+    return changes_of_new_keys(dimension, changes, spec).selectExpr(*_first(spec))
 
 
 def merge_batch(dimension: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The whole dimension after loading the staged rows of one batch."""
-    changes = latest_changes(batch, spec)
-    classified = classify(dimension, changes, spec)
-    added = successor_versions(classified, spec).unionByName(
-        first_versions(dimension, changes, spec), allowMissingColumns=True
-    )
-    numbered = with_new_ids(added, "version_id", [spec.key, "follows"], dimension)
-    return revised_versions(classified, spec).unionByName(numbered.drop("follows"))
+    """The whole dimension after loading the staged rows of one batch.
+
+    The edits are worked out once, from the versions' dates and hashes, and stored. One pass over
+    the whole rows then applies them, and emits both halves of each split.
+    """
+    dated = dimension.select("version_id", spec.key, "start_date", "end_date", "hash_key")
+    changes = materialize(latest_changes(batch, spec))
+    touched = classify(dated, changes, spec).where("effect IS NOT NULL").drop(*dated.columns[2:])
+    new = changes_of_new_keys(dimension, changes, spec)
+    effective = touched.unionByName(new, allowMissingColumns=True)
+    taken = dimension.selectExpr("version_id AS new_id")
+    edits = materialize(with_new_ids(effective, "new_id", [spec.key, "version_id"], taken))
+    revised = f"struct(version_id, {', '.join(_revised(spec))})"
+    successor = f"struct(new_id AS version_id, {', '.join(_successor(spec))})"
+    halves = f"inline(IF(effect = 'split', array({revised}, {successor}), array({revised})))"
+    stored = dimension.join(edits.drop(spec.key), "version_id", "left").selectExpr(halves)
+    first = edits.where("version_id IS NULL").selectExpr("new_id AS version_id", *_first(spec))
+    return stored.unionByName(first)
 
 
 def preview_batches(dimension: DataFrame, stage: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -148,3 +134,33 @@ def preview_batches(dimension: DataFrame, stage: DataFrame, spec: DimensionSpec)
                 ELSE 'unchanged'
            END AS outcome""",
     )
+
+
+def _revised(spec: DimensionSpec) -> list[str]:
+    return [
+        "IF(effect IS NULL, batch_id, staged_batch_id) AS batch_id",
+        f"IF(effect IS NULL, load_action, {UPDATED}S) AS load_action",
+        spec.key,
+        "start_date",
+        "IF(effect = 'split', date_sub(staged_effective_date, 1), end_date) AS end_date",
+        *spec.origin,
+        *(
+            f"IF(effect = 'correct', coalesce(staged_{c}, {c}), {c}) AS {c}"
+            for c in (*spec.attributes, "hash_key")
+        ),
+    ]
+
+
+def _successor(spec: DimensionSpec) -> list[str]:
+    values = (f"coalesce(staged_{c}, {c}) AS {c}" for c in spec.values)
+    return [*_added(spec, "staged_effective_date", "end_date"), *values]
+
+
+def _first(spec: DimensionSpec) -> list[str]:
+    values = (f"staged_{c} AS {c}" for c in spec.values)
+    return [*_added(spec, day_literal(OPEN_START), day_literal(OPEN_END)), *values]
+
+
+def _added(spec: DimensionSpec, start: str, end: str) -> list[str]:
+    dates = (f"{start} AS start_date", f"{end} AS end_date")
+    return ["staged_batch_id AS batch_id", f"{ADDED}S AS load_action", spec.key, *dates]

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from enum import IntEnum
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.loading import Status
 from fundwright.operators.scd2 import ADDED, UPDATED, DimensionSpec, merge_batch
 from fundwright.sources.retries import is_data_error
 from fundwright.sources.schemas import FUND_ATTRIBUTES, SCHEMAS
@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 FUNDS = DimensionSpec("fund_id", tuple(FUND_ATTRIBUTES))
 MESSAGE_LENGTH = 1000
+NOTHING_STAGED = "Nothing is staged under this batch id"
 
 # Loads are named by their batch id behind this prefix, since no folder can have an empty name.
 _LOAD_PREFIX = "batch-"
@@ -29,15 +30,6 @@ _AUDIT = """batch_id string, file_name string, provider string, data_source stri
             table_name string, load_status smallint, added bigint, updated bigint, message string,
             archive_file_name string"""
 
-
-class Status(IntEnum):
-    """How a load ended."""
-
-    PASSED = 1
-    FAILED = 2
-    WARNING = 3
-
-
 # The audit message for each verdict of the quality gate.
 GATE_MESSAGES = {
     Status.PASSED: "Load passed",
@@ -76,17 +68,22 @@ class FundLoader:
 
     `opening` holds the versions that exist before the first load. A batch id takes effect once:
     each step of a load is recorded under it, so a stopped load is finished by running it again.
+    New rows that come under an id whose load has begun are moved to the table `set_aside`.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: DataFrame) -> None:
         self.staging = Table(spark, f"{root}/staging", _STAGING, partition="load")
         self.dimension = Table(spark, f"{root}/dimension", SCHEMAS["fund_attrs"])
         self.audit = Table(spark, f"{root}/audit", _AUDIT)
+        self.set_aside = Table(spark, f"{root}/set_aside", SCHEMAS["fund_stage"])
+        self._taken = Table(spark, f"{root}/taken", "stage_id bigint")
         self._opening = opening
 
-    def stage(self, rows: DataFrame, delivery: str) -> None:
-        """Add rows of any batches to staging, unless a `delivery` of that name is already in."""
-        self.staging.append(rows.selectExpr("*", f"'{_LOAD_PREFIX}' || batch_id AS load"), delivery)
+    def stage(self, rows: DataFrame, delivery: str = "") -> None:
+        """Add rows of any batches to staging, unless a `delivery` of that name has brought some."""
+        if not rows.isEmpty():
+            by_load = rows.selectExpr("*", f"'{_LOAD_PREFIX}' || batch_id AS load")
+            self.staging.append(by_load, delivery)
 
     def staged(self) -> DataFrame:
         """The rows that are waiting to be loaded."""
@@ -97,12 +94,19 @@ class FundLoader:
         return self.dimension.read() if self.dimension.exists() else self._opening
 
     def load(self, request: LoadRequest) -> Status:
-        """Load one staged batch. Raises `LoadFailed` last of all if the batch is refused."""
+        """Load one staged batch. Raises `LoadFailed` last of all if the batch is refused.
+
+        If nothing is staged under a new id, that is audited and the id stays free.
+        """
         load = _LOAD_PREFIX + request.batch_id
+        if load not in (*self._taken.labels(), *self.staging.partitions()):
+            self.audit.append(self._audit_record(request, Status.WARNING, NOTHING_STAGED))
+            return Status.WARNING
+        batch = self._take(load)
         if load in self.audit.labels():
             status, message = self.audit.read([load]).select("load_status", "message").first()
         else:
-            status, message = self._merge(load, request.atomic)
+            status, message = self._merge(batch, load, request.atomic)
             self.audit.append(self._audit_record(request, status, message), load)
         self.staging.replace_partition(load, None)
         if status == Status.FAILED:
@@ -120,8 +124,20 @@ class FundLoader:
                 outcomes[batch_id] = Status.FAILED
         return outcomes
 
-    def _merge(self, load: str, atomic: bool) -> tuple[Status, str]:
+    def _take(self, load: str) -> DataFrame:
+        """The staged rows that were there when this load first began. Others are set aside."""
         batch = self.staging.read().where(f"load = {text_literal(load)}")
+        if load not in self._taken.labels():
+            self._taken.append(batch, load)
+            return batch
+        taken = self._taken.read([load])
+        late = batch.join(taken.union(self.set_aside.read().select("stage_id")), "stage_id", "anti")
+        if late_rows := late.count():
+            logger.warning("%s got %d rows after it began; they are set aside", load, late_rows)
+            self.set_aside.append(late.distinct())
+        return batch.join(taken, "stage_id", "left_semi")
+
+    def _merge(self, batch: DataFrame, load: str, atomic: bool) -> tuple[Status, str]:
         status = Status.PASSED
         if invalid_rows := batch.where("NOT is_valid").count():
             logger.warning("%s has %d invalid rows", load, invalid_rows)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundwright.functions.dates import day_literal, end_of_month
 from fundwright.functions.money import money_sum
@@ -17,15 +16,6 @@ from fundwright.sources.tables import Table
 
 CELL = ["month_end", "product_id", "group_name"]
 
-# How parts of a cell that share no policy add up.
-_TOTALS = {
-    "legs": "sum(legs)",
-    "policies": "sum(policies)",
-    "gross_total": money_sum("gross_total"),
-    "net_total": money_sum("net_total"),
-    "loaded_through": "max(loaded_through)",
-}
-
 
 def summary_table(spark: SparkSession, root: str) -> Table:
     """The stored summary, one folder per month. `loaded_through` is a cell's latest load time."""
@@ -34,25 +24,26 @@ def summary_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, schema, partition="month_end")
 
 
-def summarize(legs: DataFrame, types: DataFrame, is_new: str = "true") -> DataFrame:
-    """Total the priced legs per month, product and transaction group.
-
-    With the SQL condition `is_new`, give what those legs add to a summary of the other legs: a
-    policy counts only in cells where it had no leg before.
-    """
-    priced = with_type_summary(
-        legs.where("price_date IS NOT NULL"), types, group_name="min(group_name)"
-    ).selectExpr("*", "last_day(price_date) AS month_end", f"{is_new} AS is_new")
+def summarize(legs: DataFrame, types: DataFrame) -> DataFrame:
+    """Total the priced legs per month, product and transaction group."""
+    priced = with_type_summary(_by_month(legs), types, group_name="min(group_name)")
     per_policy = aggregate(
         priced,
         [*CELL, "policy_id"],
-        legs="count_if(is_new)",
-        policies="INT(every(is_new))",
-        gross_total=money_sum("gross_amount", "is_new"),
-        net_total=money_sum("net_amount", "is_new"),
+        legs="count(*)",
+        gross_total=money_sum("gross_amount"),
+        net_total=money_sum("net_amount"),
         loaded_through="max(loaded_at)",
     )
-    return aggregate(per_policy.where("legs > 0"), CELL, **_TOTALS)
+    return aggregate(
+        per_policy,
+        CELL,
+        legs="sum(legs)",
+        policies="count(*)",
+        gross_total=money_sum("gross_total"),
+        net_total=money_sum("net_total"),
+        loaded_through="max(loaded_through)",
+    )
 
 
 def load_summary(
@@ -72,22 +63,17 @@ def load_summary(
 
 
 def merge_late_legs(legs: DataFrame, types: DataFrame, table: Table) -> None:
-    """Add the legs that were loaded after the latest stored leg of their month.
+    """Total again the months in which `legs`, the whole fact, differs from the stored summary.
 
-    Only the months that have such legs are totalled and rewritten. Load times are stored with the
-    totals that they describe, so repeating the merge finds nothing new.
+    A month differs if its number of legs or its latest load time does. Many legs share a load time,
+    so that alone would miss those that arrive after a merge. Other months are not rewritten, and
+    repeating the merge finds nothing to do.
     """
-    stored = table.read()
-    marks = aggregate(stored, ["month_end"], mark="unix_micros(max(loaded_through))").collect()
-    by_month = ", ".join(f"{day_literal(month_end)}, {mark}L" for month_end, mark in marks)
-    is_stored = f"unix_micros(loaded_at) <= map({by_month})[last_day(price_date)]"
-    is_new = f"(({is_stored}) IS NOT TRUE)" if marks else "true"
-    touched = legs.where(f"{is_new} AND price_date IS NOT NULL").selectExpr("last_day(price_date)")
-    month_ends = [row[0] for row in touched.distinct().collect()]
+    loaded = aggregate(_by_month(legs), ["month_end"], legs="count(*)", mark="max(loaded_at)")
+    stored = aggregate(table.read(), ["month_end"], legs="sum(legs)", mark="max(loaded_through)")
+    month_ends = [row[0] for row in loaded.subtract(stored).select("month_end").collect()]
     if month_ends:
-        added = summarize(legs.where(_priced_in(month_ends)), types, is_new)
-        both = stored.where(F.col("month_end").isin(month_ends)).unionByName(added)
-        table.replace_partitions(aggregate(both, CELL, **_TOTALS))
+        table.replace_partitions(summarize(legs.where(_priced_in(month_ends)), types))
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -102,6 +88,10 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.drop("cell", "loaded_through").selectExpr("*", action)
 
 
+def _by_month(legs: DataFrame) -> DataFrame:
+    return legs.where("price_date IS NOT NULL").selectExpr("*", "last_day(price_date) AS month_end")
+
+
 def _priced_in(month_ends: Sequence[date]) -> str:
     """A filter on whole months, with plain bounds that let the scan skip the other dates."""
     if not month_ends:

@@ -22,6 +22,7 @@ from tests.support import (
 
 JAN_1, JAN_31, FEB_29, MAR_1 = map(day, ["2024-01-01", "2024-01-31", "2024-02-29", "2024-03-01"])
 MAY_31, JUN_1 = day("2024-05-31"), day("2024-06-01")
+REQUEST = LoadRequest.from_registry("B")
 SHOWN = ("fund_id", "start_date", "end_date", "fund_type", "hash_key", "batch_id", "load_action")
 
 
@@ -120,6 +121,26 @@ def test_a_refusal_is_raised_after_audit_and_purge_and_other_batches_still_load(
     assert audit == [("", 1, 1, 1), ("B", 2, 0, 0)]
 
 
+def test_a_load_that_comes_before_its_rows_leaves_the_id_free(spark, tmp_path):
+    loader = FundLoader(spark, tmp_path, frame("fund_attrs", VERSIONS))
+    for arrived in ([], CHANGES):
+        loader.stage(frame("fund_stage", arrived), "delivery")
+        loader.load(REQUEST)
+    assert rows(loader.versions(), *SHOWN) == LOADED
+    assert rows(loader.audit.read(), "added", "updated") == [(0, 0), (3, 3)]
+
+
+def test_rows_that_no_load_has_seen_are_set_aside_and_copies_have_no_effect(loader):
+    with stopping_before_commit("audit"):
+        loader.load(REQUEST)
+    for late in ([20], [20, 21]):
+        loader.stage(frame("fund_stage", [*CHANGES[:5], *(staged(n, n, MAR_1, "h") for n in late)]))
+        loader.load(REQUEST)
+    assert rows(loader.versions(), *SHOWN) == LOADED
+    assert rows(loader.set_aside.read(), "stage_id") == [(20,), (21,)]
+    assert loader.audit.read().count() == 1 and rows(loader.staged(), "stage_id") == [(13,)]
+
+
 def test_an_error_in_the_data_is_audited_with_its_text_cut(spark, tmp_path):
     versions = write_warehouse(tmp_path / "in", fund_attrs=VERSIONS).table("fund_attrs")
     broken = "CAST(repeat(fund_type, 500) AS DATE) AS fund_commencement_date"

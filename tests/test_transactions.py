@@ -50,6 +50,14 @@ def test_late_legs_rewrite_only_their_months_and_merge_once(spark, tmp_path):
     assert february and set(february) < set(table.read().inputFiles())
 
 
+def test_legs_of_one_nightly_load_count_once_each_across_a_merge(spark, tmp_path):
+    table, types = summary_table(spark, tmp_path), frame("lookups")
+    night = [(1, "2024-01-05", "2024-01-06", 10), (1, "2024-01-05", "2024-01-06", 99)]
+    for arrived in (1, 2, 2):
+        merge_late_legs(legs(*night[:arrived]), types, table)
+    assert rows(table.read(), *SHOWN) == [(JANUARY, 2, 1, 109)]
+
+
 def test_one_month_is_replaced_alone_after_a_failed_attempt(spark, tmp_path):
     table, types = summary_table(spark, tmp_path), frame("lookups")
     load_summary(legs(*EARLY), types, table)
