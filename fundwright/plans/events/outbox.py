@@ -2,43 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 from fundwright.plans.events.queues import active_messages, dead_letters
-from fundwright.plans.events.routing import RoutingRules, route_messages
+from fundwright.plans.events.routing import OUTCOME, RoutingRules, route_messages
 from fundwright.plans.events.telemetry import TelemetryLog, load_sample
 from fundwright.sources.tables import Table
 
-EVENT_SCHEMA = """message_id bigint, event_type string, subject string, event_time string,
-                  source_file_name string, payload string"""
-_REJECT = "message_id bigint, reject_reason string, body binary"
+_ROUTED = """message_id bigint, enqueued_time timestamp, reject_reason string, event_type string,
+             subject string, event_time string, source_file_name string, payload string,
+             body binary, destination string"""
+_DEAD_LETTER = "message_id bigint, reject_reason string, body binary, dead_letter_reason string"
 
 
 class Outbox:
-    """The tables `outbox`, `rejects` and `dead_letters` under one folder, and their routing.
+    """The `routed` messages and the remaining `dead_letters` under one folder, and their routing.
 
-    The outbox is its own record of progress: a message that is in it is never added again.
+    The outbox and the rejects are two folders of `routed`, so one pass and one commit fill both.
+    They are their own record of progress: a message that is in one is never added to it again.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, routes: DataFrame, rules: RoutingRules
     ) -> None:
-        self.events = Table(spark, f"{root}/outbox", EVENT_SCHEMA)
-        self.rejects = Table(spark, f"{root}/rejects", _REJECT)
-        self.dead_letters = Table(
-            spark, f"{root}/dead_letters", f"{_REJECT}, dead_letter_reason string"
-        )
+        self.routed = Table(spark, f"{root}/routed", _ROUTED, "destination", rebalance=False)
+        self.dead_letters = Table(spark, f"{root}/dead_letters", _DEAD_LETTER)
         self._routes = routes
         self._rules = rules
 
+    def events(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """The outbox: the events to publish, or those of them written under `labels`."""
+        outgoing = self.routed.read(labels).where("destination = 'outbox'")
+        return outgoing.select("message_id", *OUTCOME[1:], "enqueued_time")
+
+    def rejects(self) -> DataFrame:
+        """The messages that could not be routed, with the reason and their original body."""
+        rejected = self.routed.read().where("destination = 'rejects'")
+        return rejected.select("message_id", "reject_reason", "body")
+
     def route(self, messages: DataFrame) -> DataFrame:
         """Each message with its outcome. Only rejects keep their `body`. Writes nothing."""
-        routed = route_messages(messages, self._routes, self._rules)
-        return routed.selectExpr("* EXCEPT (body)", "IF(reject_reason IS NULL, NULL, body) AS body")
+        return route_messages(messages, self._routes, self._rules).selectExpr(
+            "* EXCEPT (body)",
+            "IF(reject_reason IS NULL, NULL, body) AS body",
+            "IF(reject_reason IS NULL, 'outbox', 'rejects') AS destination",
+        )
 
     def drain(
         self,
@@ -47,23 +61,32 @@ class Outbox:
         telemetry: TelemetryLog,
         run_limit: int,
         as_of: datetime,
-    ) -> DataFrame:
-        """Route the waiting messages and record the load at `as_of`. Returns their outcomes."""
-        routed = materialize(self.route(active_messages(messages).select("message_id", "body")))
-        _append_unseen(self.events, routed.where("reject_reason IS NULL"))
-        _append_unseen(self.rejects, routed.where("reject_reason IS NOT NULL"))
+    ) -> None:
+        """Route the waiting messages and record the load at `as_of`."""
+        self._store_unseen(active_messages(messages))
         telemetry.append(load_sample(messages, logs, run_limit, as_of), str(as_of.timestamp()))
-        return routed.drop("body")
 
     def replay_dead_letters(self, messages: DataFrame) -> DataFrame:
         """Route the dead letters again with today's routes. Returns their outcomes."""
-        letters = dead_letters(messages).select("message_id", "dead_letter_reason", "body")
-        routed = materialize(self.route(letters.distinct()))
-        _append_unseen(self.events, routed.where("reject_reason IS NULL"))
-        self.dead_letters.replace(routed.where("reject_reason IS NOT NULL"))
-        return routed.drop("body")
+        letters = dead_letters(messages).distinct()
+        self._store_unseen(letters, "destination = 'outbox'")
+        routed = self.route(letters)
+        self.dead_letters.replace(routed.where("destination = 'rejects'"))
+        return routed.select("message_id", "dead_letter_reason", *OUTCOME)
 
+    def outcomes(self) -> DataFrame:
+        """The outbox and the rejects together."""
+        return self.routed.read().select("message_id", *OUTCOME)
 
-def _append_unseen(table: Table, rows: DataFrame) -> None:
-    seen = table.read().select("message_id").distinct()
-    table.append(lookup_join(rows, seen, ["message_id"], "left_anti"))
+    def _store_unseen(self, messages: DataFrame, wanted: str = "true") -> None:
+        rows = self.route(messages).where(wanted)
+        if self.routed.exists():
+            # Deliveries of one message share its enqueue time, so the scan skips all other files.
+            times = messages.selectExpr("unix_micros(enqueued_time) AS at")
+            span = times.selectExpr("min(at)", "max(at)").first()
+            first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+            stored = self.routed.read().where(F.col("enqueued_time").between(first, last))
+            seen = stored.selectExpr("message_id", "destination AS stored_in").distinct()
+            same = "destination = stored_in"
+            rows = lookup_join(rows, seen, ["message_id"], "left_anti", same, key_sample(messages))
+        self.routed.append(rows)

@@ -66,9 +66,8 @@ def queue_event_routing(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "routing")
     outbox = Outbox(spark, root, _routes(spark, folder), RULES)
     samples = telemetry.TelemetryLog(spark, f"{root}/telemetry", TIME_ZONE)
-    return outbox.drain(
-        _messages(spark, folder), _logs(spark, folder), samples, RUN_LIMIT, MONITOR_AS_OF
-    )
+    outbox.drain(_messages(spark, folder), _logs(spark, folder), samples, RUN_LIMIT, MONITOR_AS_OF)
+    return outbox.outcomes()
 
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:

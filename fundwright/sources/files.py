@@ -1,26 +1,81 @@
-"""A landing folder as a table, or a stream, of `file_name`, `landed_at` and `file_text`.
+"""A landing folder as a table with a row for every file, whatever its age, name or size.
 
-Spark's file sources skip files of zero bytes.
+Spark's file sources pass over empty files and names that start with `_` or `.`, and they list a
+folder in one process's memory. Here tasks list, read and copy the files through `pyarrow.fs`, so
+the executors need access to the folder: a shared file system, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# Spark reports names percent-encoded. A plus sign in them is a plus sign, not a space.
-_COLUMNS = (
-    "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-    "_metadata.file_modification_time AS landed_at",
-    "value AS file_text",
-)
+LISTING = "file_name string, landed_at timestamp"
+FILES_PER_BATCH, BYTES_PER_BATCH = 10_000, 16 * 2**20
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each text file that is in `folder` now."""
-    return spark.read.text(folder, wholetext=True).selectExpr(*_COLUMNS)
+    """`read_files` for all that is in `folder` now."""
+    return read_files(list_files(spark, folder), folder)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name`, relative to `folder`, and the modification time `landed_at` of each file."""
+    address, schema = _address(spark, folder), to_arrow_schema(StructType.fromDDL(LISTING))
+
+    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(address)
+        found = storage.get_file_info(FileSelector(root, recursive=True))
+        for start in range(0, len(found), FILES_PER_BATCH):
+            files = [entry for entry in found[start : start + FILES_PER_BATCH] if entry.is_file]
+            names = [file.path.removeprefix(root).lstrip("/") for file in files]
+            yield pa.record_batch([names, [file.mtime for file in files]], schema=schema)
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_folder, LISTING)
+
+
+def read_files(listing: DataFrame, folder: str, archive: str | None = None) -> DataFrame:
+    """Add each listed file's `byte_count` and `file_text`, which is null if it is not UTF-8.
+
+    With `archive`, the bytes that were read are also written there, under the same name.
+    """
+    spark = listing.sparkSession
+    source, target = _address(spark, folder), archive and _address(spark, archive)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(source)
+        keeper, kept_root = FileSystem.from_uri(target or source)
+        for batch in batches:
+            contents, size = [], 0
+            for done, name in enumerate(batch["file_name"].to_pylist(), 1):
+                with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
+                    contents.append(file.read())
+                if target:
+                    keeper.create_dir(f"{kept_root}/{name}".rpartition("/")[0])
+                    with keeper.open_output_stream(f"{kept_root}/{name}", compression=None) as copy:
+                        copy.write(contents[-1])
+                size += len(contents[-1])
+                if size >= BYTES_PER_BATCH or done == len(batch):
+                    rows = batch[done - len(contents) : done]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = listing.select("file_name", "landed_at").repartition(tasks, "file_name")
+    return spread.mapInArrow(read, f"{LISTING}, content binary").selectExpr(
+        "* EXCEPT (content)",
+        "BIGINT(length(content)) AS byte_count",
+        "try_validate_utf8(CAST(content AS STRING)) AS file_text",
+    )
 
 
-def landing_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream with one row for each text file that appears in `folder`."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, wholetext=True).selectExpr(*_COLUMNS)
+def _address(spark: SparkSession, folder: str) -> str:
+    """The URI that Spark takes `folder` to mean."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    return qualified.toUri().toASCIIString()

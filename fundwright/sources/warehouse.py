@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fundwright.functions.text import text_literal
 from fundwright.sources.schemas import SCHEMAS
 
+# By default a stream passes over new files that are dated a week before the newest one it has seen.
+_FOR_EVER = f"{10_000 * 366}d"
+
 
 class Warehouse:
     """A folder that holds each table as `<name>.parquet`, be that a file or a folder of files."""
@@ -23,9 +26,15 @@ class Warehouse:
             self._tables[name] = reader.parquet(f"{self.folder}/{name}.parquet")
         return self._tables[name]
 
+    def with_tables(self, **tables: DataFrame) -> Warehouse:
+        """This warehouse with other rows for some tables, such as a dimension after a load."""
+        changed = Warehouse(self.spark, self.folder)
+        changed._tables = self._tables | tables
+        return changed
+
     def stream(self, name: str, bytes_per_batch: int | None = 64 * 2**30) -> DataFrame:
-        """A table as a stream of its files, taken in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream of its files, however old, in micro-batches of bounded size."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _FOR_EVER)
         if bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A plain path must be a folder here; a pattern may also match a single file.

@@ -2,34 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_deliveries(stream: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
-    """Keep one row per `key`, given that rows with the same key are copies.
-
-    Every key is remembered unless the source can promise a `max_lateness`, such as `"3 days"`. Keys
-    whose `time` is further back than that are then forgotten, and rows that late are dropped.
-    """
-    rows = thin_out(stream)
-    if max_lateness is not None:
-        rows = rows.withWatermark(time, max_lateness)
-    return rows.dropDuplicates([key, time])
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key`, however late, given that rows with the same key are copies."""
+    return thin_out(stream, [key]).dropDuplicates([key])
 
 
-def thin_out(stream: DataFrame) -> DataFrame:
+def thin_out(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Drop the copies of a row that lie close together, before any shuffle.
 
     Unlike the batch one, the streaming `dropDuplicates` has no first pass in the reading tasks, so
     one task would receive every copy of a row. After this it gets one per Arrow batch at most.
+    Only `keys` are compared, or all columns if none are given.
     """
+    compared = list(keys or stream.columns)
 
     def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            numbered = pa.table(batch.select(compared)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(compared, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
     return stream.mapInArrow(distinct_rows, stream.schema)

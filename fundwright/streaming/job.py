@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and writes that survive a replay.
 
-No job sets a watermark unless it is given a `max_lateness`. The sources promise no such limit, and
-a watermark would drop what comes after it.
+No job sets a watermark. The sources promise no limit on lateness, and a watermark would drop what
+comes after it.
 """
 
 from __future__ import annotations

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intermediate import materialize
 from fundwright.plans.events.admission import with_release_time
-from fundwright.plans.events.outbox import EVENT_SCHEMA, Outbox
+from fundwright.plans.events.outbox import Outbox
 from fundwright.plans.events.queues import active_messages
-from fundwright.plans.events.routing import OUTCOME, RoutingRules
+from fundwright.plans.events.routing import RoutingRules
+from fundwright.plans.events.telemetry import TelemetryLog, load_sample
 from fundwright.sources.tables import Table
 from fundwright.streaming.copies import first_deliveries
 from fundwright.streaming.job import BatchwiseJob, UpsertJob
@@ -22,40 +22,36 @@ class EventRouting(BatchwiseJob):
     """Route each active message once, however often it is delivered, to the outbox or rejects."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        routes: DataFrame,
-        rules: RoutingRules,
-        max_lateness: str | None = None,
+        self, spark: SparkSession, root: str, routes: DataFrame, rules: RoutingRules
     ) -> None:
         super().__init__(spark, root)
         self.outbox = Outbox(spark, root, routes, rules)
-        self._max_lateness = max_lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = active_messages(stream).select("message_id", "enqueued_time", "body")
-        once = first_deliveries(messages, "message_id", "enqueued_time", self._max_lateness)
-        return self.outbox.route(once)
+        return self.outbox.route(first_deliveries(messages, "message_id"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        routed = materialize(batch)
-        self.outbox.rejects.append(routed.where("reject_reason IS NOT NULL"), label)
-        self._hand_over(routed.where("reject_reason IS NULL"), label)
+        if label in self.outbox.routed.labels():
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.outbox.routed.append(batch, label)
 
     def result(self) -> DataFrame:
-        events, rejects = self.outbox.events.read(), self.outbox.rejects.read()
-        return events.unionByName(rejects, allowMissingColumns=True).select("message_id", *OUTCOME)
-
-    def _hand_over(self, events: DataFrame, label: str) -> None:
-        self.outbox.events.append(events, label)
+        return self.outbox.outcomes()
 
 
 class ThrottledDispatch(EventRouting):
-    """Route like `EventRouting`, but hold events back while more than `run_limit` runs are going.
+    """Route like `EventRouting`, but release events only while at most `run_limit` runs are going.
+
+    Payloads are stored once, in the outbox. A release appends an id and a time to `released`, and
+    an event without one is held. Each micro-batch checks the held events against the logs that
+    `read_logs` returns at that moment.
 
-    Each micro-batch checks its events, and those still held, against the logs that `read_logs`
-    returns at that moment. `result` has every routed event, with null `released_at` while held.
+    Args:
+        wake_on: A stream, usually of the logs, whose every arrival starts a micro-batch. Held events
+            are then released when the load falls, even if no message comes.
+        telemetry: Gets a load sample for each micro-batch that has events to decide on.
     """
 
     def __init__(
@@ -66,40 +62,62 @@ class ThrottledDispatch(EventRouting):
         rules: RoutingRules,
         read_logs: Callable[[], DataFrame],
         run_limit: int,
+        wake_on: DataFrame | None = None,
+        telemetry: TelemetryLog | None = None,
     ) -> None:
         super().__init__(spark, root, routes, rules)
-        schema = f"{EVENT_SCHEMA}, enqueued_time timestamp, released_at timestamp"
-        self.released = Table(spark, f"{root}/released", schema)
-        self._decisions = Table(spark, f"{root}/decisions", schema)
+        self.released = Table(spark, f"{root}/released", "message_id bigint, released_at timestamp")
+        # Its labels name the micro-batches after which nothing was held.
+        self._cleared = Table(spark, f"{root}/cleared", "message_id bigint")
         self._read_logs = read_logs
         self._run_limit = run_limit
+        self._wake_on = wake_on
+        self._telemetry = telemetry
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        if self._wake_on is not None:
+            nothing = self._wake_on.where("false").select()
+            stream = stream.unionByName(nothing, allowMissingColumns=True)
+        return super().transform(stream)
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        super().write(batch, label)
+        self._release(label)
 
     def release_held(self, now: datetime) -> None:
-        """Check the held events again without waiting for new messages. Call it between runs."""
-        label = f"retry-{len(self._decisions.labels())}"
-        self._decide(self._held().drop("released_at"), label, now)
+        """Check the held events at `now`, by when runs may have gone stale. Call it between runs."""
+        self._release(f"retry-{len(self.released.labels())}", now)
 
     def result(self) -> DataFrame:
-        events = self.released.read().unionByName(self._held())
+        """Every routed event, with null `released_at` while it is held."""
+        events = self.outbox.events().join(self.released.read(), "message_id", "left")
         return events.selectExpr("*", "NOT released_at <=> enqueued_time AS was_deferred")
 
-    def _hand_over(self, events: DataFrame, label: str) -> None:
-        held = self._held().drop("released_at")
-        self._decide(held.union(events.select(*held.columns)), label)
-
     def _held(self) -> DataFrame:
-        return self._decisions.read().where("released_at IS NULL")
-
-    def _decide(self, events: DataFrame, label: str, now: datetime | None = None) -> None:
-        # Decisions are stored before they are acted on, since a restart would see other logs.
-        self._release_decided()
-        decisions = with_release_time(events, self._read_logs(), self._run_limit, now)
-        self._decisions.replace(decisions, label)
-        self._release_decided()
-
-    def _release_decided(self) -> None:
-        for label in self._decisions.labels()[-1:]:
-            self.released.append(self._decisions.read().where("released_at IS NOT NULL"), label)
+        """The ids and times of the held events. Only what came since the last clearing is read."""
+        decided, cleared = self.released.labels(), self._cleared.labels()
+        settled = set(decided[: decided.index(cleared[-1]) + 1] if cleared else ())
+        arrivals = self.outbox.events(set(self.outbox.routed.labels()) - settled)
+        released = self.released.read(set(decided) - settled)
+        return arrivals.select("message_id", "enqueued_time").join(released, "message_id", "anti")
+
+    def _release(self, label: str, now: datetime | None = None) -> None:
+        held, logs = self._held(), self._read_logs()
+        newest = held.selectExpr("max(enqueued_time)").toArrow()[0][0].as_py()
+        if newest is None or label in self.released.labels():
+            return
+        if self._telemetry is not None:
+            waiting = held.selectExpr("*", "'active' AS message_state")
+            self._telemetry.append(load_sample(waiting, logs, self._run_limit, now or newest), label)
+        # Events held before were checked up to the last of their arrivals, so older logs stay unread.
+        arrived = self.outbox.events([label]).select(*held.columns)
+        checked = held.join(arrived, "message_id", "anti")
+        since = checked.selectExpr("max(enqueued_time)").scalar()
+        due = arrived.union(checked.withColumn("enqueued_time", since))
+        decisions = with_release_time(due, logs, self._run_limit, now)
+        self.released.append(decisions.where("released_at IS NOT NULL"), label)
+        if self._held().isEmpty():
+            self._cleared.append(held.limit(0), label)
 
 
 class ResentMessages(UpsertJob):
@@ -116,7 +134,7 @@ class ResentMessages(UpsertJob):
             "message_id", "queue_name", "enqueued_time", "sha2(body, 256) AS digest"
         )
         return aggregate(
-            first_deliveries(messages, "message_id", "enqueued_time", max_lateness=None),
+            first_deliveries(messages, "message_id"),
             ["queue_name", "digest"],
             first_message_id="min_by(message_id, struct(enqueued_time, message_id))",
             first_enqueued="min(enqueued_time)",

@@ -61,16 +61,12 @@ class QueueLoad(UpsertJob):
                 mean_active_messages double"""
     keys = ("period_start",)
 
-    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None) -> None:
-        super().__init__(spark, root)
-        self._max_lateness = max_lateness
-
     def transform(self, stream: DataFrame) -> DataFrame:
         samples = of_kind(stream, "telemetry").select(
             "log_id", "logged_at", "running_count", "run_limit", "active_messages"
         )
         periods = aggregate(
-            first_deliveries(samples, "log_id", "logged_at", self._max_lateness),
+            first_deliveries(samples, "log_id"),
             ["window(logged_at, '15 minutes')"],
             samples="count(*)",
             deferred_samples=f"count_if({over_limit()})",

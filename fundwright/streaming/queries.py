@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.defaults import EVENT_TOPIC, MONITOR_AS_OF, RUN_LIMIT
+from fundwright.defaults import EVENT_TOPIC, MONITOR_AS_OF, RUN_LIMIT, TIME_ZONE
 from fundwright.plans.events.routing import RoutingRules
+from fundwright.plans.events.telemetry import TelemetryLog
 from fundwright.session import scratch_folder
 from fundwright.sources.warehouse import Warehouse
 from fundwright.streaming.loads import FileStaging, FundDimensionFeed
@@ -24,14 +25,16 @@ def stream_event_routing(spark: SparkSession, folder: str) -> DataFrame:
 
 def throttled_event_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """Release routed events while the runs are within the limit; returns each one's release."""
-    warehouse = Warehouse(spark, folder)
+    warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "dispatch")
     job = ThrottledDispatch(
         spark,
-        scratch_folder(spark, "dispatch"),
+        root,
         warehouse.lookups("route"),
         RoutingRules(EVENT_TOPIC),
         read_logs=lambda: Warehouse(spark, folder).table("workspace_logs"),
         run_limit=RUN_LIMIT,
+        wake_on=warehouse.stream("workspace_logs"),
+        telemetry=TelemetryLog(spark, f"{root}/telemetry", TIME_ZONE),
     )
     return job.catch_up(warehouse.stream("queue_messages"))
 

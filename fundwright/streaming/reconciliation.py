@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.functions.dates import local_day, micros, micros_between
-from fundwright.plans.events.logs import readable, sightings
+from fundwright.operators.joins import lookup_join
+from fundwright.plans.events.logs import EVENT_KEY, readable, sightings
 from fundwright.plans.events.reconciliation import match_runs
 from fundwright.sources.tables import Table
 from fundwright.streaming.job import BatchwiseJob
 
 # A run answers an event if the two were logged at most a day apart, in either order.
 _WAIT_MICROS = micros(timedelta(days=1))
+_IN_TIME = f"abs({micros_between('logged_at', 'run_logged_at')}) <= {_WAIT_MICROS}"
 
 _SIGHTING = """log_id bigint, logged_at timestamp, is_run boolean, event_time string,
                subject string, event_type string, trigger_time string, log_day date"""
@@ -27,8 +29,8 @@ class EventReconciliation(BatchwiseJob):
     """Pass an event when its run is logged, and fail it when the logs are a day further on.
 
     Logs can be later than any watermark, and a late run must overturn a failure. So the events and
-    runs seen are kept in a table by day, not in join state, and each micro-batch decides again only
-    the days that it can affect.
+    runs seen are kept in a table by day, not in join state. A micro-batch reads the days next to
+    its own and appends only the verdicts that it brings about; no verdict is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, triggers: DataFrame) -> None:
@@ -46,32 +48,52 @@ class EventReconciliation(BatchwiseJob):
         touched = self._days([label])
         if not touched:
             return
+        was_overdue, is_overdue = self._overdue(earlier), self._overdue(None)
         # Events still waiting lie within a day of the latest day seen before.
-        days = _with_neighbours([*touched, *self._days(earlier)[-1:]])
-        newest = self._seen.read().where(F.col("log_day") == self._days()[-1])
-        self._decide(days, newest.selectExpr("unix_micros(max(logged_at))").first()[0])
+        days = _with_neighbours([*touched, *_with_neighbours(self._days(earlier)[-1:])])
+        new, old = self._seen.read([label]), self._seen.read(earlier)
+        old = old.where(F.col("log_day").isin(days))
+
+        due = new.union(old.where(f"{is_overdue} AND NOT {was_overdue}")).where("NOT is_run")
+        verdicts = self._judge(due, new.union(old)).where(f"passed OR {is_overdue}")
+        if earlier:
+            answered = _with_keys_of(old.where("NOT is_run"), new.where("is_run"))
+            verdicts = verdicts.union(self._judge(answered, new).where("passed"))
+        self._verdicts.append(verdicts, label)
 
     def finish(self) -> None:
         """Fail the events that are still waiting, because no more logs are expected."""
-        self._decide(_with_neighbours(self._days()[-1:]), None)
+        days = _with_neighbours(_with_neighbours(self._days()[-1:]))
+        recent = self._seen.read().where(F.col("log_day").isin(days))
+        waiting = recent.where(f"NOT is_run AND NOT {self._overdue(None)}")
+        self._verdicts.append(self._judge(waiting, recent).where("NOT passed"))
 
     def result(self) -> DataFrame:
-        return self._verdicts.read().drop("log_day")
+        """Every verdict once, without the failures that a late run has overturned."""
+        verdicts = self._verdicts.read().drop("log_day").distinct()
+        passes = verdicts.where("passed")
+        overturned = passes.select("event_log_id").distinct()
+        return passes.union(verdicts.where("NOT passed").join(overturned, "event_log_id", "anti"))
 
     def _days(self, labels: Iterable[str] | None = None) -> list[date]:
         return [date.fromisoformat(day) for day in self._seen.partitions(labels)]
 
-    def _decide(self, days: list[date], clock_micros: int | None) -> None:
-        on_day, near = F.col("log_day").isin(days), F.col("log_day").isin(_with_neighbours(days))
-        seen = self._seen.read().where(near & (on_day | F.col("is_run")))
-        in_time = f"abs({micros_between('logged_at', 'run_logged_at')}) <= {_WAIT_MICROS}"
-        verdicts = match_runs(seen, self._triggers, in_time)
-        if clock_micros is not None:
-            overdue = f"unix_micros(logged_at) < {clock_micros - _WAIT_MICROS}"
-            verdicts = verdicts.where(f"passed OR {overdue}")
-        # A log that came in several micro-batches was stored once for each.
-        dated = verdicts.distinct().selectExpr("*", f"{local_day('logged_at')} AS log_day")
-        self._verdicts.replace_partitions(dated, days)
+    def _overdue(self, labels: list[str] | None) -> str:
+        """The condition that an event has waited in vain, by the logs of these micro-batches."""
+        for day in self._days(labels)[-1:]:
+            newest = self._seen.read(labels).where(F.col("log_day") == day)
+            clock = newest.selectExpr("unix_micros(max(logged_at))").first()[0]
+            return f"(logged_at < timestamp_micros({clock - _WAIT_MICROS}))"
+        return "false"
+
+    def _judge(self, events: DataFrame, seen: DataFrame) -> DataFrame:
+        verdicts = match_runs(events.union(seen.where("is_run")), self._triggers, _IN_TIME)
+        return verdicts.selectExpr("*", f"{local_day('logged_at')} AS log_day")
+
+
+def _with_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    keys = others.select(*EVENT_KEY).distinct()
+    return lookup_join(rows, keys, EVENT_KEY, "left_semi")
 
 
 def _with_neighbours(days: Iterable[date]) -> list[date]:

@@ -3,13 +3,14 @@ import json
 from pathlib import Path
 from urllib.parse import urlparse
 
+from fundwright.functions.json_text import MAX_DEPTH
 from fundwright.plans.events.logs import trace_events, trigger_run_events
 from fundwright.plans.events.outbox import Outbox
 from fundwright.plans.events.reconciliation import ReconciliationReports
 from fundwright.plans.events.routing import RoutingRules, route_messages
 from fundwright.plans.events.telemetry import TelemetryLog
 from tests.samples import file_event, message, routes, trace, trigger_run, triggers
-from tests.support import day, frame, instant, log, rows, stopping_before_commit
+from tests.support import configured, day, frame, instant, log, rows, stopping_before_commit
 
 RULES = RoutingRules("/topic")
 
@@ -54,6 +55,27 @@ def test_every_kind_of_message_is_routed_or_explained():
     }
 
 
+def test_a_retag_changes_nothing_else_whoever_built_the_session():
+    # These bodies are made up for the test. The @ stands where the type is named last.
+    queued, retagged = (f'"eventType": "pipeline_{kind}_trigger"' for kind in ("queue", "event"))
+    templates = [
+        '{"a": 1e400, "b": 1.0, "c": %s, "d": "\\ud800x", @}' % ("123456" * 7),
+        '{"eventType": "earlier", "twice": 1, "twice": 2, @ , "é🙂": "}{\\"\\\\"}',
+        ' {"in": {%s}, @, "list": [{%s}], "text": "\\"eventType\\": \\"x\\""}\n' % (queued, queued),
+        '{"long": "%s", @}' % ("x\\n" * 11_000_000),
+        '{@, "number": %s}' % ("9" * 1100),
+        '{@, "deep": %s}' % ("[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)),
+    ]
+    bodies = [template.replace("@", queued) for template in templates]
+    bodies += ['{"event\\u0054ype"\t:"pipeline\\u005Fqueue_trigger"}', bodies[-1].replace("[]", "[[]]")]
+    messages = frame("queue_messages", [message(n, body) for n, body in enumerate(bodies)])
+    with configured({"spark.sql.variant.allowDuplicateKeys": "false"}):
+        routed = route_messages(messages, routes({}), RULES)
+        outcomes = rows(routed.selectExpr("message_id", "nvl(reject_reason, payload) AS outcome"))
+    expected = [template.replace("@", retagged) for template in [*templates, "{@}", "unreadable"]]
+    assert [n for (n, outcome), text in zip(outcomes, expected) if outcome != text] == []
+
+
 def test_restarts_and_replays_add_nothing_to_the_outbox_twice(spark, tmp_path):
     good, lost = file_event("raw/funds/a.csv"), file_event("raw/other/a.csv")
     waiting = [message(1, good), message(1, good), message(2, lost)]
@@ -64,13 +86,13 @@ def test_restarts_and_replays_add_nothing_to_the_outbox_twice(spark, tmp_path):
     samples = TelemetryLog(spark, tmp_path / "telemetry", "Europe/Berlin")
     arguments = (messages, frame("workspace_logs", [running]), samples, 0, instant("2024-11-01"))
 
-    with stopping_before_commit("rejects"):
+    with stopping_before_commit("routed"):
         outbox.drain(*arguments)
     for _ in range(2):
         outbox.drain(*arguments)
         outbox.replay_dead_letters(messages)
-    assert rows(outbox.events.read(), "message_id") == [(1,), (1,), (3,)]
-    assert rows(outbox.rejects.read()) == [(2, "no_route", lost.encode())]
+    assert rows(outbox.events(), "message_id") == [(1,), (1,), (3,)]
+    assert rows(outbox.rejects()) == [(2, "no_route", lost.encode())]
     assert rows(outbox.dead_letters.read(), "message_id", "reject_reason") == [(4, "no_route")]
     assert rows(samples.read()) == [(day("2024-11-01"), "2024-11-01 01:00:00", 1, 0, 2, True)]
 

@@ -1,6 +1,8 @@
 """Streams get their input in shuffled parts, with a restart and a replayed micro-batch between."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from fundwright.catalog import expected_sql
 from fundwright.defaults import EVENT_TOPIC, RUN_LIMIT
 from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.plans.events.routing import RoutingRules
-from fundwright.sources.files import landing_files
+from fundwright.plans.events.telemetry import TelemetryLog
 from fundwright.sources.warehouse import Warehouse
 from fundwright.streaming.copies import thin_out
 from fundwright.streaming.loads import FileStaging, FundDimensionFeed
@@ -19,13 +21,13 @@ from fundwright.streaming.monitoring import OpenRuns, QueueLoad
 from fundwright.streaming.queries import throttled_event_dispatch
 from fundwright.streaming.reconciliation import EventReconciliation
 from tests.samples import file_event, message, routes, status, trace, trigger_run, triggers
-from tests.support import arrow_table, assert_same, frame, instant, log, rows, run_sql
+from tests.support import arrow_table, assert_same, frame, instant, rows, rows_written, run_sql
 
 RULES = RoutingRules(EVENT_TOPIC)
 
 
 class Feed:
-    """A source table that grows by one file at a time."""
+    """A source table that grows by one file at a time, each dated a year before the last."""
 
     def __init__(self, spark, folder, table):
         self.files = folder / f"{table}.parquet"
@@ -33,7 +35,9 @@ class Feed:
         self.stream = Warehouse(spark, folder).stream(table)
 
     def add(self, part):
-        pq.write_table(part, self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        number = len(list(self.files.iterdir()))
+        pq.write_table(part, self.files / f"{number}.parquet")
+        os.utime(self.files / f"{number}.parquet", (time.time() - number * 365 * 86_400,) * 2)
         return self.stream
 
 
@@ -76,16 +80,6 @@ def test_stops_and_disorder_change_nothing(
     assert_same(result, run_sql(data_folder, expected_sql(name)).select(result.columns))
 
 
-def test_a_promised_limit_on_lateness_frees_state_and_keeps_results(spark, tmp_path):
-    job = QueueLoad(spark, tmp_path / "job", max_lateness="1 day")
-    samples = [log(n, "telemetry", f"2024-10-{n:02d} 10:00") for n in (1, 5, 9)] * 2
-    feed = Feed(spark, tmp_path / "source", "workspace_logs")
-    query = job.start(feed.add(arrow_table("workspace_logs", samples)))
-    query.awaitTermination()
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
-    assert rows(job.result(), "samples") == [(1,)] * 3
-
-
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     flood = spark.range(9000, numPartitions=3).selectExpr("IF(id < 5, id, NULL) AS key")
     assert rows(thin_out(flood)) == [(None,)] * 3 + [(n,) for n in range(5)]
@@ -121,16 +115,6 @@ def test_a_fund_batch_with_a_null_hash_has_no_second_effect(spark, tmp_path):
     assert job.loader.staged().isEmpty()
 
 
-def test_files_landing_in_a_folder_are_staged_once(spark, tmp_path):
-    landing, job = tmp_path / "landing", FileStaging(spark, tmp_path / "job")
-    landing.mkdir()
-    for name, text in (("a.json", '{"users":\n[1, {}]}'), ("b.json", "é")):
-        (landing / name).write_text(text, encoding="utf-8")
-        job.catch_up(landing_files(spark, str(landing)))
-    staged = rows(job.result(), "file_name", "byte_count", "user_count")
-    assert staged == [("a.json", 18, 2), ("b.json", 2, None)]
-
-
 def test_events_are_held_until_the_logs_show_room(spark, tmp_path):
     logs = [status(n, "2024-10-30 10:00", f"r{n}", "InProgress") for n in (1, 2)]
     job = ThrottledDispatch(
@@ -156,6 +140,58 @@ def test_events_are_held_until_the_logs_show_room(spark, tmp_path):
     assert rows(job.result(), *shown) == [prompt, (2, instant("2024-10-30 12:00"), True)]
 
 
+def test_new_logs_alone_release_events_and_a_backlog_is_not_rewritten(spark, tmp_path):
+    messages, logs = (Feed(spark, tmp_path, table) for table in ("queue_messages", "workspace_logs"))
+    samples = TelemetryLog(spark, tmp_path / "telemetry", "UTC")
+    job = ThrottledDispatch(
+        spark,
+        tmp_path / "job",
+        routes({"raw/": "load"}),
+        RULES,
+        read_logs=lambda: Warehouse(spark, tmp_path).table("workspace_logs"),
+        run_limit=0,
+        wake_on=logs.stream,
+        telemetry=samples,
+    )
+
+    def send(ids, at):
+        sent = [message(n, file_event("raw/a.csv"), f"2024-10-30 {at}") for n in ids]
+        job.catch_up(messages.add(arrow_table("queue_messages", sent)))
+
+    logs.add(arrow_table("workspace_logs", [status(1, "2024-10-30 10:00", "r", "InProgress")]))
+    send(range(500), "10:30")
+    send([500], "11:00")
+    assert rows_written(tmp_path / "job") == 501
+    logs.add(arrow_table("workspace_logs", [status(2, "2024-10-30 12:00", "r", "Failed")]))
+    assert rows(job.catch_up(messages.stream), "released_at") == [(instant("2024-10-30 12:00"),)] * 501
+    send([501], "13:00")
+    assert rows(job.result().where("NOT was_deferred"), "message_id") == [(501,)]
+    assert rows_written(tmp_path / "job") == 2 * 502
+    assert {(1, 500), (1, 501), (0, 1)} <= set(rows(samples.read(), "running_count", "active_messages"))
+
+
+def test_a_small_micro_batch_writes_only_its_own_verdict(spark, tmp_path):
+    job = EventReconciliation(spark, tmp_path / "job", triggers())
+    feed = Feed(spark, tmp_path / "source", "workspace_logs")
+    events = [trace(n, f"2024-10-{25 + n % 3} 10:00", str(n)) for n in range(300)]
+    job.catch_up(feed.add(arrow_table("workspace_logs", events)))
+    assert rows_written(tmp_path / "job" / "verdicts") == 100
+    job.catch_up(feed.add(arrow_table("workspace_logs", [trigger_run(300, "2024-10-25 11:00", "0")])))
+    assert rows_written(tmp_path / "job" / "verdicts") == 101
+    assert rows(job.result(), "passed") == [(False,)] * 99 + [(True,)]
+
+
+def test_a_bulk_switch_is_paired_by_several_tasks(spark, tmp_path):
+    def leg(n, net):
+        return (1, 2, n, 3, "2024-03-12", "bulk", None, net, net, "40A", "SW", "S", "2024-03-13")
+
+    types = frame("lookups", [("switch", "tx_type", "40A", "SW", "S", "Switches")])
+    legs = arrow_table("fund_tx", [leg(0, -5), *(leg(n, 5) for n in range(2000))])
+    SwitchPairing(spark, tmp_path / "job", types).catch_up(Feed(spark, tmp_path, "fund_tx").add(legs))
+    per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/pairs/*.parquet")]
+    assert sum(per_task) == 2000 and max(per_task) < 1200
+
+
 def test_every_event_is_released_at_its_first_chance(spark, data_folder):
     first_chances = f"""
         WITH states AS ({expected_sql("run_states")}),

@@ -1,10 +1,13 @@
 import json
+import os
+import time
 
 import pytest
 
 from fundwright.operators.loading import Lineage
 from fundwright.plans.users.store import ServiceLoader, UserDirectory
 from fundwright.sources.files import landed_files
+from fundwright.streaming.landing import LandingListener
 from tests.support import day, entity, frame, instant, rows, stopping_before_commit
 
 TODAY = day("2024-10-31")
@@ -37,6 +40,7 @@ def test_a_folder_of_files_is_loaded_quarantined_or_set_aside(spark, products, t
     (landing / "day 1+2.json").write_text(json.dumps({"users": people}, indent=2))
     (landing / "cut.json").write_text('{"users": [')
     (landing / "no list.json").write_text('{"users": {}}')
+    (landing / "_empty.json").touch()
     (landing / "nobody.json").write_text('{"users": []}')
 
     loader = ServiceLoader(spark, tmp_path / "out")
@@ -58,7 +62,42 @@ def test_a_folder_of_files_is_loaded_quarantined_or_set_aside(spark, products, t
         (2, None, ["family_name", "birth_date"]),
         (3, None, ["user_ref", "family_name", "birth_date"]),
     ]
-    assert rows(loader.unreadable.read(), "file_name") == [("cut.json",), ("no list.json",)]
+    unreadable = rows(loader.unreadable.read(), "file_name")
+    assert unreadable == [("_empty.json",), ("cut.json",), ("no list.json",)]
+
+
+def test_every_landed_file_is_archived_and_audited_once(spark, products, tmp_path):
+    sound, flawed = (json.dumps({"users": [user("U"), user(ref)]}).encode() for ref in ("V", ""))
+    early = {"a.json": sound, "_b.json": sound, "empty": b""}
+    late = {".c %20+é.gz": flawed, "below/not text": b"\xff{}"}
+    landing = tmp_path / "landing here"
+    (landing / "below").mkdir(parents=True)
+    listener = LandingListener(spark, landing, tmp_path / "out", products, TODAY, "api")
+
+    for name, content in early.items():
+        (landing / name).write_bytes(content)
+    for table in ("taken", "services", "audit"):
+        with stopping_before_commit(table):
+            listener.poll()
+    for name, content in late.items():
+        (landing / name).write_bytes(content)
+        os.utime(landing / name, (0, 0))
+    query = listener.start("1 hour")
+    while query.isActive and not query.lastProgress:
+        time.sleep(0.1)
+    query.stop()
+    listener.poll()
+
+    assert rows(listener.audit.read()) == [
+        (".c %20+é.gz", len(flawed), 3, 1, 1),
+        ("_b.json", len(sound), 1, 2, 0),
+        ("a.json", len(sound), 1, 2, 0),
+        ("below/not text", 3, 2, 0, 0),
+        ("empty", 0, 2, 0, 0),
+    ]
+    assert listener.loader.services.read().count() == 5
+    for name, content in (early | late).items():
+        assert (tmp_path / "out" / "archive" / name).read_bytes() == content
 
 
 def test_files_merge_once_and_in_any_order(spark, products, tmp_path):
