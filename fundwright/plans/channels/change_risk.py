@@ -11,8 +11,6 @@ from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 from fundwright.operators.learning import with_probability
 
-TRAINING_QUARTERS = 4
-
 # Risk is level for about a quarter after a change and then fades. A policy's age and its number of
 # past brokers are left out: their effect reverses when many young policies move at once.
 _FEATURES = ("log(days_with_broker + 90)", "INT(withdrew)")
@@ -52,12 +50,15 @@ def quarterly_snapshots(
     return snapshots.where("days_with_broker IS NOT NULL")
 
 
-def change_risk(assignments: DataFrame, monthly_tx: DataFrame, as_of: date) -> DataFrame:
+def change_risk(
+    assignments: DataFrame, monthly_tx: DataFrame, as_of: date, training_quarters: int = 4
+) -> DataFrame:
     """Score every policy on `as_of` with a model of the moves in the quarters up to that day.
 
+    The model learns from every policy in each of the last `training_quarters` quarters.
     `moved` is returned beside `risk` so that the model can be assessed once the quarter is over.
     """
-    snapshots = materialize(quarterly_snapshots(assignments, monthly_tx, as_of, TRAINING_QUARTERS))
+    snapshots = materialize(quarterly_snapshots(assignments, monthly_tx, as_of, training_quarters))
     past, present = snapshots.where("quarters_back > 0"), snapshots.where("quarters_back = 0")
     scored = with_probability(present, past, _FEATURES, outcome="moved", name="risk")
     return scored.select("policy_id", "days_with_broker", "moved", "risk")

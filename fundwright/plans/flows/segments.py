@@ -33,15 +33,16 @@ def flow_segments(monthly_tx: DataFrame, end_date: date, segments: int, seed: in
     """Add to each flow profile its k-means `segment`, numbered from 0.
 
     The model learns from distinct profiles, weighted by their policies. A mass of dormant policies
-    then costs one point, and cannot be drawn as several of the starting centres.
+    then costs one point, and cannot be drawn as several of the starting centres. The
+    centres are moved until they stand still, however many passes that takes.
     """
     profiles = materialize(flow_profiles(monthly_tx, end_date))
     points = materialize(aggregate(profiles, list(_PROFILE), policies="count(*)"))
     if len(points.take(2)) < 2:
         return profiles.selectExpr("*", "0 AS segment")
     to_vector = VectorAssembler(inputCols=list(_PROFILE), outputCol="features")
-    k_means = KMeans(
-        k=segments, weightCol="policies", predictionCol="segment", maxIter=200, tol=1e-3, seed=seed
-    )
+    k_means = KMeans(k=segments, weightCol="policies", predictionCol="segment", tol=1e-3, seed=seed)
+    # Every pass lowers the cost, so the tolerance is always reached.
+    k_means.setMaxIter(2**31 - 1)
     model = k_means.fit(to_vector.transform(points))
     return model.transform(to_vector.transform(profiles)).drop("features")
