@@ -9,6 +9,9 @@ CHANNEL_LEFT = "Tied"
 # The in-house manager, as portfolios and as funds name it.
 HOUSE_MANAGER = "HOUSE"
 HOUSE_ASSET_MANAGER = "AM0"
+# The staged fund batch that is due, and the instant up to which the summary has been loaded.
+NEXT_BATCH = "BATCH-01"
+LAST_SUMMARY_LOAD = datetime(2024, 12, 1, tzinfo=UTC)
 
 # The end of the monitored week, and the zone that its daily files follow.
 MONITOR_AS_OF = datetime(2024, 11, 1, tzinfo=UTC)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.sequences import latest_per_key
 
 # The order of an owner's versions, and blocks of it that stay small on a crowded start date.
 VERSION_ORDER = ("start_date", "version_id")
@@ -38,22 +37,3 @@ def coverage(history: DataFrame, keys: Sequence[str], /, **weights: str) -> Data
 def without_overlaps(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The days that each key covers, each exactly once, so that a dated join doubles nothing."""
     return coverage(history, keys, _depth="1").where("_depth > 0").drop("_depth")
-
-
-def make_contiguous(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repair a history so that one version covers each day from its first covered day to its last.
-
-    Versions with reversed dates go, and of those with one start the highest `version_id` stays.
-    Each then lasts until the next begins; `repair` says whether it was shortened or extended.
-    """
-    valid = versions.where("start_date <= end_date")
-    last_days = aggregate(valid, keys, _last_day="max(end_date)")
-    # With one version per start date, a key's window is small however many versions it had.
-    daily = latest_per_key(valid, [*keys, "start_date"], ["version_id"]).join(last_days, list(keys))
-    next_start = f"lead(start_date) OVER (PARTITION BY {', '.join(keys)} ORDER BY start_date)"
-    ended = daily.selectExpr("*", f"coalesce(date_sub({next_start}, 1), _last_day) AS _end")
-    return ended.selectExpr(
-        *("_end AS end_date" if column == "end_date" else column for column in versions.columns),
-        """CASE WHEN _end < end_date THEN 'shortened' WHEN _end > end_date THEN 'extended'
-           END AS repair""",
-    )

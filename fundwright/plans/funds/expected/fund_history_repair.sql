@@ -1,10 +1,17 @@
 WITH valid AS (FROM fund_attrs WHERE start_date <= end_date),
-ended AS (
-    SELECT *, coalesce((SELECT min(start_date) - 1 FROM valid
-                        WHERE fund_id = kept.fund_id AND start_date > kept.start_date),
-                       (SELECT max(end_date) FROM valid WHERE fund_id = kept.fund_id)) AS new_end
-    FROM valid kept
-    WHERE version_id IN (SELECT max(version_id) FROM valid GROUP BY fund_id, start_date))
-SELECT * EXCLUDE (new_end) REPLACE (new_end AS end_date),
-       CASE sign(new_end - end_date) WHEN -1 THEN 'shortened' WHEN 1 THEN 'extended' END AS repair
-FROM ended
+winners AS (
+    SELECT fund_id, day, max((start_date, version_id))[2] AS winner
+    FROM (SELECT fund_id, unnest([start_date, end_date + 1]) AS day FROM valid)
+    JOIN valid USING (fund_id)
+    WHERE day BETWEEN start_date AND end_date
+    GROUP BY fund_id, day
+    QUALIFY winner IS DISTINCT FROM lag(winner) OVER (PARTITION BY fund_id ORDER BY day)),
+reigns AS (
+    SELECT winner, day,
+           coalesce(lead(day) OVER (PARTITION BY fund_id ORDER BY day) - 1,
+                    (SELECT max(end_date) FROM valid WHERE fund_id = winners.fund_id)) AS last_day
+    FROM winners)
+SELECT valid.* REPLACE (day AS start_date, last_day AS end_date),
+       CASE WHEN day > start_date THEN 'resumed' WHEN last_day < end_date THEN 'shortened'
+            WHEN last_day > end_date THEN 'extended' END AS repair
+FROM valid JOIN reigns ON version_id = winner

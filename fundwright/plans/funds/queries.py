@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.defaults import HOUSE_ASSET_MANAGER
+from fundwright.defaults import HOUSE_ASSET_MANAGER, NEXT_BATCH
 from fundwright.operators import scd2
-from fundwright.operators.intervals import make_contiguous
+from fundwright.operators.repair import make_contiguous
 from fundwright.plans.funds import checks, history
 from fundwright.plans.funds.loader import (
     FUNDS,
@@ -20,8 +20,6 @@ from fundwright.plans.funds.loader import (
 from fundwright.session import scratch_folder
 from fundwright.sources.warehouse import Warehouse
 
-NEXT_BATCH = "BATCH-01"
-
 
 def fund_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the next staged batch, leniently, and read back the whole dimension."""

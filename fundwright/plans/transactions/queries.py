@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.defaults import HOUSE_ASSET_MANAGER, REPORT_DATE
+from fundwright.defaults import HOUSE_ASSET_MANAGER, LAST_SUMMARY_LOAD, REPORT_DATE
 from fundwright.functions.dates import instant_literal
 from fundwright.operators.loading import Lineage
 from fundwright.plans.transactions import enrichment, quality, statistics, summary
@@ -14,7 +12,6 @@ from fundwright.plans.transactions.mart import Mart
 from fundwright.session import scratch_folder
 from fundwright.sources.warehouse import Warehouse
 
-LAST_SUMMARY_LOAD = datetime(2024, 12, 1, tzinfo=UTC)
 MART_LOAD = Lineage(f"MART-{REPORT_DATE}", provider="warehouse", data_source="fund_tx")
 
 

@@ -1,20 +1,22 @@
 """The skew-proof operators against plain versions of them, on skewed rows cut into many pieces."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from fundwright.functions.dates import OPEN_END, OPEN_START
-from fundwright.operators.dated_joins import as_of_join
-from fundwright.operators.intermediate import has_small_sources, measured
+from fundwright.operators import dated_joins
+from fundwright.operators.dated_joins import as_of_join, common_periods
+from fundwright.operators.intermediate import has_small_sources, materialize, materialize_parts
 from fundwright.operators.intervals import coverage
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.keys import crosswalk, translate_ids, with_new_ids
 from fundwright.operators.loading import validate_required
+from fundwright.operators.repair import make_contiguous
 from fundwright.operators.sequences import with_previous, with_rank, with_running
-from fundwright.operators.skew import is_lopsided
+from fundwright.operators.skew import key_sample
 from tests.support import assert_same, configured, day, frame, rows
 
 
@@ -44,18 +46,40 @@ def test_a_flood_of_copies_is_spread_evenly_over_the_join(spark, as_if_large):
     assert sum(per_task.values()) == 60_000 and max(per_task.values()) < 60_000 / 8
 
 
-def test_a_history_with_a_busy_key_loses_and_doubles_no_fact(skewed, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_history_with_a_busy_key_loses_and_doubles_no_fact(skewed, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(dated_joins, "VERSIONS_PER_TASK", 10)
     start = "date_add(DATE '2024-01-01', 7 * step)"
-    history = skewed.selectExpr(
+    history = materialize(skewed).selectExpr(
         "owner", "id", f"{start} AS start_date", f"date_add({start}, INT(amount)) AS end_date"
     )
     days = [None, *(day("2023-12-30") + timedelta(n) for n in range(20))]
     facts = frame("owner int, due date", [(o, d) for o in (0, 0, 1, 9, None) for d in days])
     in_force = facts.due.between(history.start_date, history.end_date)
-    plain = facts.join(history, (facts.owner == history.owner) & in_force, "left")
-    actual = as_of_join(facts, history, ["owner"], "due", "left")
-    assert is_lopsided(history, ["owner"])
-    assert_same(actual, plain.select(facts.owner, "due", "id"))
+    plain = facts.join(history, (facts.owner == history.owner) & in_force, how)
+    actual = as_of_join(facts, history, ["owner"], "due", how)
+    assert_same(actual, plain.select(facts.owner, *actual.columns[1:]))
+
+
+def test_long_histories_are_paired_bucket_by_bucket(spark):
+    def history(days):
+        start = "date_add(DATE '1900-01-01', INT(id))"
+        dates = (f"{start} AS start_date", f"date_add({start}, {days - 1}) AS end_date")
+        versions = spark.range(0, 300_000, days).selectExpr("1 AS owner", *dates)
+        return materialize(versions.union(frame("n int, a date, b date", [(1, OPEN_START, OPEN_END)])))
+
+    # Comparing every version with every other would take 15 billion steps.
+    periods = common_periods(history(2), history(3), ["owner"])
+    assert periods.count() == 200_000 + 150_000 + 100_000 + 1
+
+
+def test_a_key_that_is_busy_in_the_lookup_is_spread_too(spark, as_if_large):
+    lookup = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS owner", "id")
+    facts = spark.range(60_000).toDF("owner")
+    with configured({"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup_join(facts, lookup, ["owner"], lookup_sample=key_sample(lookup))
+        per_task = Counter(rows(joined.selectExpr("spark_partition_id()")))
+    assert sum(per_task.values()) == 60_000 and max(per_task.values()) < 60_000 / 8
 
 
 def test_a_join_without_a_key_is_refused(skewed):
@@ -64,17 +88,17 @@ def test_a_join_without_a_key_is_refused(skewed):
 
 
 def test_a_small_part_of_a_large_table_is_seen_to_be_small(spark):
-    few = spark.range(100_000).where("id < 3")
+    table = spark.range(100_000).selectExpr("id", "IF(id < 3, 'few', 'many') AS kind")
+    parts = materialize_parts(table, "kind", ["few", "many", "none"])
+    assert rows(parts["few"]) == [(0,), (1,), (2,)] and rows(parts["none"]) == []
     with configured({"spark.sql.autoBroadcastJoinThreshold": "50000"}):
-        assert not has_small_sources(few)
-        assert has_small_sources(measured(few))
+        assert has_small_sources(parts["few"]) and not has_small_sources(parts["many"])
 
 
 def test_previous_values_cross_blocks_of_every_level(skewed, as_if_large):
     plain = "lag(amount) OVER (PARTITION BY owner ORDER BY step, id) AS before"
     blocks = ["step DIV 7", "step", "id DIV 500"]
     actual = with_previous(skewed, ["owner"], ["step", "id"], blocks, "amount", "before")
-    assert is_lopsided(skewed, ["owner"]) and not is_lopsided(skewed, ["id"])
     assert_same(actual, skewed.selectExpr("*", plain))
 
 
@@ -120,6 +144,38 @@ def test_coverage_reaches_the_open_ends():
     assert rows(coverage(table, ["owner"], depth="1")) == [(1, OPEN_START, OPEN_END, 2)]
 
 
+def test_a_repair_changes_only_days_without_exactly_one_version():
+    chance, first = random.Random(4), day("2024-01-01")
+    starts = [(n, chance.randrange(60), first + timedelta(chance.randrange(40))) for n in range(300)]
+    history = [(*row, row[2] + timedelta(chance.choice([-1, 0, 2, 5, 30]))) for row in starts]
+    table = frame("version_id bigint, owner int, start_date date, end_date date", history)
+
+    def by_day(versions):
+        claims = defaultdict(list)
+        for version, owner, start, end, *_ in versions:
+            for n in range((end - start).days + 1):
+                claims[owner, start + timedelta(n)].append((start, version))
+        return claims
+
+    before, after = by_day(history), by_day(rows(make_contiguous(table, ["owner"])))
+    assert before.keys() <= after.keys()
+    for (owner, today), [(_, version)] in list(after.items()):
+        claims = before.get((owner, today)) or after[owner, today - timedelta(1)]
+        assert version == max(claims)[1]
+        has_more = any(other == owner and later > today for other, later in before)
+        assert ((owner, today + timedelta(1)) in after) == has_more
+
+
+def test_an_enclosing_version_resumes_after_a_later_one():
+    history = [(1, 7, "2020-01-01", OPEN_END), (2, 7, "2024-03-01", "2024-03-01")]
+    table = frame("version_id bigint, owner int, start_date date, end_date date", history)
+    assert rows(make_contiguous(table, ["owner"]).drop("owner")) == [
+        (1, day("2020-01-01"), day("2024-02-29"), "shortened"),
+        (1, day("2024-03-02"), OPEN_END, "resumed"),
+        (2, day("2024-03-01"), day("2024-03-01"), None),
+    ]
+
+
 def test_new_ids_are_distinct_unused_and_repeatable(spark):
     taken, fresh = frame("number bigint", [(-4,), (70,)]), spark.range(20_000)
     numbered = rows(with_new_ids(fresh, "number", ["id"], taken))
