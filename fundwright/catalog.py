@@ -21,6 +21,7 @@ PACKAGES = (
     "fundwright.plans.events",
     "fundwright.plans.runs",
     "fundwright.plans.users",
+    "fundwright.plans.reporting",
     "fundwright.streaming",
 )
 

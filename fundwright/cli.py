@@ -16,6 +16,7 @@ from fundwright.plans.events.reconciliation import ReconciliationReports
 from fundwright.plans.events.routing import RoutingRules
 from fundwright.plans.events.telemetry import TelemetryLog
 from fundwright.plans.funds.loader import FundLoader, LoadFailed, LoadRequest, rows_of_batch
+from fundwright.plans.reporting.tables import ReportingTables
 from fundwright.plans.runs.export import RunLogArchive
 from fundwright.plans.switches.fact import FactSettings, stage_switch_fact, staging_table
 from fundwright.plans.transactions.summary import merge_late_legs, summary_table
@@ -24,6 +25,7 @@ from fundwright.session import build_session
 from fundwright.sources.files import landed_files
 from fundwright.sources.retries import Retries
 from fundwright.sources.warehouse import Warehouse, of_kind
+from fundwright.streaming.landing import LandingListener
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,7 +56,7 @@ def _transfer_report(warehouse: Warehouse, args: Namespace) -> None:
 def _load_funds(warehouse: Warehouse, args: Namespace) -> None:
     """Load one staged batch into the fund dimension."""
     loader = FundLoader(warehouse.spark, args.output, warehouse.table("fund_attrs"))
-    loader.stage(rows_of_batch(warehouse.table("fund_stage"), args.batch_id), args.batch_id)
+    loader.stage(rows_of_batch(warehouse.table("fund_stage"), args.batch_id))
     request = LoadRequest(
         batch_id=args.batch_id,
         atomic=args.atomic,
@@ -119,6 +121,25 @@ def _ingest_users(warehouse: Warehouse, args: Namespace) -> None:
     )
 
 
+def _take_landed(warehouse: Warehouse, args: Namespace) -> None:
+    """Archive, load and audit the files of a landing folder that have not been taken yet."""
+    products = of_kind(warehouse.entities(), "product")
+    listener = LandingListener(
+        warehouse.spark, args.files, args.output, products, args.as_of, args.provider
+    )
+    if args.every:
+        listener.start(args.every).awaitTermination()
+    else:
+        listener.poll()
+
+
+def _refresh_reporting(warehouse: Warehouse, args: Namespace) -> None:
+    """Refresh the summary, the run logs and the fund dimension behind their SQL views."""
+    funds = warehouse.table("fund_attrs")
+    tables = ReportingTables(warehouse.spark, args.output, funds, args.database)
+    tables.refresh(warehouse, map(LoadRequest.from_registry, args.fund_batches))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fundwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -171,4 +192,11 @@ def _parser() -> ArgumentParser:
 
     options = command(_ingest_users, *lineage, "--files")
     options.add_argument("--as-of", **a_day)
+
+    options = command(_take_landed, "--files", "--provider")
+    options.add_argument("--as-of", **a_day)
+    options.add_argument("--every", help="keep listening at this interval, such as '1 minute'")
+
+    options = command(_refresh_reporting, "--database")
+    options.add_argument("--fund-batches", nargs="*", default=(), metavar="BATCH_ID")
     return parser

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fundwright.operators.sequences import latest_per_key
+from fundwright.sources.views import define_view
 
 # RFC 4180 quoting, with values kept exactly as they are.
 CSV_OPTIONS = {
@@ -39,6 +40,11 @@ class _Commit(NamedTuple):
     label: str
 
 
+def _next_commit(earlier: Sequence[_Commit], mode: str, label: str) -> _Commit:
+    # The random part keeps a retry out of the folders that a failed attempt left behind.
+    return _Commit(f"{len(earlier) + 1:08d}-{uuid.uuid4().hex[:12]}", mode, label)
+
+
 class Table:
     """A table with a declared schema, optionally with one folder per value of `partition`.
 
@@ -74,13 +80,15 @@ class Table:
         """Make `df` the whole table. It may be computed from the table itself."""
         self._write(df, "replace", label)
 
-    def replace_partitions(self, df: DataFrame, values: Iterable[object] = ()) -> None:
+    def replace_partitions(
+        self, df: DataFrame, values: Iterable[object] = (), label: str = ""
+    ) -> None:
         """Replace the partitions that `df` has rows for, and those in `values` in any case."""
-        self._write(df, "partitions", "", values)
+        self._write(df, "partitions", label, values)
 
     def replace_partition(self, value: object, df: DataFrame | None) -> None:
         """Make `df`, in its own order, the whole of one partition. `None` drops the partition."""
-        commit = self._next_commit("partitions", "")
+        commit = _next_commit(self._commits(), "partitions", "")
         folder = self._folder(commit, value)
         if df is None:
             self._files.mkdirs(self._path(folder))
@@ -93,6 +101,18 @@ class Table:
         """The current rows, or those of them written under `labels`. Later writes don't show."""
         return self._scan(self._live_commits(labels)).drop("commit")
 
+    def publish(self, name: str) -> None:
+        """Let SQL read the current rows of this Parquet table as the view `name`.
+
+        The name is noted in the table's folder, and whichever job writes the table moves the view
+        on. `database.name` is kept in the catalog, for all sessions that share it. A plain name is
+        a temporary view.
+        """
+        if self._format != "parquet" or not all(map(str.isidentifier, name.split("."))):
+            raise ValueError(f"A {self._format} table cannot be published as {name!r}")
+        define_view(name, self.read(), self.root, self.partition)
+        self._files.create(self._path(f"{self.root}/_views/{name}"), True).close()
+
     def exists(self) -> bool:
         """Whether any write has succeeded."""
         return bool(self._commits())
@@ -117,9 +137,11 @@ class Table:
         return sorted(set(written) - set(self._folders(self._live_commits())))
 
     def _write(self, df: DataFrame, mode: str, label: str, values: Iterable[object] = ()) -> None:
-        if label in self.labels():
+        earlier = self._commits()
+        if label and any(commit.label == label for commit in earlier):
+            self._refresh_views()
             return
-        commit = self._next_commit(mode, label)
+        commit = _next_commit(earlier, mode, label)
         rows = df.to(self.schema)
         if self.partition is None:
             self._writer(rows).save(self._folder(commit))
@@ -139,13 +161,14 @@ class Table:
         partition = f"{self.partition}={quote(str(value), safe='')}/" if self.partition else ""
         return f"{self.root}/{partition}commit={commit.id}"
 
-    def _next_commit(self, mode: str, label: str) -> _Commit:
-        # The random part keeps a retry out of the folders that a failed attempt left behind.
-        return _Commit(f"{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:12]}", mode, label)
-
     def _mark(self, commit: _Commit) -> None:
         name = f"{commit.id}.{commit.mode}.{quote(commit.label, safe='')}"
         self._files.create(self._path(f"{self.root}/_commits/{name}"), False).close()
+        self._refresh_views()
+
+    def _refresh_views(self) -> None:
+        for marker in self._matching("_views/*"):
+            define_view(marker.rpartition("/")[2], self.read(), self.root, self.partition)
 
     def _commits(self) -> list[_Commit]:
         names = (path.rpartition("/")[2].split(".", 2) for path in self._matching("_commits/*"))

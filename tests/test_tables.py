@@ -47,6 +47,28 @@ def test_partitions_are_replaced_and_dropped_alone(spark, tmp_path):
     assert len(table.unused_folders()) == 4
 
 
+@pytest.mark.parametrize("partition", [None, "part"])
+def test_a_view_shows_each_live_row_once_in_every_session(spark, tmp_path, partition):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS dashboards LOCATION '{tmp_path / 'catalog'}'")
+    table, reader = Table(spark, tmp_path / "facts", SCHEMA, partition), spark.newSession()
+    for name in ("facts", "dashboards.facts"):
+        table.publish(name)
+
+    def assert_shown(*expected):
+        assert rows(spark.sql("SELECT * FROM facts")) == list(expected)
+        assert rows(reader.sql("SELECT * FROM dashboards.facts")) == list(expected)
+
+    assert_shown()
+    another_job, odd = Table(spark, tmp_path / "facts", SCHEMA, partition), ("x/y z=%41+,{}é", 2)
+    for _ in range(2):
+        another_job.replace(some((None, 1), odd))
+        assert_shown((None, 1), odd)
+    with stopping_before_commit("facts"):
+        table.append(some(("lost", 3)))
+    table.append(some(("a", 4)))
+    assert_shown((None, 1), ("a", 4), odd)
+
+
 def test_upserts_win_over_older_rows_and_are_folded_in(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["part"], max_pending=2)
     expected = {}
