@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.defaults import CHANNEL_LEFT, REPORT_DATE
 from fundwright.functions.dates import day_literal
-from fundwright.plans.channels import book, change_risk, history, transfers
+from fundwright.plans.channels import book, change_risk, history, rollforward, transfers
 from fundwright.sources.warehouse import Warehouse
 
 LAST_QUARTER_END = date(2024, 9, 30)
@@ -67,6 +67,14 @@ def month_end_book(spark: SparkSession, folder: str) -> DataFrame:
     return book.month_end_book(Warehouse(spark, folder))
 
 
+def broker_book_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broker's book over two years, with its flows apart from the money won and lost."""
+    warehouse, first = Warehouse(spark, folder), date(REPORT_DATE.year - 1, 1, 31)
+    return rollforward.book_rollforward(
+        warehouse.table("fund_tx"), warehouse.table("policy_broker"), first, REPORT_DATE
+    )
+
+
 def broker_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How soon each month's new policies move to another broker."""
     return book.retention_cohorts(Warehouse(spark, folder).table("policy_broker"), REPORT_DATE)

@@ -7,9 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.defaults import HOUSE_ASSET_MANAGER, HOUSE_MANAGER, REPORT_DATE
+from fundwright.defaults import HOUSE_ASSET_MANAGER, HOUSE_MANAGER, NEXT_BATCH, REPORT_DATE
 from fundwright.functions.dates import month_ends_of
+from fundwright.operators.intermediate import materialize
+from fundwright.operators.scd2 import merge_batch
+from fundwright.plans.funds.loader import FUNDS, rows_of_batch
 from fundwright.plans.switches import analysis, fact, pairing, portfolios
+from fundwright.plans.switches.restatement import SwitchLedger
 from fundwright.session import scratch_folder
 from fundwright.sources.warehouse import Warehouse
 
@@ -57,6 +61,17 @@ def switch_fact_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return fact.control_totals(_staged_fact(spark, folder, batches), batches)
 
 
+def switch_fact_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Restate the year's closed months after late legs and a fund load, and show what changed."""
+    warehouse, root = Warehouse(spark, folder), scratch_folder(spark, "restatement")
+    ledger = SwitchLedger(spark, root, _batches(month_ends_of(REPORT_DATE.year)), SETTINGS)
+    ledger.close(warehouse, warehouse.entities("mart"), days_to_close=1)
+    batch = rows_of_batch(warehouse.table("fund_stage"), NEXT_BATCH)
+    funds = materialize(merge_batch(warehouse.table("fund_attrs"), batch, FUNDS))
+    ledger.restate(warehouse.with_tables(fund_attrs=funds), warehouse.entities("mart"), NEXT_BATCH)
+    return ledger.comparison.read()
+
+
 def switch_remuneration_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The month's qualifying money per specialist, with their brokers ranked."""
     warehouse, batches = Warehouse(spark, folder), _batches([REPORT_DATE])
@@ -66,7 +81,7 @@ def switch_remuneration_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_legs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of opposite switch legs, whatever their date and portfolio."""
-    return pairing.pair_legs(pairing.all_switch_legs(Warehouse(spark, folder)))
+    return pairing.pair_legs(materialize(pairing.all_switch_legs(Warehouse(spark, folder))))
 
 
 def unpaired_switch_legs(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """The transfer report on one policy, worked out by hand."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.plans.channels.history import channel_history
+from fundwright.plans.channels.rollforward import book_rollforward
 from fundwright.plans.channels.transfers import register_transfer_report, transfer_dashboard
-from tests.support import configured, day, entity, link, rows, write_warehouse
+from tests.support import configured, day, entity, frame, link, rows, write_warehouse
 
 ENTITIES = [
     *(entity(n, "policy") for n in (1, 2)),
@@ -80,6 +84,44 @@ def test_the_argument_of_the_sql_function_reaches_the_scans(spark, report, capsy
     assert "GreaterThanOrEqual(policy_creation_date,2023-12-31)" in plan
 
 
+def test_a_transferred_umbrella_policy_is_spread_and_old_ones_are_never_read(
+    spark, tmp_path, as_if_large, capsys
+):
+    warehouse = write_warehouse(
+        tmp_path,
+        entities=ENTITIES,
+        dated_links=LINKS[:-1],
+        policy_broker=[(1, 10, "2024-07-01", "2024-10-31"), (1, 11, "2024-11-01", OPEN_END)],
+        policy_attrs=[(101, 1, "2024-07-01", None, OPEN_START, OPEN_END)],
+        monthly_tx=[(1, holder, 6, *flow) for holder in range(2000) for flow in MONEY],
+    )
+    register_transfer_report(warehouse, "OLD", name="umbrella")
+    report = spark.sql("SELECT spark_partition_id(), final_mm FROM umbrella(DATE '2024-12-31')")
+    with configured({"spark.sql.maxMetadataStringLength": "1000"}):
+        report.explain("formatted")
+    # The scans that read a row index only take samples.
+    full_scan = r"(.*)\nReadSchema: (?!.*row_index).*policy_creation_date"
+    scans = re.findall(full_scan, capsys.readouterr().out)
+    assert scans and all("OrEqual(policy_creation_date,2024-07-01)" in pushed for pushed in scans)
+    tasks, amounts = zip(*rows(report))
+    assert amounts == pytest.approx([540] * 2000) and max(Counter(tasks).values()) < 1000
+
+
+def test_a_book_moves_with_its_policy_and_the_months_flows_go_to_the_new_broker():
+    legs = [(1, "2023-06-01", 100), (1, "2024-02-10", -30), (2, "2024-02-01", 5), (3, None, 9)]
+    terms = [(1, 10, OPEN_START, OPEN_END), (2, 11, "2024-02-01", OPEN_END)]
+    terms += [(1, broker, "2024-02-15", OPEN_END) for broker in (12, 11, None)]
+    names = ("policy_id", "price_date", "net_amount")
+    january, february = day("2024-01-31"), day("2024-02-29")
+    tables = frame("fund_tx", [dict(zip(names, leg)) for leg in legs]), frame("policy_broker", terms)
+    assert rows(book_rollforward(*tables, january, february)) == [
+        (january, 10, 1, 100, 0, 0, 0, 100),
+        (february, None, 0, 0, 0, 0, 0, 0),
+        (february, 10, 0, 100, 0, 100, 0, 0),
+        (february, 11, 2, 0, 100, 0, -25, 75),
+    ]
+
+
 def test_a_repeated_assignment_follows_itself(tmp_path):
     assignments = [(1, 10, "2024-01-01", OPEN_END)] + [(1, 11, "2024-02-01", OPEN_END)] * 3
     unknown_broker = (1, 99, "2024-01-15", OPEN_END)

@@ -12,15 +12,16 @@ from fundwright.plans.switches.fact import (
     stage_switch_fact,
     staging_table,
 )
-from tests.support import day, entity, frame, rows, write_warehouse
+from fundwright.plans.switches.restatement import SwitchLedger
+from tests.support import day, entity, frame, rows, stopping_before_commit, write_warehouse
 
 OUTSIDE, OTHER_OUTSIDE, IN_HOUSE, OTHER_IN_HOUSE = FUNDS = (41, 42, 43, 44)
 FEBRUARY, MARCH, APRIL = day("2024-02-29"), day("2024-03-31"), day("2024-04-30")
 
 
-def leg(number, fund, net, gross=None):
+def leg(number, fund, net, gross=None, loaded_at="2024-03-13"):
     codes = ("40A", "SW", "S")
-    return (1, 2, fund, 3, "2024-03-12", number, None, gross or net, net, *codes, "2024-03-13")
+    return (1, 2, fund, 3, "2024-03-12", number, None, gross or net, net, *codes, loaded_at)
 
 
 LEGS = [
@@ -108,3 +109,30 @@ def test_split_money_is_allocated_until_one_side_runs_out():
         ("split", OUTSIDE, IN_HOUSE, 100),
         ("split", OUTSIDE, OTHER_IN_HOUSE, 200),
     ]
+
+
+def test_money_is_allocated_only_between_different_known_funds():
+    amounts = [(OUTSIDE, -100), (OUTSIDE, 30), (IN_HOUSE, 60), (None, 10)]
+    legs = [leg("partly back", *each) for each in amounts]
+    legs += [leg("all back", OUTSIDE, net) for net in (-10, 4, 6)]
+    assert rows(allocate_unpaired(frame("fund_tx", legs)).drop("policy_id")) == [
+        ("partly back", OUTSIDE, IN_HOUSE, 60)
+    ]
+
+
+def test_a_restatement_stopped_at_every_step_books_its_difference_once(spark, warehouse, tmp_path):
+    last_moment, too_late = "2024-04-01 23:59:59.999999", "2024-04-02"
+    legs = [leg("early", OUTSIDE, -7), leg("early", IN_HOUSE, 7, loaded_at=last_moment)]
+    legs += [leg("late", OUTSIDE, -20, gross=-21), leg("late", IN_HOUSE, 20, loaded_at=too_late)]
+    sources = (warehouse.with_tables(fund_tx=frame("fund_tx", legs)), warehouse.entities("mart"))
+    ledger = SwitchLedger(spark, tmp_path, {MARCH: "mar"}, FactSettings("US", "OURS", "p", "s"))
+    ledger.close(*sources, days_to_close=1)
+    for table in ("adjustments", "fact"):
+        with stopping_before_commit(table):
+            ledger.restate(*sources, "first")
+        assert rows(ledger.fact.read(), "switch_net_amount") == [(7,)]
+    ledger.restate(*sources, "second")
+    assert rows(ledger.fact.read(), "switch_net_amount") == [(7,), (20,)]
+    assert rows(ledger.adjustments.read()) == [
+        ("first", MARCH, 1001, None, None, 1, 2, 7, 27, 20, 21, True)
+    ]
