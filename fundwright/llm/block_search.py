@@ -64,10 +64,14 @@ def search_in_blocks(
     shards = max(math.ceil(rows.count() / shard_rows), 1)
     blocks = max(math.ceil(queries.count() / block_queries), 1)
     sharded = rows.distinct().selectExpr(
-        "*", f"pmod(xxhash64(id), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
+        "*",
+        f"pmod(xxhash64(id), {shards}) AS shard",
+        f"explode(sequence(0, {blocks - 1})) AS block",
     )
     blocked = queries.distinct().selectExpr(
-        "*", f"explode(sequence(0, {shards - 1})) AS shard", f"pmod(xxhash64(id), {blocks}) AS block"
+        "*",
+        f"explode(sequence(0, {shards - 1})) AS shard",
+        f"pmod(xxhash64(id), {blocks}) AS block",
     )
     cells = (
         sharded.withColumn("is_query", F.lit(False))

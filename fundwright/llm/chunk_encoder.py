@@ -1,4 +1,4 @@
-"""Encoding chunks of text with a `tokenizers` vocabulary: their counts, and where they may be cut."""
+"""Encoding chunks of text with a `tokenizers` vocabulary: their counts and their boundaries."""
 
 from __future__ import annotations
 

@@ -125,7 +125,8 @@ class CollisionIndex:
                 fresh = shell.frequent(units[tile], radii) & unseen
                 for query, is_fresh in zip(tile, fresh):
                     rows = shell.rows[is_fresh]
-                    best[query] = rows, _ = self._verify(queries.values[query], rows, best[query], k)
+                    rows, costs = self._verify(queries.values[query], rows, best[query], k)
+                    best[query] = rows, costs
                     if len(rows) == k:
                         bars[query] = self.shard.values[rows[-1]] @ units[query]
                 unseen, reach = unseen & ~fresh, shell.distance(bars[tile])

@@ -31,7 +31,7 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
     bit. Vectors that are null, zero or not finite throughout have no code and are left out.
     """
     code = """transform(sequence(0, (size(embedding) - 1) DIV 64), word -> aggregate(
-        transform(slice(embedding, INT(word * 64 + 1), 64), (x, bit) -> shiftleft(BIGINT(x > 0), bit)),
+        transform(slice(embedding, INT(word * 64 + 1), 64), (x, n) -> shiftleft(BIGINT(x > 0), n)),
         0L, (bits, bit) -> bits | bit))"""
     return vectors.where(is_usable("embedding")).select("vec_id", F.expr(code).alias("code"))
 
@@ -112,7 +112,7 @@ class MultiIndex:
         return best
 
     def _probe(self, segment: int, keys: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows whose segment differs from each key in just `radius` bits, after their counts."""
+        """How many rows differ from each key in just `radius` bits of the segment, and which."""
         rows, bounds = self._tables[segment]
         flips = self._flips[radius]
         buckets = keys[:, None] ^ flips[flips < len(bounds) - 1]

@@ -9,7 +9,7 @@ matches and so leaves fewer candidates to verify. Each set takes the m of least
    classes that share too little with the whole rest of the corpus to have any link.
 2. The other sets are sorted rarest shingle first, and each chooses its m.
 3. Sets with like prefixes form a family around a central one, its anchor.
-4. A set probes the families whose joint prefix it matches m times. Both sides are cut into blocks of
+4. A set probes the families whose joint prefix it matches m times. Both sides go in blocks of
    bounded size, in which prefixes are matched set by set and the candidates verified.
 
 No step makes a row per candidate pair, and nothing is capped. Shingles are compared by 64-bit
@@ -107,7 +107,9 @@ def similarity_components(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """Keep one row of the smallest id of each component, and all rows without an id."""
     components = materialize(similarity_components(documents, settings).dropna(subset="doc_id"))
     surplus = components.where("doc_id != component_id OR n_rows > 1").select("doc_id")
@@ -115,14 +117,16 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     repeated = components.where("doc_id = component_id AND n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
         copies = documents.join(broadcast_if_few(repeated), "doc_id", "left_semi")
-        first = copies.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+        first = aggregate(copies, ["doc_id"], row="min_by(struct(*), xxhash64(text))")
         kept = kept.unionByName(first.select("row.*"))
     return kept.select(*(f"`{name}`" for name in documents.columns))
 
 
 def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     """Give each `doc_id` its set's `size`, `checksum` and `class_id`, and say if it `may_link`."""
-    shingled = documents.select(F.col("doc_id").cast("long"), _shingled(settings, "none").alias("s"))
+    shingled = documents.select(
+        F.col("doc_id").cast("long"), _shingled(settings, "none").alias("s")
+    )
     members = aggregate(
         shingled,
         ["doc_id", "IF(doc_id IS NULL, s.checksum, 0) AS apart"],

@@ -79,7 +79,8 @@ def word_mix(documents: DataFrame) -> tuple[Mix, DataFrame]:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity and give the spans that offend."""
     tags = toxicity_tagger(spark, folder).tag("text").alias("tags")
-    tagged = read_table(spark, folder, "documents").select("doc_id", tags).select("doc_id", "tags.*")
+    documents = read_table(spark, folder, "documents")
+    tagged = documents.select("doc_id", tags).select("doc_id", "tags.*")
     return tagged.select(*_verdict(TOXICITY_HOLDOUT, TOXIC_SCORE), "spans")
 
 

@@ -79,7 +79,9 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     """
     documents = documents.drop("shard")
     directory = build_directory(documents, max_bytes)
-    rows = documents.select(F.struct("*").alias("row"), _hash().alias("hash"), _size().alias("bytes"))
+    rows = documents.select(
+        F.struct("*").alias("row"), _hash().alias("hash"), _size().alias("bytes")
+    )
     slotted = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - directory.index_bits))
     own = f"filter(buckets, b -> b.prefix = shiftright(hash, {HASH_BITS} - b.depth))[0]"
     name = "'s' || substring(bin(shiftleft(1L, bucket.depth) + bucket.prefix), 2)"

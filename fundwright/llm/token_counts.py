@@ -72,7 +72,8 @@ def count_tokens(
 
     pending = long_texts = texts.where(is_long)
     while True:
-        chunks = _encode_chunks(_cut(pending, chunk_chars, overlap_chars), definition, overlap_chars)
+        cut = _cut(pending, chunk_chars, overlap_chars)
+        chunks = _encode_chunks(cut, definition, overlap_chars)
         spliced = materialize(_splice(chunks))
         parts.append(
             spliced.where("aligned")
@@ -96,7 +97,8 @@ def _cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
             yield text[start : start + chunk_chars + overlap_chars]
 
     def cut(batch: pa.Array) -> pa.Array:
-        return pa.array([list(chunks_of(text)) for text in batch.to_pylist()], pa.list_(pa.string()))
+        chunked = [list(chunks_of(text)) for text in batch.to_pylist()]
+        return pa.array(chunked, pa.list_(pa.string()))
 
     chunks = F.posexplode(map_texts("text", cut, "array<string>")).alias("place", "chunk")
     # A fixed count, since adaptive execution would size these costly tasks by their few bytes.

@@ -199,11 +199,12 @@ def fit_tagger(
     is_first, counts = np.diff(sequence, prepend=-1) > 0, sample["count"].to_numpy()[sequence]
     features = np.ascontiguousarray(rows[:, 1:].T, np.int64)
     field = fit_chain(features, len(vocabulary), is_first, rows[:, 0], counts, penalty)
-    return ToxicityTagger(vocabulary, field, _calibrate(ToxicityTagger(vocabulary, field), examples))
+    offset = _calibrate(ToxicityTagger(vocabulary, field), examples)
+    return ToxicityTagger(vocabulary, field, offset)
 
 
 def _calibrate(tagger: ToxicityTagger, examples: DataFrame) -> float:
-    """The likeliest offset. Abuse seldom comes alone, so one doubtful word says little of a text."""
+    """The likeliest offset. Abuse seldom comes alone, so one doubtful word says little."""
     chance = F.round(tagger.tag("text").score, 4).alias("chance")
     is_toxic = F.coalesce(F.size("spans") > 0, F.lit(False)).cast("int").alias("is_toxic")
     chances, outcomes, counts = np.array(examples.groupBy(chance, is_toxic).count().collect()).T

@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
 
@@ -116,7 +117,7 @@ def _winners(met: DataFrame, page: list[str], default: str) -> DataFrame:
         "coalesce(place, 0) = 0 AS is_first",
         "get(filter(listed, entry -> entry.rule_digest = digest), 0).hit AS hit",
     ).where("is_first OR hit IS NOT NULL")
-    best = confirmed.groupBy(*page).agg(F.max("hit").alias("hit"), F.count_if("is_first").alias("n"))
+    best = aggregate(confirmed, page, hit="max(hit)", n="count_if(is_first)")
     return best.withColumn("copy", F.explode(F.sequence(F.lit(1), "n"))).select(
         *page, "hit.rule", F.coalesce("hit.verdict", F.lit(default)).alias("verdict")
     )

@@ -47,7 +47,8 @@ def plain_links(texts, settings):
 
 
 @pytest.mark.parametrize(
-    "settings", [JoinSettings(), JoinSettings(words=2, percent=50, max_matches=3, block_shingles=2000)]
+    "settings",
+    [JoinSettings(), JoinSettings(words=2, percent=50, max_matches=3, block_shingles=2000)],
 )
 def test_pairs_are_those_of_brute_force(texts, settings):
     sets, links = plain_links(texts, settings)

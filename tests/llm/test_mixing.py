@@ -82,7 +82,7 @@ def test_odd_rows_have_a_defined_part_in_the_mix():
 
 def test_the_query_brings_every_source_within_half_a_document(spark, data_folder):
     mix = queries.source_mix(spark, data_folder).toPandas().sort_values("doc_id")
-    sizes = r"SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+')) FROM documents"
+    sizes = r"SELECT doc_id, len(regexp_extract_all(ifnull(text, ''), '[^ \t-\r]+')) FROM documents"
     assert list(zip(mix.doc_id, mix["size"])) == rows(run_sql(data_folder, sizes))
     assert (mix.taken <= 3 * mix["size"]).all()
     sources = [own for _, own in mix.groupby("source", dropna=False)]

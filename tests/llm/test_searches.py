@@ -33,7 +33,8 @@ def test_recall_is_high_while_most_vectors_go_unverified(shape):
         vectors *= chance.lognormal(0, 0.5, (6000, 1))
     if shape == "one giant":
         vectors[1] *= 1000
-    asking, index = np.arange(0, 6000, 60), CollisionIndex(Points(np.arange(6000), vectors), Hashing())
+    asking = np.arange(0, 6000, 60)
+    index = CollisionIndex(Points(np.arange(6000), vectors), Hashing())
     hits = index.search(Points(asking, vectors[asking]), 20)
     found = set(zip(asking[hits.queries], hits.rows))
     assert len(found & true_neighbours(vectors, asking, 20)) >= 0.95 * 20 * len(asking)
@@ -67,7 +68,7 @@ def test_the_inner_product_query_has_exact_scores_and_high_recall(spark, data_fo
     vectors, asking = np.array(vectors), np.arange(0, len(ids), 20)
     found = rows(queries.inner_product_neighbours(spark, data_folder))
     assert [row[:2] for row in found] == [(q, rank) for q in asking for rank in range(1, 21)]
-    assert [row[3] for row in found] == pytest.approx([vectors[q] @ vectors[n] for q, _, n, _ in found])
+    assert all(score == pytest.approx(vectors[q] @ vectors[n]) for q, _, n, score in found)
     right = {(q, n) for q, _, n, _ in found} & true_neighbours(vectors, asking, 20)
     assert len(right) >= 0.95 * len(found)
 
@@ -99,7 +100,8 @@ def test_near_codes_are_found_without_scanning():
 
 
 def test_odd_codes_take_no_part_and_the_farthest_code_is_reached():
-    table = frame(CODES, [(1, [0]), (1, [0]), (2, [-1]), (3, None), (4, []), (5, [None]), (None, [0])])
+    odd = [(3, None), (4, []), (5, [None]), (None, [0])]
+    table = frame(CODES, [(1, [0]), (1, [0]), (2, [-1]), *odd])
     assert rows(nearest_codes(table, table, 5, skip_own_id=True)) == [(1, 1, 2, 64), (2, 1, 1, 64)]
     assert rows(nearest_codes(frame(CODES), frame(CODES), 5)) == []
 

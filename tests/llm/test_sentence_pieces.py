@@ -62,7 +62,8 @@ def test_the_path_is_the_best_of_all_segmentations():
     for _ in range(100):
         text = "".join(chance.choices("ab", k=chance.randrange(18)))
         path = list(Lattice(scores, is_bpe=False).segment(text))
-        assert "".join(path) == text and sum(map(scores.get, path)) == pytest.approx(max(totals(text)))
+        assert "".join(path) == text
+        assert sum(map(scores.get, path)) == pytest.approx(max(totals(text)))
 
 
 def test_pieces_of_an_endless_text_are_committed_as_it_is_read(ours_and_library):

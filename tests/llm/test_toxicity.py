@@ -110,6 +110,7 @@ def test_with_nothing_to_learn_from_nothing_is_toxic(records):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_folder):
     labels = run_sql(data_folder, "FROM labels").to_pandas()
-    held_out = queries.toxicity_scores(spark, data_folder).where("held_out").toPandas().merge(labels)
+    scores = queries.toxicity_scores(spark, data_folder)
+    held_out = scores.where("held_out").toPandas().merge(labels)
     assert held_out[held_out.toxic == 1].predicted.mean() >= 0.8
     assert held_out[held_out.toxic == 0].predicted.mean() <= 0.01

@@ -29,7 +29,8 @@ def test_odd_urls_have_defined_parts_and_verdicts():
     ]
     numbered = [(n, *case) for n, case in enumerate(cases)]
     numbered += [numbered[7], (None, *cases[2]), (None, *cases[2])]
-    pages, rules = frame(PAGES, [row[:2] for row in numbered]), frame(RULE_SCHEMA, queries.URL_RULES)
+    pages = frame(PAGES, [row[:2] for row in numbered])
+    rules = frame(RULE_SCHEMA, queries.URL_RULES)
     assert rows(judge_urls(pages, rules)) == in_order((n, *rest) for n, _, *rest in numbered)
 
 

@@ -23,7 +23,8 @@ def test_hashed_shingles_overlap_as_the_words_do(texts, width):
     hashed = [set(hashes[start:end]) for start, end in zip(bounds, bounds[1:])]
     plain = [plain_shingles(text, width) for text in texts]
     assert np.diff(bounds).tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for ours, theirs in zip(hashed, plain):
+        assert [len(ours & other) for other in hashed] == [len(theirs & other) for other in plain]
 
 
 def test_every_byte_of_a_long_word_counts():
