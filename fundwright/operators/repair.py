@@ -22,12 +22,14 @@ def make_contiguous(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     later one. Such a row repeats the `version_id`.
     """
     valid = versions.where("start_date <= end_date")
-    spans = valid.selectExpr(*keys, "start_date", "end_date", "struct(start_date, version_id) AS claim")
-    # The winner can change only where a version starts, and then it is one of those, or after an end.
+    claim = "struct(start_date, version_id) AS claim"
+    spans = valid.selectExpr(*keys, "start_date", "end_date", claim)
+    # The winner changes only after an end, or where a version starts, which then wins.
     starts = spans.selectExpr(*keys, "start_date AS day", "claim")
     ends = spans.selectExpr(*keys, "date_add(end_date, 1) AS day").distinct()
     outlasting = as_of_join(ends, spans, keys, "day", "left", key_sample(spans))
-    turns = aggregate(starts.unionByName(outlasting), [*keys, "day"], winner="max(claim).version_id")
+    claims = starts.unionByName(outlasting)
+    turns = aggregate(claims, [*keys, "day"], winner="max(claim).version_id")
 
     # A key's window holds at most one row per calendar day.
     in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day)"

@@ -48,7 +48,7 @@ def pieces_of_key(sample: DataFrame, key: str) -> Column:
     counts = sample.selectExpr(f"{key} AS key").rollup("key").count()
     busiest = counts.orderBy(F.desc("count"), "key").limit(MAX_BUSY_KEYS + 1)
     listed = busiest.selectExpr(
-        "map_from_entries(collect_list(struct(key, count)) FILTER (WHERE key IS NOT NULL)) AS counts",
+        "map_from_entries(collect_list(IF(key IS NULL, NULL, struct(key, count)))) AS counts",
         f"greatest(max(count) / {piece_count(sample)}, 1) AS piece",
     )
     pieces = "transform_values(map_filter(counts, (k, n) -> n > piece), (k, n) -> ceil(n / piece))"

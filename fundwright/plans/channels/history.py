@@ -32,7 +32,7 @@ def consultant_channels(warehouse: Warehouse) -> DataFrame:
 
 
 def consultant_sample(warehouse: Warehouse) -> DataFrame:
-    """A `key_sample` of the broker assignments with their consultants. Only the sample is joined."""
+    """A `key_sample` of the broker assignments, joined to their consultants after sampling."""
     consultants = consultant_terms(warehouse).select("broker_id", "consultant_id").distinct()
     return key_sample(warehouse.table("policy_broker")).join(consultants, "broker_id")
 

@@ -42,7 +42,8 @@ def _positions(legs: DataFrame, assignments: DataFrame, opening: date, last: dat
     """Each policy's broker and balance at every month end after `opening`, and a month before."""
     start, end = day_literal(opening), day_literal(end_of_month(last))
     months = (last.year - opening.year) * 12 + last.month - opening.month
-    month_ends = f"array({', '.join(f'last_day(add_months({start}, {n}))' for n in range(months + 1))})"
+    each_end = (f"last_day(add_months({start}, {n}))" for n in range(months + 1))
+    month_ends = f"array({', '.join(each_end)})"
     flows = aggregate(
         legs.where(f"price_date <= {end}"),
         ["policy_id", f"greatest(last_day(price_date), {start}) AS month_end"],
@@ -55,7 +56,7 @@ def _positions(legs: DataFrame, assignments: DataFrame, opening: date, last: dat
         broker="min(struct(-unix_date(start_date), broker_id)).broker_id",
     )
     # A policy has at most two rows per month here, however many legs and assignments it has.
-    by_month = "map_from_entries(collect_list(struct(month_end, {0})) FILTER (WHERE {0} IS NOT NULL))"
+    by_month = "map_from_entries(collect_list(IF({0} IS NULL, NULL, struct(month_end, {0}))))"
     policies = aggregate(
         flows.unionByName(brokers, allowMissingColumns=True),
         ["policy_id"],

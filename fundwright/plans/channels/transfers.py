@@ -6,7 +6,7 @@ proportions of the policy's inflows.
 
 The joins don't depend on the end date and are DataFrames. The rest is SQL text, so that Python
 callers and the SQL function run one definition. Spark pushes its date ranges down to the scans:
-only young policies have their history sequenced, and only transferred ones have their money totalled.
+only young policies are sequenced, and only transferred ones have their money totalled.
 """
 
 from __future__ import annotations

@@ -26,7 +26,10 @@ _KINDS = (
 )
 INFLOW_TOTALS = {name: money_sum("gross_amount", own) for name, own in _KINDS}
 
-_SHARES = [f"{fraction(f'{c}_flows', 'total_inflows')} AS {c}_flow_percentage" for c in ("mm", "tp")]
+_SHARES = [
+    f"{fraction(f'{manager}_flows', 'total_inflows')} AS {manager}_flow_percentage"
+    for manager in ("mm", "tp")
+]
 _EARLIEST = "min(struct(withdrawal_date, product_id, withdrawal_amount))"
 
 

@@ -19,7 +19,8 @@ from fundwright.plans.switches import fact
 from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import Warehouse
 
-_COMPARISON = """month_end date, policy_id bigint, broker_id bigint, investment_specialist_id bigint,
+_COMPARISON = """
+    month_end date, policy_id bigint, broker_id bigint, investment_specialist_id bigint,
     closed_rows bigint, restated_rows bigint, closed_net decimal(28,2), restated_net decimal(28,2),
     net_adjustment decimal(28,2), gross_adjustment decimal(28,2), is_adjusted boolean"""
 

@@ -25,7 +25,7 @@ def define_view(name: str, live: DataFrame, root: str, partition: str | None) ->
         escaped = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
         plain = f"url_decode(url_decode(replace({escaped}, '+', '%252B')))"
         values[partition] = f"nullif(substring({plain}, {len(partition) + 2}), '{_NULL_PARTITION}')"
-    columns = ", ".join(f"CAST({values[column]} AS {kind}) AS `{column}`" for column, kind in live.dtypes)
+    columns = ", ".join(f"CAST({values[own]} AS {kind}) AS `{own}`" for own, kind in live.dtypes)
     choices = ",".join(re.sub(r"[][{}*?,\\]", r"\\\g<0>", folder) for folder in sorted(folders))
     source = f"FROM parquet.`{f'{root}/{{{choices}}}'.replace('`', '``')}`"
     live.sparkSession.sql(

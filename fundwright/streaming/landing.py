@@ -15,7 +15,8 @@ from fundwright.session import scratch_folder
 from fundwright.sources.files import LISTING, list_files, read_files
 from fundwright.sources.tables import Table
 
-_AUDIT = "file_name string, byte_count bigint, load_status smallint, added bigint, quarantined bigint"
+_AUDIT = """file_name string, byte_count bigint, load_status smallint, added bigint,
+            quarantined bigint"""
 
 
 class LandingListener:

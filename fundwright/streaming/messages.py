@@ -49,7 +49,7 @@ class ThrottledDispatch(EventRouting):
     `read_logs` returns at that moment.
 
     Args:
-        wake_on: A stream, usually of the logs, whose every arrival starts a micro-batch. Held events
+        wake_on: A stream, usually of the logs, whose arrivals start micro-batches. Held events
             are then released when the load falls, even if no message comes.
         telemetry: Gets a load sample for each micro-batch that has events to decide on.
     """
@@ -85,7 +85,7 @@ class ThrottledDispatch(EventRouting):
         self._release(label)
 
     def release_held(self, now: datetime) -> None:
-        """Check the held events at `now`, by when runs may have gone stale. Call it between runs."""
+        """Check the held events at `now`, when runs may have gone stale. Call it while stopped."""
         self._release(f"retry-{len(self.released.labels())}", now)
 
     def result(self) -> DataFrame:
@@ -108,8 +108,9 @@ class ThrottledDispatch(EventRouting):
             return
         if self._telemetry is not None:
             waiting = held.selectExpr("*", "'active' AS message_state")
-            self._telemetry.append(load_sample(waiting, logs, self._run_limit, now or newest), label)
-        # Events held before were checked up to the last of their arrivals, so older logs stay unread.
+            sample = load_sample(waiting, logs, self._run_limit, now or newest)
+            self._telemetry.append(sample, label)
+        # Events held before were checked up to their last arrival, so older logs stay unread.
         arrived = self.outbox.events([label]).select(*held.columns)
         checked = held.join(arrived, "message_id", "anti")
         since = checked.selectExpr("max(enqueued_time)").scalar()

@@ -113,7 +113,8 @@ def test_a_book_moves_with_its_policy_and_the_months_flows_go_to_the_new_broker(
     terms += [(1, broker, "2024-02-15", OPEN_END) for broker in (12, 11, None)]
     names = ("policy_id", "price_date", "net_amount")
     january, february = day("2024-01-31"), day("2024-02-29")
-    tables = frame("fund_tx", [dict(zip(names, leg)) for leg in legs]), frame("policy_broker", terms)
+    fact = frame("fund_tx", [dict(zip(names, leg)) for leg in legs])
+    tables = fact, frame("policy_broker", terms)
     assert rows(book_rollforward(*tables, january, february)) == [
         (january, 10, 1, 100, 0, 0, 0, 100),
         (february, None, 0, 0, 0, 0, 0, 0),

@@ -67,7 +67,8 @@ def test_a_retag_changes_nothing_else_whoever_built_the_session():
         '{@, "deep": %s}' % ("[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)),
     ]
     bodies = [template.replace("@", queued) for template in templates]
-    bodies += ['{"event\\u0054ype"\t:"pipeline\\u005Fqueue_trigger"}', bodies[-1].replace("[]", "[[]]")]
+    too_deep = bodies[-1].replace("[]", "[[]]")
+    bodies += ['{"event\\u0054ype"\t:"pipeline\\u005Fqueue_trigger"}', too_deep]
     messages = frame("queue_messages", [message(n, body) for n, body in enumerate(bodies)])
     with configured({"spark.sql.variant.allowDuplicateKeys": "false"}):
         routed = route_messages(messages, routes({}), RULES)

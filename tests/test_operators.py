@@ -66,7 +66,8 @@ def test_long_histories_are_paired_bucket_by_bucket(spark):
         start = "date_add(DATE '1900-01-01', INT(id))"
         dates = (f"{start} AS start_date", f"date_add({start}, {days - 1}) AS end_date")
         versions = spark.range(0, 300_000, days).selectExpr("1 AS owner", *dates)
-        return materialize(versions.union(frame("n int, a date, b date", [(1, OPEN_START, OPEN_END)])))
+        always = frame("owner int, start_date date, end_date date", [(1, OPEN_START, OPEN_END)])
+        return materialize(versions.union(always))
 
     # Comparing every version with every other would take 15 billion steps.
     periods = common_periods(history(2), history(3), ["owner"])
@@ -146,7 +147,8 @@ def test_coverage_reaches_the_open_ends():
 
 def test_a_repair_changes_only_days_without_exactly_one_version():
     chance, first = random.Random(4), day("2024-01-01")
-    starts = [(n, chance.randrange(60), first + timedelta(chance.randrange(40))) for n in range(300)]
+    days = (first + timedelta(chance.randrange(40)) for _ in range(300))
+    starts = [(n, chance.randrange(60), start) for n, start in enumerate(days)]
     history = [(*row, row[2] + timedelta(chance.choice([-1, 0, 2, 5, 30]))) for row in starts]
     table = frame("version_id bigint, owner int, start_date date, end_date date", history)
 

@@ -141,7 +141,7 @@ def test_events_are_held_until_the_logs_show_room(spark, tmp_path):
 
 
 def test_new_logs_alone_release_events_and_a_backlog_is_not_rewritten(spark, tmp_path):
-    messages, logs = (Feed(spark, tmp_path, table) for table in ("queue_messages", "workspace_logs"))
+    messages, logs = (Feed(spark, tmp_path, name) for name in ("queue_messages", "workspace_logs"))
     samples = TelemetryLog(spark, tmp_path / "telemetry", "UTC")
     job = ThrottledDispatch(
         spark,
@@ -163,11 +163,13 @@ def test_new_logs_alone_release_events_and_a_backlog_is_not_rewritten(spark, tmp
     send([500], "11:00")
     assert rows_written(tmp_path / "job") == 501
     logs.add(arrow_table("workspace_logs", [status(2, "2024-10-30 12:00", "r", "Failed")]))
-    assert rows(job.catch_up(messages.stream), "released_at") == [(instant("2024-10-30 12:00"),)] * 501
+    released = rows(job.catch_up(messages.stream), "released_at")
+    assert released == [(instant("2024-10-30 12:00"),)] * 501
     send([501], "13:00")
     assert rows(job.result().where("NOT was_deferred"), "message_id") == [(501,)]
     assert rows_written(tmp_path / "job") == 2 * 502
-    assert {(1, 500), (1, 501), (0, 1)} <= set(rows(samples.read(), "running_count", "active_messages"))
+    sampled = rows(samples.read(), "running_count", "active_messages")
+    assert {(1, 500), (1, 501), (0, 1)} <= set(sampled)
 
 
 def test_a_small_micro_batch_writes_only_its_own_verdict(spark, tmp_path):
@@ -176,7 +178,8 @@ def test_a_small_micro_batch_writes_only_its_own_verdict(spark, tmp_path):
     events = [trace(n, f"2024-10-{25 + n % 3} 10:00", str(n)) for n in range(300)]
     job.catch_up(feed.add(arrow_table("workspace_logs", events)))
     assert rows_written(tmp_path / "job" / "verdicts") == 100
-    job.catch_up(feed.add(arrow_table("workspace_logs", [trigger_run(300, "2024-10-25 11:00", "0")])))
+    late_run = trigger_run(300, "2024-10-25 11:00", "0")
+    job.catch_up(feed.add(arrow_table("workspace_logs", [late_run])))
     assert rows_written(tmp_path / "job" / "verdicts") == 101
     assert rows(job.result(), "passed") == [(False,)] * 99 + [(True,)]
 
@@ -187,7 +190,8 @@ def test_a_bulk_switch_is_paired_by_several_tasks(spark, tmp_path):
 
     types = frame("lookups", [("switch", "tx_type", "40A", "SW", "S", "Switches")])
     legs = arrow_table("fund_tx", [leg(0, -5), *(leg(n, 5) for n in range(2000))])
-    SwitchPairing(spark, tmp_path / "job", types).catch_up(Feed(spark, tmp_path, "fund_tx").add(legs))
+    stream = Feed(spark, tmp_path, "fund_tx").add(legs)
+    SwitchPairing(spark, tmp_path / "job", types).catch_up(stream)
     per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/pairs/*.parquet")]
     assert sum(per_task) == 2000 and max(per_task) < 1200
 
