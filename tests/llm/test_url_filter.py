@@ -3,6 +3,7 @@ import random
 import pytest
 
 from fundwright.llm import queries
+from fundwright.llm.__main__ import main
 from fundwright.llm.expected import statement
 from fundwright.llm.url_filter import RULE_SCHEMA, judge_urls
 from tests.llm.corpus import run_sql
@@ -67,6 +68,8 @@ def test_empty_tables_and_odd_rules():
         judge_urls(pages, frame(RULE_SCHEMA, [("deny", "net", "/")]))
 
 
-def test_the_query_returns_what_its_sql_states(spark, data_folder):
+def test_the_query_returns_what_its_sql_states(spark, data_folder, tmp_path):
     expected = run_sql(data_folder, statement("url_verdicts"))
     assert_same(queries.url_verdicts(spark, data_folder), expected)
+    main(["url_verdicts", "--corpus", data_folder, "--output", str(tmp_path / "verdicts")])
+    assert_same(spark.read.parquet(str(tmp_path / "verdicts")), expected)
