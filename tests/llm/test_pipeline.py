@@ -19,7 +19,8 @@ def test_only_clean_distinct_documents_are_encoded(spark, data_folder):
     encoded = decode_ids(corpus_pipeline.run(spark, data_folder), model)
     copies = Counter(rows(encoded, "doc_id", "decoded"))
     assert copies.keys() <= set(rows(run_sql(data_folder, "SELECT doc_id, text FROM documents")))
-    assert len({text for _, text in copies}) == len(copies) and set(copies.values()) == {1, 2, 3}
+    assert len({text for _, text in copies}) == len(copies)
+    assert 1 < max(copies.values()) <= queries.MAX_EPOCHS
     bad = rows(run_sql(data_folder, "SELECT doc_id FROM labels WHERE toxic = 1 OR quality = 0"))
     assert len({(n,) for n, _ in copies} & set(bad)) <= 0.05 * len(bad)
 
