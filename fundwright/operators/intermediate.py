@@ -43,9 +43,14 @@ def has_small_sources(df: DataFrame) -> bool:
 
 
 def is_file_scan(df: DataFrame) -> bool:
-    """Whether each row of `df` comes straight from one row of one table's files."""
+    """Whether each row of `df` comes straight from one row of a Parquet file."""
     plan = df._jdf.queryExecution().analyzed()
-    return plan.collectLeaves().size() == 1 and plan.metadataOutput().nonEmpty()
+    hidden = plan.metadataOutput()
+    if hidden.isEmpty() or "row_index" not in hidden.head().dataType().catalogString():
+        return False
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def broadcast_if_small(codes: DataFrame) -> DataFrame:

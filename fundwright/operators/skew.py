@@ -28,8 +28,8 @@ def key_sample(df: DataFrame) -> DataFrame:
     """
     if not is_file_scan(df):
         return df.withColumn("_weight", F.lit(1))
-    every = round(1 / SAMPLE_FRACTION)
-    return df.where(f"_metadata.row_index % {every} = 0").withColumn("_weight", F.lit(every))
+    every, place = round(1 / SAMPLE_FRACTION), df.metadataColumn("_metadata").row_index
+    return df.where(place % every == 0).withColumn("_weight", F.lit(every))
 
 
 def piece_count(df: DataFrame) -> int:

@@ -88,8 +88,9 @@ def top_brokers(monthly_tx: DataFrame, assignments: DataFrame, top: int) -> Data
     inflows = monthly_tx.where(IS_INFLOW)
     daily = aggregate(inflows, ["policy_id", "effective_date"], **INFLOW_TOTALS)
     terms = without_overlaps(assignments.where("broker_id IS NOT NULL"), ["policy_id", "broker_id"])
+    samples = {"sample": key_sample(inflows), "history_sample": key_sample(assignments)}
     totals = aggregate(
-        as_of_join(daily, terms, ["policy_id"], "effective_date", sample=key_sample(inflows)),
+        as_of_join(daily, terms, ["policy_id"], "effective_date", **samples),
         ["trunc(effective_date, 'quarter') AS quarter_start", "broker_id"],
         inflows=money_sum("total_inflows"),
         mm_inflows=money_sum("mm_flows"),
