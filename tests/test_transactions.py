@@ -4,6 +4,7 @@ from fundwright.catalog import expected_sql
 from fundwright.operators.loading import Lineage
 from fundwright.plans.transactions.mart import Mart
 from fundwright.plans.transactions.quality import orphan_keys
+from fundwright.plans.transactions.statistics import dominant_ids, inflow_forecast, loading_delays
 from fundwright.plans.transactions.summary import load_summary, merge_late_legs, summary_table
 from fundwright.sources.retries import Retries
 from fundwright.sources.warehouse import Warehouse
@@ -112,3 +113,32 @@ def test_a_stopped_mart_load_doubles_neither_table(spark, tmp_path):
 def test_empty_tables_are_audited_with_zeros(tmp_path):
     audit = rows(orphan_keys(write_warehouse(tmp_path)))
     assert len(audit) == 11 and {row[2:] for row in audit} == {(0, 0, 0, 0)}
+
+
+def test_a_leg_is_late_from_the_day_after_the_close():
+    names = ("price_date", "loaded_at", "gross_amount")
+    records = [
+        ("2024-01-30", "2024-02-05 23:59:59", 100),
+        ("2024-01-30", "2024-02-06", -40),
+        ("2024-01-01", "2024-02-11", None),
+        (None, "2024-03-01", 7),
+    ]
+    table = frame("fund_tx", [dict(zip(names, record)) for record in records])
+    assert rows(loading_delays(table, days_to_close=5)) == [(JANUARY, 3, 18.0, 41, 2, 40)]
+
+
+def test_an_id_is_dominant_from_exactly_its_share_and_null_never():
+    policies = [1] * 20 + [2] * 19 + list(range(100, 261))
+    table = frame("fund_tx", [(policy, None, None if policy > 1 else 9) for policy in policies])
+    dominant = dominant_ids(table, ("policy", "fund"), share=0.1)
+    assert rows(dominant) == [("fund", 9, 20), ("policy", 1, 20)]
+
+
+def test_a_forecast_counts_months_without_money_as_zero():
+    def contribution(priced, gross):
+        return (1, 2, 9, 3, priced, None, None, gross, gross, "10", "C", "LS")
+
+    types = frame("lookups", [("in", "tx_type", "10", "C", "LS", "Contributions")])
+    paid = [("2023-12-31", 999), ("2024-02-01", 4), ("2024-02-29", 6), ("2024-03-31", 20)]
+    table = frame("fund_tx", [contribution(*each) for each in paid])
+    assert rows(inflow_forecast(table, types, MARCH, months=3)) == [(9, 2, 10.0, 10.0, 30.0)]
