@@ -41,23 +41,25 @@ SHINGLES_PER_MATCH = 16
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What counts as similar, and how the work is cut up.
+    """What counts as similar, and how the work is cut up. Only the first two affect results.
 
     Attributes:
         words: The words per shingle.
         percent: Two sets link when `100 * intersection >= percent * union`.
-        max_matches: The most prefix matches that a set may ask for. Results don't depend on it.
-        block_shingles: The shingles on either side of one task. Results don't depend on it.
+        max_matches: The most prefix matches that a set may ask for.
+        block_shingles: The shingles on either side of one task, which bound its memory.
+        block_sets: The sets on either side of one task, which bound its time.
     """
 
     words: int = 5
     percent: int = 75
     max_matches: int = 8
     block_shingles: int = 250_000
+    block_sets: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.words, self.max_matches, self.block_shingles) < 1:
-            raise ValueError("words, max_matches and block_shingles must be positive")
+        if min(self.words, self.max_matches, self.block_shingles, self.block_sets) < 1:
+            raise ValueError("words, max_matches and the sizes of blocks must be positive")
         if not 1 <= self.percent <= 100:
             raise ValueError("percent must be from 1 to 100")
 
@@ -236,18 +238,18 @@ def _probe_families(families: DataFrame, settings: JoinSettings, all_pairs: bool
     sets = families.selectExpr("*", "IF(tied, anchor, id) AS label")
     blocks = sets.where("index_length > 0").selectExpr("*", "false AS is_probe")
     probes = routes.select("id", *family).join(sets.drop(*family), "id")
-    sizes = blocks.selectExpr(*family, "size AS indexed", "0L AS probing").union(
-        routes.selectExpr(*family, "0L", "size")
+    sizes = blocks.selectExpr(*family, "size AS indexed", "NULL AS probing").union(
+        routes.selectExpr(*family, "NULL", "size")
     )
-    cuts = aggregate(
-        sizes,
-        family,
-        blocks=f"ceil(sum(indexed) / {settings.block_shingles})",
-        turns=f"ceil(sum(probing) / {settings.block_shingles})",
-    ).where("turns > 0")
+
+    def parts(side: str) -> str:
+        by_shingles = f"sum({side}) / {settings.block_shingles}"
+        return f"ceil(greatest({by_shingles}, count({side}) / {settings.block_sets}))"
+
+    cuts = aggregate(sizes, family, blocks=parts("indexed"), turns=parts("probing"))
     sides = blocks.unionByName(probes.selectExpr("*", "true AS is_probe"))
     cells = (
-        lookup_join(sides, cuts, family, sample=sizes)
+        lookup_join(sides, cuts.where("turns > 0"), family, sample=sizes)
         .selectExpr("*", "explode(sequence(0, IF(is_probe, blocks, turns) - 1)) AS other")
         .selectExpr(
             "* EXCEPT (blocks, turns, other)",
