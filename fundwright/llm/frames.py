@@ -1,14 +1,25 @@
-"""Size checks for what is broadcast or brought to the driver."""
+"""Small tables, and size checks for what is broadcast or collected."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Rows of a few numbers each: some tens of megabytes in all.
 BROADCAST_ROWS = 2_000_000
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of rows that are at hand. Made through Arrow, it needs no Python workers to read."""
+    records = pa.array(rows, to_arrow_type(StructType.fromDDL(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records))
+
+
 def broadcast_if_few(narrow: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has few. A larger one is shuffled."""
     few = narrow.count() <= (BROADCAST_ROWS if max_rows is None else max_rows)

@@ -20,7 +20,7 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.llm.frames import collect_at_most
+from fundwright.llm.frames import collect_at_most, small_table
 from fundwright.llm.quotas import Pattern, capped_targets, route_tokens
 from fundwright.operators.grouping import aggregate
 
@@ -55,7 +55,8 @@ class Mix:
 
         `sources` and `size` must give the values that were planned with.
         """
-        stretches = documents.sparkSession.createDataFrame(
+        stretches = small_table(
+            documents.sparkSession,
             [(list(pattern), own) for pattern, own in self.stretches.items()],
             f"pattern array<string>, stretches array<struct<{_STRETCH}>>",
         )
@@ -147,7 +148,8 @@ def _keys_at_marks(keyed: DataFrame, marks: list[tuple]) -> dict[tuple[Pattern,
     Keys are cut into ranges, as many as each holds documents. Running sums over the ranges find the
     one with the mark, and running sums within it find the document.
     """
-    plan = keyed.sparkSession.createDataFrame(
+    plan = small_table(
+        keyed.sparkSession,
         [(pattern, own, 2**KEY_BITS // math.isqrt(count)) for pattern, own, count in marks if own],
         "pattern array<string>, marks array<long>, width long",
     )

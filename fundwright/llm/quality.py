@@ -99,7 +99,8 @@ def _class_moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     # Statistics come before the join, so that it shuffles a few numbers and not the texts.
     described = documents.select("doc_id", map_texts("text", describe, "array<double>").alias("x"))
     examples = described.join(labels.where("label IN (0, 1)").select("doc_id", "label"), "doc_id")
-    by_row = examples.select(F.col("label").cast("int"), "x", F.posexplode("x").alias("row", "own"))
+    # For a plain `posexplode`, Spark would add a filter that works out the statistics again.
+    by_row = examples.selectExpr("INT(label) AS label", "x", "posexplode_outer(x) AS (row, own)")
     products = (F.sum(F.col("own") * F.col("x")[column]) for column in range(width))
     moments = np.zeros((2, width, width))
     for label, row, *sums in by_row.groupBy("label", "row").agg(*products).collect():

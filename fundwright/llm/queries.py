@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.llm.collision_search import nearest_by_inner_product
+from fundwright.llm.frames import small_table
 from fundwright.llm.hamming_search import nearest_codes, sign_codes
 from fundwright.llm.jaccard_join import similarity_components
 from fundwright.llm.mixing import Mix, plan_mix, repeating_weights
@@ -102,7 +103,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the sources to their weights, and say how many words of each document are taken."""
     mix, sized = word_mix(read_table(spark, folder, "documents"))
     # One row per source, of which planning the mix has checked the number.
-    totals = spark.createDataFrame(
+    totals = small_table(
+        spark,
         [([source], size, mix.targets[source]) for source, size in mix.sizes.items()],
         "sources array<string>, source_size long, target double",
     )
@@ -154,7 +156,7 @@ def hamming_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL. A page that no rule fits is allowed."""
-    rules = spark.createDataFrame(list(URL_RULES), RULE_SCHEMA)
+    rules = small_table(spark, URL_RULES, RULE_SCHEMA)
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 

@@ -22,7 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fundwright.llm.arrays import as_binaries, as_lists, bounds_of, starts_character, text_bytes
 from fundwright.llm.viterbi import Lattice
-from fundwright.llm.workers import map_texts, ship_library, slices
+from fundwright.llm.workers import map_slices, map_texts
 
 SPACE_MARK = "▁"
 # What a worker remembers: so many stretches, of at most so many characters.
@@ -54,14 +54,10 @@ def decode_ids(
     is read as the unknown piece.
     """
     model = _broadcast_model(encoded, model_file)
-    ship_library(encoded.sparkSession)
-
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pa.concat_arrays([_codec(model.value).decode(part) for part in slices(lists, sizes)])
-
-    return encoded.withColumn(output, F.make_valid_utf8(decode(ids).cast("string")))
+    spelled = map_slices(
+        [ids], pc.list_value_length, lambda lists: _codec(model.value).decode(lists), "binary"
+    )
+    return encoded.withColumn(output, F.make_valid_utf8(spelled.cast("string")))
 
 
 class Codec:

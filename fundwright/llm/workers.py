@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -51,21 +51,31 @@ def map_texts(
     `compute` gets whole texts, about `SLICE_BYTES` at a time, and then their values of `others`.
     Null texts reach it as empty ones.
     """
-    ship_library(SparkSession.active())
+    texts = F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
+    return map_slices([texts, *others], pc.binary_length, compute, returns)
 
-    @F.arrow_udf(returns)
-    def over_texts(*columns: pa.Array) -> pa.Array:
-        texts = columns[0].fill_null("")
-        sizes = pc.binary_length(texts).to_numpy()
-        parts = (slices(column, sizes) for column in (texts, *columns[1:]))
-        return pa.concat_arrays(list(map(compute, *parts)))
 
-    return over_texts((F.col(text) if isinstance(text, str) else text).cast("string"), *others)
+def map_slices(
+    columns: Sequence[Column | str],
+    size_of: Callable[[pa.Array], pa.Array],
+    compute: Callable[..., pa.Array],
+    returns: str,
+) -> Column:
+    """Apply `compute` to runs of rows in which the first column has a size of `SLICE_BYTES`.
 
+    Each run's result is sent on at once, so a worker holds little more than one input batch.
+    """
+    ship_library(SparkSession.active())
+
+    @F.arrow_udf(returns)
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            sizes = size_of(arrays[0]).fill_null(0).to_numpy()
+            run = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(run)) + 1), len(sizes)]
+            for start, end in zip(edges, edges[1:]):
+                yield compute(*(array[start:end] for array in arrays))
+            pa.default_memory_pool().release_unused()
 
-def slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
-    """Cut `values` into runs whose `sizes` add up to about `SLICE_BYTES`."""
-    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(run)) + 1), len(values)]
-    for start, end in zip(edges, edges[1:]):
-        yield values[start:end]
+    return over_slices(*columns)
