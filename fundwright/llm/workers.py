@@ -19,6 +19,8 @@ from fundwright.session import scratch_folder
 
 # Array code needs some tens of bytes of working memory per byte of text.
 SLICE_BYTES = 2**20
+# An executor holds several copies of each batch outside its heap, on the way to a worker.
+BATCH_BYTES = 4 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -63,9 +65,13 @@ def map_slices(
 ) -> Column:
     """Apply `compute` to runs of rows in which the first column has a size of `SLICE_BYTES`.
 
-    Each run's result is sent on at once, so a worker holds little more than one input batch.
+    Each run's result is sent on at once, so a worker holds little more than one input batch. The
+    session's limit on the size of those batches is lowered to `BATCH_BYTES`, and left so.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
