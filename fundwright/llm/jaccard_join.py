@@ -34,6 +34,7 @@ from fundwright.operators.graphs import connected_components
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 
 # Step 1 asks for one match per so many shingles of the least overlap.
 SHINGLES_PER_MATCH = 16
@@ -157,25 +158,43 @@ def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _ordered_sets(documents: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per class that may link: its shared `tokens`, rarest first, and its prefixes.
+def _shared_shingles(documents: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The `id` and `size` of each class that shares enough shingles to link, and these `listed`.
 
-    Shingles that no other set has would come first, and match nothing. They are left out, and the
-    slack, which is how many tokens a partner may lack, is less by their number.
+    Each is listed with the number of `others` that have it, fewest first.
     """
     wanted = members.where("may_link AND doc_id = class_id").select("doc_id", "checksum")
     texts = documents.select("doc_id", "text").join(broadcast_if_few(wanted), "doc_id")
-    sets = materialize(texts.select("doc_id", "checksum", _shingled(settings, "all").alias("s")))
-    postings = sets.where("checksum = s.checksum").selectExpr(
-        "BIGINT(doc_id) AS id", "s.size", "explode(s.tokens) AS token"
+    shingled = texts.select("doc_id", "checksum", _shingled(settings, "all").alias("s"))
+    sets = (
+        materialize(shingled)
+        .where("checksum = s.checksum")
+        .selectExpr("BIGINT(doc_id) AS id", "s.size", "s.tokens")
     )
-    shared = aggregate(postings, ["token"], others="count(*) - 1").where("others > 0")
-    listed = aggregate(
-        lookup_join(postings, shared, ["token"]),
-        ["id", "size"],
-        listed="sort_array(collect_set(struct(others, token)))",
+
+    def postings(of: DataFrame) -> DataFrame:
+        return of.selectExpr("id", "size", "explode(tokens) AS token")
+
+    # One row for each shared shingle, and one for all the unshared shingles of a set.
+    holders = aggregate(postings(sets), ["token"], holder="min(id)", holders="count(*)")
+    tallied = ["IF(holders > 1, token, NULL) AS token", "IF(holders = 1, holder, NULL) AS id"]
+    tallies = materialize(aggregate(holders, tallied, tally="sum(holders)"))
+    shared = tallies.where("token IS NOT NULL").selectExpr("token", "tally - 1 AS others")
+    lonely = tallies.where("id IS NOT NULL").selectExpr("id", "tally AS lonely")
+    hopeful = sets.join(broadcast_if_few(lonely), "id", "left").where(
+        f"100 * (size - coalesce(lonely, 0)) >= {settings.percent} * size"
     )
+    met = lookup_join(postings(hopeful), shared, ["token"], sample=key_sample(postings(sets)))
+    return aggregate(met, ["id", "size"], listed="sort_array(collect_set(struct(others, token)))")
+
 
+def _ordered_sets(documents: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One row per class that may link: its shared `tokens`, rarest first, and its prefixes.
+
+    Shingles that no other set has would come first, and match nothing. They are left out, and the
+    slack, which is how many tokens a partner may lack, is less by their number.
+    """
+    listed = _shared_shingles(documents, members, settings)
     # A set probes only smaller ones, so that it is indexed only for larger ones, which must
     # overlap it more.
     percent, most = settings.percent, settings.max_matches
