@@ -17,7 +17,7 @@ from fundwright.llm.hamming_search import nearest_codes, sign_codes
 from fundwright.llm.jaccard_join import similarity_components
 from fundwright.llm.mixing import Mix, plan_mix, repeating_weights
 from fundwright.llm.quality import QualityModel, fit_quality
-from fundwright.llm.sentence_pieces import decode_ids, encode_texts
+from fundwright.llm.sentence_pieces import encode_and_check
 from fundwright.llm.sharding import write_shards
 from fundwright.llm.span_labels import infer_spans
 from fundwright.llm.token_counts import count_tokens
@@ -136,10 +136,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to its text."""
-    model = vocabulary_file(PIECE_VOCABULARY)
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(documents, model), model).selectExpr(
-        "doc_id", "ids", "BIGINT(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trips"
+    documents = read_table(spark, folder, "documents")
+    return encode_and_check(documents, vocabulary_file(PIECE_VOCABULARY)).selectExpr(
+        "doc_id", "ids", "BIGINT(size(ids)) AS n_tokens", "round_trips"
     )
 
 

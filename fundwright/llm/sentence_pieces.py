@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -39,11 +39,26 @@ def encode_texts(documents: DataFrame, model_file: str, output: str = "ids") ->
     `model_file` is a unigram or BPE model without user-defined or unused pieces.
     """
     model = _broadcast_model(documents, model_file)
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    ids = map_texts(text, lambda texts: _codec(model.value).encode(texts), "array<int>")
+    ids = map_texts(_valid_text(), lambda texts: _codec(model.value).encode(texts), "array<int>")
     return documents.withColumn(output, ids)
 
 
+def encode_and_check(documents: DataFrame, model_file: str) -> DataFrame:
+    """Return each row's `doc_id` and `ids`, and `round_trips`: whether they decode to its text.
+
+    This is `encode_texts` and then `decode_ids` in one pass. Chained, they would encode twice.
+    """
+    model = _broadcast_model(documents, model_file)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _codec(model.value).encode(texts)
+        same = pc.equal(_codec(model.value).decode(ids), texts.cast(pa.binary()))
+        return pa.record_batch({"ids": ids, "round_trips": same}).to_struct_array()
+
+    checked = map_texts(_valid_text(), there_and_back, "ids array<int>, round_trips boolean")
+    return documents.select("doc_id", checked.alias("checked")).select("doc_id", "checked.*")
+
+
 def decode_ids(
     encoded: DataFrame, model_file: str, ids: str = "ids", output: str = "decoded"
 ) -> DataFrame:
@@ -157,6 +172,10 @@ def _pair_slots(text: str) -> np.ndarray:
     return mixed >> (32 - _PAIR_SLOT_BITS)
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def _parse(serialized: bytes) -> ModelProto:
     model = ModelProto.FromString(serialized)
     if (
