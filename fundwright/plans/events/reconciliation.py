@@ -72,7 +72,8 @@ def match_runs(seen: DataFrame, triggers: DataFrame, when: str | None = None) ->
     runs = seen.where("is_run").selectExpr(
         *EVENT_KEY, "log_id AS run_log_id", "logged_at AS run_logged_at", "trigger_time"
     )
-    matched = lookup_join(events, runs, EVENT_KEY, "left", when)
+    sample = key_sample(seen.where("NOT is_run"))
+    matched = lookup_join(events, runs, EVENT_KEY, "left", when, sample)
     return matched.selectExpr("*", "run_log_id IS NOT NULL AS passed")
 
 

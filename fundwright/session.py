@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default encoding, this one has row-group statistics for time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

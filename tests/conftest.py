@@ -23,9 +23,8 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
-            # On inputs this small, compiling and describing plans costs more than running them.
+            # On inputs this small, compiling plans costs more than running them.
             "spark.sql.codegen.cache.maxEntries": "1000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "100",
         },
     )
