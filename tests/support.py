@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -115,16 +116,16 @@ def executed_plans() -> Iterator[list[str]]:
     """Collect the physical plan of everything that the block runs, its writes included."""
     spark, plans = SparkSession.active(), []
 
-    def executions() -> dict[int, str]:
+    def newest_first() -> Iterator:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         listed = spark._jsparkSession.sharedState().statusStore().executionsList()
-        runs = (listed.apply(n) for n in range(listed.size()))
-        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+        return map(listed.apply, reversed(range(listed.size())))
 
-    before = max(executions(), default=-1)
+    before = next((run.executionId() for run in newest_first()), -1)
     with configured({"spark.sql.maxMetadataStringLength": "1000"}):
         yield plans
-    plans += [plan for number, plan in executions().items() if number > before]
+    since = takewhile(lambda run: run.executionId() > before, newest_first())
+    plans += [run.physicalPlanDescription() for run in since]
 
 
 def rows_written(folder: Path) -> int:
