@@ -4,7 +4,10 @@ from datetime import timedelta
 
 import pytest
 
-from fundwright.functions.dates import OPEN_END, OPEN_START
+from fundwright.catalog import expected_sql
+from fundwright.functions.dates import OPEN_END, OPEN_START, month_ends_of
+from fundwright.plans.funds.queries import fund_dimension_load
+from fundwright.plans.switches import queries
 from fundwright.plans.switches.analysis import allocate_unpaired
 from fundwright.plans.switches.fact import (
     FactSettings,
@@ -13,7 +16,7 @@ from fundwright.plans.switches.fact import (
     staging_table,
 )
 from fundwright.plans.switches.restatement import SwitchLedger
-from tests.support import day, entity, frame, rows, stopping_before_commit, write_warehouse
+from tests.support import day, entity, frame, rows, run_sql, stopping_before_commit, write_warehouse
 
 OUTSIDE, OTHER_OUTSIDE, IN_HOUSE, OTHER_IN_HOUSE = FUNDS = (41, 42, 43, 44)
 FEBRUARY, MARCH, APRIL = day("2024-02-29"), day("2024-03-31"), day("2024-04-30")
@@ -136,3 +139,26 @@ def test_a_restatement_stopped_at_every_step_books_its_difference_once(spark, wa
     assert rows(ledger.adjustments.read()) == [
         ("first", MARCH, 1001, None, None, 1, 2, 7, 27, 20, 21, True)
     ]
+
+
+def test_a_restatement_compares_each_close_with_the_fact_as_it_is_now(spark, data_folder, tmp_path):
+    compared = queries.switch_fact_restatement(spark, data_folder)
+    fund_dimension_load(spark, data_folder).write.parquet(str(tmp_path / "funds"))
+
+    def totals(changed_table, months):
+        statement = f"""
+            WITH {changed_table}
+            SELECT last_day(price_date), policy_id, broker_id, investment_specialist_id,
+                   count(*), coalesce(sum(switch_net_amount), 0)
+            FROM ({expected_sql("monthly_switch_fact")}) WHERE {months} GROUP BY ALL"""
+        return rows(run_sql(data_folder, statement))
+
+    closed = []
+    for end in month_ends_of(2024):
+        in_time = f"fund_tx AS (FROM main.fund_tx WHERE loaded_at < DATE '{end}' + 2)"
+        closed += totals(in_time, f"last_day(price_date) = '{end}'")
+    restated = totals(f"fund_attrs AS (FROM '{tmp_path}/funds/*.parquet')", "true")
+    assert closed != restated
+    for side, expected in (("closed", closed), ("restated", restated)):
+        shown = (*compared.columns[:4], f"{side}_rows", f"{side}_net")
+        assert rows(compared.where(f"{side}_rows > 0"), *shown) == expected
