@@ -6,12 +6,10 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +20,19 @@ SLICE_BYTES = 2**20
 # An executor holds several copies of each batch outside its heap, on the way to a worker.
 BATCH_BYTES = 4 * 2**20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
+_ARCHIVE = "fundwright-sources.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors through the shared folder, once per application."""
     context = spark.sparkContext
-    if context in _supplied:
+    if any(file.endswith(f"/{_ARCHIVE}") for file in context.listFiles):
         return
     package, archive = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w") as sources:
         for file in package.rglob("*.py"):
             sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}/fundwright-sources.zip"
+    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
     try:
@@ -42,7 +40,6 @@ def ship_library(spark: SparkSession) -> None:
     finally:
         stream.close()
     context.addPyFile(location)
-    _supplied.add(context)
 
 
 def map_texts(
