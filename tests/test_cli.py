@@ -27,3 +27,16 @@ def test_commands_write_their_output(data_folder, tmp_path, command, exit_status
     folders = ["--warehouse", data_folder, "--output", str(output)]
     assert main([*command.split(), *folders]) == exit_status
     assert list(output.glob(written))
+
+
+def test_landed_files_are_taken_and_reporting_views_published(spark, data_folder, tmp_path):
+    folders = ["--warehouse", data_folder, "--output", str(tmp_path / "out")]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "_empty").touch()
+    landing = ["--files", str(tmp_path / "landing"), "--provider", "p", "--as-of", "2024-10-31"]
+    assert main(["take-landed", *landing, *folders]) == 0
+    assert (tmp_path / "out" / "archive" / "_empty").exists()
+
+    spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path / 'catalog'}'")
+    assert main(["refresh-reporting", "--database", "reports", *folders]) == 0
+    assert not spark.newSession().table("reports.transaction_summary").isEmpty()
