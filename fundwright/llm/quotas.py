@@ -5,7 +5,7 @@ These are sums over sources and patterns, never over documents, so they are solv
 
 from __future__ import annotations
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Mapping
 from fractions import Fraction
 
@@ -41,50 +41,67 @@ def route_tokens(
     any path from the lowest epoch that has one, and the successive shortest paths are found epoch
     by epoch. The flow is the cheapest for every convex cost of repetition.
     """
-    wanted = Counter(quotas)
-    suppliers = {source: Counter() for pattern in sizes for source in pattern}
-    supplied = Counter()
+    network = _Network(quotas)
     for epoch in range(1, max_epochs + 1):
         for pattern, size in sizes.items():
-            while supplied[pattern] < epoch * size and (path := _path(pattern, suppliers, wanted)):
-                undone = [(later, source) for (_, source), (later, _) in zip(path, path[1:])]
-                end = path[-1][1]
-                amount = min(
-                    epoch * size - supplied[pattern],
-                    wanted[end],
-                    *(suppliers[source][giver] for giver, source in undone),
-                )
-                for giver, source in path:
-                    suppliers[source][giver] += amount
-                for giver, source in undone:
-                    suppliers[source][giver] -= amount
-                supplied[pattern] += amount
-                wanted[end] -= amount
+            network.offer(pattern, epoch * size - network.flows[pattern].total())
     return {
-        pattern: +Counter({source: suppliers[source][pattern] for source in pattern})
+        pattern: +Counter({source: network.flows[pattern][source] for source in pattern})
         for pattern in sizes
     }
 
 
-def _path(
-    start: Pattern, suppliers: Mapping[Source, Counter], wanted: Counter
-) -> list[tuple[Pattern, Source]]:
-    """The shortest chain of (pattern, source) from `start` to a source that wants more tokens.
+class _Network:
+    """The `flows` from patterns to sources so far.
 
-    Each later pattern stops supplying the source before it, and supplies its own instead.
+    Paths are searched from source to source, since sources are far fewer than their patterns.
     """
-    frontier, seen_patterns, seen_sources = deque([(start, [])]), {start}, set()
-    while frontier:
-        pattern, before = frontier.popleft()
-        for source in pattern:
-            if source in seen_sources:
-                continue
-            path = [*before, (pattern, source)]
-            if wanted[source] > 0:
+
+    def __init__(self, quotas: Mapping[Source, int]) -> None:
+        self.flows: dict[Pattern, Counter] = defaultdict(Counter)
+        self._wanted = Counter(quotas)
+        # For two sources, the patterns that have supplied the first and could supply the second.
+        self._movable = defaultdict(lambda: defaultdict(list))
+        # Sources that lead to no open quota. No later path enters them, so they never will.
+        self._closed: set[Source] = set()
+
+    def offer(self, pattern: Pattern, tokens: int) -> None:
+        """Route as many of the pattern's `tokens` as open quotas can be reached for."""
+        while tokens and (path := self._path(pattern)):
+            undone = [(later, source) for (_, source), (later, _) in zip(path, path[1:])]
+            end = path[-1][1]
+            amount = min(
+                tokens, self._wanted[end], *(self.flows[giver][source] for giver, source in undone)
+            )
+            for giver, source in path:
+                if not self.flows[giver][source]:
+                    for other in giver:
+                        self._movable[source][other].append(giver)
+                self.flows[giver][source] += amount
+            for giver, source in undone:
+                self.flows[giver][source] -= amount
+            self._wanted[end] -= amount
+            tokens -= amount
+
+    def _path(self, start: Pattern) -> list[tuple[Pattern, Source]]:
+        """The shortest chain of (pattern, source) from `start` to a source that wants more tokens.
+
+        Each later pattern stops supplying the source before it, and supplies its own instead.
+        """
+        paths = {source: [(start, source)] for source in start if source not in self._closed}
+        for source, path in paths.items():
+            if self._wanted[source] > 0:
                 return path
-            seen_sources.add(source)
-            for giver, amount in suppliers[source].items():
-                if amount and giver not in seen_patterns:
-                    seen_patterns.add(giver)
-                    frontier.append((giver, path))
-    return []
+        frontier = deque(paths)
+        while frontier:
+            source = frontier.popleft()
+            for other, givers in self._movable[source].items():
+                while givers and not self.flows[givers[-1]][source]:
+                    givers.pop()
+                if givers and other not in paths and other not in self._closed:
+                    paths[other] = [*paths[source], (givers[-1], other)]
+                    if self._wanted[other] > 0:
+                        return paths[other]
+                    frontier.append(other)
+        self._closed.update(paths)
+        return []

@@ -48,6 +48,37 @@ def test_no_flow_is_larger_or_equally_large_and_cheaper(seed):
     assert merit([flows[pattern][source] for pattern, source in arcs]) == best
 
 
+def overlapping(chance, sources, count):
+    """Sizes of up to `count` patterns, and quotas that need some of them repeated."""
+    patterns = (chance.sample(sources, chance.randint(1, 4)) for _ in range(count))
+    sizes = {tuple(sorted(pattern)): chance.randint(0, 1000) for pattern in patterns}
+    most = 4 * sum(sizes.values()) // len(sources)
+    return sizes, {source: chance.randint(0, most) for source in sources}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_flow_within_each_number_of_epochs_equals_the_least_cut(seed):
+    sizes, quotas = overlapping(random.Random(seed), range(8), 12)
+    flows = route_tokens(sizes, quotas, max_epochs=3)
+    assert sum(flows.values(), Counter()) <= Counter(quotas)
+    cuts = [set(cut) for size in range(9) for cut in itertools.combinations(quotas, size)]
+    for epochs in (1, 2, 3):
+        least = min(
+            sum(map(quotas.get, cut)) + epochs * sum(sizes[p] for p in sizes if set(p) - cut)
+            for cut in cuts
+        )
+        assert sum(min(flows[p].total(), epochs * sizes[p]) for p in sizes) == least
+
+
+def test_tens_of_thousands_of_patterns_fill_their_quotas():
+    sizes, quotas = overlapping(random.Random(1), range(60), 60_000)
+    flows, got = route_tokens(sizes, quotas, max_epochs=3), Counter()
+    for pattern, flow in flows.items():
+        assert flow.total() <= 3 * sizes[pattern]
+        got.update(flow)
+    assert got == Counter(quotas)
+
+
 def test_shared_documents_go_where_they_save_repetition():
     chance = random.Random(1)
     patterns = [["a", "b"], ["b", "a", "a"], ["a"], ["a"], ["a"], ["b"], ["c"]]
