@@ -1,6 +1,6 @@
 """Running a set of queries against all rows: shards of the rows meet blocks of the queries.
 
-Rows and queries are dealt by a hash of their ids, so copies of one vector spread like any others.
+Rows and queries are dealt by a hash of id and vector, so rows that share either spread like others.
 A task holds one shard and one block, and only the best few rows per query leave it.
 """
 
@@ -52,7 +52,7 @@ def search_in_blocks(
 
     Both tables have an integer id and then an array. `search` gets a shard and a block whose arrays
     are equally long. Rows without an id take no part, repeated rows count once, and ties go to the
-    smaller id.
+    smaller id. Rows that share an id but differ are each found, and each get their own ranks.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise ValueError("k and the sizes of shards and blocks must be positive")
@@ -65,39 +65,44 @@ def search_in_blocks(
     blocks = max(math.ceil(queries.count() / block_queries), 1)
     sharded = rows.distinct().selectExpr(
         "*",
-        f"pmod(xxhash64(id), {shards}) AS shard",
+        f"pmod(xxhash64(id, values), {shards}) AS shard",
         f"explode(sequence(0, {blocks - 1})) AS block",
     )
     blocked = queries.distinct().selectExpr(
         "*",
         f"explode(sequence(0, {shards - 1})) AS shard",
-        f"pmod(xxhash64(id), {blocks}) AS block",
+        f"pmod(xxhash64(id, values), {blocks}) AS block",
+        "xxhash64(values) AS query_hash",
     )
     cells = (
-        sharded.withColumn("is_query", F.lit(False))
-        .unionByName(blocked.withColumn("is_query", F.lit(True)))
-        .selectExpr("id", "values", "is_query", f"INT(shard * {blocks} + block) AS cell")
+        sharded.unionByName(blocked, allowMissingColumns=True)
+        .selectExpr("id", "values", "query_hash", f"INT(shard * {blocks} + block) AS cell")
         .withColumn("width", F.size("values"))
         .repartitionById(shards * blocks, "cell")
     )
 
     def search_cell(cell: pa.Table) -> pa.Table:
-        width = cell["width"][0].as_py()
-        shard = _points(cell.filter(pc.invert(cell["is_query"])), width)
-        block = _points(cell.filter(cell["is_query"]), width)
+        width, cell = cell["width"][0].as_py(), cell.sort_by("id")
+        shard = _points(cell.filter(cell["query_hash"].is_null()), width)
+        block = _points(cell.filter(cell["query_hash"].is_valid()), width)
         nothing = Hits(*np.empty((3, 0), np.int64))
         hits = search(shard, block) if len(shard.ids) and len(block.ids) else nothing
-        found = [block.ids[hits.queries], shard.ids[hits.rows], hits.costs.astype(np.float64)]
-        return pa.table(found, ["query_id", "vec_id", "cost"])
+        found = {
+            "query_id": block.ids[hits.queries],
+            "query_hash": cell["query_hash"].drop_null().take(hits.queries),
+            "vec_id": shard.ids[hits.rows],
+            "cost": hits.costs.astype(np.float64),
+        }
+        return pa.table(found)
 
     hits = cells.groupBy("cell", "width").applyInArrow(
-        search_cell, "query_id long, vec_id long, cost double"
+        search_cell, "query_id long, query_hash long, vec_id long, cost double"
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
+    cheapest_first = Window.partitionBy("query_id", "query_hash").orderBy("cost", "vec_id")
+    rank = F.row_number().over(cheapest_first)
     return hits.select("query_id", rank.alias("rank"), "vec_id", "cost").where(F.col("rank") <= k)
 
 
 def _points(table: pa.Table, width: int) -> Points:
-    table = table.sort_by("id")
     values = pc.list_flatten(table["values"]).to_numpy()
     return Points(table["id"].to_numpy(), values.reshape(len(table), width))

@@ -84,7 +84,8 @@ def nearest_by_inner_product(
     `score` is the exact inner product in double precision, and ties go to the smaller `vec_id`. A
     query is compared with vectors of its own length, and never finds its own id. If there are no
     more than `k`, it finds them all. Rows with a null id, and vectors that are null, zero or not
-    finite throughout, take no part. Repeated rows count once.
+    finite throughout, take no part. Repeated rows count once. Rows that share an id but differ are
+    each found, and each get their own ranks.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -203,7 +204,3 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, without overflow or underflow in the squares."""
     peaks = np.abs(vectors).max(axis=1)
     return peaks * np.linalg.norm(vectors / peaks[:, None], axis=1)
-
-
-def _distance(cosine: float) -> float:
-    return math.sqrt(max(2 - 2 * cosine, 0))

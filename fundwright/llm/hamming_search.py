@@ -49,7 +49,8 @@ def nearest_codes(
     Both tables have `vec_id` and `code`, an array of 64-bit words; other columns are ignored. Ties
     go to the smaller `vec_id`. A query is compared with codes of its own length, and gets them all
     if there are no more than `k`. Rows with a null id, and codes that are null, empty or hold a
-    null, take no part. Repeated rows count once.
+    null, take no part. Repeated rows count once. Rows that share an id but differ are each found,
+    and each get their own ranks.
     """
 
     def whole(df: DataFrame) -> DataFrame:

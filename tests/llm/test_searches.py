@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fundwright.llm import queries
-from fundwright.llm.block_search import Points
+from fundwright.llm.block_search import Hits, Points, search_in_blocks
 from fundwright.llm.collision_search import CollisionIndex, Hashing, nearest_by_inner_product
 from fundwright.llm.expected import statement
 from fundwright.llm.hamming_search import MultiIndex, nearest_codes, sign_codes
@@ -54,6 +54,21 @@ def test_ties_odd_vectors_and_short_lists():
     assert rows(nearest_by_inner_product(table, frame(VECTORS), 3)) == []
 
 
+def test_queries_that_share_an_id_are_ranked_apart():
+    table = frame(VECTORS, [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [5.0, 0.0]), (3, [4.0, 2.0])])
+    found = nearest_by_inner_product(table, table.where("vec_id = 1"), 1)
+    assert rows(found) == [(1, 1, 2, 5.0), (1, 1, 3, 2.0)]
+
+
+def test_a_flood_of_one_id_is_spread_over_the_shards():
+    def largest_shard_first(shard, _):
+        return Hits(np.array([0]), np.array([0]), np.array([-len(shard.ids)]))
+
+    table = frame("id bigint, code array<bigint>", [(7, [n]) for n in range(800)])
+    found = search_in_blocks(table, table.where("code[0] = 0"), largest_shard_first, 1, 200, 1)
+    assert -found.first().cost < 300
+
+
 def test_a_flood_of_one_vector_yields_its_smallest_ids():
     vectors = np.random.default_rng(2).standard_normal((900, 16))
     vectors[::3] = 10 * vectors[0]
