@@ -35,7 +35,8 @@ def judge_urls(
     Args:
         rules: `verdict` (`allow` or `block`), `host` and `path`. A rule fits its host and all
             subdomains where the path starts with the rule's; a null path fits all. The longest
-            rule wins, then the longer host, then `block`. Rules without a host are ignored.
+            rule wins, then the longer host, then `block`. Rules without a host are ignored. Another
+            verdict, a `/` in the host or a path that does not start with one is refused.
         default: The verdict where no rule fits; `rule` is then null.
         prefix_bytes: The length of the join key, 1 to 7. It does not affect the result.
     """
@@ -48,9 +49,13 @@ def judge_urls(
         "collect_set(path_length) AS path_lengths",
         f"coalesce(sum(octet_length(hit.rule) + {_BYTES_BESIDE_RULE}), 0) AS bytes",
         "count_if(hit.verdict IS NULL OR hit.verdict NOT IN ('allow', 'block')) AS invalid",
+        # An expression's first slash ends its host. A rule cut elsewhere would fit other hosts.
+        "min(hit.rule) FILTER (WHERE instr(hit.rule || '/', '/') != hit.host_length + 1) AS miscut",
     ).first()
     if shapes.invalid:
         raise ValueError(f"{shapes.invalid} rules have a verdict other than allow or block")
+    if shapes.miscut:
+        raise ValueError(f"The path of rule {shapes.miscut!r} must start at its first slash")
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = pages.select(

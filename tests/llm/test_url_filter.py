@@ -66,6 +66,9 @@ def test_empty_tables_and_odd_rules():
     assert rows(judge_urls(pages, rules), "rule", "verdict") == [("net", "block")]
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, frame(RULE_SCHEMA, [("deny", "net", "/")]))
+    for host, path in ("a.n", "et"), ("a.net/b", "/c"):
+        with pytest.raises(ValueError, match="first slash"):
+            judge_urls(pages, frame(RULE_SCHEMA, [("block", host, path)]))
 
 
 def test_the_query_returns_what_its_sql_states(spark, data_folder, tmp_path):
