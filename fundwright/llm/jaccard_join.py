@@ -39,6 +39,9 @@ from fundwright.operators.skew import key_sample
 # Step 1 asks for one match per so many shingles of the least overlap.
 SHINGLES_PER_MATCH = 16
 
+# Of the texts that share an id, the one with the greatest such value stands for it.
+_PREFERENCE = "struct(octet_length(text), xxhash64(text))"
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -94,7 +97,7 @@ def similarity_components(
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text of fewer
     words than a shingle has one shingle. A null or blank text has none, and no links. Rows that
-    repeat an id are one document, counted in `n_rows`; if their texts differ, a hash picks one.
+    repeat an id are one document, counted in `n_rows`; of differing texts, the longest counts.
     Rows without an id link with nothing and have a null component. Other columns are ignored.
     """
     members = _classes(documents, settings)
@@ -120,7 +123,7 @@ def drop_near_duplicates(
     repeated = components.where("doc_id = component_id AND n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
         copies = documents.join(broadcast_if_few(repeated), "doc_id", "left_semi")
-        first = aggregate(copies, ["doc_id"], row="min_by(struct(*), xxhash64(text))")
+        first = aggregate(copies, ["doc_id"], row=f"max_by(struct(*), {_PREFERENCE})")
         kept = kept.unionByName(first.select("row.*"))
     return kept.select(*(f"`{name}`" for name in documents.columns))
 
@@ -128,12 +131,14 @@ def drop_near_duplicates(
 def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     """Give each `doc_id` its set's `size`, `checksum` and `class_id`, and say if it `may_link`."""
     shingled = documents.select(
-        F.col("doc_id").cast("long"), _shingled(settings, "none").alias("s")
+        F.col("doc_id").cast("long"),
+        F.expr(_PREFERENCE).alias("preference"),
+        _shingled(settings, "none").alias("s"),
     )
     members = aggregate(
         shingled,
         ["doc_id", "IF(doc_id IS NULL, s.checksum, 0) AS apart"],
-        digest="min(struct(s.size, s.checksum, s.second_checksum))",
+        digest="max_by(struct(s.size, s.checksum, s.second_checksum), preference)",
         n_rows="count(*)",
     )
     heads = documents.select("doc_id", F.explode(_shingled(settings, "head").tokens).alias("token"))

@@ -90,6 +90,13 @@ def test_an_id_with_two_texts_is_one_document_and_an_empty_table_has_none():
     assert rows(similarity_components(documents([]))) == []
 
 
+def test_of_texts_that_share_an_id_the_one_that_is_kept_is_the_one_that_is_compared():
+    kept = [(n, f"the longer text number {n}") for n in range(8)]
+    shorter = [(n, text) for n in range(8) for text in (None, f"short {n}")]
+    copies = [(n + 100, text) for n, text in kept]
+    assert_same(drop_near_duplicates(documents(shorter + kept + copies)), documents(kept))
+
+
 def test_the_query_returns_what_its_sql_states(spark, data_folder):
     expected = run_sql(data_folder, statement("jaccard_components"))
     assert_same(queries.jaccard_components(spark, data_folder), expected)
