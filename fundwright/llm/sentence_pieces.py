@@ -7,7 +7,9 @@ words, so each worker remembers the ids of those that it has met.
 
 from __future__ import annotations
 
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -29,6 +31,8 @@ SPACE_MARK = "▁"
 REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 650_000, 32
 
 _PAIR_SLOT_BITS = 22
+# SentencePiece's unigram score of a user-defined piece, for each byte after its first.
+_USER_SCORE_PER_BYTE = 0.1
 _Kind = ModelProto.SentencePiece
 
 
@@ -36,7 +40,8 @@ def encode_texts(documents: DataFrame, model_file: str, output: str = "ids") ->
     """Add or replace column `output`: the ids of the whole `text`, without begin and end marks.
 
     A null or empty text has no ids. Every row is kept, repeated or not, with all its columns.
-    `model_file` is a unigram or BPE model without user-defined or unused pieces.
+    `model_file` is a unigram or BPE model without unused pieces. The ids are the library's, except
+    where two unigram paths are equally likely and its single-precision rounding picks the other.
     """
     model = _broadcast_model(documents, model_file)
     ids = map_texts(_valid_text(), lambda texts: _codec(model.value).encode(texts), "array<int>")
@@ -83,13 +88,20 @@ class Codec:
         self._normalize = SentencePieceProcessor(model_proto=serialized).normalize
         self._adds_space = model.normalizer_spec.add_dummy_prefix
         scores = {entry.piece: entry.score for entry in model.pieces if entry.type == _Kind.NORMAL}
-        self.lattice = Lattice(scores, model.trainer_spec.model_type == TrainerSpec.BPE)
+        user_defined = [entry.piece for entry in model.pieces if entry.type == _Kind.USER_DEFINED]
+        is_bpe, self._frozen = model.trainer_spec.model_type == TrainerSpec.BPE, None
+        if not is_bpe:
+            scores |= {own: _USER_SCORE_PER_BYTE * (len(own.encode()) - 1) for own in user_defined}
+        elif user_defined:
+            longest_first = sorted(user_defined, key=len, reverse=True)
+            self._frozen = re.compile("|".join(map(re.escape, longest_first)))
+        self.lattice = Lattice(scores, is_bpe)
         self._remembered: dict[str, bytes] = {}
 
         self._ids, self._byte_ids, surfaces = {}, {}, []
         for number, entry in enumerate(model.pieces):
             surface = b""
-            if entry.type == _Kind.NORMAL:
+            if entry.type in (_Kind.NORMAL, _Kind.USER_DEFINED):
                 self._ids[entry.piece] = number
                 surface = entry.piece.replace(SPACE_MARK, " ").encode()
             elif entry.type == _Kind.BYTE:
@@ -103,7 +115,7 @@ class Codec:
 
         # A collision in this table only makes a stretch longer.
         self._in_a_piece = np.zeros(2**_PAIR_SLOT_BITS, bool)
-        pairs = {piece[at : at + 2] for piece in scores for at in range(len(piece) - 1)}
+        pairs = {piece[at : at + 2] for piece in self._ids for at in range(len(piece) - 1)}
         self._in_a_piece[_pair_slots("".join(pairs))[::2]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -141,9 +153,18 @@ class Codec:
             data, bounds = np.delete(data, added), bounds - np.searchsorted(added, bounds)
         return as_binaries(data, bounds).cast(pa.binary())
 
+    def _pieces(self, stretch: str) -> Iterator[str]:
+        """Segment a stretch. In BPE, user-defined pieces are cut out first and never merged."""
+        start = 0
+        for frozen in self._frozen.finditer(stretch) if self._frozen else ():
+            yield from self.lattice.segment(stretch[start : frozen.start()])
+            yield frozen[0]
+            start = frozen.end()
+        yield from self.lattice.segment(stretch[start:])
+
     def _packed_ids(self, stretch: str) -> bytes:
         ids = array("i")
-        for piece in self.lattice.segment(stretch):
+        for piece in self._pieces(stretch):
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
@@ -181,11 +202,11 @@ def _parse(serialized: bytes) -> ModelProto:
     if (
         model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
         or model.trainer_spec.treat_whitespace_as_suffix
-        or any(entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for entry in model.pieces)
+        or any(entry.type == _Kind.UNUSED for entry in model.pieces)
     ):
         raise ValueError(
             "Only unigram and BPE models are supported, with spaces before words and without "
-            "user-defined or unused pieces"
+            "unused pieces"
         )
     return model
 

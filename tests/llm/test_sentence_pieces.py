@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from tests.support import frame, rows
 
 MODEL = queries.vocabulary_file(queries.PIECE_VOCABULARY)
 PARTS = [" ", "    ", "\n", "the", "ing", "a", "aa", "==", "-", ".", "7", "é", "漢", "🙂", "▁", "<s>"]
+# Markers of a chat format, made up for the test. Some overlap or begin one another.
+MARKERS = ["<t>", "<t>>", "t><", "▁<t>", "\n", "\n\n", "a.a", "🙂7"]
 
 
 def as_unigram(byte_fallback):
@@ -91,10 +94,27 @@ def test_broken_id_lists_decode_to_something_defined():
     assert [text for _, text in decoded] == ["", "", "the the", "\ufffd", " ⁇ ", " ⁇ "]
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_user_defined_pieces_are_kept_whole_as_by_the_library(is_bpe):
+    model = ModelProto.FromString(Path(MODEL).read_bytes() if is_bpe else as_unigram(True))
+    for marker in MARKERS:
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+    serialized, chance = model.SerializeToString(), random.Random(3)
+    codec, library = Codec(serialized), SentencePieceProcessor(model_proto=serialized)
+    texts = ["".join(chance.choices([*PARTS, *MARKERS, "<", ">"], k=12)) for _ in range(2000)]
+    ids, expected = codec.encode(pa.array(texts)), library.encode(texts)
+    assert set(library.piece_to_id(MARKERS)) <= set(itertools.chain(*expected))
+    for paths in zip(ids.to_pylist(), expected):
+        if paths[0] != paths[1]:
+            own, other = (map(codec.lattice.scores.get, library.id_to_piece(p)) for p in paths)
+            assert not is_bpe and Counter(own) == Counter(other), "Only exact ties may differ"
+    assert codec.decode(ids).cast(pa.string()).to_pylist() == library.decode(expected)
+
+
+def test_a_model_with_unused_pieces_is_refused():
     model = ModelProto.FromString(Path(MODEL).read_bytes())
-    model.pieces[500].type = model.pieces[500].USER_DEFINED
-    with pytest.raises(ValueError, match="user-defined"):
+    model.pieces[500].type = model.pieces[500].UNUSED
+    with pytest.raises(ValueError, match="unused"):
         Codec(model.SerializeToString())
 
 
