@@ -20,10 +20,14 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_struct_array(records))
 
 
-def broadcast_if_few(narrow: DataFrame, max_rows: int | None = None) -> DataFrame:
+def has_few_rows(narrow: DataFrame) -> bool:
+    """Whether a stored table of short rows may be broadcast."""
+    return narrow.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has few. A larger one is shuffled."""
-    few = narrow.count() <= (BROADCAST_ROWS if max_rows is None else max_rows)
-    return F.broadcast(narrow) if few else narrow
+    return F.broadcast(narrow) if has_few_rows(narrow) else narrow
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -15,8 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.llm.arrays import as_lists
+from fundwright.llm.frames import has_few_rows
 from fundwright.llm.text_statistics import STATISTICS, transformed_statistics
 from fundwright.llm.workers import map_texts
+from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import materialize
+from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import key_sample
 
 # A statistic that never varied in training still gets this much variance.
 LEAST_VARIANCE = 1e-4
@@ -73,7 +78,7 @@ def fit_quality(
     """
     if not (0 <= pooling <= 1 and 0 <= ridge <= 1):
         raise ValueError("pooling and ridge must be from 0 to 1")
-    moments = _class_moments(documents, labels)
+    moments = _class_moments(_examples(documents, labels))
     counts = moments[:, 0, 0]
     log_priors = np.log((counts + 1) / (counts.sum() + 2))
     if not counts.all():
@@ -88,20 +93,32 @@ def fit_quality(
     return QualityModel(*map(Gaussian, log_priors, means, np.linalg.cholesky(shrunk)))
 
 
-def _class_moments(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each class, the summed outer products of the vectors `(1, statistics...)`."""
-    width = len(STATISTICS) + 1
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled rows with their `label`, how many `times` it was given, and `x`: 1 and statistics.
+
+    No text is shuffled. Few labels go to the texts, so that unlabelled ones need no statistics.
+    Otherwise the statistics go to the labels.
+    """
 
     def describe(texts: pa.Array) -> pa.Array:
         vectors = np.insert(transformed_statistics(texts), 0, 1, axis=1)
-        return as_lists(vectors.ravel(), np.arange(len(texts) + 1) * width)
+        return as_lists(vectors.ravel(), np.arange(len(texts) + 1) * vectors.shape[1])
 
-    # Statistics come before the join, so that it shuffles a few numbers and not the texts.
-    described = documents.select("doc_id", map_texts("text", describe, "array<double>").alias("x"))
-    examples = described.join(labels.where("label IN (0, 1)").select("doc_id", "label"), "doc_id")
+    usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL")
+    known = materialize(aggregate(usable, ["doc_id", "INT(label) AS label"], times="count(*)"))
+    texts = documents.select("doc_id", "text")
+    vector = map_texts("text", describe, "array<double>").alias("x")
+    if has_few_rows(known):
+        return texts.join(F.broadcast(known), "doc_id").select("label", "times", vector)
+    return lookup_join(texts.select("doc_id", vector), known, ["doc_id"], sample=key_sample(texts))
+
+
+def _class_moments(examples: DataFrame) -> np.ndarray:
+    """For each class, the summed outer products of the vectors `x`."""
+    width = len(STATISTICS) + 1
     # For a plain `posexplode`, Spark would add a filter that works out the statistics again.
-    by_row = examples.selectExpr("INT(label) AS label", "x", "posexplode_outer(x) AS (row, own)")
-    products = (F.sum(F.col("own") * F.col("x")[column]) for column in range(width))
+    by_row = examples.selectExpr("label", "times", "x", "posexplode_outer(x) AS (row, own)")
+    products = (F.expr(f"sum(times * own * x[{column}])") for column in range(width))
     moments = np.zeros((2, width, width))
     for label, row, *sums in by_row.groupBy("label", "row").agg(*products).collect():
         moments[label, row] = sums

@@ -60,6 +60,19 @@ def test_the_fit_equals_the_textbook_formula_and_holds_on_unseen_texts(labelled)
     assert odd[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in odd)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_a_flood_of_one_id_in_both_tables_counts_without_being_paired(
+    labelled, as_if_large, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("fundwright.llm.frames.BROADCAST_ROWS", broadcast_rows)
+    (texts, labels), flood = zip(*labelled[:40]), 20_000
+    table = documents([*enumerate(texts), (40, "unlabelled"), *[(41, "Once again.")] * flood])
+    model = fit_quality(table, frame(LABELS, [*enumerate(labels), *[(41, 1)] * flood]))
+    x = transformed_statistics(pa.array([*texts, "Once again."]))
+    assert model.good.mean == pytest.approx(np.average(x, axis=0, weights=[*labels, flood**2]))
+    assert model.poor.mean == pytest.approx(x[:40:4].mean(axis=0))
+
+
 def test_without_both_classes_every_text_gets_the_smoothed_rate():
     twice = documents([(1, "fine"), (1, "fine"), (2, None)])
     assert scores(fit_quality(twice, frame(LABELS, [(1, 1)])), ["any"]) == pytest.approx([0.75])
