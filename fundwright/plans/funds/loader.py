@@ -99,11 +99,11 @@ class FundLoader:
         If nothing is staged under a new id, that is audited and the id stays free.
         """
         load = _LOAD_PREFIX + request.batch_id
-        if load not in (*self._taken.labels(), *self.staging.partitions()):
+        if not (self._taken.has_label(load) or load in self.staging.partitions()):
             self.audit.append(self._audit_record(request, Status.WARNING, NOTHING_STAGED))
             return Status.WARNING
         batch = self._take(load)
-        if load in self.audit.labels():
+        if self.audit.has_label(load):
             status, message = self.audit.read([load]).select("load_status", "message").first()
         else:
             status, message = self._merge(batch, load, request.atomic)
@@ -127,7 +127,7 @@ class FundLoader:
     def _take(self, load: str) -> DataFrame:
         """The staged rows that were there when this load first began. Others are set aside."""
         batch = self.staging.read().where(f"load = {text_literal(load)}")
-        if load not in self._taken.labels():
+        if not self._taken.has_label(load):
             self._taken.append(batch, load)
             return batch
         taken = self._taken.read([load])

@@ -8,13 +8,17 @@ half a batch. So every write goes to folders of its own and ends by creating one
 
 Readers take only marked folders. A write whose label is already marked is skipped, which is what
 lets a job be restarted. Nothing is renamed or deleted. A table has one writer at a time.
+
+A stream makes markers without end, so later ones go to numbered folders under `_pages`, and
+`_labels` says in which to look for a label. A write then lists a page or two, and a read only goes
+back to the last replacement.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -32,6 +36,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+MARKERS_PER_PAGE = 1000
 
 
 class _Commit(NamedTuple):
@@ -39,10 +44,17 @@ class _Commit(NamedTuple):
     mode: str
     label: str
 
+    @property
+    def number(self) -> int:
+        return int(self.id.partition("-")[0])
+
+
+def _page_folder(page: int) -> str:
+    return f"_pages/{page}" if page else "_commits"
+
 
-def _next_commit(earlier: Sequence[_Commit], mode: str, label: str) -> _Commit:
-    # The random part keeps a retry out of the folders that a failed attempt left behind.
-    return _Commit(f"{len(earlier) + 1:08d}-{uuid.uuid4().hex[:12]}", mode, label)
+def _label_folder(label: str) -> str:
+    return f"_labels/label-{quote(label, safe='')}"
 
 
 class Table:
@@ -88,7 +100,7 @@ class Table:
 
     def replace_partition(self, value: object, df: DataFrame | None) -> None:
         """Make `df`, in its own order, the whole of one partition. `None` drops the partition."""
-        commit = _next_commit(self._commits(), "partitions", "")
+        commit = self._next_commit("partitions", "")
         folder = self._folder(commit, value)
         if df is None:
             self._files.mkdirs(self._path(folder))
@@ -111,15 +123,19 @@ class Table:
         if self._format != "parquet" or not all(map(str.isidentifier, name.split("."))):
             raise ValueError(f"A {self._format} table cannot be published as {name!r}")
         define_view(name, self.read(), self.root, self.partition)
-        self._files.create(self._path(f"{self.root}/_views/{name}"), True).close()
+        self._create(f"_views/{name}", overwrite=True)
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._commits())
+        return any(self._newest_first())
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write under `label` has succeeded."""
+        return any(commit.label == label for commit in self._newest_first(_label_folder(label)))
 
     def labels(self) -> list[str]:
         """The labels of the writes that have succeeded, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+        return [commit.label for commit in self._newest_first() if commit.label][::-1]
 
     def partitions(
         self, labels: Iterable[str] | None = None, with_empty: bool = False
@@ -137,11 +153,10 @@ class Table:
         return sorted(set(written) - set(self._folders(self._live_commits())))
 
     def _write(self, df: DataFrame, mode: str, label: str, values: Iterable[object] = ()) -> None:
-        earlier = self._commits()
-        if label and any(commit.label == label for commit in earlier):
+        if label and self.has_label(label):
             self._refresh_views()
             return
-        commit = _next_commit(earlier, mode, label)
+        commit = self._next_commit(mode, label)
         rows = df.to(self.schema)
         if self.partition is None:
             self._writer(rows).save(self._folder(commit))
@@ -161,27 +176,44 @@ class Table:
         partition = f"{self.partition}={quote(str(value), safe='')}/" if self.partition else ""
         return f"{self.root}/{partition}commit={commit.id}"
 
+    def _next_commit(self, mode: str, label: str) -> _Commit:
+        last = next((commit.number for commit in self._newest_first()), 0)
+        # The random part keeps a retry out of the folders that a failed attempt left behind.
+        return _Commit(f"{last + 1:08d}-{uuid.uuid4().hex[:12]}", mode, label)
+
     def _mark(self, commit: _Commit) -> None:
+        page = commit.number // MARKERS_PER_PAGE
+        if page and commit.label:
+            self._create(f"{_label_folder(commit.label)}/{page}", overwrite=True)
         name = f"{commit.id}.{commit.mode}.{quote(commit.label, safe='')}"
-        self._files.create(self._path(f"{self.root}/_commits/{name}"), False).close()
+        self._create(f"{_page_folder(page)}/{name}", overwrite=False)
         self._refresh_views()
 
+    def _create(self, name: str, overwrite: bool) -> None:
+        self._files.create(self._path(f"{self.root}/{name}"), overwrite).close()
+
     def _refresh_views(self) -> None:
-        for marker in self._matching("_views/*"):
-            define_view(marker.rpartition("/")[2], self.read(), self.root, self.partition)
+        for name in self._names("_views"):
+            define_view(name, self.read(), self.root, self.partition)
 
-    def _commits(self) -> list[_Commit]:
-        names = (path.rpartition("/")[2].split(".", 2) for path in self._matching("_commits/*"))
-        return sorted(_Commit(id_, mode, unquote(label)) for id_, mode, label in names)
+    def _newest_first(self, index: str = "_pages") -> Iterator[_Commit]:
+        """The commits of the first page and those named in `index`, each listed when reached."""
+        for page in sorted((0, *map(int, self._names(index))), reverse=True):
+            for name in sorted(self._names(_page_folder(page)), reverse=True):
+                id_, mode, label = name.split(".", 2)
+                yield _Commit(id_, mode, unquote(label))
 
     def _live_commits(self, labels: Iterable[str] | None = None) -> list[_Commit]:
-        commits = self._commits()
-        restarts = [index for index, commit in enumerate(commits) if commit.mode == "replace"]
-        live = commits[max(restarts, default=0) :]
-        if labels is None:
-            return live
-        wanted = set(labels)
-        return [commit for commit in live if commit.label in wanted]
+        wanted, live = None if labels is None else set(labels), []
+        for commit in self._newest_first():
+            if wanted is None or commit.label in wanted:
+                live.append(commit)
+            if commit.mode == "replace":
+                break
+        return live[::-1]
+
+    def _names(self, folder: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in self._matching(f"{folder}/*")]
 
     def _matching(self, pattern: str) -> list[str]:
         found = self._files.globStatus(self._path(f"{self.root}/{pattern}"))
@@ -200,7 +232,9 @@ class Table:
         live = defaultdict(list)
         for commit in commits:
             for value, folder in written[commit.id]:
-                live[value] = [*live[value], folder] if commit.mode == "append" else [folder]
+                if commit.mode != "append":
+                    live[value].clear()
+                live[value].append(folder)
         return live
 
     def _folders(self, commits: Sequence[_Commit]) -> list[str]:

@@ -32,7 +32,7 @@ class EventRouting(BatchwiseJob):
         return self.outbox.route(first_deliveries(messages, "message_id"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if label in self.outbox.routed.labels():
+        if self.outbox.routed.has_label(label):
             batch.write.format("noop").mode("append").save()
         else:
             self.outbox.routed.append(batch, label)
@@ -104,7 +104,7 @@ class ThrottledDispatch(EventRouting):
     def _release(self, label: str, now: datetime | None = None) -> None:
         held, logs = self._held(), self._read_logs()
         newest = held.selectExpr("max(enqueued_time)").toArrow()[0][0].as_py()
-        if newest is None or label in self.released.labels():
+        if newest is None or self.released.has_label(label):
             return
         if self._telemetry is not None:
             waiting = held.selectExpr("*", "'active' AS message_state")

@@ -80,6 +80,33 @@ def test_upserts_win_over_older_rows_and_are_folded_in(spark, tmp_path):
     assert len(table.unused_folders()) == 4
 
 
+def test_a_long_history_is_remembered_without_being_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundwright.sources.tables.MARKERS_PER_PAGE", 2)
+    table, labels = Table(spark, tmp_path / "facts", SCHEMA), [f"../{n}*" for n in range(9)]
+    for n, label in enumerate(labels[:8]):
+        table.replace(some(("old", n)), label)
+    with stopping_before_commit("facts"):
+        table.append(some(("lost", 0)), labels[8])
+    for label in labels:
+        table.append(some(("new", 8)), label)
+    assert rows(table.read()) == [("new", 8), ("old", 7)] and table.labels() == labels
+
+    names, listed = table._names, []
+    monkeypatch.setattr(table, "_names", lambda folder: listed.append(folder) or names(folder))
+    table.append(some(("newest", 9)), "newest")
+    assert table.read().count() == 3
+    assert {folder for folder in listed if folder.startswith("_pages/")} == {"_pages/4", "_pages/5"}
+
+
+def test_a_label_that_was_indexed_but_never_marked_is_free(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundwright.sources.tables.MARKERS_PER_PAGE", 1)
+    table = Table(spark, tmp_path, SCHEMA)
+    table._create("_labels/label-first/1", overwrite=False)
+    assert not (table.exists() or table.has_label("first"))
+    table.append(some(("a", 1)), "first")
+    assert table.has_label("first") and rows(table.read()) == [("a", 1)]
+
+
 def test_retries_are_limited_and_skip_errors_that_would_recur(spark):
     calls = []
 
