@@ -76,8 +76,17 @@ def lookup_join(
 
 
 def with_one_salt(df: DataFrame, name: str, ways: Column, by: str = BY_PARTITION) -> DataFrame:
-    """Add column `name`: a number below `ways` that depends on the whole row and on `by`."""
-    return df.select("*", F.pmod(F.expr(f"xxhash64(*, {by})"), ways).cast("int").alias(name))
+    """Add column `name`: a number below `ways` that depends on the row and on `by`.
+
+    Columns that hold maps or variants play no part, since Spark cannot hash them.
+    """
+    unhashable = ", ".join(
+        f"`{column.replace('`', '``')}`"
+        for column, kind in df.dtypes
+        if "map<" in kind or "variant" in kind
+    )
+    row = f"* EXCEPT ({unhashable})" if unhashable else "*"
+    return df.select("*", F.pmod(F.expr(f"xxhash64({row}, {by})"), ways).cast("int").alias(name))
 
 
 def with_every_salt(df: DataFrame, name: str, ways: Column) -> DataFrame:
