@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from fundwright.operators.joins import lookup_join
+
 # Rows of a few numbers each: some tens of megabytes in all.
 BROADCAST_ROWS = 2_000_000
 
@@ -25,9 +27,16 @@ def has_few_rows(narrow: DataFrame) -> bool:
     return narrow.count() <= BROADCAST_ROWS
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it has few. A larger one is shuffled."""
-    return F.broadcast(narrow) if has_few_rows(narrow) else narrow
+def join_narrow(
+    rows: DataFrame, narrow: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a stored table of short rows, which is broadcast if it has few.
+
+    A larger one is shuffled, and the rows of a busy or null key are then spread over many tasks.
+    """
+    if has_few_rows(narrow):
+        return rows.join(F.broadcast(narrow), keys, how)
+    return lookup_join(rows, narrow, keys, how)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.llm.arrays import as_lists, bounds_of, ranges, row_sums
-from fundwright.llm.frames import broadcast_if_few
+from fundwright.llm.frames import join_narrow
 from fundwright.llm.prefix_index import LINK_SCHEMA, links_in_cell
 from fundwright.llm.words import Words, scramble, shingle_sets
 from fundwright.llm.workers import map_texts
@@ -118,14 +118,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of the smallest id of each component, and all rows without an id."""
     components = materialize(similarity_components(documents, settings).dropna(subset="doc_id"))
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
     surplus = components.where("doc_id != component_id OR n_rows > 1").select("doc_id")
-    kept = documents.join(broadcast_if_few(surplus), "doc_id", "left_anti")
+    kept = join_narrow(packed, surplus, ["doc_id"], "left_anti")
     repeated = components.where("doc_id = component_id AND n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
-        copies = documents.join(broadcast_if_few(repeated), "doc_id", "left_semi")
-        first = aggregate(copies, ["doc_id"], row=f"max_by(struct(*), {_PREFERENCE})")
-        kept = kept.unionByName(first.select("row.*"))
-    return kept.select(*(f"`{name}`" for name in documents.columns))
+        copies = join_narrow(packed, repeated, ["doc_id"], "left_semi").select("row.*")
+        kept = kept.union(aggregate(copies, ["doc_id"], row=f"max_by(struct(*), {_PREFERENCE})"))
+    return kept.select("row.*")
 
 
 def _classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -169,7 +169,7 @@ def _shared_shingles(documents: DataFrame, members: DataFrame, settings: JoinSet
     Each is listed with the number of `others` that have it, fewest first.
     """
     wanted = members.where("may_link AND doc_id = class_id").select("doc_id", "checksum")
-    texts = documents.select("doc_id", "text").join(broadcast_if_few(wanted), "doc_id")
+    texts = join_narrow(documents.select("doc_id", "text"), wanted, ["doc_id"])
     shingled = texts.select("doc_id", "checksum", _shingled(settings, "all").alias("s"))
     sets = (
         materialize(shingled)
@@ -186,7 +186,7 @@ def _shared_shingles(documents: DataFrame, members: DataFrame, settings: JoinSet
     tallies = materialize(aggregate(holders, tallied, tally="sum(holders)"))
     shared = tallies.where("token IS NOT NULL").selectExpr("token", "tally - 1 AS others")
     lonely = tallies.where("id IS NOT NULL").selectExpr("id", "tally AS lonely")
-    hopeful = sets.join(broadcast_if_few(lonely), "id", "left").where(
+    hopeful = join_narrow(sets, lonely, ["id"], "left").where(
         f"100 * (size - coalesce(lonely, 0)) >= {settings.percent} * size"
     )
     met = lookup_join(postings(hopeful), shared, ["token"], sample=key_sample(postings(sets)))

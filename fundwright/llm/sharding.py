@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundwright.llm.frames import broadcast_if_few
+from fundwright.llm.frames import join_narrow
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 
@@ -66,7 +66,7 @@ def build_directory(documents: DataFrame, max_bytes: int) -> Directory:
         if oversized.isEmpty():
             return Directory(reduce(DataFrame.union, finished), index_bits, max_bytes)
         prefixed = sizes.withColumn("prefix", F.shiftright("hash", HASH_BITS - bottom))
-        pending = prefixed.join(broadcast_if_few(oversized), "prefix", "left_semi")
+        pending = join_narrow(prefixed, oversized, ["prefix"], "left_semi")
         top, bottom = bottom + 1, min(bottom + BITS_PER_PASS, HASH_BITS)
 
 
@@ -86,7 +86,7 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     own = f"filter(buckets, b -> b.prefix = shiftright(hash, {HASH_BITS} - b.depth))[0]"
     name = "'s' || substring(bin(shiftleft(1L, bucket.depth) + bucket.prefix), 2)"
     placed = (
-        slotted.join(broadcast_if_few(materialize(directory.entries())), "slot", "left")
+        join_narrow(slotted, materialize(directory.entries()), ["slot"], "left")
         .withColumn("bucket", F.expr(own))
         .withColumn("shard", F.expr(name))
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.llm.chunk_encoder import chunk_encoder
-from fundwright.llm.frames import broadcast_if_few
+from fundwright.llm.frames import join_narrow
 from fundwright.llm.workers import map_texts
 from fundwright.operators.intermediate import materialize
 
@@ -84,7 +84,7 @@ def count_tokens(
         if failed.isEmpty():
             return reduce(DataFrame.union, parts)
         keyed = long_texts.withColumn("id", F.struct("doc_id"))
-        pending = keyed.join(broadcast_if_few(failed), ["text_hash", "id"], "left_semi")
+        pending = join_narrow(keyed, failed, ["text_hash", "id"], "left_semi")
         overlap_chars *= WIDENING
         chunk_chars = max(chunk_chars, overlap_chars)
 

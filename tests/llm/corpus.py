@@ -4,6 +4,7 @@ import random
 
 import duckdb
 
+from fundwright.operators.intermediate import materialize
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
@@ -28,6 +29,22 @@ def documents(records):
     return frame(DOCUMENTS, [(*[*record, "web"][:3], *range(len(CLASHING))) for record in records])
 
 
+def with_awkward_columns(table):
+    """The table as stored files, with columns that cannot be hashed, or named without quotes."""
+    awkward = table.selectExpr(
+        "*",
+        "map('crawl', 1) AS headers",
+        "parse_json('[1]') AS details",
+        "1 AS `meta.url`",
+        "2 AS `back``tick`",
+        "3 AS _salt",
+        "4 AS _lookup_doc_id",
+        "5 AS _metadata",
+        "struct(6 AS row) AS document",
+    )
+    return materialize(awkward)
+
+
 def run_sql(folder: str, statement: str):
     with duckdb.connect() as connection:
         for name in ("documents", "labels", "embeddings", "pages"):

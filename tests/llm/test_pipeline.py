@@ -10,7 +10,7 @@ import corpus_pipeline
 from fundwright.llm import queries
 from fundwright.llm.sentence_pieces import decode_ids
 from fundwright.operators.intermediate import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql
+from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, with_awkward_columns
 from tests.support import rows
 
 
@@ -40,6 +40,16 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_folder, name,
     assert stage(spark, documents([]), data_folder).collect() == []
 
 
+def test_columns_of_any_name_and_type_pass_through_the_stages(spark, data_folder):
+    table = with_awkward_columns(queries.read_table(spark, data_folder, "documents").limit(40))
+    *filters, (_, encode) = corpus_pipeline.STAGES
+    kept = table
+    for _, stage in filters:
+        kept = materialize(stage(spark, kept, data_folder))
+        assert kept.dtypes == table.dtypes
+    assert encode(spark, kept, data_folder).where("n_tokens > 0").count() == kept.count() > 0
+
+
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold"),
     [(queries.toxicity_scores, "toxic", 3, 1), (queries.quality_scores, "quality", 5, 0)],
