@@ -272,21 +272,26 @@ def _probe_families(families: DataFrame, settings: JoinSettings, all_pairs: bool
 
     cuts = aggregate(sizes, family, blocks=parts("indexed"), turns=parts("probing"))
     sides = blocks.unionByName(probes.selectExpr("*", "true AS is_probe"))
+    # A family's cells go to consecutive tasks. Dealt by hash, several full ones would share a task.
+    tasks = int(families.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = f"INT((pmod(xxhash64(anchor, tied), {tasks}) + block * turns + turn) % {tasks})"
     cells = (
         lookup_join(sides, cuts.where("turns > 0"), family, sample=sizes)
         .selectExpr("*", "explode(sequence(0, IF(is_probe, blocks, turns) - 1)) AS other")
         .selectExpr(
-            "* EXCEPT (blocks, turns, other)",
+            "*",
             "IF(is_probe, other, pmod(xxhash64(id), blocks)) AS block",
             "IF(is_probe, pmod(xxhash64(id), turns), other) AS turn",
         )
+        .selectExpr("* EXCEPT (blocks, turns, other)", f"{task} AS task")
+        .repartitionById(tasks, "task")
     )
 
     def probe(cell: pa.Table) -> pa.Table:
         in_order = cell.sort_by([("size", "ascending"), ("id", "ascending")])
         return links_in_cell(in_order, settings.percent, all_pairs)
 
-    return cells.groupBy(*family, "block", "turn").applyInArrow(probe, LINK_SCHEMA)
+    return cells.groupBy("task", *family, "block", "turn").applyInArrow(probe, LINK_SCHEMA)
 
 
 def _routes(families: DataFrame, settings: JoinSettings) -> DataFrame:
