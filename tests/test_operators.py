@@ -38,6 +38,13 @@ def test_salted_join_equals_the_plain_one(skewed, as_if_large, how):
     assert_same(lookup_join(skewed, lookup, ["owner"], how), plain)
 
 
+def test_facts_with_maps_and_variants_can_be_salted(skewed, as_if_large):
+    facts = skewed.selectExpr("*", "array(map('n', id)) AS `a.b`", "parse_json('7') AS detail")
+    joined = lookup_join(facts, frame("owner int", [(0,), (1,)]), ["owner"])
+    carried = joined.selectExpr("`a.b`[0]['n']", "INT(detail)")
+    assert rows(carried) == rows(skewed.where("owner IN (0, 1)").selectExpr("id", "7"))
+
+
 def test_a_flood_of_copies_is_spread_evenly_over_the_join(spark, as_if_large):
     facts = spark.range(60_000, numPartitions=24).selectExpr("IF(id % 3 = 0, -1, id) AS owner")
     with configured({"spark.sql.shuffle.partitions": "16"}):
