@@ -1,4 +1,8 @@
-"""Strict JSON (RFC 8259) on top of Spark's variant type."""
+"""Strict JSON (RFC 8259) on top of Spark's variant type.
+
+No part of a document is ever taken out as a variant of its own. Spark copies and describes those
+with several stack frames per level, so one deeply nested message could end an executor.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,7 @@ _PARSER_OPTIONS = {
     "maxNestingDepth": MAX_DEPTH + 1,
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SURROGATE = text_literal(r"\\u[dD]")
 
 
 def utf8_text(binary: str) -> str:
@@ -32,22 +37,26 @@ def double_quoted(text: str) -> str:
     return f"replace({text}, '\\'', '\"')"
 
 
-def as_string(value: str) -> str:
-    """A variant's text if it is a JSON string; null for numbers, lists and anything else."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS STRING) END"
+def typed_field(document: str, path: str, schema: str) -> str:
+    """The value at the dotted, case-sensitive `path` of a document, null where it misses `schema`.
+
+    Only JSON strings fit the type `binary`, whereas every value would fit `string`.
+    """
+    return f"try_variant_get({document}, '$[0].{path}', '{schema}')"
 
 
 def string_field(document: str, path: str) -> str:
-    """The string at the dotted, case-sensitive `path` of a variant, or null if there is none."""
-    return as_string(f"variant_get({document}, '$.{path}')")
+    """The string at `path` of a document; null for numbers, lists and anything else."""
+    return f"CAST({typed_field(document, path, 'binary')} AS STRING)"
 
 
 def with_json_object(df: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the variant column `name`: column `text` parsed, or null unless it is one JSON object.
+    """Add the document `name`: column `text` parsed, or null unless it is one JSON object.
 
     Spark's parser stops at the end of the first value and ignores the rest. So the text is parsed
     as the first item of a list whose second item is the text's own hash: the parser reaches that
-    hash in second place only if nothing but white space follows the object.
+    hash in second place only if nothing but white space follows the object. The document is that
+    list, to be read with `typed_field` and `string_field`.
 
     Strings and numbers may be of any length that a variant can hold, and nesting may reach
     `MAX_DEPTH`. If a field is named twice, its last value counts. Spark has only a session-wide
@@ -60,7 +69,7 @@ def with_json_object(df: DataFrame, name: str, text: str) -> DataFrame:
     is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
     is_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
     parsed = evaluate_once(df, "_sealed", sealed)
-    document = f"CASE WHEN {is_whole} AND {is_object} THEN variant_get(_sealed, '$[0]') END"
+    document = f"CASE WHEN {is_whole} AND {is_object} THEN _sealed END"
     return evaluate_once(parsed, name, document).drop("_sealed")
 
 
@@ -70,8 +79,7 @@ def with_string_replaced(text: str, field: str, value: str) -> str:
     All other characters stay as they are. The text is cut into braces, members of that name and
     what lies between, and the last such member at depth 1 is overwritten. There must be one.
     """
-    spellings = (rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in field)
-    member = rf'"{"".join(spellings)}"\s*+:\s*+{_STRING}'
+    member = rf"{_name_pattern(field)}\s*+{_STRING}"
     part = rf'{member}|[{{}}]|(?:[^"{{}}]++|(?!{member}){_STRING})++'
     replacement = text_literal(f"{json.dumps(field)}: {json.dumps(value)}")
     is_target = f"seen.depth = 1 AND part RLIKE {text_literal(f'^{member}')}"
@@ -86,6 +94,30 @@ def with_string_replaced(text: str, field: str, value: str) -> str:
         seen -> overlay({text} PLACING {replacement} FROM seen.start FOR seen.size))"""
 
 
+def field_as_written(document: str, text: str, field: str) -> str:
+    """The JSON text of a top-level `field` of `document`, which was parsed from `text`.
+
+    A missing field gives `null`. A variant rounds extreme numbers and loses unpaired surrogates, so
+    all but ordinary strings are cut out of `text`, from after the last such name at depth 1.
+    """
+    value, name = string_field(document, field), _name_pattern(field)
+    part = rf'{name}|[\[\]{{}},]|(?:[^"\[\]{{}},]++|(?!{name}){_STRING})++'
+    opens = f"seen.depth = 1 AND part RLIKE {text_literal(f'^{name}')}"
+    closes = "seen.depth = 1 AND part IN (',', '}') AND seen.stop < seen.start"
+    cut_out = f"""aggregate(
+        regexp_extract_all({text}, {text_literal(part)}, 0),
+        struct(0 AS depth, 1 AS next, 0 AS start, 0 AS stop),
+        (seen, part) -> struct(
+            seen.depth + INT(part IN ('{{', '[')) - INT(part IN ('}}', ']')) AS depth,
+            seen.next + length(part) AS next,
+            IF({opens}, seen.next + length(part), seen.start) AS start,
+            IF({closes}, seen.next, seen.stop) AS stop),
+        seen -> IF(seen.start = 0, 'null',
+            btrim(substring({text}, seen.start, seen.stop - seen.start), ' \\t\\r\\n')))"""
+    is_ordinary = f"{value} IS NOT NULL AND NOT {text} RLIKE {_SURROGATE}"
+    return f"IF({is_ordinary}, to_json(CAST({value} AS VARIANT)), {cut_out})"
+
+
 def evaluate_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that later filters must read, not work out again.
 
@@ -93,3 +125,9 @@ def evaluate_once(df: DataFrame, name: str, expression: str) -> DataFrame:
     the column. It cannot be pushed below the generator of a one-item list.
     """
     return df.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
+def _name_pattern(field: str) -> str:
+    """A pattern for the quoted name `field` and its colon, with any of its letters escaped."""
+    spellings = (rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in field)
+    return rf'"{"".join(spellings)}"\s*+:'

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fundwright.functions.json_text import (
     double_quoted,
+    field_as_written,
     string_field,
     utf8_text,
     with_json_object,
@@ -105,15 +106,17 @@ def _retagged(rules: RoutingRules) -> dict[str, str]:
 
 def _reshaped(rules: RoutingRules) -> dict[str, str]:
     new_type = text_literal(rules.reshaped_type)
-    copied = ", ".join(f"variant_get(event, '$.{name}') AS {name}" for name in _COPIED_FIELDS)
+    copied = ", ".join(
+        f"""',"{name}":', {field_as_written("event", "text", name)}""" for name in _COPIED_FIELDS
+    )
     envelope = f"""struct(
         {text_literal(rules.reshaped_id)} AS id, {new_type} AS eventType, route AS subject,
-        struct(file_name AS source_file_name) AS data, {copied},
-        {text_literal(rules.topic)} AS topic)"""
+        struct(file_name AS source_file_name) AS data, {text_literal(rules.topic)} AS topic)"""
+    left_open = f"trim(TRAILING '}}' FROM to_json({envelope}))"
     return {
         "event_type": new_type,
         "subject": "route",
         "event_time": string_field("event", "eventTime"),
         "source_file_name": "file_name",
-        "payload": f"to_json({envelope}, map('ignoreNullFields', 'false'))",
+        "payload": f"concat({left_open}, {copied}, '}}')",
     }

@@ -11,18 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fundwright.functions.dates import day_literal
-from fundwright.functions.json_text import as_string, evaluate_once, with_json_object
+from fundwright.functions.json_text import evaluate_once, typed_field, with_json_object
 from fundwright.functions.text import iso_date, trimmed_or_null
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.joins import lookup_join
 from fundwright.operators.loading import validate_required
 
-# The `users` list of a file. Leaves are variants so that a number is not taken for a string.
+# The `users` list of a file. Leaves are binary so that a number is not taken for a string.
 USERS_SCHEMA = """array<struct<
-    userRef: variant,
-    name: struct<given: variant, family: variant>,
-    birthDate: variant,
-    services: array<struct<productCode: variant, startDate: variant, endDate: variant>>>>"""
+    userRef: binary,
+    name: struct<given: binary, family: binary>,
+    birthDate: binary,
+    services: array<struct<productCode: binary, startDate: binary, endDate: binary>>>>"""
 
 REQUIRED = ("user_ref", "family_name", "birth_date")
 
@@ -30,7 +30,7 @@ REQUIRED = ("user_ref", "family_name", "birth_date")
 def with_users(extracts: DataFrame) -> DataFrame:
     """Add each file's `users`; null if the file is not a strict JSON object with such a list."""
     documents = with_json_object(extracts, "document", "file_text")
-    users = f"try_variant_get(document, '$.users', '{USERS_SCHEMA}')"
+    users = typed_field("document", "users", USERS_SCHEMA)
     return evaluate_once(documents, "users", users).drop("document")
 
 
@@ -78,4 +78,4 @@ def service_rows(files: DataFrame, products: DataFrame, as_of: date) -> DataFram
 
 
 def _text(value: str) -> str:
-    return trimmed_or_null(as_string(value))
+    return trimmed_or_null(f"CAST({value} AS STRING)")

@@ -77,6 +77,35 @@ def test_a_retag_changes_nothing_else_whoever_built_the_session():
     assert [n for (n, outcome), text in zip(outcomes, expected) if outcome != text] == []
 
 
+def test_deep_nesting_in_a_field_that_is_read_stops_no_job():
+    # These bodies are made up for the test.
+    levels = MAX_DEPTH - 1
+    opened = file_event("raw/funds/a.csv").rstrip()[:-1]
+    reasons = {"eventType": "unknown_type", "subject": "missing_field", "eventTime": None}
+    nested = ["[" * levels + "]" * levels, '{"a":' * levels + "1" + "}" * levels]
+    bodies = [f'{opened}, "{name}": {deep}}}' for deep in nested for name in reasons] * 10
+    messages = frame("queue_messages", [message(n, body) for n, body in enumerate(bodies)])
+    routed = route_messages(messages, routes({"raw/funds/": "load"}), RULES)
+    outcomes = rows(routed.selectExpr("message_id", "reject_reason", "payload AS written"))
+    assert [reason for _, reason, _ in outcomes] == [*reasons.values()] * 20
+    assert nested[0] in outcomes[2][2] and nested[1] in outcomes[5][2]
+
+
+def test_a_reshaped_event_copies_its_fields_exactly():
+    # These bodies are made up for the test. Only the last top-level member of the name counts.
+    values = ["1e400", "123456" * 7, "1.50", '"\\ud800x"', '"1.0"', "null", "true", "[]"]
+    values += ['{"dataVersion": [1, {"é🙂": "],}"}], "b": -0.0}', '["dataVersion", "\\"", 1E-999]']
+    members = '"dataVersion": 0, "data\\u0056ersion" :\n%s , "in": [{"dataVersion": 3}], '
+    opened = file_event("raw/funds/a.csv").rstrip()[:-1]
+    bodies = [f'{opened}, {members % value}"eventTime": {value}}}' for value in values]
+    messages = frame("queue_messages", [message(n, body) for n, body in enumerate(bodies)])
+    routed = route_messages(messages, routes({"raw/funds/": "load"}), RULES)
+    written = rows(routed.selectExpr("message_id", "payload AS written"))
+    for value, (_, payload) in zip(values, written, strict=True):
+        copied = f',"dataVersion":{value},"metadataVersion":null,"eventTime":{value}}}'
+        assert payload.endswith(copied) and json.loads(payload)["topic"] == "/topic"
+
+
 def test_restarts_and_replays_add_nothing_to_the_outbox_twice(spark, tmp_path):
     good, lost = file_event("raw/funds/a.csv"), file_event("raw/other/a.csv")
     waiting = [message(1, good), message(1, good), message(2, lost)]

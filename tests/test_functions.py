@@ -92,6 +92,16 @@ def parse_strictly(candidate):
     return value if isinstance(value, dict) else None
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_only_json_strings_are_read_as_strings(ansi):
+    values = ['"7"', "7", "7.5", "1e400", "true", "null", '["7"]', "{}"]
+    texts = frame("n int, text string", enumerate(f'{{"name": {value}}}' for value in values))
+    with configured({"spark.sql.ansi.enabled": ansi}):
+        parsed = with_json_object(texts, "document", "text")
+        names = rows(parsed.selectExpr("n", string_field("document", "name")))
+    assert [name for _, name in names] == ["7"] + [None] * 7
+
+
 def test_json_is_as_strict_as_the_standard():
     # These texts are made up, and corrupted on purpose, for the test.
     sound = '{"name": "Zoë \\u00e9\\n", "n": [1, -2.5e3, true, null], "inner": {"name": 7}}'
