@@ -32,6 +32,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def list_values(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of an Arrow column of lists, and their bounds. A null list is an empty one."""
+    whole = lists.combine_chunks()
+    return whole.flatten(), bounds_of(whole.value_lengths().fill_null(0).to_numpy())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array of strings or binaries without nulls, and their bounds."""
     texts = texts.cast(pa.large_binary())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,9 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fundwright.operators.joins import lookup_join
+from fundwright.operators.skew import piece_count
 
 # Rows of a few numbers each: some tens of megabytes in all.
 BROADCAST_ROWS = 2_000_000
+# So many lists of a group's best rows are merged by one task.
+MERGED_LISTS = 64
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -45,3 +48,19 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"There are more than {limit:,} {what}")
     return rows
+
+
+def top_per_group(df: DataFrame, group: str, order: Sequence[str], k: int) -> DataFrame:
+    """The first `k` rows of each `group` in the SQL `order`, with their `rank` from 1.
+
+    A group is dealt into heats whose winners go on, so no task sorts the whole of a large one.
+    """
+    heats = [piece_count(df)]
+    while heats[-1] > 1:
+        heats.append(-(-heats[-1] // MERGED_LISTS))
+    columns = df.columns
+    for count in heats:
+        heat = f"{group}, pmod(xxhash64({', '.join(columns)}), {count})"
+        rank = f"row_number() OVER (PARTITION BY {heat} ORDER BY {', '.join(order)}) AS rank"
+        df = df.selectExpr(*columns, rank).where(f"rank <= {k:d}")
+    return df

@@ -42,6 +42,13 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(location)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library, and leave the session's limit on Arrow batches at `BATCH_BYTES`."""
+    ship_library(spark)
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_texts(
     text: Column | str, compute: Callable[..., pa.Array], returns: str, *others: Column | str
 ) -> Column:
@@ -62,13 +69,9 @@ def map_slices(
 ) -> Column:
     """Apply `compute` to runs of rows in which the first column has a size of `SLICE_BYTES`.
 
-    Each run's result is sent on at once, so a worker holds little more than one input batch. The
-    session's limit on the size of those batches is lowered to `BATCH_BYTES`, and left so.
+    Each run's result is sent on at once, so a worker holds little more than one input batch.
     """
-    spark = SparkSession.active()
-    ship_library(spark)
-    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
