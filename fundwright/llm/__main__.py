@@ -11,6 +11,7 @@ from fundwright.session import build_session
 COMMANDS = (
     queries.toxicity_scores,
     queries.quality_scores,
+    queries.rule_verdicts,
     queries.jaccard_components,
     queries.url_verdicts,
     queries.source_mix,
@@ -19,6 +20,8 @@ COMMANDS = (
     queries.document_shards,
     queries.inner_product_neighbours,
     queries.hamming_neighbours,
+    queries.benchmark_matches,
+    queries.collocations,
 )
 
 

@@ -1,22 +1,27 @@
 """The corpus operators with their production settings. Each takes a session and a folder.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages`, each as `<name>.parquet`.
+The folder holds `documents`, `labels`, `embeddings`, `pages` and `benchmark`, as `<name>.parquet`.
 Vocabulary files are read from the folder that the environment variable `TOKENIZER_DIR` names.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundwright.llm.collision_search import nearest_by_inner_product
+from fundwright.llm.collocations import mine_collocations
 from fundwright.llm.frames import small_table
 from fundwright.llm.hamming_search import nearest_codes, sign_codes
 from fundwright.llm.jaccard_join import similarity_components
+from fundwright.llm.lexical_search import rank_documents
 from fundwright.llm.mixing import Mix, plan_mix, repeating_weights
 from fundwright.llm.quality import QualityModel, fit_quality
+from fundwright.llm.quality_rules import BASE_RULES, fit_cascade
 from fundwright.llm.sentence_pieces import encode_and_check
 from fundwright.llm.sharding import write_shards
 from fundwright.llm.span_labels import infer_spans
@@ -38,6 +43,7 @@ QUALITY_HOLDOUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 SHARD_BYTES = 32 * 2**20
+REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 URL_RULES = (
     ("block", "net", "/"),
     ("allow", "example.net", "/en/"),
@@ -159,6 +165,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document, and keep those that pass all the rules for prose."""
+    documents = read_table(spark, folder, "documents")
+    judged = fit_cascade(documents, reported=REPORTED_MEASURES).judge("text").alias("judged")
+    measured = documents.select("doc_id", judged).select("doc_id", "judged.*")
+    # The rules are plain arithmetic, which works on columns as it does on arrays.
+    base_failed = reduce(or_, (rule(measured) for rule in BASE_RULES.values()))
+    kept = F.col("rejected_by").isNull().alias("kept")
+    return measured.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), kept)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that BM25 ranks highest for each benchmark item."""
+    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return rank_documents(documents, items, k=10)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases of two or three words."""
+    language = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    mined = mine_collocations(read_table(spark, folder, "documents"), language)
+    return mined.withColumnRenamed("group", "lang")
+
+
 def _verdict(holdout: str, threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return [F.col("doc_id"), F.expr(holdout).alias("held_out"), F.col("score"), predicted]

@@ -47,6 +47,6 @@ def with_awkward_columns(table):
 
 def run_sql(folder: str, statement: str):
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "embeddings", "pages"):
+        for name in ("documents", "labels", "embeddings", "pages", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
