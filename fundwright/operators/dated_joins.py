@@ -1,7 +1,8 @@
 """Joins to histories, whose rows hold from `start_date` to `end_date` with both days included.
 
-A plain join compares a fact with every version of its key. So the time of the keys with the longest
-histories is cut into buckets of a few versions each, and the bucket joins as one more key.
+A plain join compares a fact with every version of its key. So the time of a key with a long history
+is cut into buckets of a few versions each, and the bucket joins as one more key. Both sides look up
+how their key is cut in one small table of layouts.
 """
 
 from __future__ import annotations
@@ -10,26 +11,32 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.functions.dates import OPEN_START, covers, day_literal
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import has_small_sources, is_file_scan
 from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import BY_PARTITION, lookup_join, with_every_salt, with_one_salt
-from fundwright.operators.skew import MAX_BUSY_KEYS, key_hash, key_sample
+from fundwright.operators.joins import (
+    BY_PARTITION,
+    helper_prefix,
+    lookup_join,
+    needs_salt,
+    with_every_salt,
+    with_one_salt,
+)
+from fundwright.operators.skew import key_hash, key_sample, sampled_keys
 
 # Histories of so many versions are cut into buckets of about so many.
 LONG_HISTORY, VERSIONS_PER_BUCKET = 256, 16
+# The bound on the broadcast layouts. Histories shorter than the longest so many stay uncut.
+MAX_LAYOUTS = 1_000_000
 # Versions that pile up on the same days cannot be parted by date. So many go to one task.
 VERSIONS_PER_TASK = 100_000
 # When the width of buckets is chosen, an open-ended version counts as this many days long.
 LONGEST_DAYS = 3650
 
-_LOOKUP_NAMES = {"start_date": "_lookup_from", "end_date": "_lookup_to", "_pile": "_lookup_pile"}
-_PILED = ("inner", "left")
-
 
 def as_of_join(
     facts: DataFrame,
@@ -43,34 +50,34 @@ def as_of_join(
 ) -> DataFrame:
     """Attach every row of `history` that covers `day`. Most arguments are as for `lookup_join`.
 
-    Long histories are looked for in `history` if it is read straight from files, and otherwise in
-    `history_sample`, a `key_sample` of the table that its dates come from.
+    Long histories are looked for in `history_sample`, a `key_sample` of the table that the dates
+    come from. Without it they are looked for in `history`, if that is read straight from files.
     """
     histories = [history] if isinstance(history, DataFrame) else list(history)
-    in_force = f"{day} >= _lookup_from AND {day} <= _lookup_to"
-
-    def join(rows: DataFrame, versions: Sequence[DataFrame], when: str) -> DataFrame:
-        renamed = [each.withColumnsRenamed(_LOOKUP_NAMES) for each in versions]
-        return lookup_join(rows, renamed, keys, how, when, sample, spread_by)
-
-    if all(map(has_small_sources, [facts, *histories])):
-        return join(facts, histories, in_force)
-    scans = list(filter(is_file_scan, histories))
-    samples = list(map(key_sample, scans)) if history_sample is None else [history_sample]
-    if not samples:
-        return join(facts, histories, in_force)
-
-    layout = _layout(samples, key_hash(facts, keys))
-    rows = facts.withColumn("_layout", layout).withColumn("_bucket", F.expr(_bucket_of(day)))
-    in_force, is_kept = f"{in_force} AND _bucket = _lookup_bucket", "true"
-    if len(scans) == len(histories) == 1 and how in _PILED and not has_small_sources(scans[0]):
-        rows = with_every_salt(rows, "_pile", F.col("_layout.piles"))
-        histories = [_in_piles(scans[0], keys, layout.piles, how)]
-        in_force += " AND _pile = _lookup_pile"
-        is_kept = "coalesce(_is_version, _pile = 0)"
-    bucketed = [_in_buckets(each, layout, "_lookup_bucket").drop("_layout") for each in histories]
-    joined = join(rows.drop("_layout"), bucketed, in_force).where(is_kept)
-    return joined.drop("_bucket", "_pile", "_is_version")
+    own, salted = helper_prefix(facts, *histories), needs_salt(facts, histories)
+    meet, kept = "true", ["true"]
+
+    is_large = not all(map(has_small_sources, [facts, *histories]))
+    scans = [n for n, each in enumerate(histories) if is_large and is_file_scan(each)]
+    if scans or (is_large and history_sample is not None):
+        sample = key_sample(facts) if sample is None else sample
+        samples = {n: key_sample(histories[n]) for n in scans}
+        piled = [n for n in scans if how in ("inner", "left") and not has_small_sources(samples[n])]
+        if history_sample is not None:
+            samples = dict.fromkeys(range(len(histories)), history_sample)
+        layouts = _Layouts(samples, facts, keys, own, piled)
+        facts = layouts.place_facts(facts, day)
+        histories = [layouts.place_versions(each, n, how) for n, each in enumerate(histories)]
+        meet = f"{own}bucket = {own}bucket{{0}} AND {own}cell = {own}cell{{0}}"
+        kept += map(layouts.is_result, piled)
+
+    dated, conditions = [], []
+    for n, each in enumerate(histories):
+        start, end = f"{own}start{n}", f"{own}end{n}"
+        dated.append(each.withColumnsRenamed({"start_date": start, "end_date": end}))
+        conditions.append(f"{day} >= {start} AND {day} <= {end} AND {meet.format(n)}")
+    joined = lookup_join(facts, dated, keys, how, conditions, sample, spread_by, salted=salted)
+    return _without_helpers(joined.where(" AND ".join(kept)), own)
 
 
 def snapshot_join(
@@ -88,85 +95,143 @@ def snapshot_join(
 
 def common_periods(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair the rows of two histories that share a day, dated by the days that they share."""
-    layout = _layout([key_sample(left), key_sample(right)], key_hash(left, keys))
-    others = _in_buckets(right, layout, "_lookup_bucket").drop("_layout")
+    own, samples = helper_prefix(left, right), dict(enumerate(map(key_sample, (left, right))))
+    layouts = _Layouts(samples, left, keys, own)
+    start, end = f"{own}start", f"{own}end"
+    others = layouts.in_buckets(layouts.attach(right), f"{own}other").drop(layouts.column)
     # Two rows can meet in several buckets. They are paired in that of their first common day.
-    meet = f"""start_date <= _to AND _from <= end_date AND _bucket = _lookup_bucket
-               AND _bucket = {_bucket_of("greatest(start_date, _from)")}"""
+    first, last = f"greatest(start_date, {start})", f"least(end_date, {end})"
     pairs = lookup_join(
-        _in_buckets(left, layout, "_bucket"),
-        others.withColumnsRenamed({"start_date": "_from", "end_date": "_to"}),
+        layouts.in_buckets(layouts.attach(left), f"{own}bucket"),
+        others.withColumnsRenamed({"start_date": start, "end_date": end}),
         keys,
-        when=meet,
-        sample=key_sample(left),
-        lookup_sample=key_sample(right),
-    )
-    return pairs.selectExpr(
-        "* EXCEPT (start_date, end_date, _from, _to, _bucket, _layout)",
-        "greatest(start_date, _from) AS start_date",
-        "least(end_date, _to) AS end_date",
+        when=f"""{first} <= {last} AND {own}bucket = {own}other
+                 AND {own}bucket = {layouts.bucket_of(first)}""",
+        sample=samples[0],
+        lookup_sample=samples[1],
+        salted=needs_salt(left, [right]),
     )
+    shared = pairs.withColumns({"start_date": F.expr(first), "end_date": F.expr(last)})
+    dates_last = shared.selectExpr("* EXCEPT (start_date, end_date)", "start_date", "end_date")
+    return _without_helpers(dates_last, own)
 
 
-def _layout(samples: Sequence[DataFrame], key: str) -> Column:
-    """How a row's key is cut: `buckets` of `width` days from day `first`, each in `piles`.
+class _Layouts:
+    """How each long history is cut: into `buckets` of `width` days from day `first`.
 
-    Buckets are at least as wide as the average version is long, so few versions are repeated.
+    Buckets are at least as wide as the average version is long, so few versions are repeated. The
+    histories numbered in `piled` also deal a crowded bucket's versions into piles. A cell is one
+    pile of each, and a fact visits every cell. Helper columns begin with `own`.
     """
-    dated = (
-        each.where("start_date <= end_date").selectExpr(
-            f"{key} AS key",
-            "_weight",
-            f"unix_date(nullif(start_date, {day_literal(OPEN_START)})) AS start",
-            f"least(datediff(end_date, start_date) + 1, {LONGEST_DAYS}) AS days",
-        )
-        for each in samples
-    )
-    histories = aggregate(
-        reduce(DataFrame.union, dated),
-        ["key"],
-        versions="sum(_weight)",
-        first="coalesce(min(start), 0)",
-        span="coalesce(max(start) - min(start), 0) + 1",
-        days="sum(days) DIV count(*)",
-    )
-    longest = (
-        histories.where(f"versions >= {LONG_HISTORY}")
-        .orderBy(F.desc("versions"), "key")
-        .limit(MAX_BUSY_KEYS)
-        .selectExpr("*", f"greatest(ceil(span / versions * {VERSIONS_PER_BUCKET}), days) AS width")
-        .selectExpr("*", "ceil(span / width) AS buckets")
-        .selectExpr("*", f"ceil(versions / buckets / {VERSIONS_PER_TASK}) AS piles")
-    )
-    layouts = longest.selectExpr(
-        "map_from_entries(collect_list(struct(key, struct(first, width, buckets, piles))))"
-    )
-    whole = F.expr("struct(0 AS first, 1L AS width, 1L AS buckets, 1L AS piles)")
-    return F.coalesce(F.try_element_at(layouts.scalar(), F.expr(key)), whole)
-
-
-def _bucket_of(day: str) -> str:
-    """The bucket of `day` under column `_layout`. The first and the last reach to the open ends."""
-    place = f"(unix_date({day}) - _layout.first) DIV _layout.width"
-    return f"INT(least(greatest({place}, 0), _layout.buckets - 1))"
 
-
-def _in_buckets(history: DataFrame, layout: Column, name: str) -> DataFrame:
-    """Each row that covers any day, once for every bucket that it reaches into."""
-    spanned = f"explode(sequence({_bucket_of('start_date')}, {_bucket_of('end_date')})) AS {name}"
-    valid = history.where("start_date <= end_date")
-    return valid.withColumn("_layout", layout).selectExpr("*", spanned)
-
-
-def _in_piles(history: DataFrame, keys: Sequence[str], piles: Column, how: str) -> DataFrame:
-    """Deal each key's versions into `_pile`s, all of which each of its facts then visits.
-
-    A left join must keep a fact once if it finds no version in any pile. So pile 0 also gets
-    markers for the days that are covered at all, and a fact that meets nothing there is uncovered.
-    """
-    dealt = with_one_salt(history, "_pile", piles).withColumn("_is_version", F.lit(True))
-    if how != "left":
-        return dealt
-    covered = without_overlaps(history.where(piles > 1), keys)
-    markers = covered.selectExpr("*", "0 AS _pile", "false AS _is_version")
-    return dealt.unionByName(markers, allowMissingColumns=True)
+    def __init__(
+        self,
+        samples: dict[int, DataFrame],
+        facts: DataFrame,
+        keys: Sequence[str],
+        own: str,
+        piled: Sequence[int] = (),
+    ) -> None:
+        self.column = f"{own}layout"
+        self._keys, self._hash, self._own, self._piled = keys, key_hash(facts, keys), own, piled
+        dated = (
+            sample.where("start_date <= end_date").selectExpr(
+                f"explode({sampled_keys(sample, self._hash)}) AS key",
+                f"{n} AS history",
+                "_weight",
+                f"unix_date(nullif(start_date, {day_literal(OPEN_START)})) AS start",
+                f"least(datediff(end_date, start_date) + 1, {LONGEST_DAYS}) AS days",
+            )
+            for n, sample in samples.items()
+        )
+        histories = aggregate(
+            reduce(DataFrame.union, dated),
+            ["key"],
+            versions="sum(_weight)",
+            first="coalesce(min(start), 0)",
+            span="coalesce(max(start) - min(start), 0) + 1",
+            days="sum(days) DIV count(*)",
+            **{f"versions{n}": f"sum(IF(history = {n}, _weight, 0))" for n in samples},
+        )
+        width = f"greatest(ceil(span / versions * {VERSIONS_PER_BUCKET}), days)"
+        piles = (f"versions{n} DIV (buckets * {VERSIONS_PER_TASK}) + 1 piles{n}" for n in samples)
+        self._table = (
+            histories.where(f"versions >= {LONG_HISTORY}")
+            .orderBy(F.desc("versions"), "key")
+            .limit(MAX_LAYOUTS)
+            .selectExpr("*", f"{width} AS width", f"ceil(span / {width}) AS buckets")
+            .selectExpr("key", f"struct(first, width, buckets, {', '.join(piles)})")
+            .toDF(f"{own}key", self.column)
+        )
+        ones = "".join(f", 1L AS piles{n}" for n in samples)
+        self._uncut = f"struct(0 AS first, 1L AS width, 1L AS buckets{ones})"
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add `column`, the layout of each row's key."""
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in self._keys)
+        same_key = F.expr(f"IF({has_key}, {self._hash}, NULL) = {self._own}key")
+        joined = rows.join(F.broadcast(self._table), same_key, "left").drop(f"{self._own}key")
+        return joined.withColumn(self.column, F.expr(f"coalesce({self.column}, {self._uncut})"))
+
+    def bucket_of(self, day: str) -> str:
+        """The bucket of `day`. The first and the last reach to the open ends."""
+        place = f"(unix_date({day}) - {self.column}.first) DIV {self.column}.width"
+        return f"INT(least(greatest({place}, 0), {self.column}.buckets - 1))"
+
+    def in_buckets(self, versions: DataFrame, name: str) -> DataFrame:
+        """Each row that covers any day, once for every bucket that it reaches into."""
+        reach = f"sequence({self.bucket_of('start_date')}, {self.bucket_of('end_date')})"
+        return versions.where("start_date <= end_date").selectExpr("*", f"explode({reach}) {name}")
+
+    def place_facts(self, facts: DataFrame, day: str) -> DataFrame:
+        """Each fact with its `bucket`, once for every `cell`."""
+        rows = self.attach(facts).withColumn(f"{self._own}bucket", F.expr(self.bucket_of(day)))
+        rows = with_every_salt(rows, f"{self._own}cell", F.expr(self._cells(self._piled)))
+        piles = (
+            f"{self._own}cell DIV {self._stride(n)} % {self._cells([n])} AS {self._own}visits{n}"
+            for n in self._piled
+        )
+        return rows.selectExpr(f"* EXCEPT ({self.column})", *piles)
+
+    def place_versions(self, history: DataFrame, n: int, how: str) -> DataFrame:
+        """Each version of history `n`, once for every `bucket<n>` and `cell<n>` that it is in."""
+        rows, pile, cell = self.attach(history), f"{self._own}pile", f"{self._own}cell{n}"
+        if n in self._piled:
+            rows = self._in_piles(rows, n, how)
+        others = F.expr(self._cells([other for other in self._piled if other != n]))
+        rows = with_every_salt(self.in_buckets(rows, f"{self._own}bucket{n}"), cell, others)
+        if n in self._piled:
+            # A cell's number has one digit per piled history. This one's pile is put in its place.
+            stride = self._stride(n)
+            place = f"({cell} DIV {stride} * {self._cells([n])} + {pile}) * {stride}"
+            rows = rows.withColumn(cell, F.expr(f"INT({place} + {cell} % {stride})"))
+        return rows.drop(self.column, pile)
+
+    def is_result(self, n: int) -> str:
+        """Whether a joined row holds a version of history `n`, or an uncovered fact's one miss."""
+        return f"coalesce({self._own}is_version{n}, {self._own}visits{n} = 0)"
+
+    def _in_piles(self, rows: DataFrame, n: int, how: str) -> DataFrame:
+        """Give each version a `pile`.
+
+        A left join must keep a fact once if it finds no version in any pile. So pile 0 also gets
+        markers for the days that are covered at all, and a fact that meets nothing there is not.
+        """
+        piles, is_version = F.expr(self._cells([n])), f"{self._own}is_version{n}"
+        dealt = with_one_salt(rows, f"{self._own}pile", piles).withColumn(is_version, F.lit(True))
+        if how != "left":
+            return dealt
+        crowded = rows.where(piles > 1).select(*self._keys, self.column, "start_date", "end_date")
+        covered = without_overlaps(crowded, [*self._keys, self.column])
+        markers = covered.selectExpr("*", f"0 AS {self._own}pile", f"false AS {is_version}")
+        return dealt.unionByName(markers, allowMissingColumns=True)
+
+    def _cells(self, histories: Sequence[int]) -> str:
+        return f"({' * '.join(['1', *(f'{self.column}.piles{n}' for n in histories)])})"
+
+    def _stride(self, n: int) -> str:
+        return self._cells([other for other in self._piled if other < n])
+
+
+def _without_helpers(rows: DataFrame, own: str) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith(own)))

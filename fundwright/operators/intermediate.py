@@ -39,7 +39,13 @@ def has_small_sources(df: DataFrame) -> bool:
 
     It runs no job, and may only choose between lazy plans that give the same rows.
     """
-    return _largest_source(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return largest_source(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def largest_source(df: DataFrame) -> int:
+    """The bytes of the largest table that `df` reads. PySpark has no public call for this."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
 def is_file_scan(df: DataFrame) -> bool:
@@ -55,7 +61,7 @@ def is_file_scan(df: DataFrame) -> bool:
 
 def broadcast_if_small(codes: DataFrame) -> DataFrame:
     """Mark a code or settings table for broadcast. One that has outgrown that is left to Spark."""
-    return F.broadcast(codes) if _largest_source(codes) <= CODE_TABLE_BYTES else codes
+    return F.broadcast(codes) if largest_source(codes) <= CODE_TABLE_BYTES else codes
 
 
 @contextmanager
@@ -75,9 +81,3 @@ def _store(df: DataFrame, *partition: str) -> str:
     with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         df.write.mode("append").partitionBy(*partition).parquet(folder)
     return folder
-
-
-def _largest_source(df: DataFrame) -> int:
-    """The bytes of the largest table that `df` reads. PySpark has no public call for this."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.operators.intermediate import has_small_sources
+from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import has_small_sources, is_file_scan
 from fundwright.operators.skew import key_hash, key_sample, piece_count, pieces_of_key
 
 # Equal facts are told apart by the partition they are in. A task that is run again after a loss
@@ -26,53 +27,64 @@ def lookup_join(
     lookup: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     how: str = "inner",
-    when: str | None = None,
+    when: str | Sequence[str] | None = None,
     sample: DataFrame | None = None,
     spread_by: str = BY_PARTITION,
     lookup_sample: DataFrame | None = None,
+    salted: bool | None = None,
 ) -> DataFrame:
     """Join on equal `keys`, which both sides name alike, and on the SQL condition `when`.
 
+    All other columns come through as in a plain join, whatever their names.
+
     Args:
-        lookup: One lookup, or several that then share one shuffle of the facts. Columns named
-            `_lookup_...` serve `when` only and are left out of the result.
+        lookup: One lookup, or several that then share one shuffle of the facts. They can have a
+            `when` each.
         how: `inner`, `left`, `left_semi` or `left_anti`.
         sample: A `key_sample` of the table that the keys come from. Give it if `facts` is itself a
             join, which would else be run twice.
         spread_by: What tells equal facts apart. Spark pushes no later filter past the default, so
             name a column here if that matters.
-        lookup_sample: A `key_sample` of the one lookup of an inner join, if a key can be busy in it
-            too. Such a key is then split on both sides.
+        lookup_sample: A `key_sample` of the one lookup of an inner or left join, if a key can be
+            busy in it too. Such a key is then split on both sides.
+        salted: Whether to look for busy keys, if the caller has already asked `needs_salt`.
     """
     if not keys:
         raise ValueError("A join needs at least one key")
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
-    if lookup_sample is not None and (how != "inner" or len(lookups) > 1):
-        raise ValueError("Only the one lookup of an inner join can be split")
-
-    if not (all(map(has_small_sources, lookups)) or has_small_sources(facts)):
-        key, salts = key_hash(facts, keys), ["_salt"]
-        ways = pieces_of_key(key_sample(facts) if sample is None else sample, key)
-        if lookup_sample is not None:
-            ways, across = _grid(ways, pieces_of_key(lookup_sample, key))
-            lookups = [with_one_salt(lookups[0], "_other_salt", across)]
-            facts = with_every_salt(facts, "_other_salt", across)
-            salts.append("_other_salt")
-        lookups = [with_every_salt(each, "_salt", ways) for each in lookups]
-        # Null keys match nothing, so they can be spread without repeating any lookup row.
-        unmatched = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
-        spread = F.when(unmatched, piece_count(facts)).otherwise(ways)
-        facts, keys = with_one_salt(facts, "_salt", spread, spread_by), [*keys, *salts]
-
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-    condition = F.expr(f"{equal_keys} AND ({when})" if when else equal_keys)
-    for each in lookups:
-        joined = facts.join(each.withColumnsRenamed(renamed), condition, how)
-        facts = joined.drop(*(name for name in joined.columns if name.startswith("_lookup_")))
-    return facts.drop("_salt", "_other_salt")
+    if lookup_sample is not None and (how not in ("inner", "left") or len(lookups) > 1):
+        raise ValueError("Only the one lookup of an inner or left join can be split")
+    conditions = when if isinstance(when, list | tuple) else [when or "true"] * len(lookups)
+    if not (needs_salt(facts, lookups) if salted is None else salted):
+        return _join(facts, lookups, keys, how, conditions)
+
+    ways = pieces_of_key(key_sample(facts) if sample is None else sample, key_hash(facts, keys))
+    if lookup_sample is not None:
+        sides = grid(ways, pieces_of_key(lookup_sample, key_hash(facts, keys)))
+        return _join_in_grid(facts, *lookups, keys, how, *conditions, *sides, spread_by)
+    salt = f"{helper_prefix(facts, *lookups)}salt"
+    repeated = [with_every_salt(each, salt, ways) for each in lookups]
+    spread = with_one_salt(facts, salt, _unless_null(keys, ways, piece_count(facts)), spread_by)
+    return _join(spread, repeated, [*keys, salt], how, conditions).drop(salt)
+
+
+def needs_salt(facts: DataFrame, lookups: Sequence[DataFrame]) -> bool:
+    """Whether both sides of a join may be too large to broadcast."""
+    return not (all(map(has_small_sources, lookups)) or has_small_sources(facts))
+
+
+def helper_prefix(*tables: DataFrame) -> str:
+    """A start for the names of helper columns that no column of these tables has."""
+    names = (name for table in tables for name in table.columns)
+    return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in names))
+
+
+def with_row_index(df: DataFrame) -> DataFrame:
+    """Add a `row_index` to spread by: the place in the file, or 0, which leaves a row's values."""
+    place = df.metadataColumn("_metadata").row_index if is_file_scan(df) else F.lit(0)
+    return df.withColumn("row_index", place)
 
 
 def with_one_salt(df: DataFrame, name: str, ways: Column, by: str = BY_PARTITION) -> DataFrame:
@@ -96,7 +108,65 @@ def with_every_salt(df: DataFrame, name: str, ways: Column) -> DataFrame:
     )
 
 
-def _grid(left: Column, right: Column) -> tuple[Column, Column]:
+def grid(left: Column, right: Column) -> tuple[Column, Column]:
     """The sides of the grid that repeats fewest rows, with as many cells as either has pieces."""
     cells = F.greatest(left, right)
     return F.ceil(F.sqrt(cells * left / right)), F.ceil(F.sqrt(cells * right / left))
+
+
+def _join(
+    facts: DataFrame,
+    lookups: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str,
+    conditions: Sequence[str],
+) -> DataFrame:
+    own = helper_prefix(facts, *lookups)
+    renamed = {key: own + key for key in keys}
+    equal_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+    for lookup, when in zip(lookups, conditions, strict=True):
+        condition = F.expr(f"{equal_keys} AND ({when})")
+        facts = facts.join(lookup.withColumnsRenamed(renamed), condition, how)
+        facts = facts.drop(*renamed.values())
+    return facts
+
+
+def _join_in_grid(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    when: str,
+    ways: Column,
+    lanes: Column,
+    spread_by: str,
+) -> DataFrame:
+    """Deal a key's facts into `ways` salts and its lookup rows into `lanes`, and join each two."""
+    own, lanes = helper_prefix(facts, lookup), _unless_null(keys, lanes, 1)
+    salt, lane, found, origin = (own + name for name in ("salt", "lane", "found", "origin"))
+
+    def join(some: DataFrame, others: DataFrame, kind: str) -> DataFrame:
+        spread = with_one_salt(some, salt, _unless_null(keys, ways, piece_count(some)), spread_by)
+        dealt = with_every_salt(with_one_salt(others, lane, lanes), salt, ways)
+        visits = with_every_salt(spread, lane, lanes)
+        return _join(visits, [dealt], [*keys, salt, lane], kind, [when])
+
+    if how == "inner":
+        return join(facts, lookup, how).drop(salt, lane)
+    joined = join(facts, lookup.withColumn(found, F.lit(True)), how)
+    settled = joined.where(F.col(found) | (lanes == 1)).drop(salt, lane, found)
+
+    # A fact of a split key is unmatched only if it misses in every lane. Equal facts fare alike.
+    split = facts.where(lanes > 1).withColumn(origin, F.spark_partition_id())
+    misses = join(split, lookup.where(lanes > 1), "left_anti")
+    per_lane = misses.selectExpr(f"struct(* EXCEPT ({lane})) AS fact", lane)
+    per_lane = per_lane.groupBy("fact", lane).count()
+    tallies = aggregate(per_lane, ["fact"], **{lane: "count(*)", found: "max(count)"})
+    everywhere = tallies.select("fact.*", lane, found).where(F.col(lane) == lanes)
+    unmatched = with_every_salt(everywhere, found, F.col(found)).drop(salt, lane, found, origin)
+    return settled.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _unless_null(keys: Sequence[str], ways: Column, otherwise: int) -> Column:
+    """Null keys match nothing, so they can be spread at will without repeating any row."""
+    return F.when(F.expr(" OR ".join(f"{key} IS NULL" for key in keys)), otherwise).otherwise(ways)

@@ -20,16 +20,29 @@ MAX_BUSY_KEYS = 100
 PIECES_PER_PARTITION = 4
 
 
-def key_sample(df: DataFrame) -> DataFrame:
+def key_sample(df: DataFrame, shared_by: Sequence[str] = ()) -> DataFrame:
     """Enough rows of `df` to tell its busy keys, with the `_weight` of rows that each stands for.
 
     Both sides of a join must see the same sample, however often it is taken. So rows are chosen by
-    their place in their file, and a result that has no such places is taken whole.
+    a hash of their file and their place in it, from which no pattern of rows can hide. A result
+    that has no such places is taken whole.
+
+    Args:
+        shared_by: Several single-column keys to count in one pass, for joins on any of them.
     """
-    if not is_file_scan(df):
-        return df.withColumn("_weight", F.lit(1))
-    every, place = round(1 / SAMPLE_FRACTION), df.metadataColumn("_metadata").row_index
-    return df.where(place % every == 0).withColumn("_weight", F.lit(every))
+    every = round(1 / SAMPLE_FRACTION) if is_file_scan(df) else None
+    if every:
+        file = df.metadataColumn("_metadata")
+        df = df.where(F.xxhash64(file.file_name, file.file_size, file.row_index) % every == 0)
+    sample = df.withColumn("_weight", F.lit(every or 1))
+    if shared_by:
+        return sample.withColumn("_keys", F.array(*(F.xxhash64(F.expr(key)) for key in shared_by)))
+    return sample.drop("_keys")
+
+
+def sampled_keys(sample: DataFrame, key: str) -> str:
+    """The hashes that a `key_sample` is counted by: those that it is shared by, or else `key`."""
+    return "_keys" if "_keys" in sample.columns else f"array({key})"
 
 
 def piece_count(df: DataFrame) -> int:
@@ -45,11 +58,15 @@ def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
 
 def pieces_of_key(sample: DataFrame, key: str) -> Column:
     """How many even pieces of the sampled table the rows with this row's `key_hash` fill."""
-    counts = sample.selectExpr(f"{key} AS key").rollup("key").count()
+    keys, weight = sampled_keys(sample, key), "_weight" if "_weight" in sample.columns else "1"
+    hashes = sample.selectExpr(f"posexplode({keys}) AS (place, key)", f"{weight} AS weight")
+    counts = hashes.rollup("key").agg(
+        F.expr("sum(weight) AS count"), F.expr("sum(IF(place = 0, weight, 0)) AS rows")
+    )
     busiest = counts.orderBy(F.desc("count"), "key").limit(MAX_BUSY_KEYS + 1)
     listed = busiest.selectExpr(
         "map_from_entries(collect_list(IF(key IS NULL, NULL, struct(key, count)))) AS counts",
-        f"greatest(max(count) / {piece_count(sample)}, 1) AS piece",
+        f"greatest(max(rows) / {piece_count(sample)}, 1) AS piece",
     )
     pieces = "transform_values(map_filter(counts, (k, n) -> n > piece), (k, n) -> ceil(n / piece))"
     busy = listed.selectExpr(pieces).scalar()

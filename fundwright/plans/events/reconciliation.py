@@ -64,7 +64,8 @@ def expected_to_trigger(events: DataFrame, triggers: DataFrame) -> DataFrame:
 def match_runs(seen: DataFrame, triggers: DataFrame, when: str | None = None) -> DataFrame:
     """Pair each expected event in readable `sightings` with each of its runs; `passed` if any.
 
-    `when` can restrict the pairs by the event's `logged_at` and the run's `run_logged_at`.
+    `when` can restrict the pairs by the event's `logged_at` and the run's `run_logged_at`. An event
+    with a flood of traces, of runs or of both is spread over several tasks.
     """
     events = expected_to_trigger(seen.where("NOT is_run"), triggers).selectExpr(
         *EVENT_KEY, "log_id AS event_log_id", "logged_at", "event_type"
@@ -72,8 +73,8 @@ def match_runs(seen: DataFrame, triggers: DataFrame, when: str | None = None) ->
     runs = seen.where("is_run").selectExpr(
         *EVENT_KEY, "log_id AS run_log_id", "logged_at AS run_logged_at", "trigger_time"
     )
-    sample = key_sample(seen.where("NOT is_run"))
-    matched = lookup_join(events, runs, EVENT_KEY, "left", when, sample)
+    samples = {"sample": key_sample(seen.where("NOT is_run")), "lookup_sample": key_sample(runs)}
+    matched = lookup_join(events, runs, EVENT_KEY, "left", when, **samples)
     return matched.selectExpr("*", "run_log_id IS NOT NULL AS passed")
 
 

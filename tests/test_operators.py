@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.operators import dated_joins
@@ -17,7 +18,9 @@ from fundwright.operators.loading import validate_required
 from fundwright.operators.repair import make_contiguous
 from fundwright.operators.sequences import with_previous, with_rank, with_running
 from fundwright.operators.skew import key_sample
-from tests.support import assert_same, configured, day, frame, rows
+from tests.support import AS_IF_LARGE, assert_same, configured, day, frame, rows
+
+SKEWED = "id bigint, owner int, step int, amount bigint"
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +31,7 @@ def skewed():
         (n, chance.choice(keys), chance.choice([None, *range(40)]), chance.choice(values))
         for n in range(3000)
     ]
-    return frame("id bigint, owner int, step int, amount bigint", records)
+    return frame(SKEWED, records)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -90,6 +93,79 @@ def test_a_key_that_is_busy_in_the_lookup_is_spread_too(spark, as_if_large):
     assert sum(per_task.values()) == 60_000 and max(per_task.values()) < 60_000 / 8
 
 
+def most_in_one_task(joined):
+    return max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count()))
+
+
+def test_a_key_on_every_other_row_is_split_at_the_usual_sampling_rate(spark):
+    numbered = spark.range(60_000, numPartitions=1)
+    facts = materialize(numbered.selectExpr("id", "IF(id % 2 = 1, -1, id) AS owner"))
+    with configured(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup_join(facts, frame("owner bigint", [(-1,)]), ["owner"], "left")
+        assert most_in_one_task(joined) < 60_000 / 6
+    assert 400 < key_sample(facts).count() < 800
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_joins_keep_columns_that_are_named_like_their_helpers(settings):
+    mine, theirs = ["_salt", "_lookup_owner", "__lane", "_keys"], ["__salt", "_bucket", "_weight"]
+    facts = frame("owner int, due date", [(1, "2024-01-01")])
+    facts = materialize(facts.withColumns({name: F.lit(name) for name in mine}))
+    history = frame("owner int, start_date date, end_date date", [(1, OPEN_START, OPEN_END)])
+    history = materialize(history.withColumns({name: F.lit(name) for name in theirs}))
+    with configured(settings):
+        plain = lookup_join(facts, history, ["owner"], "left", lookup_sample=key_sample(history))
+        for joined in (plain, as_of_join(facts, history, ["owner"], "due", "left")):
+            assert rows(joined.drop("owner", "due", "start_date", "end_date")) == [(*mine, *theirs)]
+
+
+@pytest.mark.parametrize("when", [None, "step = wanted"])
+def test_a_left_join_split_on_both_sides_keeps_each_miss_once(skewed, as_if_large, when):
+    rare = skewed.where("step != 7 OR id < 200").union(frame(SKEWED, [(0, 0, 77, 0)]))
+    owners = [(owner, step) for owner in (0, 0, 1, 9, None) for step in (None, 3, 7, 77, 99)]
+    facts = frame("owner int, wanted int", owners)
+    plain = facts.join(rare, (facts.owner == rare.owner) & F.expr(when or "true"), "left")
+    split = lookup_join(facts, rare, ["owner"], "left", when, lookup_sample=key_sample(rare))
+    assert_same(split, plain.drop(rare.owner))
+
+
+def test_two_piled_histories_share_a_shuffle_and_double_nothing(skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr(dated_joins, "VERSIONS_PER_TASK", 3)
+    start = "date_add(DATE '2024-01-01', 7 * step)"
+    dates = (f"{start} AS start_date", f"date_add({start}, INT(amount)) AS end_date")
+    histories = [
+        materialize(skewed.where(own).selectExpr("owner", f"id AS id{n}", *dates))
+        for n, own in enumerate(["id % 3 = 0 AND step != 1", "id % 3 != 0 AND step != 2"])
+    ]
+    days = [day("2023-12-31") + timedelta(n) for n in range(20)]
+    plain = facts = frame("owner int, due date", [(o, d) for o in (0, 0, 1, None) for d in days])
+    for history in histories:
+        covering = F.expr("owner = other AND due BETWEEN start_date AND end_date")
+        plain = plain.join(history.withColumnRenamed("owner", "other"), covering, "left")
+        plain = plain.drop("other", "start_date", "end_date")
+    assert_same(as_of_join(facts, histories, ["owner"], "due", "left"), plain)
+
+
+def test_a_thousand_long_histories_cost_a_fact_no_more_as_they_grow(spark, monkeypatch):
+    def without_dates(facts, lookups, keys, how, conditions, *others, **named):
+        equalities = [own.split(" AND ", 2)[2] for own in conditions]
+        return lookup_join(facts, lookups, keys, how, equalities, *others, **named)
+
+    def daily(days, step):
+        today = "date_add(DATE '2000-01-01', INT(id DIV 1000))"
+        return spark.range(0, 1000 * days, step).selectExpr("id % 1000 AS owner", f"{today} AS due")
+
+    with configured(AS_IF_LARGE):
+        for days in (1000, 4000):
+            history = daily(days, 1).selectExpr("owner", "due AS start_date", "due AS end_date")
+            facts, history = daily(days, days // 10 + 1), materialize(history)
+            assert as_of_join(facts, history, ["owner"], "due").count() == facts.count()
+            with monkeypatch.context() as patched:
+                patched.setattr(dated_joins, "lookup_join", without_dates)
+                compared = as_of_join(facts, history, ["owner"], "due").count()
+            assert compared < 80 * facts.count()
+
+
 def test_a_join_without_a_key_is_refused(skewed):
     with pytest.raises(ValueError, match="at least one key"):
         as_of_join(skewed, skewed, [], "step")
