@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from fundwright.operators.dated_joins import as_of_join, common_periods
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.joins import lookup_join
+from fundwright.operators.intervals import without_overlaps
+from fundwright.operators.joins import lookup_join, with_row_index
 from fundwright.operators.sequences import with_previous
 from fundwright.operators.skew import key_sample
 from fundwright.sources.warehouse import Warehouse, of_kind
 
 IS_SPECIALIST = "user_role = 'Investment Specialist'"
 
+# Whose history a dated link belongs to.
+_LINK_OWNER = """CASE kind WHEN 'consultant_broker' THEN broker_id
+                           WHEN 'consultant_attrs' THEN consultant_id
+                           WHEN 'unit_holder_attrs' THEN unit_holder_id END"""
+
+
+class ChannelSamples:
+    """One `key_sample` per table, so that all the joins of a report share a few counts."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.assignments = key_sample(warehouse.table("policy_broker"), ["policy_id", "broker_id"])
+        self.links = _link_sample(warehouse)
+        self.link_histories = key_sample(warehouse.table("dated_links"), [_LINK_OWNER])
+        # A consultant is as busy as all of their brokers.
+        books = aggregate(self.assignments, ["broker_id"], _weight="sum(_weight)")
+        terms = consultant_terms(warehouse)
+        teams = aggregate(terms, ["broker_id"], team="collect_set(consultant_id)")
+        self.consultants = books.join(teams, "broker_id").selectExpr(
+            "explode(team) AS consultant_id", "_weight"
+        )
+
 
 def consultant_terms(warehouse: Warehouse) -> DataFrame:
     """When each consultant looks after each broker. Assistants and the like don't count."""
@@ -31,13 +51,9 @@ def consultant_channels(warehouse: Warehouse) -> DataFrame:
     return links.select("consultant_id", "channel", "start_date", "end_date")
 
 
-def consultant_sample(warehouse: Warehouse) -> DataFrame:
-    """A `key_sample` of the broker assignments, joined to their consultants after sampling."""
-    consultants = consultant_terms(warehouse).select("broker_id", "consultant_id").distinct()
-    return key_sample(warehouse.table("policy_broker")).join(consultants, "broker_id")
-
-
-def channel_history(warehouse: Warehouse, cohorts: DataFrame | None = None) -> DataFrame:
+def channel_history(
+    warehouse: Warehouse, cohorts: DataFrame | None = None, samples: ChannelSamples | None = None
+) -> DataFrame:
     """Each broker assignment with the consultant and channel of its first day, and the one before.
 
     Assignments without a consultant drop out before the previous channel is taken, and two
@@ -50,7 +66,8 @@ def channel_history(warehouse: Warehouse, cohorts: DataFrame | None = None) -> D
     """
     keys = ["policy_id"] if cohorts is None else cohorts.columns
     order = ["start_date", "broker_id", "consultant_id", "channel", "end_date"]
-    distinct = aggregate(_assigned_channels(warehouse, cohorts), [*keys, *order], copies="count(*)")
+    assigned = _assigned_channels(warehouse, cohorts, samples or ChannelSamples(warehouse))
+    distinct = aggregate(assigned, [*keys, *order], copies="count(*)")
     blocks = ["start_date", "shiftright(broker_id, 16)"]
     sequenced = with_previous(distinct, keys, order, blocks, "channel", "before")
     # A row's second copy follows its first, and so has its own channel as the previous one.
@@ -68,24 +85,25 @@ def channel_history(warehouse: Warehouse, cohorts: DataFrame | None = None) -> D
 
 def specialist_coverage(warehouse: Warehouse) -> DataFrame:
     """Which investment specialist covers which consultant, and through them which broker when."""
-    specialists = (
-        of_kind(warehouse.entities(), "user")
-        .where(IS_SPECIALIST)
-        .selectExpr("entity_id AS investment_specialist_id")
-    )
-    desks = warehouse.links("consultant_user").selectExpr(
-        "user_id AS investment_specialist_id", "channel AS specialist_channel", "consultant_id"
-    )
-    keep_known = partial(lookup_join, how="left_semi", sample=key_sample(desks))
-    desks = keep_known(desks, specialists, ["investment_specialist_id"])
-    desks = keep_known(desks, warehouse.ids("consultant"), ["consultant_id"])
-    terms = consultant_terms(warehouse)
-    flagged = _flag_known(terms, warehouse, "broker")
-    covered = lookup_join(flagged, desks.distinct(), ["consultant_id"], sample=key_sample(terms))
+    links, known = _link_sample(warehouse), warehouse.ids("consultant")
+    desks = _desks(warehouse, links)
+    desks = lookup_join(desks, known, ["consultant_id"], "left_semi", sample=links)
+    flagged = _flag_known(consultant_terms(warehouse), warehouse, "broker", links)
+    covered = lookup_join(flagged, desks.distinct(), ["consultant_id"], sample=links)
     columns = [*desks.columns, "broker_id", "broker_known", "start_date", "end_date"]
     return covered.select(*columns).distinct()
 
 
+def covered_consultants(warehouse: Warehouse, samples: ChannelSamples) -> DataFrame:
+    """Each consultant's specialists, over the days on which the consultant has any known broker.
+
+    Every day comes once, so that a consultant's many brokers multiply no dated lookup.
+    """
+    periods = without_overlaps(_terms_of_known_brokers(warehouse, samples.links), ["consultant_id"])
+    desks = _desks(warehouse, samples.links).distinct()
+    return lookup_join(periods, desks, ["consultant_id"], sample=samples.links)
+
+
 def policy_timeline(warehouse: Warehouse) -> DataFrame:
     """The periods in which a policy had both a given broker and a given wrap fund."""
     versions = warehouse.table("policy_attrs").drop("policy_creation_date")
@@ -95,29 +113,50 @@ def policy_timeline(warehouse: Warehouse) -> DataFrame:
     ).distinct()
 
 
-def _assigned_channels(warehouse: Warehouse, cohorts: DataFrame | None) -> DataFrame:
-    table = warehouse.table("policy_broker")
-    rows = table.select("*", "_metadata.row_index")
-    spread = {"sample": key_sample(table), "spread_by": "row_index"}
-    if cohorts is not None:
-        rows = lookup_join(rows, cohorts, ["policy_id"], **spread)
-    rows = lookup_join(rows, warehouse.ids("policy"), ["policy_id"], "left_semi", **spread)
-
-    terms = consultant_terms(warehouse)
-    sample = key_sample(terms)
-    terms = _flag_known(terms, warehouse, "consultant").selectExpr(
+def _assigned_channels(
+    warehouse: Warehouse, cohorts: DataFrame | None, samples: ChannelSamples
+) -> DataFrame:
+    terms = _terms_of_known_brokers(warehouse, samples.links)
+    terms = _flag_known(terms, warehouse, "consultant", samples.links).selectExpr(
         "IF(consultant_known, consultant_id, NULL) AS consultant_id",
         "broker_id",
         "start_date",
         "end_date",
     )
-    terms = lookup_join(terms, warehouse.ids("broker"), ["broker_id"], "left_semi", sample=sample)
-    rows = as_of_join(rows, terms, ["broker_id"], "start_date", history_sample=sample, **spread)
-    channels = consultant_channels(warehouse)
-    spread["sample"] = consultant_sample(warehouse)
+    # Entity ids are unique, so joining them only drops the unknown policies.
+    policies = [warehouse.ids("policy"), *([] if cohorts is None else [cohorts])]
+    rows = with_row_index(warehouse.table("policy_broker"))
+    spread = {"sample": samples.assignments, "spread_by": "row_index"}
+    rows = lookup_join(rows, policies, ["policy_id"], **spread)
+    spread["history_sample"] = samples.link_histories
+    rows = as_of_join(rows, terms, ["broker_id"], "start_date", **spread)
+    spread["sample"], channels = samples.consultants, consultant_channels(warehouse)
     return as_of_join(rows, channels, ["consultant_id"], "start_date", "left", **spread)
 
 
-def _flag_known(rows: DataFrame, warehouse: Warehouse, kind: str) -> DataFrame:
+def _link_sample(warehouse: Warehouse) -> DataFrame:
+    return key_sample(warehouse.table("dated_links"), ["consultant_id", "broker_id", "user_id"])
+
+
+def _terms_of_known_brokers(warehouse: Warehouse, links: DataFrame) -> DataFrame:
+    terms, brokers = consultant_terms(warehouse), warehouse.ids("broker")
+    return lookup_join(terms, brokers, ["broker_id"], "left_semi", sample=links)
+
+
+def _desks(warehouse: Warehouse, links: DataFrame) -> DataFrame:
+    """The links of consultants to users who are investment specialists."""
+    specialists = (
+        of_kind(warehouse.entities(), "user")
+        .where(IS_SPECIALIST)
+        .selectExpr("entity_id AS investment_specialist_id")
+    )
+    desks = warehouse.links("consultant_user").selectExpr(
+        "user_id AS investment_specialist_id", "channel AS specialist_channel", "consultant_id"
+    )
+    return lookup_join(desks, specialists, ["investment_specialist_id"], "left_semi", sample=links)
+
+
+def _flag_known(rows: DataFrame, warehouse: Warehouse, kind: str, links: DataFrame) -> DataFrame:
     known = warehouse.ids(kind).selectExpr("*", f"true AS {kind}_known")
-    return lookup_join(rows, known, [f"{kind}_id"], "left").fillna({f"{kind}_known": False})
+    flagged = lookup_join(rows, known, [f"{kind}_id"], "left", sample=links)
+    return flagged.fillna({f"{kind}_known": False})

@@ -15,27 +15,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundwright.functions.dates import day_literal, in_look_back, look_back_start
 from fundwright.functions.money import fraction, money_sum
 from fundwright.functions.text import moved_out_of
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
-from fundwright.operators.intervals import without_overlaps
-from fundwright.operators.joins import lookup_join
-from fundwright.operators.skew import key_sample
-from fundwright.plans.channels.history import (
-    channel_history,
-    consultant_sample,
-    specialist_coverage,
-)
+from fundwright.operators.intermediate import has_small_sources
+from fundwright.operators.joins import lookup_join, with_row_index
+from fundwright.operators.skew import key_hash, key_sample, pieces_of_key
+from fundwright.plans.channels.history import ChannelSamples, channel_history, covered_consultants
 from fundwright.plans.flows.inflows import FLOW_MONTHS, IS_FLOW, shares_and_first_withdrawal_sql
 from fundwright.sources.warehouse import Warehouse
 
 TRANSFER_MONTHS = 3
 POLICY_AGE_MONTHS = 6
-# A transferred policy's totals are repeated so often, to spread the rows of its unit holders.
-TOTALS_SALTS = 64
 
 _COHORT = ("policy_id", "policy_creation_date")
 _TRANSFER = (*_COHORT, "transfer_date")
@@ -55,17 +50,21 @@ _FLOW_KEYS = (
 
 
 def transfers_out_of(
-    warehouse: Warehouse, channel: str, cohorts: DataFrame | None = None
+    warehouse: Warehouse,
+    channel: str,
+    cohorts: DataFrame | None = None,
+    samples: ChannelSamples | None = None,
 ) -> DataFrame:
     """The moves from `channel` to another known channel in the whole `channel_history`."""
-    history = channel_history(warehouse, cohorts)
+    history = channel_history(warehouse, cohorts, samples)
     moves = history.where(moved_out_of(channel, "previous_channel", "channel"))
     return moves.withColumnRenamed("start_date", "transfer_date").drop("end_date")
 
 
 def transfer_flows(warehouse: Warehouse, end_date: date, channel_left: str) -> DataFrame:
     """The money that young, recently transferred policies moved before and since their transfer."""
-    money = _transfer_money(warehouse, _transfers_by_age(warehouse, channel_left))
+    samples = _ReportSamples(warehouse)
+    money = _transfer_money(warehouse, _transfers_by_age(warehouse, channel_left, samples), samples)
     return warehouse.spark.sql(_flows_sql(day_literal(end_date)), transfer_money=money)
 
 
@@ -115,35 +114,53 @@ def transfer_dashboard(report: DataFrame) -> DataFrame:
     )
 
 
+class _ReportSamples(ChannelSamples):
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self.bookings = key_sample(warehouse.table("monthly_tx"), ["policy_id", "unit_holder_id"])
+
+
 def _report_inputs(warehouse: Warehouse, channel_left: str) -> dict[str, DataFrame]:
-    # A specialist covers a consultant while any known broker does. Merging those terms first keeps
-    # a consultant's many brokers from multiplying the transfers.
-    covered = without_overlaps(
-        specialist_coverage(warehouse).where("broker_known"),
-        ["consultant_id", "investment_specialist_id", "specialist_channel"],
-    )
-    transfers, sample = _transfers_by_age(warehouse, channel_left), consultant_sample(warehouse)
+    """The report's two inputs, with the number of `pieces` into which each policy is split.
+
+    That is 1 but for a busy policy, whose totals are repeated to spread its unit holders' rows.
+    """
+    samples, table = _ReportSamples(warehouse), warehouse.table("monthly_tx")
+    transfers = _transfers_by_age(warehouse, channel_left, samples)
     credited = as_of_join(
-        transfers, covered, ["consultant_id"], "transfer_date", "left", sample, "policy_id"
+        transfers,
+        covered_consultants(warehouse, samples),
+        ["consultant_id"],
+        "transfer_date",
+        "left",
+        samples.consultants,
+        spread_by="policy_id",
     )
-    bookings = warehouse.table("monthly_tx").select("*", "_metadata.row_index")
     transferred = transfers.select(*_TRANSFER).distinct()
-    return {
-        "transfer_money": _transfer_money(warehouse, credited),
-        "monthly_tx": lookup_join(bookings, transferred, ["policy_id"], spread_by="row_index"),
+    spread = {"sample": samples.bookings, "spread_by": "row_index"}
+    inputs = {
+        "transfer_money": _transfer_money(warehouse, credited, samples),
+        "monthly_tx": lookup_join(with_row_index(table), transferred, ["policy_id"], **spread),
     }
+    policy = key_hash(table, ["policy_id"])
+    pieces = F.lit(1) if has_small_sources(table) else pieces_of_key(samples.bookings, policy)
+    return {role: rows.withColumn("pieces", pieces) for role, rows in inputs.items()}
 
 
-def _transfers_by_age(warehouse: Warehouse, channel_left: str) -> DataFrame:
+def _transfers_by_age(
+    warehouse: Warehouse, channel_left: str, samples: ChannelSamples
+) -> DataFrame:
     """Transfers, once for each creation date of their policy, by which the report prunes them."""
     cohorts = warehouse.table("policy_attrs").select(*_COHORT).distinct()
-    return transfers_out_of(warehouse, channel_left, cohorts)
+    return transfers_out_of(warehouse, channel_left, cohorts, samples)
 
 
-def _transfer_money(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
+def _transfer_money(
+    warehouse: Warehouse, transfers: DataFrame, samples: _ReportSamples
+) -> DataFrame:
     """Every flow of a transferred policy, with the policy and holder versions of the flow's day."""
     columns = ["policy_id", "unit_holder_id", "product_id", "effective_date", "gross_amount"]
-    flows = warehouse.table("monthly_tx").where(IS_FLOW).select(*columns, "_metadata.row_index")
+    flows = with_row_index(warehouse.table("monthly_tx").where(IS_FLOW).select(*columns))
     policy_versions = warehouse.table("policy_attrs").selectExpr(
         "policy_id",
         "version_id AS policy_attributes_id",
@@ -155,10 +172,10 @@ def _transfer_money(warehouse: Warehouse, transfers: DataFrame) -> DataFrame:
         "unit_holder_id", "link_id AS unit_holder_attributes_id", "start_date", "end_date"
     )
     transferred = lookup_join(policy_versions, transfers, _COHORT, spread_by="start_date")
-    join = partial(as_of_join, sample=key_sample(flows), spread_by="row_index")
-    versions = key_sample(policy_versions)
-    rows = join(flows, transferred, ["policy_id"], "effective_date", history_sample=versions)
-    rows = join(rows, holder_versions, ["unit_holder_id"], "effective_date", "left")
+    join = partial(as_of_join, day="effective_date", sample=samples.bookings, spread_by="row_index")
+    rows = join(flows, transferred, ["policy_id"], history_sample=key_sample(policy_versions))
+    holders = samples.link_histories
+    rows = join(rows, holder_versions, ["unit_holder_id"], how="left", history_sample=holders)
     return rows.select(*_FLOW_KEYS, *rows.drop(*_FLOW_KEYS, "row_index").columns)
 
 
@@ -178,10 +195,10 @@ def _report_sql(end: str) -> str:
     withdrawn = "nullif(withdrawal.withdrawal_amount, 0)"
     return f"""
         WITH flows AS (
-            SELECT *, pmod(xxhash64(*), {TOTALS_SALTS}) AS salt FROM ({_flows_sql(end)})),
+            SELECT *, pmod(xxhash64(*), pieces) AS salt FROM ({_flows_sql(end)})),
         totals AS (
-            SELECT *, explode(sequence(0L, {TOTALS_SALTS - 1})) AS salt
-            FROM ({shares_and_first_withdrawal_sql(end, _TRANSFER)})
+            SELECT *, explode(sequence(0L, pieces - 1)) AS salt
+            FROM ({shares_and_first_withdrawal_sql(end, (*_TRANSFER, "pieces"))})
             WHERE {_is_reported(end)}),
         joined AS (
             SELECT *, IF(earliest.product_id = product_id, earliest, NULL) AS withdrawal

@@ -8,7 +8,11 @@ import pytest
 from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.plans.channels.history import channel_history
 from fundwright.plans.channels.rollforward import book_rollforward
-from fundwright.plans.channels.transfers import register_transfer_report, transfer_dashboard
+from fundwright.plans.channels.transfers import (
+    _report_inputs,
+    register_transfer_report,
+    transfer_dashboard,
+)
 from tests.support import configured, day, entity, frame, link, rows, write_warehouse
 
 ENTITIES = [
@@ -107,6 +111,20 @@ def test_a_transferred_umbrella_policy_is_spread_and_old_ones_are_never_read(
     assert amounts == pytest.approx([540] * 2000) and max(Counter(tasks).values()) < 1000
 
 
+def test_only_a_busy_policy_has_its_totals_repeated(tmp_path, as_if_large):
+    terms = [(10, "2024-07-01", "2024-10-31"), (11, "2024-11-01", OPEN_END)]
+    warehouse = write_warehouse(
+        tmp_path,
+        entities=ENTITIES,
+        dated_links=LINKS,
+        policy_broker=[(policy, *term) for policy in (1, 2) for term in terms],
+        policy_attrs=[(n, n, "2024-07-01", None, OPEN_START, OPEN_END) for n in (1, 2)],
+        monthly_tx=[(1 if holder else 2, holder, 6, *MONEY[0]) for holder in range(500)],
+    )
+    bookings = _report_inputs(warehouse, "OLD")["monthly_tx"]
+    assert set(rows(bookings, "policy_id", "pieces")) == {(1, 16), (2, 1)}
+
+
 def test_a_book_moves_with_its_policy_and_the_months_flows_go_to_the_new_broker():
     legs = [(1, "2023-06-01", 100), (1, "2024-02-10", -30), (2, "2024-02-01", 5), (3, None, 9)]
     terms = [(1, 10, OPEN_START, OPEN_END), (2, 11, "2024-02-01", OPEN_END)]

@@ -1,13 +1,19 @@
 """What the plans for large tables read, shuffle and write."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from fundwright import catalog
+from fundwright.defaults import CHANNEL_LEFT, REPORT_DATE
 from fundwright.operators import joins
-from fundwright.operators.intermediate import is_file_scan
-from tests.support import executed_plans
+from fundwright.operators.intermediate import is_file_scan, materialize
+from fundwright.plans.channels.transfers import transfer_report
+from fundwright.plans.events.reconciliation import match_runs
+from fundwright.sources.warehouse import Warehouse
+from tests.samples import triggers
+from tests.support import AS_IF_LARGE, assert_same, configured, executed_plans, rows, run_sql
 
 
 @pytest.mark.parametrize("name", ["transfer_flows", "transactions_as_of", "resolve_portfolios"])
@@ -36,3 +42,38 @@ def test_dated_enrichment_shuffles_the_legs_twice(spark, data_folder, as_if_larg
     catalog.queries()["transactions_as_of"](spark, data_folder).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert sum("transaction_reference_number" in columns for columns in shuffled) == 2
+
+
+def test_the_transfer_report_takes_tables_that_are_unions(spark, data_folder, as_if_large):
+    def from_two_halves(table):
+        return table.where("xxhash64(*) < 0").union(table.where("xxhash64(*) >= 0"))
+
+    warehouse = Warehouse(spark, data_folder)
+    names = ("monthly_tx", "policy_broker")
+    unions = {name: from_two_halves(warehouse.table(name)) for name in names}
+    report = transfer_report(warehouse.with_tables(**unions), REPORT_DATE, CHANNEL_LEFT)
+    assert_same(report, run_sql(data_folder, catalog.expected_sql("channel_transfer_report")))
+
+
+def test_the_transfer_report_runs_under_sixty_jobs(spark, data_folder):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    with configured(AS_IF_LARGE):
+        assert rows(transfer_report(Warehouse(spark, data_folder), REPORT_DATE, CHANNEL_LEFT))
+    assert scheduler.numTotalJobs() - before < 60
+
+
+def test_a_flood_of_runs_is_spread_and_events_without_one_fail_once(spark):
+    seen = spark.range(41_000).selectExpr(
+        "id AS log_id",
+        "timestamp_seconds(id) AS logged_at",
+        "id >= 1000 AS is_run",
+        "STRING(IF(id < 1000, id, 0)) AS event_time",
+        *(f"'load' AS {name}" for name in ("subject", "event_type", "trigger_time")),
+    )
+    with configured(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
+        matched = match_runs(materialize(seen), triggers())
+        verdicts = rows(matched.selectExpr("passed", "event_log_id", "spark_partition_id()"))
+    assert [event for passed, event, _ in verdicts if not passed] == list(range(1, 1000))
+    per_task = Counter(task for passed, _, task in verdicts if passed)
+    assert per_task.total() == 40_000 and max(per_task.values()) < 40_000 / 4
