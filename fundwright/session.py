@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SOURCES = "fundwright-sources.zip"
+
 
 def build_session(
     app_name: str = "fundwright", settings: Mapping[str, str] | None = None
@@ -58,3 +63,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix=f"fundwright-{purpose}-")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors through the shared folder, once per application."""
+    context = spark.sparkContext
+    if any(file.endswith(f"/{_SOURCES}") for file in context.listFiles):
+        return
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
+        for file in package.rglob("*.py"):
+            sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    location = f"{scratch_folder(spark, 'code')}/{_SOURCES}"
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
+    try:
+        stream.write(archive.getvalue())
+    finally:
+        stream.close()
+    context.addPyFile(location)
