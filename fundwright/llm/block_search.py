@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from fundwright.session import ship_library
 
-from fundwright.llm.workers import ship_library
 
 
 class Points(NamedTuple):

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,34 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from fundwright.session import scratch_folder
+from fundwright.session import ship_library
 
 # Array code needs some tens of bytes of working memory per byte of text.
 SLICE_BYTES = 2**20
 # An executor holds several copies of each batch outside its heap, on the way to a worker.
 BATCH_BYTES = 4 * 2**20
 
-_ARCHIVE = "fundwright-sources.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors through the shared folder, once per application."""
-    context = spark.sparkContext
-    if any(file.endswith(f"/{_ARCHIVE}") for file in context.listFiles):
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for file in package.rglob("*.py"):
-            sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(location)
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library, and leave the session's limit on Arrow batches at `BATCH_BYTES`."""
