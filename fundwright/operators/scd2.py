@@ -89,18 +89,22 @@ def first_versions(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec
     return changes_of_new_keys(dimension, changes, spec).selectExpr(*_first(spec))
 
 
-def merge_batch(dimension: DataFrame, batch: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The whole dimension after loading the staged rows of one batch.
+def merge_batch(
+    dimension: DataFrame, batch: DataFrame, spec: DimensionSpec, whole: DataFrame | None = None
+) -> DataFrame:
+    """`dimension` after loading the staged rows of one batch.
+
+    It may be a part of the dimension `whole` that has every version of the batch's keys.
 
     The edits are worked out once, from the versions' dates and hashes, and stored. One pass over
     the whole rows then applies them, and emits both halves of each split.
     """
     dated = dimension.select("version_id", spec.key, "start_date", "end_date", "hash_key")
-    changes = materialize(latest_changes(batch, spec))
+    changes = latest_changes(batch, spec)
     touched = classify(dated, changes, spec).where("effect IS NOT NULL").drop(*dated.columns[2:])
     new = changes_of_new_keys(dimension, changes, spec)
     effective = touched.unionByName(new, allowMissingColumns=True)
-    taken = dimension.selectExpr("version_id AS new_id")
+    taken = (dimension if whole is None else whole).selectExpr("version_id AS new_id")
     edits = materialize(with_new_ids(effective, "new_id", [spec.key, "version_id"], taken))
     revised = f"struct(version_id, {', '.join(_revised(spec))})"
     successor = f"struct(new_id AS version_id, {', '.join(_successor(spec))})"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from fundwright.functions.text import text_literal
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.loading import Status
 from fundwright.operators.scd2 import ADDED, UPDATED, DimensionSpec, merge_batch
+from fundwright.sources.buckets import BucketedTable
 from fundwright.sources.retries import is_data_error
 from fundwright.sources.schemas import FUND_ATTRIBUTES, SCHEMAS
 from fundwright.sources.tables import Table
@@ -25,7 +27,10 @@ NOTHING_STAGED = "Nothing is staged under this batch id"
 
 # Loads are named by their batch id behind this prefix, since no folder can have an empty name.
 _LOAD_PREFIX = "batch-"
-_STAGING = f"{SCHEMAS['fund_stage']}, load string"
+# A row belongs to no load if its batch id is null or, once escaped, too long for a folder's name.
+_ESCAPED_ID = "url_encode(translate(batch_id, ' *', '++'))"
+LOAD_NAME = f"IF(length({_ESCAPED_ID}) <= 200, '{_LOAD_PREFIX}' || batch_id, NULL)"
+_STAGING = f"{SCHEMAS['fund_stage']}, reject_reason string, load string"
 _AUDIT = """batch_id string, file_name string, provider string, data_source string,
             table_name string, load_status smallint, added bigint, updated bigint, message string,
             archive_file_name string"""
@@ -69,11 +74,13 @@ class FundLoader:
     `opening` holds the versions that exist before the first load. A batch id takes effect once:
     each step of a load is recorded under it, so a stopped load is finished by running it again.
     New rows that come under an id whose load has begun are moved to the table `set_aside`.
+
+    The first load stores the whole dimension. Later ones rewrite only the buckets of their funds.
     """
 
     def __init__(self, spark: SparkSession, root: str, opening: DataFrame) -> None:
         self.staging = Table(spark, f"{root}/staging", _STAGING, partition="load")
-        self.dimension = Table(spark, f"{root}/dimension", SCHEMAS["fund_attrs"])
+        self.dimension = BucketedTable(spark, f"{root}/dimension", SCHEMAS["fund_attrs"], FUNDS.key)
         self.audit = Table(spark, f"{root}/audit", _AUDIT)
         self.set_aside = Table(spark, f"{root}/set_aside", SCHEMAS["fund_stage"])
         self._taken = Table(spark, f"{root}/taken", "stage_id bigint")
@@ -82,12 +89,11 @@ class FundLoader:
     def stage(self, rows: DataFrame, delivery: str = "") -> None:
         """Add rows of any batches to staging, unless a `delivery` of that name has brought some."""
         if not rows.isEmpty():
-            by_load = rows.selectExpr("*", f"'{_LOAD_PREFIX}' || batch_id AS load")
-            self.staging.append(by_load, delivery)
+            self.staging.append(rows.selectExpr("*", f"{LOAD_NAME} AS load"), delivery)
 
     def staged(self) -> DataFrame:
         """The rows that are waiting to be loaded."""
-        return self.staging.read().drop("load")
+        return self.staging.read().drop("reject_reason", "load")
 
     def versions(self) -> DataFrame:
         """The whole dimension as of the last completed load."""
@@ -116,7 +122,7 @@ class FundLoader:
     def load_waiting(self, request_for: Callable[[str], LoadRequest]) -> dict[str, Status]:
         """Load all staged batches in order of their ids. A refused one doesn't stop the rest."""
         outcomes = {}
-        for load in self.staging.partitions():
+        for load in (own for own in self.staging.partitions() if own.startswith(_LOAD_PREFIX)):
             batch_id = load.removeprefix(_LOAD_PREFIX)
             try:
                 outcomes[batch_id] = self.load(request_for(batch_id))
@@ -144,7 +150,7 @@ class FundLoader:
             status = Status.FAILED if atomic else Status.WARNING
         if status != Status.FAILED:
             try:
-                self.dimension.replace(merge_batch(self.versions(), batch, FUNDS), load)
+                self._write_versions(batch, load)
             except PySparkException as error:
                 # Only bad values are the batch's fault. After anything else it stays staged.
                 if not is_data_error(error):
@@ -152,6 +158,13 @@ class FundLoader:
                 return Status.FAILED, str(error)
         return status, GATE_MESSAGES[status]
 
+    def _write_versions(self, batch: DataFrame, load: str) -> None:
+        merge = partial(merge_batch, batch=batch, spec=FUNDS, whole=self.versions())
+        if self.dimension.exists():
+            self.dimension.update(batch.where(f"is_valid AND {FUNDS.key} IS NOT NULL"), merge, load)
+        else:
+            self.dimension.replace(merge(self._opening), load)
+
     def _audit_record(self, request: LoadRequest, status: Status, message: str) -> DataFrame:
         stored = self.versions().limit(0) if status == Status.FAILED else self.versions()
         texts = {

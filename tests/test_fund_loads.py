@@ -152,6 +152,25 @@ def test_an_error_in_the_data_is_audited_with_its_text_cut(spark, tmp_path):
     assert rows(loader.audit.read().selectExpr("load_status", "length(message)")) == [(2, 1000)]
 
 
+def test_a_batch_of_one_fund_rewrites_one_bucket_and_readers_see_all_or_nothing(spark, tmp_path):
+    opening = frame("fund_attrs", [stored(n, n, JAN_1, OPEN_END, "h1") for n in range(800)])
+    loader = FundLoader(spark, tmp_path, opening)
+    loader.dimension.replace(opening)
+    before = loader.versions()
+    loader.stage(frame("fund_stage", [staged(1, 5, MAR_1, "h2")]))
+    with stopping_before_commit("dimension"):
+        loader.load(REQUEST)
+    assert_same(loader.versions(), opening)
+
+    loader.load(REQUEST)
+    after = loader.versions()
+    [rewritten] = set(after.inputFiles()) - set(before.inputFiles())
+    assert len(after.inputFiles()) == 8 and spark.read.parquet(rewritten).count() < 140
+    assert rows(after.exceptAll(before), "fund_id", "end_date") == [(5, FEB_29), (5, OPEN_END)]
+    assert len(set(rows(after, "version_id"))) == 801
+    assert_same(before, opening)
+
+
 def load_row_by_row(versions, batch):
     """The load as one would do it by hand. New versions get no id."""
     valid = [row for row in batch if row["is_valid"] and row["fund_id"] is not None]

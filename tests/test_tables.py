@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from fundwright.session import scratch_folder
+from fundwright.sources.buckets import BucketedTable
 from fundwright.sources.retries import Retries
 from fundwright.sources.tables import KeyedTable, Table
 from tests.support import frame, rows, stopping_before_commit
@@ -80,6 +81,21 @@ def test_upserts_win_over_older_rows_and_are_folded_in(spark, tmp_path):
     assert len(table.unused_folders()) == 4
 
 
+def test_buckets_can_be_emptied_and_multiply_as_the_table_grows(spark, tmp_path):
+    table = BucketedTable(spark, tmp_path, SCHEMA, "n", bucket_bytes=2000)
+    table.append(some(("gone", 1), ("null key", None)))
+    table.update(frame("n bigint", [(1,)]), lambda own: own.where("n IS NULL"))
+    assert rows(table.read()) == [("null key", None)]
+
+    table.append(spark.range(2, 2500).selectExpr("md5(STRING(id)) AS part", "INT(id) AS n"))
+    for grown in (True, False):
+        before = set(table.read().inputFiles())
+        table.update(some(("new", 7)), lambda own: own.union(some(("new", 7))))
+        written = set(table.read().inputFiles()) - before
+        assert len(written) > 32 if grown else len(written) == 1
+    assert table.read().count() == 2501
+
+
 def test_a_long_history_is_remembered_without_being_listed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("fundwright.sources.tables.MARKERS_PER_PAGE", 2)
     table, labels = Table(spark, tmp_path / "facts", SCHEMA), [f"../{n}*" for n in range(9)]
