@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StructField
 
-from fundwright.functions.text import text_literal
+from fundwright.functions.text import iso_date, text_literal
 
 LINEAGE_SCHEMA = "batch_id string, is_valid boolean, provider string, data_source string"
 
@@ -45,3 +47,30 @@ def validate_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
     gaps = (f"IF(coalesce(CAST({c} AS STRING), '') = '', '{c}', NULL)" for c in required)
     checked = df.selectExpr("*", f"array_compact(array({', '.join(gaps)})) AS missing_fields")
     return checked.selectExpr("*", "size(missing_fields) = 0 AS is_valid")
+
+
+def parse_columns(df: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """Give text columns the types of `fields`, and add `bad_values`: those that did not fit.
+
+    Such a value becomes null. Unlike a cast, this rounds no number and completes no date.
+    """
+    values = {field.name: _parsed(field) for field in fields}
+    misfits = (f"IF({c} IS NOT NULL AND {own} IS NULL, '{c}', NULL)" for c, own in values.items())
+    values["bad_values"] = f"array_compact(array({', '.join(misfits)}))"
+    return df.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
+def _parsed(field: StructField) -> str:
+    match field.dataType:
+        case DateType():
+            return iso_date(field.name)
+        case IntegralType():
+            spelling = r"[+-]?\d+"
+        case DecimalType(scale=scale):
+            spelling = rf"[+-]?\d*(?:\.\d{{0,{scale}}}0*)?"
+        case BooleanType():
+            spelling = "(?i:true|false|1|0)"
+        case _:
+            return f"try_cast({field.name} AS {field.dataType.simpleString()})"
+    whole = rf"regexp_substr({field.name}, r'\A{spelling}\z')"
+    return f"try_cast({whole} AS {field.dataType.simpleString()})"

@@ -12,6 +12,7 @@ from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import cached
 from fundwright.operators.loading import LINEAGE_SCHEMA, Lineage
 from fundwright.plans.users.extracts import service_rows, with_users
+from fundwright.sources.files import Fault
 from fundwright.sources.tables import KeyedTable, Table
 
 _SERVICE = """file_name string, user_index int, service_index int, user_ref string,
@@ -35,13 +36,16 @@ class ServiceLoader:
             f"{root}/quarantine",
             f"batch_id string, {_SERVICE}, is_valid boolean, missing_fields array<string>",
         )
-        self.unreadable = Table(spark, f"{root}/unreadable", "batch_id string, file_name string")
+        set_aside = "batch_id string, file_name string, fault string"
+        self.unreadable = Table(spark, f"{root}/unreadable", set_aside)
 
     def load(self, extracts: DataFrame, products: DataFrame, as_of: date, lineage: Lineage) -> None:
         """Load one batch of extracts. A batch id loads once, so a stopped load can be run again."""
         batch = lineage.batch_id
         with cached(with_users(extracts).drop("file_text")) as files:
-            broken = files.where("users IS NULL")
+            fault = F.col("fault") if "fault" in files.columns else F.lit(None)
+            reason = F.coalesce(fault, F.lit(Fault.MALFORMED.value))
+            broken = files.where("users IS NULL").withColumn("fault", reason)
             self.unreadable.append(broken.withColumn("batch_id", F.lit(batch)), batch)
             rows = service_rows(files, products, as_of)
             invalid, valid = rows.where("NOT is_valid"), rows.where("is_valid").drop("is_valid")

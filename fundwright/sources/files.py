@@ -1,81 +1,212 @@
-"""A landing folder as a table with a row for every file, whatever its age, name or size.
+"""A landing folder as a table with a row for every file, whatever its age, name, size or state.
 
-Spark's file sources pass over empty files and names that start with `_` or `.`, and they list a
-folder in one process's memory. Here tasks list, read and copy the files through `pyarrow.fs`, so
-the executors need access to the folder: a shared file system, HDFS or an object store.
+Spark's file sources pass over empty files and names that start with `_` or `.`, list a folder in
+one process's memory, and fail on the first file that they cannot read. Here tasks list, copy and
+read the files, and what goes wrong with one file is only that row's `fault`.
+
+A file's `path` within the folder is bytes. Its `file_name` is the same as text, with backslashes
+and bytes that are not UTF-8 escaped as in Python, so no two files share one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import codecs
+import csv
+import hashlib
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from enum import StrEnum
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-LISTING = "file_name string, landed_at timestamp"
-FILES_PER_BATCH, BYTES_PER_BATCH = 10_000, 16 * 2**20
+from fundwright.operators.intermediate import materialize_parts
+from fundwright.sources.folders import Folder
 
+LISTING = "path binary, file_name string, landed_at timestamp"
+ARCHIVED = f"{LISTING}, archive_path binary, byte_count bigint, fault string"
+ROWS_PER_BATCH, BYTES_PER_BATCH = 10_000, 16 * 2**20
+# The largest file that is read as one value. Spark's JSON variants stop at this size too.
+MAX_TEXT_BYTES = 128 * 2**20
 
-def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_files` for all that is in `folder` now."""
-    return read_files(list_files(spark, folder), folder)
+
+class Fault(StrEnum):
+    """Why a file gives no rows."""
+
+    VANISHED = "vanished"
+    UNREADABLE = "unreadable"
+    NOT_UTF8 = "not_utf8"
+    TOO_LARGE = "too_large"
+    MALFORMED = "malformed"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name`, relative to `folder`, and the modification time `landed_at` of each file."""
-    address, schema = _address(spark, folder), to_arrow_schema(StructType.fromDDL(LISTING))
+class _Unread(Exception):
+    """A landed file could not be read. Unlike a failure to write, this stops no job."""
 
-    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(address)
-        found = storage.get_file_info(FileSelector(root, recursive=True))
-        for start in range(0, len(found), FILES_PER_BATCH):
-            files = [entry for entry in found[start : start + FILES_PER_BATCH] if entry.is_file]
-            names = [file.path.removeprefix(root).lstrip("/") for file in files]
-            yield pa.record_batch([names, [file.mtime for file in files]], schema=schema)
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_folder, LISTING)
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_files` for all that is in `folder` now."""
+    return read_files(list_files(spark, folder), folder)
 
 
-def read_files(listing: DataFrame, folder: str, archive: str | None = None) -> DataFrame:
-    """Add each listed file's `byte_count` and `file_text`, which is null if it is not UTF-8.
+def list_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """Store the `LISTING` of the files under `folder`, but for those whose `path` is `known`.
 
-    With `archive`, the bytes that were read are also written there, under the same name.
+    The tree is walked level by level, with each level's subfolders spread over the tasks. One that
+    cannot be listed counts as a file, which then proves unreadable.
+    """
+    source = Folder.at(spark, folder)
+
+    def entries(prefix: bytes) -> Iterator[tuple]:
+        try:
+            for path, is_folder, nanos in source.entries(prefix):
+                path, kind = (path + b"/", "folder") if is_folder else (path, "file")
+                yield path, name_of(path), nanos and nanos // 1000, kind
+        except OSError as error:
+            if not prefix:
+                raise
+            if not isinstance(error, FileNotFoundError):
+                yield prefix, name_of(prefix), None, "file"
+
+    level, files = spark.range(1, numPartitions=1).select(F.lit(b"").alias("path")), []
+    while True:
+        found = _for_each(level, entries, f"{LISTING}, kind string")
+        if known is not None:
+            found = found.join(known.select("path"), "path", "left_anti")
+        stored = materialize_parts(found, "kind", ["file", "folder"])
+        files.append(stored["file"])
+        if not stored["folder"].inputFiles():
+            return reduce(DataFrame.union, files)
+        level = _spread(stored["folder"].select("path"))
+
+
+def archive_files(listing: DataFrame, folder: str, archive: str) -> DataFrame:
+    """Copy each listed file, a piece at a time, and describe it as in `ARCHIVED`.
+
+    A file keeps its path if the archive can hold that. `archive_path` is null if it was not read.
+    """
+    source, target = (Folder.at(listing.sparkSession, name) for name in (folder, archive))
+
+    def copy(path: bytes, *listed: object) -> Iterator[tuple]:
+        decoder, size, fault = codecs.getincrementaldecoder("utf-8")(), 0, None
+        pieces = _pieces(source, path)
+        try:
+            first = next(pieces, b"")
+            try:
+                kept_as, file = path, target.create(path)
+            except OSError:
+                kept_as = b"renamed-" + hashlib.sha256(path).hexdigest().encode()
+                file = target.create(kept_as)
+            with file:
+                for piece in chain([first], pieces, [b""]):
+                    size += file.write(piece)
+                    try:
+                        decoder.decode(piece, final=not piece)
+                    except UnicodeDecodeError:
+                        fault = Fault.NOT_UTF8
+        except _Unread as error:
+            kept_as, size, fault = None, None, error.args[0]
+        yield path, *listed, kept_as, size, fault
+
+    return _for_each(_spread(listing.select("path", "file_name", "landed_at")), copy, ARCHIVED)
+
+
+def read_files(listing: DataFrame, folder: str, trusted: bool = False) -> DataFrame:
+    """Each listed file's `file_name`, `landed_at` and either its `file_text` or its `fault`.
+
+    A `trusted` folder is the job's own. A file that is there but cannot be read then means that
+    the storage is failing, and so fails the job.
+    """
+    source, limit = Folder.at(listing.sparkSession, folder), MAX_TEXT_BYTES
+
+    def read(path: bytes, *listed: object) -> Iterator[tuple]:
+        content, text, fault = bytearray(), None, None
+        try:
+            for piece in _pieces(source, path):
+                content += piece
+                if len(content) > limit:
+                    raise _Unread(Fault.TOO_LARGE)
+            text = content.decode()
+        except UnicodeDecodeError:
+            fault = Fault.NOT_UTF8
+        except _Unread as error:
+            fault = error.args[0]
+            if trusted and fault == Fault.UNREADABLE:
+                raise
+        yield *listed, text, fault
+
+    files = _spread(listing.select("path", "file_name", "landed_at"))
+    texts = "file_name string, landed_at timestamp, file_text string, fault string"
+    return _for_each(files, read, texts)
+
+
+def read_csv_files(listing: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The `file_name` and the `columns`, as text, of each record in a trusted folder's CSV files.
+
+    Files follow RFC 4180, are of any size, and name at least `columns` in their header. An empty
+    field is null unless it is quoted. A file that breaks these rules ends with a row that has only
+    a `fault`, and its earlier rows are not to be used.
     """
-    spark = listing.sparkSession
-    source, target = _address(spark, folder), archive and _address(spark, archive)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(source)
-        keeper, kept_root = FileSystem.from_uri(target or source)
-        for batch in batches:
-            contents, size = [], 0
-            for done, name in enumerate(batch["file_name"].to_pylist(), 1):
-                with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
-                    contents.append(file.read())
-                if target:
-                    keeper.create_dir(f"{kept_root}/{name}".rpartition("/")[0])
-                    with keeper.open_output_stream(f"{kept_root}/{name}", compression=None) as copy:
-                        copy.write(contents[-1])
-                size += len(contents[-1])
-                if size >= BYTES_PER_BATCH or done == len(batch):
-                    rows = batch[done - len(contents) : done]
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = listing.select("file_name", "landed_at").repartition(tasks, "file_name")
-    return spread.mapInArrow(read, f"{LISTING}, content binary").selectExpr(
-        "* EXCEPT (content)",
-        "BIGINT(length(content)) AS byte_count",
-        "try_validate_utf8(CAST(content AS STRING)) AS file_text",
-    )
-
-
-def _address(spark: SparkSession, folder: str) -> str:
-    """The URI that Spark takes `folder` to mean."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().toASCIIString()
+    source, limit = Folder.at(listing.sparkSession, folder), MAX_TEXT_BYTES
+
+    def read(path: bytes, file_name: str) -> Iterator[tuple]:
+        csv.field_size_limit(limit)
+        try:
+            with io.TextIOWrapper(source.open(path), "utf-8-sig", newline="") as lines:
+                records = filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL, strict=True))
+                header = next(records, [])
+                places = [header.index(column) for column in columns]
+                for record in records:
+                    if len(record) != len(header):
+                        raise csv.Error("A record does not fit the header")
+                    yield file_name, None, *(record[place] for place in places)
+        except (csv.Error, ValueError, FileNotFoundError) as error:
+            fault = Fault.VANISHED if isinstance(error, OSError) else Fault.MALFORMED
+            yield file_name, fault, *[None] * len(columns)
+
+    schema = ", ".join(f"{name} string" for name in ("file_name", "fault", *columns))
+    return _for_each(_spread(listing.select("path", "file_name")), read, schema)
+
+
+def name_of(path: bytes) -> str:
+    """The `file_name` of a path."""
+    return path.replace(b"\\", b"\\\\").decode(errors="backslashreplace")
+
+
+def _pieces(folder: Folder, path: bytes) -> Iterator[bytes]:
+    try:
+        with folder.open(path) as file:
+            while piece := file.read(2**20):
+                yield piece
+    except FileNotFoundError as error:
+        raise _Unread(Fault.VANISHED) from error
+    except OSError as error:
+        raise _Unread(Fault.UNREADABLE) from error
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Few bytes of names stand for much work, so Spark must not merge these partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
+def _for_each(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that `work` makes of each row's values, sent on in batches of bounded size."""
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for made in work(*row.values()):
+                held.append(made)
+                size += sum(len(value) for value in made if isinstance(value, str))
+                if len(held) >= ROWS_PER_BATCH or size >= BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_struct_array(pa.array(held, fields))
+                    held, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(held, fields))
+
+    return rows.mapInArrow(run, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,56 +10,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.loading import Lineage, Status
+from fundwright.plans.funds.changes import FILE_COLUMNS, judge_changes
+from fundwright.plans.funds.loader import FundLoader
 from fundwright.plans.users.store import ServiceLoader
-from fundwright.session import scratch_folder
-from fundwright.sources.files import LISTING, list_files, read_files
+from fundwright.session import scratch_folder, ship_library
+from fundwright.sources.files import (
+    ARCHIVED,
+    archive_files,
+    list_files,
+    read_csv_files,
+    read_files,
+)
 from fundwright.sources.tables import Table
 
 _AUDIT = """file_name string, byte_count bigint, load_status smallint, added bigint,
-            quarantined bigint"""
+            quarantined bigint, fault string"""
 
 
-class LandingListener:
-    """Takes service-user extracts from `landing` into `archive` and the tables under `root`.
+class FolderListener(ABC):
+    """Takes the files of `landing` into `archive`, loads them, and keeps `audit` under `root`.
 
     A file is known by its name alone, so its age and size don't matter. It must appear whole, as it
     does when it is moved into place. Files count as taken once they are archived, and are loaded
     from the archive, so a stopped poll is finished even if the sender has removed them meanwhile.
+
+    The audit has each file's valid rows as `added` and its invalid ones as `quarantined`. A file
+    with a `fault` fails alone. One that vanished or could not be read is audited so once, and is
+    still taken if a later poll can read it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        landing: str,
-        root: str,
-        products: DataFrame,
-        as_of: date,
-        provider: str,
-    ) -> None:
+    def __init__(self, spark: SparkSession, landing: str, root: str) -> None:
+        ship_library(spark)
         self.spark = spark
         self.landing = str(landing)
         self.archive = f"{root}/archive"
-        self.loader = ServiceLoader(spark, root)
         self.audit = Table(spark, f"{root}/audit", _AUDIT)
-        self._taken = Table(spark, f"{root}/taken", f"{LISTING}, byte_count bigint")
-        self._products = products
-        self._as_of = as_of
-        self._provider = provider
+        self._taken = Table(spark, f"{root}/taken", ARCHIVED)
 
     def poll(self) -> None:
         """Take the files that have not been taken, and finish whatever a stop left undone."""
-        known = self._taken.read().select("file_name")
-        listed = list_files(self.spark, self.landing)
-        fresh = materialize(listed.join(known, "file_name", "left_anti"))
-        if not fresh.isEmpty():
-            label = f"landing-{len(self._taken.labels()) + 1:08d}"
-            self._taken.append(read_files(fresh, self.landing, self.archive), label)
+        self._take()
         for label in sorted(set(self._taken.labels()) - set(self.audit.labels())):
             files = self._taken.read([label])
-            lineage = Lineage(label, self._provider, data_source=self.landing)
-            self.loader.load(read_files(files, self.archive), self._products, self._as_of, lineage)
-            self.audit.append(self._outcomes(files, label), label)
+            sound = files.where("fault IS NULL")
+            copies = sound.selectExpr("archive_path AS path", "file_name", "landed_at")
+            self.audit.append(_audit_records(files, *self._load(copies, label)), label)
 
     def start(self, every: str) -> StreamingQuery:
         """Poll `every` interval, such as `"1 minute"`, until the returned query is stopped."""
@@ -70,20 +68,83 @@ class LandingListener:
             .start()
         )
 
-    def _outcomes(self, files: DataFrame, label: str) -> DataFrame:
-        """One audit record per file, counted from what the load wrote."""
-        rows = files.select("file_name", "byte_count")
-        for name in ("services", "quarantine", "unreadable"):
-            written = getattr(self.loader, name).read([label])
-            tagged = written.selectExpr("file_name", f"'{name}' AS went_to")
-            rows = rows.unionByName(tagged, allowMissingColumns=True)
-        return aggregate(
-            rows,
-            ["file_name"],
-            byte_count="max(byte_count)",
-            added="count_if(went_to = 'services')",
-            quarantined="count_if(went_to = 'quarantine')",
-            load_status=f"""CASE WHEN bool_or(went_to = 'unreadable') THEN {Status.FAILED:d}S
-                                 WHEN bool_or(went_to = 'quarantine') THEN {Status.WARNING:d}S
-                                 ELSE {Status.PASSED:d}S END""",
+    @abstractmethod
+    def _load(self, files: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """Load a listing of the archive, to no effect if that was done under `label` before.
+
+        Returns the `file_name` and `is_valid` of each row, and each failed file with its `fault`.
+        """
+
+    def _take(self) -> None:
+        taken = self._taken.read()
+        fresh = list_files(self.spark, self.landing, taken.where("archive_path IS NOT NULL"))
+        if not fresh.inputFiles():
+            return
+        tried = archive_files(fresh, self.landing, self.archive)
+        news = materialize(tried.join(taken, ["path", "fault"], "left_anti"))
+        if not news.isEmpty():
+            self._taken.append(news, f"landing-{len(self._taken.labels()) + 1:08d}")
+
+
+class LandingListener(FolderListener):
+    """Loads service-user extracts into the tables of a `ServiceLoader` under `root`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        root: str,
+        products: DataFrame,
+        as_of: date,
+        provider: str,
+    ) -> None:
+        super().__init__(spark, landing, root)
+        self.loader = ServiceLoader(spark, root)
+        self._products = products
+        self._as_of = as_of
+        self._provider = provider
+
+    def _load(self, files: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        extracts = read_files(files, self.archive, trusted=True)
+        lineage = Lineage(label, self._provider, data_source=self.landing)
+        self.loader.load(extracts, self._products, self._as_of, lineage)
+        valid, invalid, broken = (
+            table.read([label])
+            for table in (self.loader.services, self.loader.quarantine, self.loader.unreadable)
         )
+        return valid.unionByName(invalid, allowMissingColumns=True), broken
+
+
+class FundFileListener(FolderListener):
+    """Stages CSV files of fund changes for `loader`: all the records of a file, or none of them."""
+
+    def __init__(self, spark: SparkSession, landing: str, root: str, loader: FundLoader) -> None:
+        super().__init__(spark, landing, root)
+        if self.audit.root == loader.audit.root:
+            raise ValueError("The listener and the loader need a folder each")
+        self.loader = loader
+
+    def _load(self, files: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        read = materialize(read_csv_files(files, self.archive, FILE_COLUMNS))
+        broken = read.where("fault IS NOT NULL")
+        whole = lookup_join(read, broken.select("file_name"), ["file_name"], "left_anti")
+        changes = judge_changes(whole)
+        self.loader.stage(changes, label)
+        return changes, broken
+
+
+def _audit_records(files: DataFrame, rows: DataFrame, broken: DataFrame) -> DataFrame:
+    facts = files.select("file_name", "byte_count", "fault")
+    for more in (rows.select("file_name", "is_valid"), broken.select("file_name", "fault")):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    return aggregate(
+        facts,
+        ["file_name"],
+        byte_count="max(byte_count)",
+        load_status=f"""CASE WHEN count(fault) > 0 THEN {Status.FAILED:d}S
+                             WHEN NOT bool_and(is_valid) THEN {Status.WARNING:d}S
+                             ELSE {Status.PASSED:d}S END""",
+        added="count_if(is_valid)",
+        quarantined="count_if(NOT is_valid)",
+        fault="max(fault)",
+    )

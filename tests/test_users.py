@@ -89,11 +89,11 @@ def test_every_landed_file_is_archived_and_audited_once(spark, products, tmp_pat
     listener.poll()
 
     assert rows(listener.audit.read()) == [
-        (".c %20+é.gz", len(flawed), 3, 1, 1),
-        ("_b.json", len(sound), 1, 2, 0),
-        ("a.json", len(sound), 1, 2, 0),
-        ("below/not text", 3, 2, 0, 0),
-        ("empty", 0, 2, 0, 0),
+        (".c %20+é.gz", len(flawed), 3, 1, 1, None),
+        ("_b.json", len(sound), 1, 2, 0, None),
+        ("a.json", len(sound), 1, 2, 0, None),
+        ("below/not text", 3, 2, 0, 0, "not_utf8"),
+        ("empty", 0, 2, 0, 0, "malformed"),
     ]
     assert listener.loader.services.read().count() == 5
     for name, content in (early | late).items():
