@@ -21,9 +21,9 @@ _CONTROLS = {
 
 
 class ReportingTables:
-    """Three tables under `root`, as views in `database` or, without one, as temporary views.
+    """Three tables under `root`, as catalog views in `database` or else in the current one.
 
-    A view shows every finished write at once, and never a replaced or an unfinished one.
+    A view shows every session's finished writes, and never a replaced or an unfinished one.
     `opening_funds` are the fund versions that exist before the first load.
     """
 
@@ -42,9 +42,10 @@ class ReportingTables:
             table.publish(self._prefix + name)
 
     def refresh(self, warehouse: Warehouse, fund_loads: Iterable[LoadRequest] = ()) -> None:
-        """Bring the summary and the logs up to the warehouse, and load the given fund batches."""
+        """Rewrite the months and log days that have changed, and load the given fund batches."""
         merge_late_legs(warehouse.table("fund_tx"), warehouse.lookups("tx_type"), self.summary)
-        self.run_logs.refresh(warehouse.table("workspace_logs"))
+        self.run_logs.catch_up(warehouse.table("workspace_logs"))
+        self.funds.dimension.refresh_views()
         for request in fund_loads:
             self.funds.stage(rows_of_batch(warehouse.table("fund_stage"), request.batch_id))
             self.funds.load(request)

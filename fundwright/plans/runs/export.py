@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundwright.functions.dates import day_literal, instant_literal, local_day
+from fundwright.functions.dates import instant_literal, local_day
+from fundwright.operators.grouping import aggregate
 from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import of_kind
 
@@ -26,14 +29,40 @@ class RunLogArchive:
 
         Days are replaced whole, so running a day again picks up its late logs and doubles none.
         """
-        rows, days, in_span = of_kind(logs, "run"), [], "true"
-        if span is not None:
+        if span is None:
+            self.export.replace_partitions(_run_logs(logs), label=uuid.uuid4().hex)
+        else:
             first, last = span
-            days = [first + timedelta(days=n) for n in range((last - first).days + 1)]
-            in_span = f"log_day >= {day_literal(first)} AND log_day <= {day_literal(last)}"
-            since = instant_literal(datetime.combine(first, time.min, UTC))
-            until = instant_literal(datetime.combine(last, time.max, UTC))
-            rows = rows.where(f"logged_at >= {since} AND logged_at <= {until}")
-        dated = rows.selectExpr("*", f"{local_day('logged_at')} AS log_day")
-        self.export.replace_partitions(dated, days)
-        self.reporting.replace_partitions(self.export.read().where(in_span).distinct(), days)
+            self._export(logs, [first + timedelta(days=n) for n in range((last - first).days + 1)])
+        self._load()
+
+    def catch_up(self, logs: DataFrame) -> None:
+        """Export and load only the days whose log ids differ from those that were exported."""
+        ids = {"logs": "count(*)", "checksum": "sum(CAST(xxhash64(log_id) AS DECIMAL(20)))"}
+        logged, exported = (
+            aggregate(rows, ["log_day"], **ids) for rows in (_run_logs(logs), self.export.read())
+        )
+        self._export(logs, [row.log_day for row in logged.subtract(exported).collect()])
+        self._load()
+
+    def _export(self, logs: DataFrame, days: list[date]) -> None:
+        if not days:
+            return
+        since = instant_literal(datetime.combine(min(days), time.min, UTC))
+        until = instant_literal(datetime.combine(max(days), time.max, UTC))
+        rows = _run_logs(logs.where(f"logged_at >= {since} AND logged_at <= {until}"))
+        self.export.replace_partitions(rows.where(rows.log_day.isin(days)), days, uuid.uuid4().hex)
+
+    def _load(self) -> None:
+        """Load each export that has not been loaded, also one that a stop left behind."""
+        waiting = set(self.export.labels()) - set(self.reporting.labels())
+        for label in waiting:
+            days = list(map(date.fromisoformat, self.export.partitions([label], with_empty=True)))
+            rows = self.export.read().where(F.col("log_day").isin(days))
+            self.reporting.replace_partitions(rows.distinct(), days, label)
+        if not waiting:
+            self.reporting.refresh_views()
+
+
+def _run_logs(logs: DataFrame) -> DataFrame:
+    return of_kind(logs, "run").selectExpr("*", f"{local_day('logged_at')} AS log_day")

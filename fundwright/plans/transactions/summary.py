@@ -74,6 +74,8 @@ def merge_late_legs(legs: DataFrame, types: DataFrame, table: Table) -> None:
     month_ends = [row[0] for row in loaded.subtract(stored).select("month_end").collect()]
     if month_ends:
         table.replace_partitions(summarize(legs.where(_priced_in(month_ends)), types))
+    else:
+        table.refresh_views()
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -113,17 +113,23 @@ class Table:
         """The current rows, or those of them written under `labels`. Later writes don't show."""
         return self._scan(self._live_commits(labels)).drop("commit")
 
-    def publish(self, name: str) -> None:
-        """Let SQL read the current rows of this Parquet table as the view `name`.
+    def publish(self, name: str) -> str:
+        """Let SQL read the current rows of this Parquet table as a view. Returns its full name.
 
-        The name is noted in the table's folder, and whichever job writes the table moves the view
-        on. `database.name` is kept in the catalog, for all sessions that share it. A plain name is
-        a temporary view.
+        The view is kept in the catalog, for all sessions that share it. Its name is noted in the
+        table's folder, and whichever job writes the table moves the view on.
         """
         if self._format != "parquet" or not all(map(str.isidentifier, name.split("."))):
             raise ValueError(f"A {self._format} table cannot be published as {name!r}")
+        name = name if "." in name else f"{self.spark.catalog.currentDatabase()}.{name}"
         define_view(name, self.read(), self.root, self.partition)
         self._create(f"_views/{name}", overwrite=True)
+        return name
+
+    def refresh_views(self) -> None:
+        """Move the views on. A rerun that writes nothing calls this, in case a stop came first."""
+        for name in self._names("_views"):
+            define_view(name, self.read(), self.root, self.partition)
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
@@ -154,7 +160,7 @@ class Table:
 
     def _write(self, df: DataFrame, mode: str, label: str, values: Iterable[object] = ()) -> None:
         if label and self.has_label(label):
-            self._refresh_views()
+            self.refresh_views()
             return
         commit = self._next_commit(mode, label)
         rows = df.to(self.schema)
@@ -187,15 +193,11 @@ class Table:
             self._create(f"{_label_folder(commit.label)}/{page}", overwrite=True)
         name = f"{commit.id}.{commit.mode}.{quote(commit.label, safe='')}"
         self._create(f"{_page_folder(page)}/{name}", overwrite=False)
-        self._refresh_views()
+        self.refresh_views()
 
     def _create(self, name: str, overwrite: bool) -> None:
         self._files.create(self._path(f"{self.root}/{name}"), overwrite).close()
 
-    def _refresh_views(self) -> None:
-        for name in self._names("_views"):
-            define_view(name, self.read(), self.root, self.partition)
-
     def _newest_first(self, index: str = "_pages") -> Iterator[_Commit]:
         """The commits of the first page and those named in `index`, each listed when reached."""
         for page in sorted((0, *map(int, self._names(index))), reverse=True):

@@ -28,7 +28,7 @@ def define_view(name: str, live: DataFrame, root: str, partition: str | None) ->
     columns = ", ".join(f"CAST({values[own]} AS {kind}) AS `{own}`" for own, kind in live.dtypes)
     choices = ",".join(re.sub(r"[][{}*?,\\]", r"\\\g<0>", folder) for folder in sorted(folders))
     source = f"FROM parquet.`{f'{root}/{{{choices}}}'.replace('`', '``')}`"
-    live.sparkSession.sql(
-        f"CREATE OR REPLACE {'' if '.' in name else 'TEMPORARY'} VIEW {name} AS "
-        f"SELECT {columns} {source if folders else 'WHERE false'}"
-    )
+    # Replacing a view drops it first, and a reader could find it missing. Altering it does not.
+    spark = live.sparkSession
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT {columns} {source if folders else 'WHERE false'}")
