@@ -15,6 +15,7 @@ from fundwright.plans.events.outbox import Outbox
 from fundwright.plans.events.reconciliation import ReconciliationReports
 from fundwright.plans.events.routing import RoutingRules
 from fundwright.plans.events.telemetry import TelemetryLog
+from fundwright.plans.funds.expenses import ExpenseLedger
 from fundwright.plans.funds.loader import FundLoader, LoadFailed, LoadRequest, rows_of_batch
 from fundwright.plans.reporting.tables import ReportingTables
 from fundwright.plans.runs.export import RunLogArchive
@@ -25,7 +26,7 @@ from fundwright.session import build_session
 from fundwright.sources.files import landed_files
 from fundwright.sources.retries import Retries
 from fundwright.sources.warehouse import Warehouse, of_kind
-from fundwright.streaming.landing import LandingListener
+from fundwright.streaming.landing import FolderListener, FundFileListener, LandingListener
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -127,12 +128,30 @@ def _take_landed(warehouse: Warehouse, args: Namespace) -> None:
     listener = LandingListener(
         warehouse.spark, args.files, args.output, products, args.as_of, args.provider
     )
-    if args.every:
-        listener.start(args.every).awaitTermination()
+    _listen(listener, args.every)
+
+
+def _stage_fund_files(warehouse: Warehouse, args: Namespace) -> None:
+    """Archive, check and stage a landing folder's new CSV files of fund changes for load-funds."""
+    loader = FundLoader(warehouse.spark, args.output, warehouse.table("fund_attrs"))
+    listener = FundFileListener(warehouse.spark, args.files, f"{args.output}/files", loader)
+    _listen(listener, args.every)
+
+
+def _listen(listener: FolderListener, every: str | None) -> None:
+    if every:
+        listener.start(every).awaitTermination()
     else:
         listener.poll()
 
 
+def _accrue_expenses(warehouse: Warehouse, args: Namespace) -> None:
+    """Work out some months of fund expenses again, and publish the table as a SQL view."""
+    legs, versions = warehouse.table("fund_tx"), warehouse.table("fund_attrs")
+    ledger = ExpenseLedger(warehouse.spark, args.output, args.view)
+    ledger.accrue(legs, versions, args.first_day, args.last_day)
+
+
 def _refresh_reporting(warehouse: Warehouse, args: Namespace) -> None:
     """Refresh the summary, the run logs and the fund dimension behind their SQL views."""
     funds = warehouse.table("fund_attrs")
@@ -157,6 +176,7 @@ def _parser() -> ArgumentParser:
     lineage = ("--batch-id", "--provider", "--data-source")
     a_day = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
     an_instant = {"type": datetime.fromisoformat, "required": True, "metavar": "YYYY-MM-DDThh:mmZ"}
+    an_interval = {"help": "keep listening at this interval, such as '1 minute'"}
 
     options = command(_query)
     options.add_argument("name", choices=sorted(catalog.queries()), metavar="NAME")
@@ -195,7 +215,14 @@ def _parser() -> ArgumentParser:
 
     options = command(_take_landed, "--files", "--provider")
     options.add_argument("--as-of", **a_day)
-    options.add_argument("--every", help="keep listening at this interval, such as '1 minute'")
+    options.add_argument("--every", **an_interval)
+
+    options = command(_stage_fund_files, "--files")
+    options.add_argument("--every", **an_interval)
+
+    options = command(_accrue_expenses, "--view")
+    options.add_argument("--first-day", **a_day)
+    options.add_argument("--last-day", **a_day)
 
     options = command(_refresh_reporting, "--database")
     options.add_argument("--fund-batches", nargs="*", default=(), metavar="BATCH_ID")

@@ -4,6 +4,8 @@ from datetime import UTC, date, datetime
 
 # The month end that the fund reports are made for.
 REPORT_DATE = date(2024, 12, 31)
+# The first day for which fund expenses are accrued.
+FIRST_DAY = date(2023, 1, 1)
 # The sales channel whose lost policies are reported.
 CHANNEL_LEFT = "Tied"
 # The in-house manager, as portfolios and as funds name it.

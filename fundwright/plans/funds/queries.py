@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwright.defaults import HOUSE_ASSET_MANAGER, NEXT_BATCH
+from fundwright.defaults import FIRST_DAY, HOUSE_ASSET_MANAGER, NEXT_BATCH, REPORT_DATE
 from fundwright.operators import scd2
 from fundwright.operators.repair import make_contiguous
 from fundwright.plans.funds import checks, history
+from fundwright.plans.funds.expenses import ExpenseLedger
 from fundwright.plans.funds.loader import (
     FUNDS,
     FundLoader,
@@ -85,6 +86,14 @@ def fund_history_repair(spark: SparkSession, folder: str) -> DataFrame:
     return make_contiguous(Warehouse(spark, folder).table("fund_attrs"), ["fund_id"])
 
 
+def fund_expense_accrual(spark: SparkSession, folder: str) -> DataFrame:
+    """Accrue two years of fund expenses by month, and read them back by their SQL name."""
+    warehouse = Warehouse(spark, folder)
+    ledger = ExpenseLedger(spark, scratch_folder(spark, "expenses"))
+    ledger.accrue(warehouse.table("fund_tx"), warehouse.table("fund_attrs"), FIRST_DAY, REPORT_DATE)
+    return spark.table(ledger.name)
+
+
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The one staged row per batch and fund that a load would use."""
     return scd2.latest_changes(Warehouse(spark, folder).table("fund_stage"), FUNDS)

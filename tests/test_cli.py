@@ -20,6 +20,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         ("update-summary", 0, "month_end=2024-12-31/*/*.parquet"),
         ("reconcile-events --as-of 2024-10-28T23:30Z", 0, "reports/day=2024-10-29/*/*.csv"),
         ("export-runs --first-day 2024-10-26 --last-day 2024-10-26", 0, "reporting/*/*/*.parquet"),
+        ("accrue-expenses --view fees --first-day 2024-02-01 --last-day 2024-02-01", 0, "*02-29/*"),
     ],
 )
 def test_commands_write_their_output(data_folder, tmp_path, command, exit_status, written):
@@ -37,6 +38,10 @@ def test_landed_files_are_taken_and_reporting_views_published(spark, data_folder
     assert main(["take-landed", *landing, *folders]) == 0
     assert (tmp_path / "out" / "archive" / "_empty").exists()
 
+    funds = ["--warehouse", data_folder, "--output", str(tmp_path / "funds")]
+    assert main(["stage-fund-files", *landing[:2], *funds]) == 0
+    assert (tmp_path / "funds" / "files" / "archive" / "_empty").exists()
+
     spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path / 'catalog'}'")
     assert main(["refresh-reporting", "--database", "reports", *folders]) == 0
     assert not spark.newSession().table("reports.transaction_summary").isEmpty()
