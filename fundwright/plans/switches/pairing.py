@@ -16,7 +16,7 @@ from fundwright.functions.dates import covers, day_literal, end_of_month, local_
 from fundwright.operators.dated_joins import as_of_join
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
-from fundwright.operators.joins import lookup_join, with_every_salt, with_one_salt
+from fundwright.operators.joins import lookup_join
 from fundwright.operators.skew import key_sample
 from fundwright.plans.channels.history import specialist_coverage
 from fundwright.plans.switches.portfolios import moves_to_manager
@@ -51,16 +51,17 @@ def split_by_sign(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized.where("net_amount > 0"), sized.where("net_amount < 0")
 
 
-def pair_legs(legs: DataFrame, stream_salts: int = 8) -> DataFrame:
-    """Pair distinct in-legs and out-legs of equal size in one transaction, in a table or a stream.
+def pair_legs(legs: DataFrame) -> DataFrame:
+    """Pair distinct in-legs and out-legs of equal size in one transaction.
 
     Reloaded legs are dropped before the join, so copies can neither double a pair nor pile up
-    under one of its keys. Out-legs that differ only in their fund count once.
-
-    A bulk switch with many equal legs is split over several tasks. In a table it is found by a
-    sample. A stream cannot know it in advance, so there every in-leg gets one of `stream_salts`
-    salts and every out-leg gets them all. That number must stay the same for a checkpoint's life.
+    under one of its keys. A bulk switch with many equal legs is split over several tasks.
     """
+    return join_opposites(*pairing_sides(legs), PAIR_KEYS).withColumnRenamed("size", "net_amount")
+
+
+def pairing_sides(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a pair keeps of in-legs and of out-legs. Out-legs lose their fund, and so can merge."""
     ins, outs = split_by_sign(legs.where("policy_transaction_number IS NOT NULL"))
     ins = ins.selectExpr(
         *PAIR_KEYS,
@@ -71,13 +72,7 @@ def pair_legs(legs: DataFrame, stream_salts: int = 8) -> DataFrame:
     outs = outs.selectExpr(
         *PAIR_KEYS, "price_date AS out_price_date", "gross_amount AS out_gross_amount"
     )
-    if legs.isStreaming:
-        salted = with_one_salt(ins.distinct(), "salt", F.lit(stream_salts), by="size")
-        repeated = with_every_salt(outs.distinct(), "salt", F.lit(stream_salts))
-        pairs = salted.join(repeated, [*PAIR_KEYS, "salt"]).drop("salt")
-    else:
-        pairs = join_opposites(ins, outs, PAIR_KEYS)
-    return pairs.withColumnRenamed("size", "net_amount")
+    return ins, outs
 
 
 def join_opposites(ins: DataFrame, outs: DataFrame, keys: Sequence[str]) -> DataFrame:

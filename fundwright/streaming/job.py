@@ -23,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.checkpoint = f"{self.root}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan, with any state that it keeps."""
@@ -38,7 +39,7 @@ class StreamJob(ABC):
         return (
             self._sink(self.transform(stream))
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwright.functions.money import fraction
 from fundwright.operators.grouping import aggregate
 from fundwright.plans.flows.inflows import INFLOW_TOTALS, IS_INFLOW
-from fundwright.plans.switches.pairing import pair_legs
+from fundwright.plans.switches.pairing import PAIR_KEYS, pairing_sides
 from fundwright.plans.transactions.codes import IS_SWITCH, legs_of_type
 from fundwright.streaming.copies import thin_out
 from fundwright.streaming.job import AppendJob, UpsertJob
+from fundwright.streaming.salts import StreamSalts
 
 
 class SwitchPairing(AppendJob):
-    """Pair the opposite legs of switches whenever the second one comes."""
+    """Pair the opposite legs of switches whenever the second one comes, as `pair_legs` would.
+
+    An ordinary leg waits in one place. Only policies that have a bulk switch when the job first
+    starts, or that are among its `bulk_policies` then, have their switches split over tasks.
+    """
 
     table = "pairs"
     schema = """policy_id bigint, policy_transaction_number string, net_amount decimal(18,2),
                 in_fund_id bigint, in_reference_number string, in_price_date date,
                 out_price_date date, out_gross_amount decimal(18,2)"""
 
-    def __init__(self, spark: SparkSession, root: str, types: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, types: DataFrame, bulk_policies: Sequence[int] = ()
+    ) -> None:
         super().__init__(spark, root)
         self._types = types
+        listed = ", ".join(f"{policy:d}" for policy in bulk_policies)
+        self._bulk = spark.sql(f"VALUES {listed} AS bulk (policy_id)") if listed else None
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        legs = legs_of_type(stream, self._types, IS_SWITCH)
-        return pair_legs(thin_out(legs.drop("loaded_at")))
+        legs = legs_of_type(stream, self._types, IS_SWITCH).drop("loaded_at")
+        salts = StreamSalts(f"{self.checkpoint}/salts", PAIR_KEYS, owner=["policy_id"])
+        sides = pairing_sides(legs)
+        salts.settle(*sides, foreseen=self._bulk)
+        ins, outs = (thin_out(side).distinct() for side in sides)
+        return salts.join(ins, outs).withColumnRenamed("size", "net_amount")
 
 
 class PolicyInflows(UpsertJob):

@@ -2,99 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundwright.functions.dates import local_day, micros, micros_between
-from fundwright.operators.joins import lookup_join
-from fundwright.plans.events.logs import EVENT_KEY, readable, sightings
-from fundwright.plans.events.reconciliation import match_runs
+from fundwright.functions.dates import micros, micros_between
+from fundwright.operators.intermediate import cached
+from fundwright.plans.events.logs import EVENT_KEY, readable, trace_events, trigger_run_events
+from fundwright.plans.events.reconciliation import expected_to_trigger
 from fundwright.sources.tables import Table
+from fundwright.streaming.copies import first_deliveries
 from fundwright.streaming.job import BatchwiseJob
+from fundwright.streaming.salts import StreamSalts
 
 # A run answers an event if the two were logged at most a day apart, in either order.
 _WAIT_MICROS = micros(timedelta(days=1))
 _IN_TIME = f"abs({micros_between('logged_at', 'run_logged_at')}) <= {_WAIT_MICROS}"
 
-_SIGHTING = """log_id bigint, logged_at timestamp, is_run boolean, event_time string,
-               subject string, event_type string, trigger_time string, log_day date"""
 _VERDICT = """event_log_id bigint, run_log_id bigint, event_time string, trigger_time string,
-              event_type string, subject string, passed boolean, log_day date"""
+              event_type string, subject string, passed boolean, fails_at timestamp"""
 
 
 class EventReconciliation(BatchwiseJob):
     """Pass an event when its run is logged, and fail it when the logs are a day further on.
 
-    Logs can be later than any watermark, and a late run must overturn a failure. So the events and
-    runs seen are kept in a table by day, not in join state. A micro-batch reads the days next to
-    its own and appends only the verdicts that it brings about; no verdict is ever rewritten.
+    Events and runs wait in join state, where each new row looks up only its own key. A watermark
+    would drop the late run that must overturn a failure, so there are no timers. An event's failure
+    is instead written at once, dated by `fails_at`, and holds from when the logs' clock gets there
+    for as long as the event has no pass. A micro-batch thus reads nothing that it wrote before but
+    the clock, and no verdict is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, triggers: DataFrame) -> None:
         super().__init__(spark, root)
-        self._seen = Table(spark, f"{root}/seen", _SIGHTING, partition="log_day")
-        self._verdicts = Table(spark, f"{root}/verdicts", _VERDICT, partition="log_day")
+        self._verdicts = Table(spark, f"{root}/verdicts", _VERDICT)
+        self._clock = Table(spark, f"{root}/clock", "reached timestamp")
         self._triggers = triggers
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return readable(sightings(stream)).selectExpr("*", f"{local_day('logged_at')} AS log_day")
+        events = expected_to_trigger(readable(trace_events(stream)), self._triggers).selectExpr(
+            *EVENT_KEY, "log_id AS event_log_id", "logged_at", "event_type"
+        )
+        runs = readable(trigger_run_events(stream)).selectExpr(
+            *EVENT_KEY, "log_id AS run_log_id", "logged_at AS run_logged_at", "trigger_time"
+        )
+        salts = StreamSalts(f"{self.checkpoint}/salts", EVENT_KEY)
+        salts.settle(events, runs)
+        events = first_deliveries(events, "event_log_id")
+        pairs = salts.join(events, first_deliveries(runs, "run_log_id")).where(_IN_TIME)
+
+        fails_at = f"timestamp_micros(unix_micros(logged_at) + {_WAIT_MICROS + 1}) AS fails_at"
+        failures = events.selectExpr("*", "false AS passed", fails_at)
+        rows = pairs.selectExpr("*", "true AS passed")
+        for more in (failures, stream.selectExpr("logged_at AS reached")):
+            rows = rows.unionByName(more, allowMissingColumns=True)
+        return rows
 
     def write(self, batch: DataFrame, label: str) -> None:
-        earlier = [other for other in self._seen.labels() if other != label]
-        self._seen.append(batch.distinct(), label)
-        touched = self._days([label])
-        if not touched:
-            return
-        was_overdue, is_overdue = self._overdue(earlier), self._overdue(None)
-        # Events still waiting lie within a day of the latest day seen before.
-        days = _with_neighbours([*touched, *_with_neighbours(self._days(earlier)[-1:])])
-        new, old = self._seen.read([label]), self._seen.read(earlier)
-        old = old.where(F.col("log_day").isin(days))
-
-        due = new.union(old.where(f"{is_overdue} AND NOT {was_overdue}")).where("NOT is_run")
-        verdicts = self._judge(due, new.union(old)).where(f"passed OR {is_overdue}")
-        if earlier:
-            answered = _with_keys_of(old.where("NOT is_run"), new.where("is_run"))
-            verdicts = verdicts.union(self._judge(answered, new).where("passed"))
-        self._verdicts.append(verdicts, label)
+        with cached(batch) as rows:
+            # The passes come first, so that a stop between the two writes fails no event.
+            self._verdicts.append(rows.where("passed IS NOT NULL"), label)
+            self._move_clock(rows.select("reached"))
 
     def finish(self) -> None:
         """Fail the events that are still waiting, because no more logs are expected."""
-        days = _with_neighbours(_with_neighbours(self._days()[-1:]))
-        recent = self._seen.read().where(F.col("log_day").isin(days))
-        waiting = recent.where(f"NOT is_run AND NOT {self._overdue(None)}")
-        self._verdicts.append(self._judge(waiting, recent).where("NOT passed"))
+        self._move_clock(self._verdicts.read().select("fails_at"))
 
     def result(self) -> DataFrame:
-        """Every verdict once, without the failures that a late run has overturned."""
-        verdicts = self._verdicts.read().drop("log_day").distinct()
+        """Every pass, and the failures that have fallen due and that no run has overturned."""
+        is_due = F.col("fails_at") <= self._clock.read().selectExpr("max(reached)").scalar()
+        verdicts = self._verdicts.read()
         passes = verdicts.where("passed")
-        overturned = passes.select("event_log_id").distinct()
-        return passes.union(verdicts.where("NOT passed").join(overturned, "event_log_id", "anti"))
+        answered = passes.select("event_log_id").distinct()
+        failures = verdicts.where(is_due).join(answered, "event_log_id", "left_anti")
+        return passes.unionByName(failures).drop("fails_at")
 
-    def _days(self, labels: Iterable[str] | None = None) -> list[date]:
-        return [date.fromisoformat(day) for day in self._seen.partitions(labels)]
-
-    def _overdue(self, labels: list[str] | None) -> str:
-        """The condition that an event has waited in vain, by the logs of these micro-batches."""
-        for day in self._days(labels)[-1:]:
-            newest = self._seen.read(labels).where(F.col("log_day") == day)
-            clock = newest.selectExpr("unix_micros(max(logged_at))").first()[0]
-            return f"(logged_at < timestamp_micros({clock - _WAIT_MICROS}))"
-        return "false"
-
-    def _judge(self, events: DataFrame, seen: DataFrame) -> DataFrame:
-        verdicts = match_runs(events.union(seen.where("is_run")), self._triggers, _IN_TIME)
-        return verdicts.selectExpr("*", f"{local_day('logged_at')} AS log_day")
-
-
-def _with_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    keys = others.select(*EVENT_KEY).distinct()
-    return lookup_join(rows, keys, EVENT_KEY, "left_semi")
-
-
-def _with_neighbours(days: Iterable[date]) -> list[date]:
-    return sorted({day + timedelta(days=step) for day in days for step in (-1, 0, 1)})
+    def _move_clock(self, times: DataFrame) -> None:
+        self._clock.replace(self._clock.read().union(times).selectExpr("max(reached) AS reached"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -21,7 +22,16 @@ from fundwright.streaming.monitoring import OpenRuns, QueueLoad
 from fundwright.streaming.queries import throttled_event_dispatch
 from fundwright.streaming.reconciliation import EventReconciliation
 from tests.samples import file_event, message, routes, status, trace, trigger_run, triggers
-from tests.support import arrow_table, assert_same, frame, instant, rows, rows_written, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same,
+    executed_plans,
+    frame,
+    instant,
+    rows,
+    rows_written,
+    run_sql,
+)
 
 RULES = RoutingRules(EVENT_TOPIC)
 
@@ -172,28 +182,64 @@ def test_new_logs_alone_release_events_and_a_backlog_is_not_rewritten(spark, tmp
     assert {(1, 500), (1, 501), (0, 1)} <= set(sampled)
 
 
-def test_a_small_micro_batch_writes_only_its_own_verdict(spark, tmp_path):
+def last_progress(job, stream):
+    query = job.start(stream)
+    query.awaitTermination()
+    return query.lastProgress
+
+
+def test_a_one_row_micro_batch_costs_the_same_however_much_came_before(spark, tmp_path):
     job = EventReconciliation(spark, tmp_path / "job", triggers())
-    feed = Feed(spark, tmp_path / "source", "workspace_logs")
-    events = [trace(n, f"2024-10-{25 + n % 3} 10:00", str(n)) for n in range(300)]
-    job.catch_up(feed.add(arrow_table("workspace_logs", events)))
-    assert rows_written(tmp_path / "job" / "verdicts") == 100
-    late_run = trigger_run(300, "2024-10-25 11:00", "0")
-    job.catch_up(feed.add(arrow_table("workspace_logs", [late_run])))
-    assert rows_written(tmp_path / "job" / "verdicts") == 101
-    assert rows(job.result(), "passed") == [(False,)] * 99 + [(True,)]
-
-
-def test_a_bulk_switch_is_paired_by_several_tasks(spark, tmp_path):
-    def leg(n, net):
-        return (1, 2, n, 3, "2024-03-12", "bulk", None, net, net, "40A", "SW", "S", "2024-03-13")
-
-    types = frame("lookups", [("switch", "tx_type", "40A", "SW", "S", "Switches")])
-    legs = arrow_table("fund_tx", [leg(0, -5), *(leg(n, 5) for n in range(2000))])
-    stream = Feed(spark, tmp_path, "fund_tx").add(legs)
-    SwitchPairing(spark, tmp_path / "job", types).catch_up(stream)
-    per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/pairs/*.parquet")]
-    assert sum(per_task) == 2000 and max(per_task) < 1200
+    feed, look_ups = Feed(spark, tmp_path / "source", "workspace_logs"), []
+    for ids in (range(300), range(300, 30_000)):
+        events = [trace(n, f"2024-10-{25 + n % 3} 10:00", str(n)) for n in ids]
+        job.catch_up(feed.add(arrow_table("workspace_logs", events)))
+        written = rows_written(tmp_path / "job" / "verdicts")
+        late_run = trigger_run(-1 - ids[0], "2024-10-25 11:00", str(ids[0]))
+        with executed_plans() as plans:
+            progress = last_progress(job, feed.add(arrow_table("workspace_logs", [late_run])))
+        assert rows_written(tmp_path / "job" / "verdicts") == written + 1
+        assert not any(re.search(r"FileIndex.*job/verdicts", plan) for plan in plans)
+        look_ups.append([own.customMetrics["rocksdbGetCount"] for own in progress.stateOperators])
+    assert look_ups[0] == look_ups[1] and 0 < sum(look_ups[0]) < 30
+    assert rows(job.result(), "passed") == [(False,)] * 9998 + [(True,)] * 2
+
+
+def test_a_flood_of_runs_for_one_event_is_passed_by_several_tasks(spark, tmp_path):
+    runs = (trigger_run(n, "2024-10-25 11:00", "a") for n in range(1, 4001))
+    logs = arrow_table("workspace_logs", [trace(0, "2024-10-25 10:00", "a"), *runs])
+    job = EventReconciliation(spark, tmp_path / "job", triggers())
+    assert job.catch_up(Feed(spark, tmp_path, "workspace_logs").add(logs)).count() == 4000
+    files = tmp_path.glob("job/verdicts/*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 2400
+
+
+def switch_leg(policy, number, fund, net):
+    codes = ("40A", "SW", "S")
+    return (policy, 2, fund, 3, "2024-03-12", number, None, net, net, *codes, "2024-03-13")
+
+
+def test_a_bulk_switch_is_spread_and_an_ordinary_leg_is_stored_once(spark, tmp_path):
+    def pair(legs, **settings):
+        types = frame("lookups", [("switch", "tx_type", "40A", "SW", "S", "Switches")])
+        job = SwitchPairing(spark, tmp_path / "job", types, **settings)
+        before = set(tmp_path.glob("job/pairs/*.parquet"))
+        progress = last_progress(job, feed.add(arrow_table("fund_tx", legs)))
+        [join] = [own for own in progress.stateOperators if "Join" in own.operatorName]
+        files = set(tmp_path.glob("job/pairs/*.parquet")) - before
+        return join.numRowsUpdated, [pq.read_metadata(file).num_rows for file in files]
+
+    def bulk(policy):
+        return [switch_leg(policy, "bulk", n, 5 if n else -5) for n in range(2001)]
+
+    feed = Feed(spark, tmp_path, "fund_tx")
+    ordinary = [switch_leg(policy, "one", 1, -5) for policy in range(10, 110)]
+    stored, per_task = pair([*bulk(1), *ordinary], bulk_policies=[2])
+    assert stored == 2000 + 8 + 100 and sum(per_task) == 2000 and max(per_task) < 1200
+
+    # After a restart the split is as it was, whatever the job is told then.
+    stored, per_task = pair([*bulk(2), switch_leg(10, "one", 2, 5)], bulk_policies=[10])
+    assert stored == 2000 + 8 + 1 and sum(per_task) == 2001 and max(per_task) < 1200
 
 
 def test_every_event_is_released_at_its_first_chance(spark, data_folder):
