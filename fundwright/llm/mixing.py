@@ -5,13 +5,12 @@ by the set of sources that they belong to, and `quotas.route_tokens` says how ma
 pattern gives each source, repeating as little as possible.
 
 A pattern's documents are then laid end to end in seeded order, epoch after epoch, and its sources
-take consecutive stretches. Only the keys at which stretches end are looked for, through sums over
-key ranges. So no source is sorted or gathered, and the documents themselves are never shuffled.
+take consecutive stretches. `key_selection` finds the documents that bring each stretch to its size.
+No source is sorted or gathered, and the documents themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.llm.frames import collect_at_most, small_table
+from fundwright.llm.key_selection import KEY_BITS, is_selected, select_keys
 from fundwright.llm.quotas import Pattern, capped_targets, route_tokens
 from fundwright.operators.grouping import aggregate
 
 Weigh = Callable[[Sequence[str | None]], Mapping[str | None, float]]
 
-KEY_BITS = 62
-
-_STRETCH = "source: string, from_epoch: long, from_key: long, to_epoch: long, to_key: long"
+_STRETCH = """source: string, from_epoch: long, from_keys: array<long>, to_epoch: long,
+              to_keys: array<long>"""
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,8 @@ class Mix:
         sizes: The tokens of each source's documents.
         targets: The tokens that each source is to supply.
         flows: The tokens that each pattern gives each source.
-        stretches: Per pattern, each source with the epoch and key where it starts and ends.
+        stretches: Per pattern, each source with the epoch where it starts and the keys used up in
+            it by then, and the same for where it ends.
     """
 
     sizes: Mapping[str | None, int]
@@ -63,7 +63,8 @@ class Mix:
         keyed = documents.select(
             F.struct("*").alias("row"), "doc_id", sources.alias("sources"), size.alias("size")
         ).select("row", *_pattern_size_and_key(self.seed))
-        copies = "INT(s.to_epoch - s.from_epoch) + INT(key < s.to_key) - INT(key < s.from_key)"
+        by_end, by_start = (is_selected("key", f"s.{end}_keys") for end in ("to", "from"))
+        copies = f"INT(s.to_epoch - s.from_epoch) + {by_end} - {by_start}"
         draws = f"flatten(transform(stretches, s -> array_repeat(s.source, {copies})))"
         # There are at most `max_patterns` rows to broadcast.
         drawn = keyed.join(F.broadcast(stretches), "pattern", "left")
@@ -92,11 +93,13 @@ def plan_mix(
     seed: int = 0,
     max_patterns: int = 200_000,
 ) -> Mix:
-    """Decide how often each document is taken. `sized` is read three times, so store it first.
+    """Decide how often each document is taken. `sized` is read several times, so store it first.
 
-    Documents are taken whole: at either end of a stretch, one is in if its middle is. A source is
-    thus within a document of its flow from each pattern. Its flows reach its target unless sources
-    compete for the same documents. The same rows and seed give the same mix, however partitioned.
+    Documents are taken whole. One that would overshoot is passed over for smaller ones, so a source
+    comes at least as near to its flow as a greedy fill; where sources share a pattern, within a
+    document. Its flows reach its target unless sources compete for the same documents. The same
+    rows and seed give the same mix, however partitioned. Other columns are ignored, and an empty
+    table gives an empty mix.
 
     Args:
         sized: `doc_id`, `sources` (an array) and `size` in tokens. A null source is a source like
@@ -131,52 +134,15 @@ def plan_mix(
         pattern: [divmod(end, pattern_sizes[pattern]) for end in accumulate(flow.values())]
         for pattern, flow in flows.items()
     }
-    marks = [
-        (row.pattern, sorted({mark for _, mark in ends[tuple(row.pattern)]}), row.documents)
-        for row in rows
-    ]
-    keys, stretches = _keys_at_marks(keyed, marks), {}
+    marks = {pattern: {mark for _, mark in own} for pattern, own in ends.items()}
+    extents = {tuple(row.pattern): (row.size, row.documents) for row in rows}
+    keys, stretches = select_keys(keyed, extents, marks), {}
     for pattern, flow in flows.items():
-        points = [(0, 0), *((epoch, keys[pattern, mark]) for epoch, mark in ends[pattern])]
+        points = [(0, []), *((epoch, keys[pattern, mark]) for epoch, mark in ends[pattern])]
         stretches[pattern] = [(s, *start, *end) for s, start, end in zip(flow, points, points[1:])]
     return Mix(dict(sizes), targets, flows, stretches, seed)
 
 
-def _keys_at_marks(keyed: DataFrame, marks: list[tuple]) -> dict[tuple[Pattern, int], int]:
-    """For each pattern and mark, the key below which its documents add up to about that mark.
-
-    Keys are cut into ranges, as many as each holds documents. Running sums over the ranges find the
-    one with the mark, and running sums within it find the document.
-    """
-    plan = small_table(
-        keyed.sparkSession,
-        [(pattern, own, 2**KEY_BITS // math.isqrt(count)) for pattern, own, count in marks if own],
-        "pattern array<string>, marks array<long>, width long",
-    )
-    ranged = (
-        keyed.where("size > 0")
-        .join(F.broadcast(plan), "pattern")
-        .selectExpr("*", "key DIV width AS range")
-    )
-    holds_mark = "before <= mark AND mark < before + size"
-    marked = (
-        aggregate(ranged, ["pattern", "marks", "range"], size="sum(size)")
-        .selectExpr("*", "sum(size) OVER (PARTITION BY pattern ORDER BY range) - size AS before")
-        .selectExpr("*", "explode(marks) AS mark")
-        .where(holds_mark)
-        .selectExpr("pattern", "range", "mark", "before AS start")
-    )
-    inside = ranged.join(F.broadcast(marked), ["pattern", "range"])
-    running = "sum(size) OVER (PARTITION BY pattern, mark ORDER BY key)"
-    found = (
-        aggregate(inside, ["pattern", "mark", "start", "key"], size="sum(size)")
-        .selectExpr("*", f"start + {running} - size AS before")
-        .where(holds_mark)
-        .selectExpr("pattern", "mark", "key + INT(2 * (mark - before) > size) AS key")
-    )
-    return {(tuple(pattern), mark): key for pattern, mark, key in found.collect()}
-
-
 def _pattern_size_and_key(seed: int) -> tuple[Column, Column, Column]:
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     hashed = F.xxhash64(F.lit(seed).cast("long"), "doc_id", size)

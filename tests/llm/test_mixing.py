@@ -1,7 +1,9 @@
 import itertools
 import random
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,13 +113,41 @@ def test_odd_rows_have_a_defined_part_in_the_mix():
         plan_mix(table, repeating_weights(1), max_patterns=2)
 
 
-def test_the_query_brings_every_source_within_half_a_document(spark, data_folder):
-    mix = queries.source_mix(spark, data_folder).toPandas().sort_values("doc_id")
-    sizes = r"SELECT doc_id, len(regexp_extract_all(ifnull(text, ''), '[^ \t-\r]+')) FROM documents"
-    assert list(zip(mix.doc_id, mix["size"])) == rows(run_sql(data_folder, sizes))
-    assert (mix.taken <= 3 * mix["size"]).all()
-    sources = [own for _, own in mix.groupby("source", dropna=False)]
-    assert sum(own.target.max() for own in sources) == pytest.approx(mix["size"].sum())
-    for own in sources:
-        assert set(own.source_size) == {own["size"].sum()}
-        assert abs(own.taken.sum() - own.target.max()) <= own["size"].max() / 2 + 1
+def test_huge_documents_and_floods_are_passed_over_or_made_room_for():
+    chance = random.Random(2)
+    records = [(n, ["a"], chance.randint(1, 30)) for n in range(20_000)]
+    records += [(-1, ["a"], 250_000), (-2, ["a"], 250_000), *[(-3, ["a"], 20)] * 10_000]
+    records += [(-4, ["b"], 900), *((-5 - n, ["b"], 10) for n in range(10))]
+    table = frame(SIZED, records)
+    for seed, targets in enumerate([{"a": 200_000, "b": 950}, {"a": 800_000, "b": 50}]):
+        share = sum(targets.values()) / sum(size for *_, size in records)
+        mix, taken = plan_mix(table, lambda _, own=targets: own, share, seed=seed), Counter()
+        for _, size, own in draws(mix, table):
+            taken.update(dict.fromkeys(own, size * len(own)))
+        assert taken == targets
+
+
+def test_the_query_brings_every_source_within_a_percent(spark, data_folder, tmp_path):
+    one_source_null = "SELECT doc_id, text, nullif(source, 'src1') AS source FROM documents"
+    table = run_sql(data_folder, one_source_null)
+    pq.write_table(table, tmp_path / "documents.parquet")
+    sizes, source_sizes = {}, Counter()
+    for doc_id, text, source in rows(table):
+        sizes[doc_id] = len(re.findall(r"[^ \t-\r]+", text or ""))
+        source_sizes[source] += sizes[doc_id]
+    in_order = [*sorted(source_sizes.keys() - {None}), None]
+    weights, targets = dict(zip(in_order, itertools.cycle([5, 2, 1]))), {}
+    while weights:
+        unit = (source_sizes.total() - sum(targets.values())) / sum(weights.values())
+        caps = {source: 3 * source_sizes[source] for source in weights}
+        capped = {source: cap for source, cap in caps.items() if weights[source] * unit > cap}
+        targets |= capped or {source: weight * unit for source, weight in weights.items()}
+        weights = {source: weights[source] for source in weights.keys() - targets.keys()}
+
+    mix, taken = queries.source_mix(spark, str(tmp_path)).toArrow(), Counter()
+    assert rows(mix, "doc_id", "size") == sorted(sizes.items())
+    for row in mix.to_pylist():
+        assert row["taken"] <= 3 * row["size"] and row["source_size"] == source_sizes[row["source"]]
+        assert row["target"] == pytest.approx(targets[row["source"]])
+        taken[row["source"]] += row["taken"]
+    assert taken == pytest.approx(targets, rel=0.01)
