@@ -8,7 +8,7 @@ its number of array operations logarithmic, for many short sequences and for one
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,9 +42,33 @@ class ChainCrf:
         joint = forward * backward
         return joint[1] / joint.sum(axis=0)
 
+    def marginals_in_parts(self, parts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """The exact marginals of one long sequence, given and returned as parts of its `evidence`.
+
+        Only the two messages cross from part to part, so the work needs the memory of one part.
+        """
+
+        def steps_of(evidence: np.ndarray) -> np.ndarray:
+            return self._potentials(evidence, np.zeros(len(evidence), bool))
+
+        before, afters = np.array([1.0, 0.0]), [np.ones(2)]
+        for evidence in parts[:0:-1]:
+            afters.append(_messages(afters[-1], _reversed(steps_of(evidence)))[:, -1].copy())
+        for steps, after in zip(map(steps_of, parts), reversed(afters)):
+            forward = _messages(before, steps)
+            joint = (forward * _messages(after, _reversed(steps))[:, ::-1])[:, 1:]
+            yield joint[1] / joint.sum(axis=0)
+            before = forward[:, -1]
+
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """The summed feature weights of each token."""
+        return np.append(self.weights, 0)[features].sum(axis=0)
+
     def steps(self, features: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """The potentials `[previous tag, tag, token]`. A first token ignores the tag before it."""
-        evidence = np.append(self.weights, 0)[features].sum(axis=0)
+        return self._potentials(self.evidence(features), is_first)
+
+    def _potentials(self, evidence: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         entering = np.where(is_first, self.transitions[0], self.transitions[:, None])
         steps = np.ones((2, 2, len(is_first)))
         steps[:, 1] = np.exp((entering + evidence).clip(-MAX_EVIDENCE, MAX_EVIDENCE))
@@ -93,6 +117,15 @@ def _forward_backward(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _running_products(steps), _running_products(reversed_steps)[:, ::-1]
 
 
+def _messages(first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The message `first`, and what it has become after each step."""
+    return _running_products(np.concatenate((np.tile(first, (2, 1))[..., None], steps), axis=2))
+
+
+def _reversed(steps: np.ndarray) -> np.ndarray:
+    return steps.swapaxes(0, 1)[..., ::-1]
+
+
 def _running_products(steps: np.ndarray) -> np.ndarray:
     """The first row of the product of the first n matrices, for every n."""
     count = steps.shape[2]

@@ -1,83 +1,113 @@
 """Labelling tokens when only whole documents are labelled toxic or clean.
 
-Every token of a clean document is clean. A toxic one must hold a toxic token somewhere, and the
-likeliest are those with a cue: a word or word beginning that is too common in toxic documents, and
-too rare in clean ones, for chance.
+A toxic document must hold a toxic token somewhere, and the likeliest are those with a cue: a word
+or word beginning that is too common in toxic documents, and too rare in clean ones, for chance.
+Labellers miss some toxic documents, so how rare that is gets estimated along with the cues.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwright.llm.arrays import as_lists, bounds_of, ranges, rows_of
+from fundwright.llm.arrays import as_lists, rows_of
+from fundwright.llm.frames import small_table
 from fundwright.llm.toxicity import SPANS, Tokens
 from fundwright.llm.words import Words, shingle_sets
 from fundwright.llm.workers import map_texts
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 
-# The share of a true cue's uses that is expected in documents labelled toxic.
-CUE_PRECISION = 0.98
-# A text whose smallest shingle hashes mostly belong to earlier texts is a near copy of them.
-SKETCH_HASHES, SKETCH_WORDS = 8, 3
+# Toxic documents make up to one in so many of the sample, however rare they are among the labels.
+TOXIC_ONE_IN = 4
+# A text whose shingles of so many words mostly belong to earlier texts is a near copy of them.
+SHINGLE_WORDS = 3
+# A document labelled clean that has so many distinct cue words may have been missed.
+DOUBTFUL_CUES = 2
 
 
-def infer_spans(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_cues: int = 50_000
-) -> DataFrame:
+def infer_spans(documents: DataFrame, labels: DataFrame, max_documents: int = 10_000) -> DataFrame:
     """A training sample for `fit_tagger`: the `text` of labelled documents, with its `spans`.
 
     `labels` gives a `doc_id` the `label` 1 (toxic) or 0; other values and null ids are ignored, and
     an id with both labels is toxic. Repeated rows, copies and near copies count once, as their
-    innocent words would else pass for cues. Other columns are ignored.
+    innocent words would else pass for cues. Other columns are ignored. A document whose cues belie
+    its label is left out, and empty tables give no rows.
 
     Args:
-        max_documents: The bound on the sample. Labelled ids are drawn by hash; texts stay whole.
-        max_cues: The most cues to use, strongest first.
+        max_documents: The bound on the sample. Each class is drawn by hash; texts stay whole.
     """
-    sample = _sample(documents, labels, max_documents)
-    cues = _cues(sample, max_cues)
+    sample = _without_copies(_sample(documents, labels, max_documents))
+    cues = _cues(sample)
 
     def mark(texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
-        return tokens.spans((tokens.numbered(cues) >= 0).any(axis=0).astype(np.float64))
+        found = tokens.findings((tokens.numbered(cues) >= 0).any(axis=0).astype(np.float64))
+        fields = {"spans": found.spans(), "words": found.distinct_words()}
+        return pa.record_batch(fields).to_struct_array()
+
+    marks = map_texts("text", mark, f"spans {SPANS}, words long").alias("marks")
+    marked = materialize(sample.select("text", "label", marks))
+    plausible = marked.where(f"IF(label = 1, marks.words > 0, marks.words < {DOUBTFUL_CUES})")
+    return plausible.selectExpr("text", "IF(label = 1, marks.spans, NULL) AS spans")
+
 
-    marked = sample.where("label = 1").select("text", map_texts("text", mark, SPANS).alias("spans"))
-    # A toxic document without a cue is left out: none of its tokens is known to be clean.
-    explained = materialize(marked).where("size(spans) > 0")
-    return explained.union(sample.where("label = 0").select("text", F.lit(None)))
+def is_cue(toxic: np.ndarray, clean: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Which counts mark a cue, given how many `features` have so many `toxic` and `clean` uses.
+
+    A cue's likelihood ratio beats what so many features would reach by chance. The ratio depends on
+    the share of a cue's uses that is toxic, so the two are worked out in turn until they settle.
+    """
+    uses = toxic + clean
+    if not (toxic.any() and clean.any()):
+        return np.zeros(len(uses), bool)
+    rate = features @ toxic / (features @ uses)
+    # By Zipf's law, about one in n squared of all features is used n times.
+    chance = np.log(np.maximum(features.sum() / uses**2, np.e))
+    precision, seen = 1 - (1 - rate) / 10, set()
+    while True:
+        evidence = toxic * np.log(precision / rate) + clean * np.log((1 - precision) / (1 - rate))
+        chosen = evidence > chance
+        if not chosen.any() or chosen.tobytes() in seen:
+            return chosen
+        seen.add(chosen.tobytes())
+        precision = np.average((toxic + rate) / (uses + 1), weights=features * chosen)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """The `text` and `label` of at most `max_documents` documents, without copies."""
+    """The `doc_id`, `label` and `text` of at most `max_documents` documents."""
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL")
-    known = aggregate(usable, ["doc_id"], label="INT(max(label))")
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    known = materialize(aggregate(usable, ["doc_id"], label="INT(max(label))"))
+    toxic, clean = known.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    toxic = min(toxic, max(max_documents // TOXIC_ONE_IN, max_documents - clean))
+
+    def draw(label: int, count: int) -> DataFrame:
+        return known.where(f"label = {label}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+    drawn = draw(1, toxic).union(draw(0, max_documents - toxic))
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     labelled = texts.join(F.broadcast(drawn), "doc_id")
-    sample = materialize(aggregate(labelled, ["doc_id", "label"], text="min(text)"))
+    return materialize(aggregate(labelled, ["doc_id", "label"], text="min(text)"))
 
-    def sketch(texts: pa.Array) -> pa.Array:
-        hashes, bounds = shingle_sets(Words.split(texts), SKETCH_WORDS)
-        kept = np.minimum(np.diff(bounds), SKETCH_HASHES)
-        return as_lists(hashes[ranges(bounds[:-1], kept)], bounds_of(kept))
 
-    hashes = F.explode(map_texts("text", sketch, "array<long>")).alias("hash")
-    sketches = materialize(sample.select("doc_id", "label", hashes))
-    owners = aggregate(sketches, ["label", "hash"], owner="min(doc_id)")
-    owned = sketches.join(F.broadcast(owners), ["label", "hash"])
-    originals = aggregate(owned, ["doc_id"], own="avg(INT(owner = doc_id))").where("own > 0.5")
-    return sample.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The documents that are the first of their label to have most of their shingles."""
 
+    def shingles(texts: pa.Array) -> pa.Array:
+        return as_lists(*shingle_sets(Words.split(texts), SHINGLE_WORDS))
 
-def _cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose likelihood ratio beats what so many features would reach by chance."""
+    sets = sample.select("doc_id", "label", map_texts("text", shingles, "array<long>").alias("own"))
+    sized = materialize(sets.selectExpr("*", "size(own) AS shingles"))
+    uses = sized.selectExpr("doc_id", "label", "explode(own) AS shingle")
+    firsts = aggregate(uses, ["label", "shingle"], doc_id="min(doc_id)").groupBy("doc_id").count()
+    # Both broadcasts have at most one row for each sampled document.
+    originals = sized.join(F.broadcast(firsts), "doc_id").where("2 * count > shingles")
+    return sample.join(F.broadcast(materialize(originals.select("doc_id"))), "doc_id", "left_semi")
 
+
+def _cues(sample: DataFrame) -> np.ndarray:
     def features_of_distinct_words(texts: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
         bounds = tokens.words.bounds
@@ -88,15 +118,7 @@ def _cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     used = F.explode(map_texts("text", features_of_distinct_words, "array<long>")).alias("feature")
     uses = sample.select("label", used)
     counts = materialize(aggregate(uses, ["feature"], toxic="sum(label)", clean="sum(1 - label)"))
-    features, toxic, clean = counts.selectExpr("count(*)", "sum(toxic)", "sum(clean)").first()
-    if not (toxic and clean):
-        return np.empty(0, np.int64)
-
-    rate = toxic / (toxic + clean)
-    precision = rate + (1 - rate) * CUE_PRECISION
-    evidence = F.col("toxic") * math.log(precision / rate)
-    evidence += F.col("clean") * math.log(1 - CUE_PRECISION)
-    # By Zipf's law, about one in n squared of all features is used n times.
-    chance = F.log(F.greatest(features / (F.col("toxic") + F.col("clean")) ** 2, F.lit(math.e)))
-    strongest = counts.where(evidence > chance).orderBy(F.desc(evidence), "feature").limit(max_cues)
-    return strongest.select("feature").toArrow()["feature"].to_numpy()
+    kinds = np.array(counts.groupBy("toxic", "clean").count().collect(), np.int64).reshape(-1, 3)
+    chosen = list(map(tuple, kinds[is_cue(*kinds.T), :2].tolist()))
+    wanted = F.broadcast(small_table(sample.sparkSession, chosen, "toxic long, clean long"))
+    return counts.join(wanted, ["toxic", "clean"]).select("feature").toArrow()["feature"].to_numpy()

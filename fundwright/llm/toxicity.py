@@ -9,7 +9,10 @@ bytes, which carry over to forms of a word that training never saw.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,9 @@ from fundwright.llm.arrays import (
     text_bytes,
 )
 from fundwright.llm.chain_crf import MAX_EVIDENCE, ChainCrf, fit_chain
+from fundwright.llm.terms import stretches
 from fundwright.llm.words import Words, scramble
-from fundwright.llm.workers import map_texts
+from fundwright.llm.workers import SLICE_BYTES, map_texts
 
 SPANS = "array<struct<start: int, end: int, score: double>>"
 PREFIX_BYTES = (4, 5, 6, 7)
@@ -36,14 +40,52 @@ PREFIX_BYTES = (4, 5, 6, 7)
 SPAN_MARGINAL = 0.25
 # The L2 penalty on the offset that calibrates whole texts.
 OFFSET_PENALTY = 0.5
-# Training texts are cut into sequences of so many tokens. Most are then equal, and are merged.
-SEQUENCE_TOKENS = 8
+# Training chains are cut only where so many clean tokens without features lie to either side, which
+# leaves no doubt about the tag there. Most of the pieces are then equal, and are merged.
+PLAIN_CONTEXT = 4
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
 _OTHER_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 
 
+class Findings(NamedTuple):
+    """Each text's `highest` marginal, and all likely tokens in order, with their characters."""
+
+    highest: np.ndarray
+    texts: np.ndarray
+    places: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+    marginals: np.ndarray
+
+    def spans(self) -> pa.ListArray:
+        """Each text's runs of likely tokens, as characters `start` up to `end` and peak `score`."""
+        opens = np.flatnonzero(np.diff(self.places + self.texts, prepend=-2) > 1)
+        fields = {
+            "start": self.starts[opens].astype(np.int32),
+            "end": np.maximum.reduceat(self.ends, opens).astype(np.int32),
+            "score": np.maximum.reduceat(self.marginals, opens),
+        }
+        bounds = np.searchsorted(self.texts[opens], np.arange(len(self.highest) + 1))
+        return as_lists(pa.record_batch(fields).to_struct_array(), bounds)
+
+    def chance_of_any(self) -> np.ndarray:
+        """Per text, the chance that one of its likely words is tagged; a repeat adds nothing."""
+        distinct, none_tagged = self._likeliest_uses(), np.ones(len(self.highest))
+        np.multiply.at(none_tagged, self.texts[distinct], 1 - self.marginals[distinct])
+        return np.maximum(1 - none_tagged, self.highest)
+
+    def distinct_words(self) -> np.ndarray:
+        """Per text, the number of different likely words."""
+        return np.bincount(self.texts[self._likeliest_uses()], minlength=len(self.highest))
+
+    def _likeliest_uses(self) -> np.ndarray:
+        order = np.argsort(-self.marginals)
+        return order[np.unique((self.words + self.texts)[order], return_index=True)[1]]
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The tokens of some texts, with a column of `features` each. The first row is the word."""
@@ -69,34 +111,17 @@ class Tokens:
         """Which tokens open a text."""
         return np.diff(rows_of(self.words.bounds), prepend=-1) > 0
 
-    def spans(self, marginals: np.ndarray) -> pa.ListArray:
-        """Each text's runs of likely tokens, as characters `start` up to `end` and peak `score`."""
-        likely = np.flatnonzero(marginals >= SPAN_MARGINAL)
-        texts = np.searchsorted(self.words.bounds, likely, "right") - 1
-        opens = np.flatnonzero(np.diff(likely + texts, prepend=-2) > 1)
-        firsts, lasts, texts = likely[opens], np.maximum.reduceat(likely, opens), texts[opens]
-        words = self.words
+    def findings(self, marginals: np.ndarray) -> Findings:
+        """The tokens that these marginals make likely."""
+        words, likely = self.words, np.flatnonzero(marginals >= SPAN_MARGINAL)
+        texts, highest = rows_of(words.bounds), np.zeros(len(words.bounds) - 1)
+        np.maximum.at(highest, texts, marginals)
+        starts = words.starts[likely]
         origin, start, end = self._characters(
-            words.origins[texts], words.starts[firsts], words.starts[lasts] + words.lengths[lasts]
+            words.origins[texts[likely]], starts, starts + words.lengths[likely]
         )
-        fields = {
-            "start": (start - origin).astype(np.int32),
-            "end": (end - origin).astype(np.int32),
-            "score": np.maximum.reduceat(marginals[likely], opens),
-        }
-        bounds = np.searchsorted(texts, np.arange(len(words.bounds)))
-        return as_lists(pa.record_batch(fields).to_struct_array(), bounds)
-
-    def chance_of_any(self, marginals: np.ndarray) -> np.ndarray:
-        """Per text, the chance that one of its likely words is tagged; a repeat adds nothing."""
-        texts, count = rows_of(self.words.bounds), len(self.words.bounds) - 1
-        likely = np.flatnonzero(marginals >= SPAN_MARGINAL)
-        likely = likely[np.argsort(-marginals[likely])]
-        distinct = likely[np.unique(self.features[0, likely] + texts[likely], return_index=True)[1]]
-        highest, none_tagged = np.zeros(count), np.ones(count)
-        np.maximum.at(highest, texts, marginals)
-        np.multiply.at(none_tagged, texts[distinct], 1 - marginals[distinct])
-        return np.maximum(1 - none_tagged, highest)
+        own = (texts[likely], likely, start - origin, end - origin)
+        return Findings(highest, *own, self.features[0, likely], marginals[likely])
 
     def inside(self, spans: pa.ListArray) -> np.ndarray:
         """Which tokens overlap one of their text's `spans`."""
@@ -136,35 +161,54 @@ class ToxicityTagger:
         Spans count characters from 0, and `end` is the first beyond. The score is the calibrated
         chance that at least one of their distinct words is toxic. Without spans it comes from the
         highest marginal, so that mere length makes no text toxic. A null text, or one without
-        tokens, scores 0.
+        tokens, scores 0. A long text is one chain too, but is worked through a stretch at a time.
         """
 
         def tag_texts(texts: pa.Array) -> pa.Array:
-            tokens = Tokens.of(texts)
-            marginals = self.field.marginals(tokens.numbered(self.vocabulary), tokens.is_first())
-            score = _shifted(tokens.chance_of_any(marginals), self.offset)
-            fields = {"score": score, "spans": tokens.spans(marginals)}
-            return pa.record_batch(fields).to_struct_array()
+            tags = (
+                {"score": _shifted(found.chance_of_any(), self.offset), "spans": found.spans()}
+                for found in self.find(texts)
+            )
+            return pa.concat_arrays([pa.record_batch(own).to_struct_array() for own in tags])
 
         return map_texts(F.make_valid_utf8(text), tag_texts, f"score double, spans {SPANS}")
 
-
-def fit_tagger(
-    examples: DataFrame,
-    penalty: float = 0.1,
-    max_features: int = 100_000,
-    max_sequences: int = 50_000,
-) -> ToxicityTagger:
+    def find(self, texts: pa.Array) -> Iterator[Findings]:
+        """The findings in `texts`: for runs of short ones together, and for each long one alone."""
+        start = 0
+        for long in (*np.flatnonzero(np.diff(text_bytes(texts)[1]) > SLICE_BYTES), len(texts)):
+            tokens = Tokens.of(texts[start:long])
+            numbered = tokens.numbered(self.vocabulary)
+            yield tokens.findings(self.field.marginals(numbered, tokens.is_first()))
+            if long < len(texts):
+                yield self._find_in_long(texts[long : long + 1])
+            start = long + 1
+
+    def _find_in_long(self, text: pa.Array) -> Findings:
+        cut = stretches(text, _ASCII_SEPARATORS)
+        parts = [as_binaries(own.data, own.bounds).cast(pa.large_string()) for own in cut]
+        evidence = [self.field.evidence(Tokens.of(own).numbered(self.vocabulary)) for own in parts]
+        found, tokens, characters = [], 0, 0
+        for part, marginals in zip(parts, self.field.marginals_in_parts(evidence)):
+            own = Tokens.of(part).findings(marginals)
+            starts, ends = own.starts + characters, own.ends + characters
+            found.append(own._replace(places=own.places + tokens, starts=starts, ends=ends))
+            tokens += len(marginals)
+            characters += pc.utf8_length(part)[0].as_py()
+        whole = Findings(*map(np.concatenate, zip(*found)))
+        return whole._replace(highest=whole.highest.max(keepdims=True))
+
+
+def fit_tagger(examples: DataFrame, penalty: float = 0.1) -> ToxicityTagger:
     """Fit to `examples` of a `text` and its toxic `spans` (`start`, `end`). They are read thrice.
 
+    Their distinct stretches come to the driver, so give a bounded sample, as `infer_spans` makes.
     Tokens outside the spans are clean. Null texts and spans are empty, repeated rows count as often
-    as they occur, and other columns are ignored. Without a toxic token, nothing is found toxic.
+    as they occur, and other columns are ignored. If no feature is seen on two toxic tokens, as in
+    an empty table, there is a warning and nothing is found toxic.
 
     Args:
         penalty: The weight of the L2 penalty on features.
-        max_features: The most features to keep, of those seen on two or more toxic tokens.
-        max_sequences: The bound on the training sample: the most distinct sequences to fit to. The
-            commonest come first, then others by hash.
     """
     text = F.make_valid_utf8("text")
 
@@ -177,22 +221,21 @@ def fit_tagger(
     seen = examples.where("size(spans) > 0").select(
         F.explode(map_texts(text, toxic_features, "array<long>", "spans")).alias("value")
     )
-    frequent = _commonest(seen, max_features).filter(pc.field("count") > 1)
-    vocabulary = frequent["value"].to_numpy()
+    vocabulary = _counted(seen).filter(pc.field("count") > 1)["value"].to_numpy()
     if not len(vocabulary):
+        warnings.warn("No toxic word is seen twice, so no text will be found toxic", stacklevel=2)
         return ToxicityTagger(vocabulary, ChainCrf(np.empty(0), np.full(2, -MAX_EVIDENCE)))
 
     def sequences(texts: pa.Array, spans: pa.Array) -> pa.Array:
         tokens = Tokens.of(texts)
         rows = np.vstack((tokens.inside(spans), tokens.numbered(vocabulary)), dtype=np.int32).T
         bounds = tokens.words.bounds
-        places = np.arange(len(rows)) - bounds[rows_of(bounds)]
-        cuts = np.append(np.flatnonzero(places % SEQUENCE_TOKENS == 0), len(rows))
+        cuts = _safe_cuts((rows[:, 0] > 0) | (rows[:, 1:] >= 0).any(axis=1), bounds)
         packed = as_binaries(rows.ravel().view(np.uint8), cuts * rows.shape[1] * rows.itemsize)
         return as_lists(packed.cast(pa.binary()), np.searchsorted(cuts, bounds))
 
     cut = F.explode(map_texts(text, sequences, "array<binary>", "spans")).alias("value")
-    sample = _commonest(examples.select(cut), max_sequences)
+    sample = _counted(examples.select(cut))
     data, bounds = text_bytes(sample["value"].combine_chunks())
     rows = data.view(np.int32).reshape(-1, 2 + len(PREFIX_BYTES))
     sequence = rows_of(bounds // rows[0].nbytes)
@@ -203,6 +246,15 @@ def fit_tagger(
     return ToxicityTagger(vocabulary, field, offset)
 
 
+def _safe_cuts(is_telling: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where sequences start and end: at each text, and well away from all telling tokens."""
+    tokens, texts, before = np.arange(len(is_telling)), rows_of(bounds), bounds_of(is_telling)
+    first = np.maximum(tokens - PLAIN_CONTEXT, bounds[texts])
+    is_near = before[np.minimum(tokens + PLAIN_CONTEXT + 1, bounds[texts + 1])] > before[first]
+    is_due = ~is_near & ((tokens - bounds[texts]) % (2 * PLAIN_CONTEXT) == 0)
+    return np.union1d(np.flatnonzero(is_due | (is_near != np.roll(is_near, 1))), bounds)
+
+
 def _calibrate(tagger: ToxicityTagger, examples: DataFrame) -> float:
     """The likeliest offset. Abuse seldom comes alone, so one doubtful word says little."""
     chance = F.round(tagger.tag("text").score, 4).alias("chance")
@@ -219,6 +271,5 @@ def _shifted(chances: np.ndarray, offset: float | np.ndarray) -> np.ndarray:
     return weighted / (weighted + (1 - chances))
 
 
-def _commonest(values: DataFrame, limit: int) -> pa.Table:
-    counted = values.groupBy("value").count()
-    return counted.orderBy(F.desc("count"), F.xxhash64("value")).limit(limit).toArrow()
+def _counted(values: DataFrame) -> pa.Table:
+    return values.groupBy("value").count().toArrow().sort_by("value")

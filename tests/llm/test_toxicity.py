@@ -2,12 +2,13 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundwright.llm import queries
 from fundwright.llm.chain_crf import TRANSITION_PENALTY, ChainCrf, fit_chain
 from fundwright.llm.span_labels import infer_spans
-from fundwright.llm.toxicity import fit_tagger
+from fundwright.llm.toxicity import SPAN_MARGINAL, Tokens, ToxicityTagger, fit_tagger
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, words
 from tests.support import frame, rows
 
@@ -71,6 +72,60 @@ def test_fitting_finds_the_likeliest_field(sequences):
         assert loss(near) > loss(best)
 
 
+@pytest.fixture
+def toy_tagger():
+    """It knows four words, of which `b` is doubtful alone and likely beside `a`."""
+    vocabulary = Tokens.of(pa.array(["a b ç d"])).features[0]
+    field = ChainCrf(np.array([5.0, 2.0, 3.5, -1.0]), np.array([-4.0, -2.0]))
+    return ToxicityTagger(vocabulary, field, offset=-0.5)
+
+
+def test_document_scores_follow_from_enumerated_marginals(toy_tagger):
+    chance, expected = random.Random(6), []
+    texts = [chance.choices("abçde", k=chance.randint(1, 8)) for _ in range(60)]
+    for text in texts:
+        paths = path_probabilities(toy_tagger.field, np.array([list(map("abçd".find, text))]))
+        marginals = sum(np.array(path) * p for path, p in paths.items())
+        peaks = [marginals[np.array(text) == word].max() for word in set(text)]
+        any_word = max(1 - np.prod([1 - p for p in peaks if p >= SPAN_MARGINAL]), max(peaks))
+        expected.append(1 / (1 + np.exp(0.5) * (1 - any_word) / any_word))
+    scores = [score for score, _ in tagged(toy_tagger, list(map(" ".join, texts)))]
+    assert scores == pytest.approx(expected)
+
+
+def test_a_text_worked_through_in_stretches_is_still_one_chain(toy_tagger, monkeypatch):
+    def outcome():
+        found = list(toy_tagger.find(texts))
+        spans = [span for own in found for span in own.spans().flatten().to_pylist()]
+        chances = np.concatenate([own.chance_of_any() for own in found])
+        return [*chances, *(value for span in spans for value in span.values())]
+
+    chance, parts = random.Random(7), [*"abçde", "🙂", "--------"]
+    texts = pa.array([" ".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(40)])
+    whole = outcome()
+    for module in ("toxicity", "workers"):
+        monkeypatch.setattr(f"fundwright.llm.{module}.SLICE_BYTES", 4)
+    assert outcome() == pytest.approx(whole)
+
+
+def insulting(chance, insults):
+    text = words(chance, 40)
+    for insult in chance.sample(INSULTS, insults):
+        text.insert(chance.randrange(40), insult)
+    return " ".join(text)
+
+
+@pytest.mark.parametrize(("size", "missed"), [(30_000, 0), (600, 15)])
+def test_toxic_labels_may_be_rare_or_often_missed(size, missed):
+    chance = random.Random(8)
+    table = documents((n, insulting(chance, 2 * (n < 60))) for n in range(size))
+    labels = frame(LABELS, [(n, int(missed <= n < 60)) for n in range(size)])
+    examples = infer_spans(table, labels, max_documents=600)
+    assert examples.count() <= 600 and examples.where("size(spans) > 0").count() == 60 - missed
+    found = tagged(fit_tagger(examples), [insulting(chance, 2 * (n % 2)) for n in range(100)])
+    assert [score >= queries.TOXIC_SCORE for score, _ in found] == [False, True] * 50
+
+
 def test_a_word_is_tagged_by_its_neighbour():
     chance, examples = random.Random(4), []
     for _ in range(80):
@@ -104,7 +159,8 @@ def test_spans_are_learnt_from_document_labels_despite_copies():
 
 @pytest.mark.parametrize("records", [[], [(1, None), (2, "")], [(1, "only toxic")]])
 def test_with_nothing_to_learn_from_nothing_is_toxic(records):
-    tagger = fit_tagger(infer_spans(documents(records), frame(LABELS, [(1, 1), (2, 0)])))
+    with pytest.warns(UserWarning, match="no text will be found toxic"):
+        tagger = fit_tagger(infer_spans(documents(records), frame(LABELS, [(1, 1), (2, 0)])))
     assert tagged(tagger, ["only toxic"]) == [(pytest.approx(0), [])] and tagged(tagger, []) == []
 
 
