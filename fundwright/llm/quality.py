@@ -8,16 +8,18 @@ and sums of products, so it is one aggregation over all labelled documents, with
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.llm.arrays import as_lists
 from fundwright.llm.frames import has_few_rows
 from fundwright.llm.text_statistics import STATISTICS, transformed_statistics
-from fundwright.llm.workers import map_texts
+from fundwright.llm.workers import map_slices, map_texts
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
 from fundwright.operators.joins import lookup_join
@@ -25,6 +27,8 @@ from fundwright.operators.skew import key_sample
 
 # A statistic that never varied in training still gets this much variance.
 LEAST_VARIANCE = 1e-4
+# Cross-validation tries these settings. Full pooling would make the discriminant linear.
+FOLDS, POOLINGS, RIDGES = 5, (0.0, 0.25, 0.5, 0.75, 0.9), (0.001, 0.01, 0.1)
 
 
 @dataclass(frozen=True)
@@ -65,20 +69,50 @@ class QualityModel:
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, pooling: float = 0.75, ridge: float = 0.02
+    documents: DataFrame,
+    labels: DataFrame,
+    pooling: float | None = None,
+    ridge: float | None = None,
 ) -> QualityModel:
     """Fit to the `text` of all `documents` whose `doc_id` has a `label` of 1 (good) or 0.
 
     Other labels and null ids are ignored, as are other columns, and repeated rows count as often as
-    they occur. Unless both classes occur, every text with words gets their smoothed rate.
+    they occur. Unless both classes occur, every text with words gets their smoothed rate. Settings
+    that are not given are chosen by cross-validation on these same labels.
 
     Args:
         pooling: How far each covariance moves towards the pooled one, from 0 to 1.
         ridge: How far it then moves towards the variances of all examples, from 0 to 1.
     """
-    if not (0 <= pooling <= 1 and 0 <= ridge <= 1):
+    if not all(own is None or 0 <= own <= 1 for own in (pooling, ridge)):
         raise ValueError("pooling and ridge must be from 0 to 1")
-    moments = _class_moments(_examples(documents, labels))
+    poolings = POOLINGS if pooling is None else [pooling]
+    choices = list(product(poolings, RIDGES if ridge is None else [ridge]))
+    examples = materialize(_examples(documents, labels))
+    moments = _class_moments(examples)
+    best = np.argmin(_held_back_errors(examples, moments, choices)) if len(choices) > 1 else 0
+    return _discriminant(moments.sum(axis=0), *choices[best])
+
+
+def _held_back_errors(examples: DataFrame, moments: np.ndarray, choices: list[tuple]) -> list:
+    """For each choice, the summed squared errors of the models that did not see each fold."""
+    rests = [np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(FOLDS)]
+    models = [[_discriminant(rest, *choice) for choice in choices] for rest in rests]
+
+    def predict(vectors: pa.Array, folds: pa.Array) -> pa.Array:
+        statistics = vectors.flatten().to_numpy().reshape(len(vectors), -1)[:, 1:]
+        scores = np.empty((len(vectors), len(choices)))
+        for fold, own in enumerate(models):
+            chosen = folds.to_numpy() == fold
+            scores[chosen] = np.column_stack([m.probabilities(statistics[chosen]) for m in own])
+        return as_lists(scores.ravel(), np.arange(len(vectors) + 1) * len(choices))
+
+    scores = map_slices(["x", "fold"], pc.list_value_length, predict, "array<double>")
+    errors = (f"coalesce(sum(times * pow(scores[{n}] - label, 2)), 0)" for n in range(len(choices)))
+    return list(examples.withColumn("scores", scores).selectExpr(*errors).first())
+
+
+def _discriminant(moments: np.ndarray, pooling: float, ridge: float) -> QualityModel:
     counts = moments[:, 0, 0]
     log_priors = np.log((counts + 1) / (counts.sum() + 2))
     if not counts.all():
@@ -94,7 +128,7 @@ def fit_quality(
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled rows with their `label`, how many `times` it was given, and `x`: 1 and statistics.
+    """Rows with their `fold`, `label`, the `times` that was given, and `x`: 1 and statistics.
 
     No text is shuffled. Few labels go to the texts, so that unlabelled ones need no statistics.
     Otherwise the statistics go to the labels.
@@ -105,23 +139,24 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return as_lists(vectors.ravel(), np.arange(len(texts) + 1) * vectors.shape[1])
 
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL")
-    known = materialize(aggregate(usable, ["doc_id", "INT(label) AS label"], times="count(*)"))
+    keys = ["doc_id", f"pmod(xxhash64(doc_id), {FOLDS}) AS fold", "INT(label) AS label"]
+    known = materialize(aggregate(usable, keys, times="count(*)"))
     texts = documents.select("doc_id", "text")
     vector = map_texts("text", describe, "array<double>").alias("x")
     if has_few_rows(known):
-        return texts.join(F.broadcast(known), "doc_id").select("label", "times", vector)
+        return texts.join(F.broadcast(known), "doc_id").select("fold", "label", "times", vector)
     return lookup_join(texts.select("doc_id", vector), known, ["doc_id"], sample=key_sample(texts))
 
 
 def _class_moments(examples: DataFrame) -> np.ndarray:
-    """For each class, the summed outer products of the vectors `x`."""
+    """For each fold and class, the summed outer products of the vectors `x`."""
     width = len(STATISTICS) + 1
     # For a plain `posexplode`, Spark would add a filter that works out the statistics again.
-    by_row = examples.selectExpr("label", "times", "x", "posexplode_outer(x) AS (row, own)")
+    by_row = examples.selectExpr("*", "posexplode_outer(x) AS (row, own)")
     products = (F.expr(f"sum(times * own * x[{column}])") for column in range(width))
-    moments = np.zeros((2, width, width))
-    for label, row, *sums in by_row.groupBy("label", "row").agg(*products).collect():
-        moments[label, row] = sums
+    moments = np.zeros((FOLDS, 2, width, width))
+    for fold, label, row, *sums in by_row.groupBy("fold", "label", "row").agg(*products).collect():
+        moments[fold, label, row] = sums
     return moments
 
 

@@ -60,6 +60,15 @@ def test_the_fit_equals_the_textbook_formula_and_holds_on_unseen_texts(labelled)
     assert odd[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in odd)
 
 
+def test_cross_validation_turns_down_a_setting_that_predicts_worse(labelled, monkeypatch):
+    monkeypatch.setattr("fundwright.llm.quality.RIDGES", (1.0, 0.01))
+    texts, labels = zip(*labelled)
+    table, known = documents(enumerate(texts)), frame(LABELS, enumerate(labels))
+    chosen, blurred, sharp = (fit_quality(table, known, 0.5, own) for own in (None, 1.0, 0.01))
+    assert chosen.good.factor == pytest.approx(sharp.good.factor)
+    assert chosen.good.factor != pytest.approx(blurred.good.factor)
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])
 def test_a_flood_of_one_id_in_both_tables_counts_without_being_paired(
     labelled, as_if_large, monkeypatch, broadcast_rows
