@@ -70,7 +70,7 @@ def ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if any(file.endswith(f"/{_SOURCES}") for file in context.listFiles):
         return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
+    package, archive = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w") as sources:
         for file in package.rglob("*.py"):
             sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())

@@ -1,8 +1,10 @@
+import zipfile
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from fundwright.session import scratch_folder
+from fundwright.session import scratch_folder, ship_library
 from fundwright.sources.buckets import BucketedTable
 from fundwright.sources.retries import Retries
 from fundwright.sources.tables import KeyedTable, Table
@@ -140,6 +142,13 @@ def test_retries_are_limited_and_skip_errors_that_would_recur(spark):
     assert calls == ["storage"] * 3 + ["data"]
 
 
+def test_the_executors_are_sent_an_importable_library(spark):
+    ship_library(spark)
+    [sent] = spark.sparkContext.listFiles
+    with zipfile.ZipFile(urlparse(sent).path) as sources:
+        assert "fundwright/sources/files.py" in sources.namelist()
+
+
 def test_scratch_is_shared_storage_and_never_local_on_a_cluster(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
