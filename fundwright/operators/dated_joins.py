@@ -155,8 +155,9 @@ class _Layouts:
         )
         width = f"greatest(ceil(span / versions * {VERSIONS_PER_BUCKET}), days)"
         piles = (f"versions{n} DIV (buckets * {VERSIONS_PER_TASK}) + 1 piles{n}" for n in samples)
+        # After a plain filter, adaptive execution would trade the limit for a costlier full sort.
         self._table = (
-            histories.where(f"versions >= {LONG_HISTORY}")
+            histories.selectExpr(f"inline(IF(versions >= {LONG_HISTORY}, array(struct(*)), NULL))")
             .orderBy(F.desc("versions"), "key")
             .limit(MAX_LAYOUTS)
             .selectExpr("*", f"{width} AS width", f"ceil(span / {width}) AS buckets")

@@ -24,13 +24,13 @@ def key_sample(df: DataFrame, shared_by: Sequence[str] = ()) -> DataFrame:
     """Enough rows of `df` to tell its busy keys, with the `_weight` of rows that each stands for.
 
     Both sides of a join must see the same sample, however often it is taken. So rows are chosen by
-    a hash of their file and their place in it, from which no pattern of rows can hide. A result
-    that has no such places is taken whole.
+    a hash of their file and their place in it, from which no pattern of rows can hide. A small
+    table, or a result that has no such places, is taken whole.
 
     Args:
         shared_by: Several single-column keys to count in one pass, for joins on any of them.
     """
-    every = round(1 / SAMPLE_FRACTION) if is_file_scan(df) else None
+    every = None if has_small_sources(df) or not is_file_scan(df) else round(1 / SAMPLE_FRACTION)
     if every:
         file = df.metadataColumn("_metadata")
         df = df.where(F.xxhash64(file.file_name, file.file_size, file.row_index) % every == 0)
