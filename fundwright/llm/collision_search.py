@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from fundwright.llm.block_search import Hits, Points, is_usable, search_in_blocks
 
-# So many queries are counted together, which keeps their counters in the processor's cache.
-QUERY_TILE = 32
 PILOT_VECTORS = 16
 SMALLEST_RADIUS = 1e-3
 # The shortest vector of a shell is at least this long, relative to the longest.
@@ -85,7 +83,7 @@ def nearest_by_inner_product(
     query is compared with vectors of its own length, and never finds its own id. If there are no
     more than `k`, it finds them all. Rows with a null id, and vectors that are null, zero or not
     finite throughout, take no part. Repeated rows count once. Rows that share an id but differ are
-    each found, and each get their own ranks.
+    each found, and each get their own ranks. An empty table gives no rows.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -100,15 +98,18 @@ def nearest_by_inner_product(
 
 
 class CollisionIndex:
-    """One shard, as shells of vectors of like length. `verified` counts the exact products."""
+    """One shard, as shells of vectors of like length.
+
+    `counted` is the number of array entries that searches have read, `verified` of exact products.
+    """
 
     def __init__(self, shard: Points, hashing: Hashing) -> None:
-        self.shard, self.hashing, self.verified = shard, hashing, 0
+        self.shard, self.hashing, self.counted, self.verified = shard, hashing, 0, 0
         directions = hashing.directions(shard.values.shape[1] + 1)
         lengths = np.log(_norms(shard.values))
         levels = (lengths - lengths.max()) // math.log(SHELL_RATIO)
         self._shells = [
-            _Shell(np.flatnonzero(levels == level), shard.values, directions, hashing)
+            _Shell(np.flatnonzero(levels == level), shard.values, directions)
             for level in np.unique(levels)
         ]
 
@@ -119,28 +120,28 @@ class CollisionIndex:
         # The product of each unit query with its k-th best vector so far.
         bars = np.full(len(units), -np.inf)
 
-        def widen_until_settled(shell: _Shell, tile: np.ndarray, radius: float) -> None:
-            unseen = self.shard.ids[shell.rows] != queries.ids[tile, None]
-            radii = np.minimum(radius, shell.distance(bars[tile]))
-            while len(tile):
-                fresh = shell.frequent(units[tile], radii) & unseen
-                for query, is_fresh in zip(tile, fresh):
-                    rows = shell.rows[is_fresh]
-                    rows, costs = self._verify(queries.values[query], rows, best[query], k)
-                    best[query] = rows, costs
-                    if len(rows) == k:
-                        bars[query] = self.shard.values[rows[-1]] @ units[query]
-                unseen, reach = unseen & ~fresh, shell.distance(bars[tile])
-                goes_on = (reach > radii) & unseen.any(axis=1)
-                radii = np.minimum(radii * self.hashing.growth, reach)
-                tile, radii, unseen = tile[goes_on], radii[goes_on], unseen[goes_on]
-
+        def widen_until_settled(shell: _Shell, query: int, radius: float) -> None:
+            unseen = self.shard.ids[shell.rows] != queries.ids[query]
+            windows = _Windows(shell, units[query])
+            radius = min(radius, shell.distance(bars[query]))
+            while unseen.any():
+                self.counted += windows.widen(self.hashing.half_width * radius)
+                fresh = np.flatnonzero((windows.collisions >= threshold) & unseen)
+                unseen[fresh] = False
+                best[query] = self._verify(queries.values[query], shell.rows[fresh], best[query], k)
+                if len(best[query][0]) == k:
+                    bars[query] = self.shard.values[best[query][0][-1]] @ units[query]
+                reach = shell.distance(bars[query])
+                if reach <= radius:
+                    break
+                radius = min(radius * self.hashing.growth, reach)
+
+        threshold = self.hashing.collision_threshold()
         for shell in self._shells:
-            # No product with a unit query exceeds a vector's length, but for rounding.
-            hopeful = np.flatnonzero(bars <= shell.scale * (1 + 1e-9))
             radius = shell.first_radius(k)
-            for start in range(0, len(hopeful), QUERY_TILE):
-                widen_until_settled(shell, hopeful[start : start + QUERY_TILE], radius)
+            # No product with a unit query exceeds a vector's length, but for rounding.
+            for query in np.flatnonzero(bars <= shell.scale * (1 + 1e-9)):
+                widen_until_settled(shell, query, radius)
         rows, costs = zip(*best)
         numbers = np.repeat(np.arange(len(rows)), list(map(len, rows)))
         return Hits(numbers, np.concatenate(rows), np.concatenate(costs))
@@ -159,34 +160,17 @@ class CollisionIndex:
 class _Shell:
     """The sorted projections of some `rows` of a shard, lifted onto the unit sphere."""
 
-    def __init__(
-        self, rows: np.ndarray, vectors: np.ndarray, directions: np.ndarray, hashing: Hashing
-    ) -> None:
+    def __init__(self, rows: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> None:
         norms = _norms(vectors[rows])
-        self.rows, self.scale = rows, norms.max()
-        self._directions, self._half_width = directions, hashing.half_width
-        self._threshold = hashing.collision_threshold()
+        self.rows, self.scale, self.directions = rows, norms.max(), directions
         self._scaled = vectors[rows] / self.scale
         heights = np.sqrt(1 - (norms / self.scale) ** 2)
         projected = directions @ np.column_stack((self._scaled, heights)).T
         order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(rows)))
-        np.put_along_axis(self._places, order, np.arange(len(rows)), axis=1)
-
-    def frequent(self, units: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """For each unit query and vector, whether enough of the query's windows hold the vector."""
-        shape, kind = (len(units), len(self.rows)), self._places.dtype
-        counts = np.zeros(shape, np.min_scalar_type(len(self._directions)))
-        offsets, inside = np.empty(shape, kind), np.empty(shape, bool)
-        centres, reach = self._directions[:, :-1] @ units.T, self._half_width * radii
-        for values, places, centre in zip(self._sorted, self._places, centres):
-            low = values.searchsorted(centre - reach).astype(kind)[:, None]
-            high = values.searchsorted(centre + reach, "right").astype(kind)[:, None]
-            # Places below the window wrap around to large numbers.
-            np.less(np.subtract(places, low, out=offsets), high - low, out=inside)
-            counts += inside.view(np.uint8)
-        return counts >= self._threshold
+        # The arrays lie end to end, each shifted clear of the last, so that one search serves all.
+        self.shifts = (np.ptp(projected) + 1) * np.arange(len(directions))
+        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
+        self.entries = order.astype(np.min_scalar_type(len(rows))).ravel()
 
     def distance(self, products: np.ndarray) -> np.ndarray:
         """How far from a unit query those lifted vectors lie that have these products with it."""
@@ -200,6 +184,42 @@ class _Shell:
         return FIRST_RADIUS * self.distance(np.median(kth))
 
 
+class _Windows:
+    """A query's two cursors in each sorted array, and the `collisions` of each vector so far."""
+
+    def __init__(self, shell: _Shell, unit: np.ndarray) -> None:
+        self.collisions = np.zeros(len(shell.rows), np.intp)
+        self._shell = shell
+        self._centres = shell.directions[:, :-1] @ unit + shell.shifts
+        self._firsts = len(shell.rows) * np.arange(len(self._centres))
+        self._ends = self._firsts + len(shell.rows)
+        self._low = self._high = self._cursors(0, "left")
+
+    def widen(self, reach: float) -> int:
+        """Move the cursors out to `reach`, count the entries passed, and say how many were read.
+
+        If fewer entries are left outside than were passed, those are read instead.
+        """
+        low, high = self._cursors(-reach, "left"), self._cursors(reach, "right")
+        passed = np.r_[low, self._high], np.r_[self._low, high]
+        outside = np.r_[self._firsts, high], np.r_[low, self._ends]
+        self._low, self._high = low, high
+        sizes = [int((ends - starts).sum()) for starts, ends in (passed, outside)]
+        if sizes[0] <= sizes[1]:
+            self.collisions += self._tally(*passed)
+        else:
+            self.collisions = len(self._centres) - self._tally(*outside)
+        return min(sizes)
+
+    def _cursors(self, offset: float, side: str) -> np.ndarray:
+        places = self._shell.sorted.searchsorted(self._centres + offset, side)
+        return places.clip(self._firsts, self._ends)
+
+    def _tally(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        runs = [self._shell.entries[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        return np.bincount(np.concatenate(runs), minlength=len(self.collisions))
+
+
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, without overflow or underflow in the squares."""
     peaks = np.abs(vectors).max(axis=1)

@@ -41,6 +41,19 @@ def test_recall_is_high_while_most_vectors_go_unverified(shape):
     assert index.verified < 0.3 * len(asking) * len(vectors)
 
 
+def test_tight_clusters_are_searched_by_reading_a_sliver_of_the_arrays():
+    chance = np.random.default_rng(5)
+    vectors = np.repeat(chance.standard_normal((200, 48)), 40, axis=0)
+    vectors += 0.02 * chance.standard_normal(vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    asking = np.arange(0, 8000, 80)
+    index = CollisionIndex(Points(np.arange(8000), vectors), Hashing())
+    hits = index.search(Points(asking, vectors[asking]), 20)
+    found = set(zip(asking[hits.queries], hits.rows))
+    assert len(found & true_neighbours(vectors, asking, 20)) >= 0.95 * 20 * len(asking)
+    assert index.counted < 0.04 * len(asking) * len(vectors) * Hashing().projections
+
+
 def test_ties_odd_vectors_and_short_lists():
     usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 5.0])]
     others = [*enumerate(UNUSABLE, 10), (None, [9.0, 9.0]), (20, [1.0, 1.0, 1.0])]
