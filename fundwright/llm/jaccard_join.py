@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fundwright.llm.arrays import as_lists, bounds_of, ranges, row_sums
 from fundwright.llm.frames import join_narrow
 from fundwright.llm.prefix_index import LINK_SCHEMA, links_in_cell
-from fundwright.llm.words import Words, scramble, shingle_sets
+from fundwright.llm.words import hashed_words, scramble, shingle_sets
 from fundwright.llm.workers import map_texts
 from fundwright.operators.graphs import connected_components
 from fundwright.operators.grouping import aggregate
@@ -98,7 +98,8 @@ def similarity_components(
     Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text of fewer
     words than a shingle has one shingle. A null or blank text has none, and no links. Rows that
     repeat an id are one document, counted in `n_rows`; of differing texts, the longest counts.
-    Rows without an id link with nothing and have a null component. Other columns are ignored.
+    Rows without an id link with nothing and have a null component. Other columns are ignored, and
+    an empty table gives no rows. A long text is shingled whole, in about six times its size.
     """
     members = _classes(documents, settings)
     sets = _ordered_sets(documents, members, settings)
@@ -332,7 +333,7 @@ def _shingled(settings: JoinSettings, tokens: str) -> Column:
     """The `size` and a 128-bit sum of the set of `text`, with `all`, its `head` or `none` of it."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        hashes, bounds = shingle_sets(Words.split(texts), settings.words)
+        hashes, bounds = shingle_sets(*hashed_words(texts), settings.words)
         sizes = np.diff(bounds)
         head = np.minimum(sizes * _head_share(settings) // (100 * SHINGLES_PER_MATCH) + 1, sizes)
         kept = {"all": sizes, "head": head, "none": np.zeros_like(sizes)}[tokens]

@@ -58,7 +58,10 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, -log_odds))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is good. A null or blank text scores 0."""
+        """The probability that a whole text is good. A null or blank text scores 0.
+
+        A long text is described whole, in about six times its size.
+        """
 
         def score_texts(texts: pa.Array) -> pa.Array:
             statistics = transformed_statistics(texts)
@@ -77,8 +80,8 @@ def fit_quality(
     """Fit to the `text` of all `documents` whose `doc_id` has a `label` of 1 (good) or 0.
 
     Other labels and null ids are ignored, as are other columns, and repeated rows count as often as
-    they occur. Unless both classes occur, every text with words gets their smoothed rate. Settings
-    that are not given are chosen by cross-validation on these same labels.
+    they occur. Unless both classes occur, as with empty tables, every text with words gets their
+    smoothed rate. Settings that are not given are chosen by cross-validation on these same labels.
 
     Args:
         pooling: How far each covariance moves towards the pooled one, from 0 to 1.

@@ -29,7 +29,10 @@ from fundwright.llm.workers import map_slices, map_texts
 SPACE_MARK = "▁"
 # What a worker remembers: so many stretches, of at most so many characters.
 REMEMBERED_STRETCHES, REMEMBERED_LENGTH = 650_000, 32
+BLOCK_SIZE = 2**20
 
+# A space that no normalisation rule can tie to its neighbours.
+_BETWEEN_WORDS = re.compile(rb"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 _PAIR_SLOT_BITS = 22
 # SentencePiece's unigram score of a user-defined piece, for each byte after its first.
 _USER_SCORE_PER_BYTE = 0.1
@@ -39,7 +42,8 @@ _Kind = ModelProto.SentencePiece
 def encode_texts(documents: DataFrame, model_file: str, output: str = "ids") -> DataFrame:
     """Add or replace column `output`: the ids of the whole `text`, without begin and end marks.
 
-    A null or empty text has no ids. Every row is kept, repeated or not, with all its columns.
+    A null or empty text has no ids. Every row is kept, repeated or not, with all its columns,
+    and an empty table stays empty. A long text is encoded in blocks that end between ASCII words.
     `model_file` is a unigram or BPE model without unused pieces. The ids are the library's, except
     where two unigram paths are equally likely and its single-precision rounding picks the other.
     """
@@ -110,8 +114,9 @@ class Codec:
             elif entry.type == _Kind.UNKNOWN:
                 self._unknown, surface = number, model.trainer_spec.unk_surface.encode()
             surfaces.append(surface)
-        self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._opens_word = np.array([entry.piece[0] == SPACE_MARK for entry in model.pieces])
+        # One more id, which spells nothing, stands for null.
+        self._surfaces = pa.array([*surfaces, b""], pa.large_binary())
+        self._opens_word = np.array([*(own.piece[0] == SPACE_MARK for own in model.pieces), False])
 
         # A collision in this table only makes a stretch longer.
         self._in_a_piece = np.zeros(2**_PAIR_SLOT_BITS, bool)
@@ -119,8 +124,51 @@ class Codec:
         self._in_a_piece[_pair_slots("".join(pairs))[::2]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        normalized = [self._normalize(text) for text in texts.to_pylist()]
+        """The list of ids of each text, worked out about `BLOCK_SIZE` characters at a time."""
+        buffers = enumerate(text.as_buffer() for text in texts)
+        blocks = ((number, block) for number, text in buffers for block in self._blocks(text))
+        parts, lengths = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+        for owners, normalized in _in_runs(blocks):
+            ids, bounds = self._encode_blocks(normalized)
+            parts.append(ids)
+            np.add.at(lengths, owners, np.diff(bounds))
+        ids, bounds = np.concatenate(parts), bounds_of(lengths)
+        return as_lists(ids, bounds) if self._byte_ids else self._fuse_unknown(ids, bounds)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells, worked out `BLOCK_SIZE` ids at a time."""
+        flat, known = lists.flatten(), len(self._surfaces) - 1
+        list_bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        spelled, marks, bounds = bytearray(), bytearray(), np.zeros_like(list_bounds)
+        for start in range(0, len(flat), BLOCK_SIZE):
+            ids = flat[start : start + BLOCK_SIZE]
+            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, known))
+            ids = pc.if_else(is_known, ids, self._unknown).fill_null(known).to_numpy()
+            data, piece_bounds = text_bytes(self._surfaces.take(ids))
+            bounds += piece_bounds[(list_bounds - start).clip(0, len(ids))]
+            opens_word = np.zeros(len(data), bool)
+            opens_word[piece_bounds[:-1][self._opens_word[ids]]] = True
+            spelled += data.tobytes()
+            marks += opens_word.tobytes()
+        data = np.frombuffer(spelled, np.uint8)
+        if self._adds_space:
+            starts = bounds[:-1][np.diff(bounds) > 0]
+            added = starts[np.frombuffer(marks, bool)[starts]]
+            data, bounds = np.delete(data, added), bounds - np.searchsorted(added, bounds)
+        return as_binaries(data, bounds).cast(pa.binary())
+
+    def _blocks(self, text: pa.Buffer) -> Iterator[str]:
+        """The normalised text, in blocks at whose ends all paths converge."""
+        raw, start, rest = memoryview(text), 0, ""
+        while gap := _BETWEEN_WORDS.search(raw, start + BLOCK_SIZE):
+            block = rest + self._normalize(str(raw[start : gap.start()], "utf-8"))
+            cut = np.flatnonzero(~self._in_a_piece[_pair_slots(block)]).max(initial=-1) + 1
+            yield block[:cut]
+            # A model that opens every text with a space puts back the one left out here.
+            start, rest = gap.end(), block[cut:] + ("" if self._adds_space else SPACE_MARK)
+        yield rest + self._normalize(str(raw[start:], "utf-8"))
+
+    def _encode_blocks(self, normalized: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined, text_bounds = "".join(normalized), bounds_of(list(map(len, normalized)))
         converges = np.ones(len(joined) + 1, bool)
         converges[1:-1] = ~self._in_a_piece[_pair_slots(joined)]
@@ -134,24 +182,7 @@ class Codec:
         known = self._remembered.get
         packed = [known(stretch) or self._packed_ids(stretch) for stretch in distinct]
         data, bounds = text_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
-        ids, bounds = data.view(np.int32), bounds[np.searchsorted(cuts, text_bounds)] // 4
-        return as_lists(ids, bounds) if self._byte_ids else self._fuse_unknown(ids, bounds)
-
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells."""
-        flat = lists.flatten()
-        ids = flat.drop_null().to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        list_bounds = bounds_of(flat.is_valid().to_numpy(zero_copy_only=False))[bounds_of(lengths)]
-        data, piece_bounds = text_bytes(self._surfaces.take(ids))
-        bounds = piece_bounds[list_bounds]
-        if self._adds_space:
-            starts = bounds[:-1][np.diff(bounds) > 0]
-            first_ids = ids[np.searchsorted(piece_bounds, starts, "right") - 1]
-            added = starts[self._opens_word[first_ids]]
-            data, bounds = np.delete(data, added), bounds - np.searchsorted(added, bounds)
-        return as_binaries(data, bounds).cast(pa.binary())
+        return data.view(np.int32), bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _pieces(self, stretch: str) -> Iterator[str]:
         """Segment a stretch. In BPE, user-defined pieces are cut out first and never merged."""
@@ -186,6 +217,20 @@ class Codec:
         return as_lists(ids[kept[:-1]], bounds_of(kept[:-1])[bounds])
 
 
+def _in_runs(blocks: Iterator[tuple[int, str]]) -> Iterator[tuple[list[int], list[str]]]:
+    """Gather numbered blocks until they have `BLOCK_SIZE` characters."""
+    numbers, run, size = [], [], 0
+    for number, block in blocks:
+        numbers.append(number)
+        run.append(block)
+        size += len(block)
+        if size >= BLOCK_SIZE:
+            yield numbers, run
+            numbers, run, size = [], [], 0
+    if run:
+        yield numbers, run
+
+
 def _pair_slots(text: str) -> np.ndarray:
     """A hash-table slot for every two neighbouring characters."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -76,6 +76,7 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     Rows are hashed by `doc_id` and `text`, null or not, and a null text has no bytes. A shard is
     over `max_bytes` only if it is a single document. No bit can part repeated rows, so if they
     alone exceed the limit they fill overflow shards, whose names go on with `-` and two numbers.
+    Other columns are carried along, and an empty table stays empty.
     """
     documents = documents.drop("shard")
     directory = build_directory(documents, max_bytes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundwright.llm.arrays import as_lists, rows_of
 from fundwright.llm.frames import small_table
 from fundwright.llm.toxicity import SPANS, Tokens
-from fundwright.llm.words import Words, shingle_sets
+from fundwright.llm.words import hashed_words, shingle_sets
 from fundwright.llm.workers import map_texts
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
@@ -96,7 +96,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     """The documents that are the first of their label to have most of their shingles."""
 
     def shingles(texts: pa.Array) -> pa.Array:
-        return as_lists(*shingle_sets(Words.split(texts), SHINGLE_WORDS))
+        return as_lists(*shingle_sets(*hashed_words(texts), SHINGLE_WORDS))
 
     sets = sample.select("doc_id", "label", map_texts("text", shingles, "array<long>").alias("own"))
     sized = materialize(sets.selectExpr("*", "size(own) AS shingles"))

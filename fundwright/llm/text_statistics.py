@@ -7,8 +7,9 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from fundwright.llm.arrays import row_sums, rows_of, text_bytes
-from fundwright.llm.words import WHITE_SPACE, Words, distinct_per_row, shingle_sets
+from fundwright.llm.arrays import as_binaries, row_sums, rows_of, text_bytes
+from fundwright.llm.terms import Stretch, Terms, stretches
+from fundwright.llm.words import WHITE_SPACE, Words, distinct_per_row, hashed_words, shingle_sets
 
 STATISTICS = (
     "words",
@@ -43,35 +44,48 @@ def transformed_statistics(texts: pa.Array) -> np.ndarray:
     Counts and lengths are taken as logarithms. Shares are taken as the arcsine of their square
     root, which evens out their variance and keeps it finite at 0 and 1. An empty text is all zeros.
     """
-    data, bounds = text_bytes(texts)
-    cells = rows_of(bounds) * len(_KINDS) + _KIND_OF_BYTE[data]
-    kinds = np.bincount(cells, minlength=len(texts) * len(_KINDS)).reshape(-1, len(_KINDS)).T
-    visible = kinds[:_SPACE].sum(axis=0)
-
-    words, lines = Words.split(texts), Words.split(texts, b"\n\r")
-    n_words, n_lines = np.diff(words.bounds), np.diff(lines.bounds)
+    *kinds, n_short, n_wordless = _tallies(texts)
+    visible = sum(kinds[:_SPACE])
+    n_lines, distinct_lines = _lines(texts)
+    hashes, bounds = hashed_words(texts)
+    n_words = np.diff(bounds)
     n_phrases = np.maximum(n_words - PHRASE_WORDS + 1, np.minimum(n_words, 1))
-    is_wordy = _KIND_OF_BYTE[words.data[words.starts]] == _LETTER
-    is_short = is_wordy & (words.lengths <= SHORT_WORD_BYTES)
-    hashes = words.hashes()
     is_echo = np.append(hashes == np.roll(hashes, 1), False)
-    is_echo[words.bounds] = False
+    is_echo[bounds] = False
     return np.column_stack(
         (
             np.log1p(n_words),
             np.log1p(visible / np.maximum(n_words, 1)),
             np.log1p(n_words / np.maximum(n_lines, 1)),
             *(_share(kinds[kind], visible) for kind in (_CAPITAL, _DIGIT, _STOP, _SYMBOL)),
-            _share(row_sums(is_short, words.bounds), n_words),
-            _share(row_sums(~is_wordy, words.bounds), n_words),
-            _share(row_sums(is_echo, words.bounds), n_words),
-            _share(n_words - _distinct(hashes, words.bounds), n_words),
-            _share(n_phrases - np.diff(shingle_sets(words, PHRASE_WORDS)[1]), n_phrases),
-            _share(n_lines - _distinct(lines.hashes(), lines.bounds), n_lines),
+            _share(n_short, n_words),
+            _share(n_wordless, n_words),
+            _share(row_sums(is_echo, bounds), n_words),
+            _share(n_words - _distinct(hashes, bounds), n_words),
+            _share(n_phrases - np.diff(shingle_sets(hashes, bounds, PHRASE_WORDS)[1]), n_phrases),
+            _share(n_lines - distinct_lines, n_lines),
         )
     )
 
 
+def _tallies(texts: pa.Array) -> np.ndarray:
+    """Each text's bytes of each kind, its short words and its wordless ones, stretch by stretch."""
+    totals = np.zeros((len(texts), len(_KINDS) + 2), np.int64)
+    for stretch in stretches(texts, WHITE_SPACE):
+        own, words = totals[stretch.texts], Words.split(as_binaries(stretch.data, stretch.bounds))
+        cells = rows_of(stretch.bounds) * len(_KINDS) + _KIND_OF_BYTE[stretch.data]
+        own[:, :-2] += np.bincount(cells, minlength=len(own) * len(_KINDS)).reshape(len(own), -1)
+        is_wordy = _KIND_OF_BYTE[words.data[words.starts]] == _LETTER
+        own[:, -2] += row_sums(is_wordy & (words.lengths <= SHORT_WORD_BYTES), words.bounds)
+        own[:, -1] += row_sums(~is_wordy, words.bounds)
+    return totals.T
+
+
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lines = Terms.split(Stretch(*text_bytes(texts)).lower(), b"\n\r")
+    return np.diff(lines.bounds), _distinct(lines.codes, lines.bounds)
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.arcsin(np.sqrt(part / np.maximum(whole, 1)))
 

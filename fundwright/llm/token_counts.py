@@ -43,7 +43,8 @@ def count_tokens(
 
     The count is that of encoding `text` whole: no special tokens are added, those written in the
     text count as one each, and nothing is truncated or padded. A null text is empty. Repeated rows
-    are each counted, a null id is carried along, and other columns are ignored.
+    are each counted, a null id is carried along, and other columns are ignored. An empty table
+    gives no rows.
 
     Args:
         tokenizer_file: A `tokenizers` JSON file that this process can read.

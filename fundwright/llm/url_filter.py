@@ -30,7 +30,8 @@ def judge_urls(
 
     The host follows the first `://` of `url`, up to `/`, `?` or `#`, with A-Z lower-cased. The
     path goes on to `?` or `#`. Both are empty for a null URL or one without `://`. Repeated rows
-    are each judged, a null id is carried along, and other columns are ignored.
+    are each judged, a null id is carried along, and other columns are ignored. An empty table
+    gives no rows, and a URL of any length is read whole.
 
     Args:
         rules: `verdict` (`allow` or `block`), `host` and `path`. A rule fits its host and all

@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundwright.llm.arrays import bounds_of, ranges, row_sums, text_bytes
+from fundwright.llm.arrays import as_binaries, bounds_of, ranges, text_bytes
+from fundwright.llm.terms import stretches
+from fundwright.llm.workers import SLICE_BYTES
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -81,21 +83,41 @@ class Words:
         return eights[starts] & _LOW_BYTES[sizes]
 
 
-def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's runs of `width` words, ascending, and their bounds.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' words, and their bounds. Long texts are read a stretch at a time."""
+    hashes, counts = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for stretch in stretches(texts, WHITE_SPACE):
+        words = Words.split(as_binaries(stretch.data, stretch.bounds))
+        hashes.append(words.hashes())
+        counts[stretch.texts] += np.diff(words.bounds)
+    return np.concatenate(hashes), bounds_of(counts)
+
+
+def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The distinct hashes of each text's runs of `width` `hashed_words`, ascending, with bounds.
 
     A text of fewer words has one shingle of them all, and a text without words has none.
     """
-    counts = np.diff(words.bounds)
+    counts = np.diff(bounds)
+    sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
+
+    def leading(lengths: np.ndarray) -> np.ndarray:
+        runs = np.column_stack((lengths, counts + width - lengths)).ravel()
+        return np.repeat(np.tile([True, False], len(counts)), runs)
+
     # Zeros after each text fill up short shingles and keep the texts apart.
-    firsts = words.bounds[:-1] + np.arange(len(counts)) * width
-    spaced = np.zeros(words.bounds[-1] + (len(counts) + 1) * width, np.uint64)
-    spaced[ranges(firsts, counts)] = words.hashes()
-    runs = np.zeros(len(spaced) - width, np.uint64)
+    spaced = np.zeros(bounds[-1] + (len(counts) + 1) * width, np.uint64)
+    spaced[:-width][leading(counts)] = words
+    shingles = np.zeros(len(spaced) - width, np.uint64)
     for place in range(width):
-        runs = (runs ^ (runs >> 29)) * _GOLDEN + spaced[place : place + len(runs)]
-    sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    return distinct_per_row(scramble(runs[ranges(firsts, sizes)]).view(np.int64), bounds_of(sizes))
+        shingles ^= shingles >> 29
+        shingles *= _GOLDEN
+        shingles += spaced[place : place + len(shingles)]
+    del spaced
+    shingles = shingles[leading(sizes)]
+    for start in range(0, len(shingles), SLICE_BYTES):
+        shingles[start : start + SLICE_BYTES] = scramble(shingles[start : start + SLICE_BYTES])
+    return distinct_per_row(shingles.view(np.int64), bounds_of(sizes))
 
 
 def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +128,7 @@ def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     is_new = np.ones(len(values) + 1, bool)
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[bounds] = True
-    return values[is_new[:-1]], bounds_of(row_sums(is_new[:-1], bounds))
+    return values[is_new[:-1]], bounds - np.searchsorted(np.flatnonzero(~is_new), bounds)
 
 
 @cache

@@ -51,6 +51,20 @@ def test_ids_and_decoded_texts_are_those_of_the_library(ours_and_library, texts)
     assert codec.decode(ids).to_pylist() == decoded
 
 
+@pytest.mark.parametrize("adds_space", [True, False])
+def test_a_text_cut_into_blocks_has_the_ids_of_the_whole(monkeypatch, adds_space):
+    monkeypatch.setattr("fundwright.llm.sentence_pieces.BLOCK_SIZE", 7)
+    model, chance = ModelProto.FromString(Path(MODEL).read_bytes()), random.Random(4)
+    model.normalizer_spec.add_dummy_prefix = adds_space
+    model.pieces.add(piece="a▁a", type=ModelProto.SentencePiece.USER_DEFINED)
+    serialized = model.SerializeToString()
+    codec, library = Codec(serialized), SentencePieceProcessor(model_proto=serialized)
+    texts = ["".join(chance.choices([*PARTS, "a a", "a the"], k=size)) for size in range(200)]
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).cast(pa.string()).to_pylist() == library.decode(library.encode(texts))
+
+
 def test_the_path_is_the_best_of_all_segmentations():
     chance = random.Random(1)
     pieces = ["a", "b", *("".join(chance.choices("ab", k=n)) for n in (2, 2, 3, 3, 4))]

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundwright.llm.words import Words, shingle_sets, word_count
+from fundwright.llm.words import Words, hashed_words, shingle_sets, word_count
 from fundwright.llm.workers import SLICE_BYTES, map_texts
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import rows
@@ -19,7 +19,7 @@ def plain_shingles(text, width=5):
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("aAbéÉ\x00 \n\u00a0", max_size=60), max_size=6), st.integers(1, 5))
 def test_hashed_shingles_overlap_as_the_words_do(texts, width):
-    hashes, bounds = shingle_sets(Words.split(pa.array(["cut off", *texts])[1:]), width)
+    hashes, bounds = shingle_sets(*hashed_words(pa.array(["cut off", *texts])[1:]), width)
     hashed = [set(hashes[start:end]) for start, end in zip(bounds, bounds[1:])]
     plain = [plain_shingles(text, width) for text in texts]
     assert np.diff(bounds).tolist() == list(map(len, plain))
