@@ -19,8 +19,9 @@ from fundwright.streaming.salts import StreamSalts
 class SwitchPairing(AppendJob):
     """Pair the opposite legs of switches whenever the second one comes, as `pair_legs` would.
 
-    An ordinary leg waits in one place. Only policies that have a bulk switch when the job first
-    starts, or that are among its `bulk_policies` then, have their switches split over tasks.
+    An ordinary leg waits in one place. A bulk switch is split over tasks if it is new and waiting
+    when the job starts. So is any switch of a policy that had one at the first start, or that was
+    among the `bulk_policies` then.
     """
 
     table = "pairs"
@@ -38,7 +39,7 @@ class SwitchPairing(AppendJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         legs = legs_of_type(stream, self._types, IS_SWITCH).drop("loaded_at")
-        salts = StreamSalts(f"{self.checkpoint}/salts", PAIR_KEYS, owner=["policy_id"])
+        salts = StreamSalts(self.checkpoint, PAIR_KEYS, owner=["policy_id"])
         sides = pairing_sides(legs)
         salts.settle(*sides, foreseen=self._bulk)
         ins, outs = (thin_out(side).distinct() for side in sides)

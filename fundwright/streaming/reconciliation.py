@@ -47,7 +47,7 @@ class EventReconciliation(BatchwiseJob):
         runs = readable(trigger_run_events(stream)).selectExpr(
             *EVENT_KEY, "log_id AS run_log_id", "logged_at AS run_logged_at", "trigger_time"
         )
-        salts = StreamSalts(f"{self.checkpoint}/salts", EVENT_KEY)
+        salts = StreamSalts(self.checkpoint, EVENT_KEY)
         salts.settle(events, runs)
         events = first_deliveries(events, "event_log_id")
         pairs = salts.join(events, first_deliveries(runs, "run_log_id")).where(_IN_TIME)

@@ -1,12 +1,13 @@
 """Joining two streams in which a few keys are too busy for one task.
 
-A row in join state can never move to another task. So how each key is split is settled before the
-first micro-batch, from the backlog that is waiting then, and kept with the checkpoint.
+A row in join state can never move to another task. So how a key is split is settled before its
+first row is stored, and kept with the checkpoint. Each start of a job counts the backlog that is
+waiting then, and splits the busy keys in it that the join has not met yet.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.joins import grid, helper_prefix, with_every_salt, with_one_salt
 from fundwright.operators.skew import MAX_BUSY_KEYS, key_hash, piece_count
-from fundwright.session import scratch_folder
 from fundwright.sources.tables import Table
 
 # A key is busy if one micro-batch brings it more rows on a side than fill one piece.
@@ -24,44 +24,52 @@ ROWS_PER_PIECE = 250
 # An owner that has had a busy key may have more. Its other keys get at most so many pieces.
 OWNER_PIECES = 8
 
-_SIDES = ("left_pieces", "right_pieces")
+# For the hash of a key or an owner, the pieces of the left and of the right side.
+Pieces = dict[int, list[int]]
+
+_STORED = "hash bigint, pieces array<int>"
 
 
 class StreamSalts:
-    """Into how many pieces each side of the busy `keys` is split, as stored in `folder`.
+    """Into how many pieces each side of the busy `keys` is split, in a job's only stream join.
 
-    `owner` are leading key columns, such as a policy, whose future keys are split too once one of
-    them has been busy. Every other key is stored once on each side, in one task.
+    `owner` are leading key columns, such as a policy. If one has a busy key at the first start,
+    all its later keys are split too. Every other key is stored once on each side, in one task.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str], owner: Sequence[str] = ()) -> None:
-        self._folder = folder
+    def __init__(self, checkpoint: str, keys: Sequence[str], owner: Sequence[str] = ()) -> None:
+        self._checkpoint = checkpoint
         self._keys = list(keys)
         self._owner = list(owner or keys)
-        self._pieces: list[tuple[int, int, int]] = []
+        self._pieces: Pieces = {}
 
     def settle(self, left: DataFrame, right: DataFrame, foreseen: DataFrame | None = None) -> None:
-        """Read the stored split. The first time, count it from the two streams' backlog.
+        """Read the stored split, and add to it from the two streams' backlog.
 
         `foreseen` are a few owners that are known to get busy on the left, whatever the backlog.
+        They count only at the first start.
         """
-        schema = f"hash bigint, {', '.join(f'{side} bigint' for side in _SIDES)}"
-        table = Table(left.sparkSession, self._folder, schema)
-        if not table.exists():
-            pieces = self._of_backlog(left, right)
+        spark = left.sparkSession
+        table = Table(spark, f"{self._checkpoint}/salts", _STORED)
+        keys, owners = self._of_backlog(left, right)
+        if table.exists():
+            stored = dict(table.read().collect())
+            new = self._unmet(left, keys.keys() - stored.keys())
+            self._pieces = stored | {key: keys[key] for key in new}
+            if not new:
+                return
+        else:
             if foreseen is not None:
                 for (owner,) in foreseen.selectExpr(key_hash(left, self._owner)).collect():
-                    pieces[0][owner] = max(pieces[0][owner], OWNER_PIECES)
-            hashes = sorted(pieces[0] | pieces[1])
-            columns = [hashes, *([max(side[own], 1) for own in hashes] for side in pieces)]
-            rows = pa.table([pa.array(own, pa.int64()) for own in columns], table.schema.names)
-            table.replace(left.sparkSession.createDataFrame(rows).coalesce(1))
-        self._pieces = table.read().collect()
+                    owners[owner][0] = OWNER_PIECES
+            self._pieces = owners | keys
+        rows = pa.table({"hash": list(self._pieces), "pieces": list(self._pieces.values())})
+        table.replace(spark.createDataFrame(rows, _STORED).coalesce(1))
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The inner join. A split key's rows meet in a grid, each pair in exactly one cell."""
         salt, lane = (helper_prefix(left, right) + name for name in ("salt", "lane"))
-        ways, lanes = grid(*(self._pieces_of_row(left, side) for side in (1, 2)))
+        ways, lanes = grid(*(self._pieces_of_row(left, side) for side in (0, 1)))
         left = with_every_salt(with_one_salt(left, salt, ways, by="0"), lane, lanes)
         right = with_every_salt(with_one_salt(right, lane, lanes, by="0"), salt, ways)
         cell = (F.col(salt) * lanes + F.col(lane)).cast("int")
@@ -71,12 +79,12 @@ class StreamSalts:
     def _pieces_of_row(self, rows: DataFrame, side: int) -> Column:
         if not self._pieces:
             return F.lit(1)
-        listed = f"map({', '.join(f'{own[0]}L, {own[side]}' for own in self._pieces)})"
+        listed = f"map({', '.join(f'{key}L, {own[side]}' for key, own in self._pieces.items())})"
         hashes = (key_hash(rows, columns) for columns in (self._keys, self._owner))
         return F.coalesce(*(F.expr(f"try_element_at({listed}, {own})") for own in hashes), F.lit(1))
 
-    def _of_backlog(self, left: DataFrame, right: DataFrame) -> list[Counter]:
-        """For each side, the pieces of the busiest keys and of their owners, by hash."""
+    def _of_backlog(self, left: DataFrame, right: DataFrame) -> tuple[Pieces, Pieces]:
+        """The pieces of the busiest keys that came since the last start, and of their owners."""
         hashes = (f"{key_hash(left, self._keys)} AS key", f"{key_hash(left, self._owner)} AS owner")
         rows = left.selectExpr(*hashes, "0 AS side").union(right.selectExpr(*hashes, "1"))
         totals = Counter()
@@ -87,11 +95,27 @@ class StreamSalts:
                 totals[tuple(busy)] += n
 
         counting = rows.writeStream.foreachBatch(count).trigger(availableNow=True)
-        checkpoint = scratch_folder(left.sparkSession, "backlog")
-        counting.option("checkpointLocation", checkpoint).start().awaitTermination()
+        counting = counting.option("checkpointLocation", f"{self._checkpoint}/backlog")
+        counting.start().awaitTermination()
 
-        pieces = [Counter(), Counter()]
+        keys, owners = defaultdict(lambda: [1, 1]), defaultdict(lambda: [1, 1])
         for (key, owner, side), n in totals.most_common(MAX_BUSY_KEYS):
-            pieces[side][key] = min(-(-n // ROWS_PER_PIECE), piece_count(left))
-            pieces[side][owner] = max(pieces[side][owner], min(pieces[side][key], OWNER_PIECES))
-        return pieces
+            keys[key][side] = min(-(-n // ROWS_PER_PIECE), piece_count(left))
+            owners[owner][side] = max(owners[owner][side], min(keys[key][side], OWNER_PIECES))
+        return keys, owners
+
+    def _unmet(self, left: DataFrame, hashes: set[int]) -> set[int]:
+        """Those of some keys that have no row in the join's committed state."""
+        spark = left.sparkSession
+        commits = spark._jvm.org.apache.hadoop.fs.Path(f"{self._checkpoint}/commits/[0-9]*")
+        files = commits.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not (hashes and files.globStatus(commits)):
+            return hashes
+        operators = spark.read.format("state-metadata").load(self._checkpoint)
+        join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+        state, met = spark.read.format("statestore").option("operatorId", join), set()
+        for side in ("left", "right"):
+            rows = state.option("joinSide", side).load(self._checkpoint).select("value.*")
+            keys = rows.selectExpr(f"{key_hash(left, self._keys)} AS key")
+            met |= {row.key for row in keys.where(keys.key.isin(*hashes)).distinct().collect()}
+        return hashes - met

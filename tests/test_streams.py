@@ -241,6 +241,11 @@ def test_a_bulk_switch_is_spread_and_an_ordinary_leg_is_stored_once(spark, tmp_p
     stored, per_task = pair([*bulk(2), switch_leg(10, "one", 2, 5)], bulk_policies=[10])
     assert stored == 2000 + 8 + 1 and sum(per_task) == 2001 and max(per_task) < 1200
 
+    # A new bulk switch is split too. One whose out-leg is stored already must stay where that is.
+    joining_late = [switch_leg(11, "one", fund, 5) for fund in range(300)]
+    stored, per_task = pair([*bulk(3), *joining_late])
+    assert stored == 2000 + 8 + 300 and sum(per_task) == 2300 and max(per_task) < 1500
+
 
 def test_every_event_is_released_at_its_first_chance(spark, data_folder):
     first_chances = f"""
