@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -139,9 +140,10 @@ class Table:
         """Whether a write under `label` has succeeded."""
         return any(commit.label == label for commit in self._newest_first(_label_folder(label)))
 
-    def labels(self) -> list[str]:
-        """The labels of the writes that have succeeded, oldest first."""
-        return [commit.label for commit in self._newest_first() if commit.label][::-1]
+    def labels(self, last: int | None = None) -> list[str]:
+        """The labels of the writes that have succeeded, or of the `last` few, oldest first."""
+        labels = (commit.label for commit in self._newest_first() if commit.label)
+        return list(islice(labels, last))[::-1]
 
     def partitions(
         self, labels: Iterable[str] | None = None, with_empty: bool = False

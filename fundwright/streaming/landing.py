@@ -25,6 +25,9 @@ from fundwright.sources.files import (
 )
 from fundwright.sources.tables import Table
 
+# The lists of taken files are merged after so many loads, so that a poll opens few files.
+LOADS_PER_MERGE = 32
+
 _AUDIT = """file_name string, byte_count bigint, load_status smallint, added bigint,
             quarantined bigint, fault string"""
 
@@ -50,13 +53,10 @@ class FolderListener(ABC):
         self._taken = Table(spark, f"{root}/taken", ARCHIVED)
 
     def poll(self) -> None:
-        """Take the files that have not been taken, and finish whatever a stop left undone."""
+        """Finish whatever a stop left undone, and then take the files that are new."""
+        self._finish()
         self._take()
-        for label in sorted(set(self._taken.labels()) - set(self.audit.labels())):
-            files = self._taken.read([label])
-            sound = files.where("fault IS NULL")
-            copies = sound.selectExpr("archive_path AS path", "file_name", "landed_at")
-            self.audit.append(_audit_records(files, *self._load(copies, label)), label)
+        self._finish()
 
     def start(self, every: str) -> StreamingQuery:
         """Poll `every` interval, such as `"1 minute"`, until the returned query is stopped."""
@@ -83,7 +83,19 @@ class FolderListener(ABC):
         tried = archive_files(fresh, self.landing, self.archive)
         news = materialize(tried.join(taken, ["path", "fault"], "left_anti"))
         if not news.isEmpty():
-            self._taken.append(news, f"landing-{len(self._taken.labels()) + 1:08d}")
+            number = 1 + sum(int(own.partition("-")[2]) for own in self._taken.labels(last=1))
+            if number % LOADS_PER_MERGE == 0:
+                self._taken.replace(taken)
+            self._taken.append(news, f"landing-{number:08d}")
+
+    def _finish(self) -> None:
+        """Load and audit the files that were taken last, unless that has been done."""
+        for label in self._taken.labels(last=1):
+            if not self.audit.has_label(label):
+                files = self._taken.read([label])
+                sound = files.where("fault IS NULL")
+                copies = sound.selectExpr("archive_path AS path", "file_name", "landed_at")
+                self.audit.append(_audit_records(files, *self._load(copies, label)), label)
 
 
 class LandingListener(FolderListener):

@@ -48,6 +48,7 @@ def test_no_file_stops_the_others_and_each_is_accounted_for(spark, landing, tmp_
     os.mkfifo(landing / "pipe")
     (landing / "circle").symlink_to(landing)
     monkeypatch.setattr(files, "MAX_TEXT_BYTES", 2_000_000)
+    monkeypatch.setattr(listeners, "LOADS_PER_MERGE", 2)
     arguments = (landing, tmp_path / "out", frame("entities"), day("2024-10-31"), "api")
     listener = listeners.LandingListener(spark, *arguments)
 

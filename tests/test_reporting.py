@@ -72,7 +72,8 @@ def test_only_the_log_days_that_changed_are_written_again(spark, tmp_path):
 
 def test_expenses_accrue_on_positive_holdings_and_a_rerun_replaces_its_months(spark, tmp_path):
     names = ("version_id", "start_date", "end_date", "asset_manager_number", "total_expense_ratio")
-    terms = [(1, OPEN_START, "2024-01-05", "A", "0.365"), (2, "2024-01-21", "2024-02-09", "B", None)]
+    terms = [(1, OPEN_START, "2024-01-05", "A", "0.365")]
+    terms += [(2, "2024-01-21", "2024-02-09", "B", None)]
     versions = frame("fund_attrs", [dict(zip(names, own), fund_id=7) for own in terms])
     # The second policy is overdrawn until 11 January, and then holds 100.
     booked = legs((1, 7, "2020-05-05", 1000), (2, 7, "2024-01-02", -50), (2, 7, "2024-01-11", 150))
