@@ -24,8 +24,6 @@ from fundwright.operators.intermediate import materialize
 TOXIC_ONE_IN = 4
 # A text whose shingles of so many words mostly belong to earlier texts is a near copy of them.
 SHINGLE_WORDS = 3
-# A document labelled clean that has so many distinct cue words may have been missed.
-DOUBTFUL_CUES = 2
 
 
 def infer_spans(documents: DataFrame, labels: DataFrame, max_documents: int = 10_000) -> DataFrame:
@@ -50,8 +48,11 @@ def infer_spans(documents: DataFrame, labels: DataFrame, max_documents: int = 10
 
     marks = map_texts("text", mark, f"spans {SPANS}, words long").alias("marks")
     marked = materialize(sample.select("text", "label", marks))
-    plausible = marked.where(f"IF(label = 1, marks.words > 0, marks.words < {DOUBTFUL_CUES})")
-    return plausible.selectExpr("text", "IF(label = 1, marks.spans, NULL) AS spans")
+    toxic = marked.where("label = 1 AND marks.words > 0")
+    # A clean label is in doubt if the text has as many cue words as a typical toxic one.
+    typical = toxic.selectExpr("greatest(median(marks.words), 2)").first()[0]
+    clean = marked.where(f"label = 0 AND marks.words < {typical}")
+    return toxic.select("text", "marks.spans").union(clean.select("text", F.lit(None)))
 
 
 def is_cue(toxic: np.ndarray, clean: np.ndarray, features: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +33,14 @@ from fundwright.llm.chain_crf import MAX_EVIDENCE, ChainCrf, fit_chain
 from fundwright.llm.terms import stretches
 from fundwright.llm.words import Words, scramble
 from fundwright.llm.workers import SLICE_BYTES, map_texts
+from fundwright.operators.grouping import aggregate
 
 SPANS = "array<struct<start: int, end: int, score: double>>"
 PREFIX_BYTES = (4, 5, 6, 7)
 # A span is a run of tokens whose marginals reach this.
 SPAN_MARGINAL = 0.25
-# The L2 penalty on the offset that calibrates whole texts.
-OFFSET_PENALTY = 0.5
+# Calibrating whole texts has this L2 penalty, and allows for this share of wrong labels.
+CALIBRATION_PENALTY, WRONG_LABELS = 0.5, 0.01
 # Training chains are cut only where so many clean tokens without features lie to either side, which
 # leaves no doubt about the tag there. Most of the pieces are then equal, and are merged.
 PLAIN_CONTEXT = 4
@@ -149,11 +150,15 @@ class Tokens:
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A fitted field, the hashes of its numbered features, and an `offset` to a text's log odds."""
+    """A fitted field and the hashes of its numbered features.
+
+    A text's log odds are moved by `offset`, and by `length_weight` times the log of its bytes.
+    """
 
     vocabulary: np.ndarray
     field: ChainCrf
     offset: float = 0.0
+    length_weight: float = 0.0
 
     def tag(self, text: Column | str = "text") -> Column:
         """A struct of the `score` and the offending `spans` of a whole text.
@@ -165,11 +170,14 @@ class ToxicityTagger:
         """
 
         def tag_texts(texts: pa.Array) -> pa.Array:
-            tags = (
-                {"score": _shifted(found.chance_of_any(), self.offset), "spans": found.spans()}
-                for found in self.find(texts)
-            )
-            return pa.concat_arrays([pa.record_batch(own).to_struct_array() for own in tags])
+            found = list(self.find(texts))
+            chances = np.concatenate([own.chance_of_any() for own in found])
+            lengths = np.log1p(pc.binary_length(texts).to_numpy())
+            fields = {
+                "score": _shifted(chances, self.offset + self.length_weight * lengths),
+                "spans": pa.concat_arrays([own.spans() for own in found]),
+            }
+            return pa.record_batch(fields).to_struct_array()
 
         return map_texts(F.make_valid_utf8(text), tag_texts, f"score double, spans {SPANS}")
 
@@ -242,8 +250,7 @@ def fit_tagger(examples: DataFrame, penalty: float = 0.1) -> ToxicityTagger:
     is_first, counts = np.diff(sequence, prepend=-1) > 0, sample["count"].to_numpy()[sequence]
     features = np.ascontiguousarray(rows[:, 1:].T, np.int64)
     field = fit_chain(features, len(vocabulary), is_first, rows[:, 0], counts, penalty)
-    offset = _calibrate(ToxicityTagger(vocabulary, field), examples)
-    return ToxicityTagger(vocabulary, field, offset)
+    return _calibrate(ToxicityTagger(vocabulary, field), examples)
 
 
 def _safe_cuts(is_telling: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -255,14 +262,37 @@ def _safe_cuts(is_telling: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.union1d(np.flatnonzero(is_due | (is_near != np.roll(is_near, 1))), bounds)
 
 
-def _calibrate(tagger: ToxicityTagger, examples: DataFrame) -> float:
-    """The likeliest offset. Abuse seldom comes alone, so one doubtful word says little."""
-    chance = F.round(tagger.tag("text").score, 4).alias("chance")
-    is_toxic = F.coalesce(F.size("spans") > 0, F.lit(False)).cast("int").alias("is_toxic")
-    chances, outcomes, counts = np.array(examples.groupBy(chance, is_toxic).count().collect()).T
-    offsets = np.linspace(-10, 10, 201)
-    slopes = (outcomes - _shifted(chances, offsets[:, None])) @ counts - OFFSET_PENALTY * offsets
-    return float(offsets[np.abs(slopes).argmin()])
+def _calibrate(tagger: ToxicityTagger, examples: DataFrame) -> ToxicityTagger:
+    """The tagger with the likeliest offset and length weight.
+
+    Abuse seldom comes alone, so one doubtful word says little, and a long text has some by chance.
+    """
+    scored = examples.select("spans", "text", tagger.tag("text").score.alias("chance"))
+    kinds = aggregate(
+        scored,
+        [
+            "round(ln(greatest(chance, 1e-15) / greatest(1 - chance, 1e-15)), 1)",
+            "round(log1p(coalesce(octet_length(text), 0)), 1)",
+            "IF(size(spans) > 0, 1, -1)",
+        ],
+        count="count(*)",
+    )
+    log_odds, lengths, signs, counts = np.array(kinds.collect()).T
+    usual_length, grid = np.average(lengths, weights=counts), np.linspace(-10, 10, 101)
+    # With few examples the offset stays near the odds that any one of them is toxic.
+    prior = np.log((counts[signs > 0].sum() + 1) / (counts[signs < 0].sum() + 1))
+
+    def losses(weight: float) -> np.ndarray:
+        margins = signs * (log_odds + weight * (lengths - usual_length) + grid[:, None])
+        likelihoods = WRONG_LABELS + (1 - 2 * WRONG_LABELS) * np.exp(-np.logaddexp(0, -margins))
+        penalties = CALIBRATION_PENALTY * ((grid - prior) ** 2 + weight**2) / 2
+        return penalties - np.log(likelihoods) @ counts
+
+    # Length may excuse a text, but never counts against it.
+    weights = grid[grid <= 0]
+    row, column = divmod(np.argmin(list(map(losses, weights))), len(grid))
+    offset = grid[column] - weights[row] * usual_length
+    return replace(tagger, offset=float(offset), length_weight=float(weights[row]))
 
 
 def _shifted(chances: np.ndarray, offset: float | np.ndarray) -> np.ndarray:
