@@ -115,9 +115,13 @@ def transfer_dashboard(report: DataFrame) -> DataFrame:
 
 
 class _ReportSamples(ChannelSamples):
+    """Adds one count for the keys of the bookings and of the policy versions that they meet."""
+
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.bookings = key_sample(warehouse.table("monthly_tx"), ["policy_id", "unit_holder_id"])
+        bookings = key_sample(warehouse.table("monthly_tx"), ["policy_id", "unit_holder_id"])
+        versions = key_sample(warehouse.table("policy_attrs"), [f"struct({', '.join(_COHORT)})"])
+        self.bookings = bookings["_keys", "_weight"].union(versions["_keys", "_weight"])
 
 
 def _report_inputs(warehouse: Warehouse, channel_left: str) -> dict[str, DataFrame]:
@@ -171,7 +175,9 @@ def _transfer_money(
     holder_versions = warehouse.links("unit_holder_attrs").selectExpr(
         "unit_holder_id", "link_id AS unit_holder_attributes_id", "start_date", "end_date"
     )
-    transferred = lookup_join(policy_versions, transfers, _COHORT, spread_by="start_date")
+    transferred = lookup_join(
+        policy_versions, transfers, _COHORT, sample=samples.bookings, spread_by="start_date"
+    )
     join = partial(as_of_join, day="effective_date", sample=samples.bookings, spread_by="row_index")
     rows = join(flows, transferred, ["policy_id"], history_sample=key_sample(policy_versions))
     holders = samples.link_histories
