@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "fundwright tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
