@@ -10,19 +10,19 @@ their overlap that is proven to be one of the whole text's:
 - If the right chunk starts a pre-token at the same character, both scans are in the same state
   there, and the right chunk is right from then on.
 
-Where an overlap has no such boundary, say inside one enormous word, the text is cut again with a
-wider overlap. In the limit it is one chunk.
+Where an overlap has no such boundary, say inside one enormous word, the left chunk is widened over
+its neighbour and meets the chunk after that. Each further failure widens it by more chunks, in the
+limit to the end of the text. Only widened chunks are encoded again; all other seams stay proven.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundwright.llm.chunk_encoder import chunk_encoder
@@ -32,7 +32,8 @@ from fundwright.operators.intermediate import materialize
 
 WIDENING = 4
 
-_TEXT_KEY = ["doc_id", "text_hash", "n_bytes"]
+# A chunk of the text `text_key` runs from seam `start` to seam `end`. Seam 0 is the text's start.
+_CHUNK = ["text_key", "start", "end"]
 _SIDES = "total long, head map<long, long>, tail map<long, long>"
 
 
@@ -44,7 +45,8 @@ def count_tokens(
     The count is that of encoding `text` whole: no special tokens are added, those written in the
     text count as one each, and nothing is truncated or padded. A null text is empty. Repeated rows
     are each counted, a null id is carried along, and other columns are ignored. An empty table
-    gives no rows.
+    gives no rows. A very long text is encoded by many tasks, and only a stretch without any
+    boundary is encoded in one piece.
 
     Args:
         tokenizer_file: A `tokenizers` JSON file that this process can read.
@@ -69,29 +71,37 @@ def count_tokens(
     # A text of one chunk has no seam, so it needs neither offsets nor a shuffle.
     is_long = F.col("n_bytes") > chunk_chars + overlap_chars
     tokens = map_texts("text", count, "long").alias("n_tokens")
-    parts = [texts.where(~is_long).select("doc_id", "n_bytes", tokens, F.lit(1).alias("n_chunks"))]
-
-    pending = long_texts = texts.where(is_long)
-    while True:
-        cut = _cut(pending, chunk_chars, overlap_chars)
-        chunks = _encode_chunks(cut, definition, overlap_chars)
-        spliced = materialize(_splice(chunks))
-        parts.append(
-            spliced.where("aligned")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("doc_id", "n_bytes", "n_tokens", "n_chunks")
-        )
-        failed = spliced.where("NOT aligned").select("text_hash", F.struct("doc_id").alias("id"))
-        if failed.isEmpty():
-            return reduce(DataFrame.union, parts)
-        keyed = long_texts.withColumn("id", F.struct("doc_id"))
-        pending = join_narrow(keyed, failed, ["text_hash", "id"], "left_semi")
-        overlap_chars *= WIDENING
-        chunk_chars = max(chunk_chars, overlap_chars)
+    short = texts.where(~is_long).select("doc_id", "n_bytes", tokens, F.lit(1).alias("n_chunks"))
+
+    text_key = F.struct("doc_id", "text_hash", "n_bytes").alias("text_key")
+    long_texts = texts.where(is_long).select(text_key, "text")
+    chunks = _aligned_chunks(long_texts, definition, chunk_chars, overlap_chars)
+    return short.union(_splice(chunks))
+
+
+def _aligned_chunks(
+    texts: DataFrame, definition: Broadcast, chunk_chars: int, overlap_chars: int
+) -> DataFrame:
+    """Encoded chunks that cover the texts and share a stable boundary at every seam."""
+    encoded = _encode_chunks(_cut(texts, chunk_chars, overlap_chars), definition, overlap_chars)
+    once_each = F.first("sides").alias("sides"), F.sum("copies").alias("copies")
+    chunks = materialize(encoded.groupBy(*_CHUNK).agg(*once_each))
+    pieces, reach = None, 1
+    while not (failed := materialize(_seams(chunks).where("tokens IS NULL"))).isEmpty():
+        if pieces is None:
+            troubled = join_narrow(texts, failed.select("text_key"), ["text_key"], "left_semi")
+            pieces = materialize(_cut(troubled, chunk_chars, overlap_chars).dropDuplicates(_CHUNK))
+        spans = _widen(_seams(chunks), failed, reach)
+        spans = materialize(spans.join(chunks.drop("copies"), _CHUNK, "left"))
+        widened = _join_pieces(spans.where("sides IS NULL"), pieces, chunk_chars)
+        encoded = _encode_chunks(widened, definition, overlap_chars)
+        chunks = materialize(spans.where("sides IS NOT NULL").unionByName(encoded))
+        reach *= WIDENING
+    return chunks
 
 
 def _cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """One row per `chunk`, numbered by `place`. Neighbours share exactly `overlap_chars`."""
+    """One row per `chunk` between two adjacent seams. Neighbours share exactly `overlap_chars`."""
 
     def chunks_of(text: str) -> Iterator[str]:
         for start in range(0, max(len(text) - overlap_chars, 1), chunk_chars):
@@ -101,16 +111,12 @@ def _cut(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
         chunked = [list(chunks_of(text)) for text in batch.to_pylist()]
         return pa.array(chunked, pa.list_(pa.string()))
 
-    chunks = F.posexplode(map_texts("text", cut, "array<string>")).alias("place", "chunk")
-    # A fixed count, since adaptive execution would size these costly tasks by their few bytes.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.select(*_TEXT_KEY, chunks, F.spark_partition_id().alias("origin")).repartition(
-        tasks, *_TEXT_KEY, "place", "origin"
-    )
+    chunks = F.posexplode(map_texts("text", cut, "array<string>")).alias("start", "chunk")
+    return texts.select("text_key", chunks).selectExpr("*", "start + 1 AS end", "1L AS copies")
 
 
 def _encode_chunks(chunks: DataFrame, definition: Broadcast, overlap_chars: int) -> DataFrame:
-    """Replace each chunk by its `total` of tokens and the stable boundaries of its two overlaps.
+    """Replace each chunk by `sides`: its `total` of tokens and its two overlaps' stable boundaries.
 
     `head` and `tail` map a character of the overlap to the number of the chunk's tokens before it.
     """
@@ -129,33 +135,64 @@ def _encode_chunks(chunks: DataFrame, definition: Broadcast, overlap_chars: int)
         fields = {"total": pa.int64(), "head": boundaries, "tail": boundaries}
         return pa.array(sides, pa.struct(fields))
 
-    encoded = chunks.select(*_TEXT_KEY, "place", map_texts("chunk", encode, _SIDES).alias("sides"))
-    return encoded.select(*_TEXT_KEY, "place", "sides.*")
+    # A fixed count, since adaptive execution would size these costly tasks by their few bytes.
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.withColumn("origin", F.spark_partition_id()).repartition(
+        tasks, "text_key", "start", "origin"
+    )
+    return spread.select(*_CHUNK, "copies", map_texts("chunk", encode, _SIDES).alias("sides"))
 
 
-def _splice(chunks: DataFrame) -> DataFrame:
-    """Add up each text's chunks, less the tokens on the far side of every splice."""
-    # Seam n lies between chunks n - 1 and n. Each chunk reports to the seams at both its ends.
+def _seams(chunks: DataFrame) -> DataFrame:
+    """The `tokens` that each `seam` adds to its text, or null where the chunks do not align."""
+    # Each chunk reports to the seams at both its ends.
     ends = chunks.selectExpr(
-        *_TEXT_KEY,
-        """stack(2, place, NULL, NULL, map_entries(head), place + 1, total, map_entries(tail), NULL)
+        "text_key",
+        "copies",
+        """stack(2, start, NULL, NULL, sides.head, end, sides.total, sides.tail, NULL)
             AS (seam, total, tail, head)""",
     )
-    seams = ends.groupBy(*_TEXT_KEY, "seam").agg(
-        F.max("total").alias("total"),
-        F.map_from_entries(F.max("tail")).alias("tail"),
-        F.map_from_entries(F.max("head")).alias("head"),
-        F.count("head").alias("copies"),
+    reported = ("copies", "total", "tail", "head")
+    seams = ends.groupBy("text_key", "seam").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in reported)
     )
     common = "array_min(array_intersect(map_keys(tail), map_keys(head)))"
-    gained = f"IF(head IS NULL, total, tail[{common}] - head[{common}])"
+    return seams.selectExpr(
+        "text_key",
+        "seam",
+        "copies",
+        "head IS NULL AS is_last",
+        f"""CASE WHEN seam = 0 THEN 0 WHEN head IS NULL THEN total
+                 ELSE tail[{common}] - head[{common}] END AS tokens""",
+    )
+
+
+def _widen(seams: DataFrame, failed: DataFrame, reach: int) -> DataFrame:
+    """The chunks that are left when `reach` seams are given up from each failed one on."""
+    given_up = failed.selectExpr(
+        "text_key", f"explode(sequence(seam, seam + {reach - 1})) AS seam", "false AS is_last"
+    )
+    kept = seams.join(given_up, given_up.columns, "left_anti")
+    end = F.lead("seam").over(Window.partitionBy("text_key").orderBy("seam"))
+    spans = kept.select("text_key", F.col("seam").alias("start"), end.alias("end"), "copies")
+    return spans.where("end IS NOT NULL")
+
+
+def _join_pieces(spans: DataFrame, pieces: DataFrame, chunk_chars: int) -> DataFrame:
+    """The `chunk` of each span, put together from the first cut's `pieces` that it covers."""
+    covered = spans.selectExpr(*_CHUNK, "copies", "explode(sequence(start, end - 1)) AS place")
+    texts = pieces.selectExpr("text_key", "start AS place", "chunk")
+    own_part = f"IF(place = end - 1, chunk, left(chunk, {chunk_chars}))"
+    joined = f"array_join(sort_array(collect_list(struct(place, {own_part} AS part))).part, '')"
+    parts = covered.join(texts, ["text_key", "place"])
+    return parts.groupBy(*_CHUNK, "copies").agg(F.expr(joined).alias("chunk"))
+
+
+def _splice(chunks: DataFrame) -> DataFrame:
+    """Add up each text's chunks, less the tokens on the far side of every splice."""
+    totals = _seams(chunks).groupBy("text_key", "copies")
     return (
-        seams.withColumn("tokens", F.expr(f"IF(seam = 0, 0, {gained})"))
-        .groupBy(*_TEXT_KEY)
-        .agg(
-            F.sum("tokens").alias("n_tokens"),
-            F.max("seam").alias("n_chunks"),
-            F.max("copies").alias("copies"),
-            F.every(F.col("tokens").isNotNull()).alias("aligned"),
-        )
+        totals.agg(F.sum("tokens").alias("n_tokens"), F.count("*").alias("n_seams"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .selectExpr("text_key.doc_id", "text_key.n_bytes", "n_tokens", "INT(n_seams - 1) n_chunks")
     )

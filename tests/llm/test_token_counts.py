@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from fundwright.llm import queries
 from fundwright.llm.chunk_encoder import chunk_encoder
@@ -38,13 +38,29 @@ def test_spliced_chunks_count_like_the_whole_text(vocabulary):
     assert max(chunks for *_, chunks in counted) > 15
 
 
-def test_overlaps_widen_only_for_texts_that_need_it(library):
+def test_overlaps_widen_only_at_the_seams_that_need_it(library):
     ordinary = prose(random.Random(2), 60)
     texts = [ordinary, f"{ordinary[:900]}{'ab' * 150} {ordinary[:2000]}", "xyz" * 900, " " * 2000]
     counted = rows(count_tokens(documents(enumerate(texts)), BYTE_LEVEL, 100, 64).drop("n_bytes"))
     assert [n for _, n, _ in counted] == [whole_count(library, text) for text in texts]
     chunks = [count for *_, count in counted]
-    assert chunks[0] >= len(ordinary) // 100 and 1 < chunks[1] < 15 and chunks[2:] == [1, 1]
+    assert chunks[0] >= len(ordinary) // 100 and chunks[2:] == [1, 1]
+    # The word of 300 letters hides three seams, and all others stay.
+    assert chunks[1] == len(range(0, len(texts[1]) - 64, 100)) - 3
+
+
+def test_a_seam_is_proven_again_when_the_chunk_before_it_is_widened(tmp_path):
+    # Digits split in threes: chunks that start out of step agree with each other, and are wrong.
+    tokenizer = Tokenizer.from_file(BYTE_LEVEL)
+    threes = pre_tokenizers.Split(Regex(r"\d{1,3}|\D+"), "isolated")
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([threes, as_bytes])
+    tokenizer.save(file := str(tmp_path / "threes.json"))
+    digits = "".join(random.Random(4).choices("0123456789", k=1500))
+    text = f"x{digits}{' 12 apples' * 600}"
+    counted = rows(count_tokens(documents([(None, text)] * 2), file, 90, 60).drop("n_bytes"))
+    assert [n for _, n, _ in counted] == [whole_count(tokenizer, text)] * 2
+    assert counted[0][2] == len(range(0, len(text) - 60, 90)) - (1 + 4 + 16)
 
 
 def test_odd_and_repeated_rows_are_each_counted(library):
