@@ -15,6 +15,7 @@ import csv
 import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import datetime
 from enum import StrEnum
 from functools import reduce
 from itertools import chain
@@ -33,6 +34,8 @@ ARCHIVED = f"{LISTING}, archive_path binary, byte_count bigint, fault string"
 ROWS_PER_BATCH, BYTES_PER_BATCH = 10_000, 16 * 2**20
 # The largest file that is read as one value. Spark's JSON variants stop at this size too.
 MAX_TEXT_BYTES = 128 * 2**20
+# The years 1 to 9999, in seconds since 1970.
+_CALENDAR_SECONDS = range(-62_135_596_800, 253_402_300_800)
 
 
 class Fault(StrEnum):
@@ -59,6 +62,9 @@ def list_files(spark: SparkSession, folder: str, known: DataFrame | None = None)
 
     The tree is walked level by level, with each level's subfolders spread over the tasks. One that
     cannot be listed counts as a file, which then proves unreadable.
+
+    Only names are read, as one task lists a whole folder. Where a file's time takes a request of
+    its own, `landed_at` is null until one of the many tasks that copy or read files asks for it.
     """
     source = Folder.at(spark, folder)
 
@@ -66,7 +72,7 @@ def list_files(spark: SparkSession, folder: str, known: DataFrame | None = None)
         try:
             for path, is_folder, nanos in source.entries(prefix):
                 path, kind = (path + b"/", "folder") if is_folder else (path, "file")
-                yield path, name_of(path), nanos and nanos // 1000, kind
+                yield path, name_of(path), _as_timestamp(nanos), kind
         except OSError as error:
             if not prefix:
                 raise
@@ -92,7 +98,8 @@ def archive_files(listing: DataFrame, folder: str, archive: str) -> DataFrame:
     """
     source, target = (Folder.at(listing.sparkSession, name) for name in (folder, archive))
 
-    def copy(path: bytes, *listed: object) -> Iterator[tuple]:
+    def copy(path: bytes, file_name: str, landed_at: datetime | None) -> Iterator[tuple]:
+        listed = file_name, landed_at or _modified_micros(source, path)
         decoder, size, fault = codecs.getincrementaldecoder("utf-8")(), 0, None
         pieces = _pieces(source, path)
         try:
@@ -124,7 +131,8 @@ def read_files(listing: DataFrame, folder: str, trusted: bool = False) -> DataFr
     """
     source, limit = Folder.at(listing.sparkSession, folder), MAX_TEXT_BYTES
 
-    def read(path: bytes, *listed: object) -> Iterator[tuple]:
+    def read(path: bytes, file_name: str, landed_at: datetime | None) -> Iterator[tuple]:
+        listed = file_name, landed_at or _modified_micros(source, path)
         content, text, fault = bytearray(), None, None
         try:
             for piece in _pieces(source, path):
@@ -178,6 +186,19 @@ def name_of(path: bytes) -> str:
     return path.replace(b"\\", b"\\\\").decode(errors="backslashreplace")
 
 
+def _modified_micros(folder: Folder, path: bytes) -> int | None:
+    try:
+        return _as_timestamp(folder.modified_nanos(path))
+    except OSError:
+        return None
+
+
+def _as_timestamp(nanos: int | None) -> int | None:
+    """A file's time in microseconds. A sender can set any time, also one outside all calendars."""
+    is_date = nanos is not None and nanos // 10**9 in _CALENDAR_SECONDS
+    return nanos // 1000 if is_date else None
+
+
 def _pieces(folder: Folder, path: bytes) -> Iterator[bytes]:
     try:
         with folder.open(path) as file:

@@ -20,7 +20,7 @@ from fundwright.session import ship_library
 
 
 class Entry(NamedTuple):
-    """A file or subfolder. Its time is null if that could not be read."""
+    """A file or subfolder. Its time is null unless the listing gives it at no extra cost."""
 
     path: bytes
     is_folder: bool
@@ -44,6 +44,10 @@ class Folder(ABC):
     def entries(self, prefix: bytes) -> Iterator[Entry]:
         """What lies directly in a subfolder, whose `prefix` ends in a slash or is empty."""
 
+    @abstractmethod
+    def modified_nanos(self, path: bytes) -> int | None:
+        """When a file was last changed, if the store knows."""
+
     @abstractmethod
     def open(self, path: bytes) -> BinaryIO:
         """A file to read."""
@@ -62,12 +66,11 @@ class MountedFolder(Folder):
     def entries(self, prefix: bytes) -> Iterator[Entry]:
         with os.scandir(self._full(prefix)) as found:
             for entry in found:
-                try:
-                    modified = entry.stat().st_mtime_ns
-                except OSError:
-                    modified = None
                 # Links to folders are not followed, as they can lead in a circle.
-                yield Entry(prefix + entry.name, entry.is_dir(follow_symlinks=False), modified)
+                yield Entry(prefix + entry.name, entry.is_dir(follow_symlinks=False), None)
+
+    def modified_nanos(self, path: bytes) -> int:
+        return os.stat(self._full(path)).st_mtime_ns
 
     def open(self, path: bytes) -> BinaryIO:
         # Opening a pipe or a device could block for ever.
@@ -93,6 +96,9 @@ class RemoteFolder(Folder):
         for entry in self._storage[0].get_file_info(FileSelector(self._full(prefix))):
             yield Entry(prefix + entry.base_name.encode(), not entry.is_file, entry.mtime_ns)
 
+    def modified_nanos(self, path: bytes) -> int | None:
+        return self._storage[0].get_file_info(self._full(path)).mtime_ns
+
     def open(self, path: bytes) -> BinaryIO:
         return self._storage[0].open_input_stream(self._full(path), compression=None)
 

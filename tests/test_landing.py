@@ -5,14 +5,15 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.plans.funds.changes import FILE_COLUMNS, judge_changes, staging_report
 from fundwright.plans.funds.loader import FundLoader, LoadRequest, Status
 from fundwright.sources import files
-from fundwright.sources.folders import Folder, RemoteFolder
+from fundwright.sources.folders import Folder, MountedFolder, RemoteFolder
 from fundwright.streaming import landing as listeners
-from tests.support import day, frame, rows, stopping_before_commit
+from tests.support import day, frame, instant, rows, stopping_before_commit
 
 PERSON = {"userRef": "U", "name": {"family": "Example"}, "birthDate": "1990-01-01"}
 EXTRACT = json.dumps({"users": [PERSON]}).encode()
@@ -81,6 +82,33 @@ def test_subfolders_are_listed_by_several_tasks(spark, landing):
         files.list_files(spark, landing / "mistyped")
 
 
+def test_only_a_flat_folders_new_files_are_examined_and_by_several_tasks(
+    spark, landing, tmp_path, monkeypatch
+):
+    class Watched(MountedFolder):
+        def modified_nanos(self, path):
+            (tmp_path / f"asked-{path.decode()}-{TaskContext.get().partitionId()}").touch()
+            # One sender has written milliseconds for seconds, which is some 50,000 years ahead.
+            return super().modified_nanos(path) * (1000 if path == b"0" else 1)
+
+    sent_at = instant("2024-10-25 10:00")
+    for number in range(400):
+        put(landing, str(number), b"")
+        os.utime(landing / str(number), (sent_at.timestamp(),) * 2)
+    known = frame("path binary", [(b"%d" % number,) for number in range(40, 400)])
+    archive = tmp_path / "archive"
+    folders = {landing: Watched(os.fsencode(landing)), archive: Folder.at(spark, archive)}
+    monkeypatch.setattr(Folder, "at", lambda _, name: folders[name])
+
+    listing = files.list_files(spark, landing, known)
+    assert rows(listing, "landed_at") == [(None,)] * 40
+    expected = [(None, None)] + [(sent_at, None)] * 39
+    assert rows(files.archive_files(listing, landing, archive), "landed_at", "fault") == expected
+    assert rows(files.read_files(listing, landing), "landed_at", "fault") == expected
+    _, asked, tasks = zip(*(mark.name.split("-") for mark in tmp_path.glob("asked-*")))
+    assert set(map(int, asked)) == set(range(40)) and len(set(tasks)) == 4
+
+
 def test_a_store_that_cannot_hold_a_name_archives_the_file_under_another(
     spark, landing, tmp_path, monkeypatch
 ):
