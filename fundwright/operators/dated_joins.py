@@ -36,6 +36,8 @@ MAX_LAYOUTS = 1_000_000
 VERSIONS_PER_TASK = 100_000
 # When the width of buckets is chosen, an open-ended version counts as this many days long.
 LONGEST_DAYS = 3650
+# A history's span leaves out the seasons, of so many days, in which no version starts.
+SEASON_DAYS = 256
 
 
 def as_of_join(
@@ -117,9 +119,10 @@ def common_periods(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 class _Layouts:
-    """How each long history is cut: into `buckets` of `width` days from day `first`.
+    """How each long history is cut: periods of `width` days are dealt to its `buckets` in turn.
 
-    Buckets are at least as wide as the average version is long, so few versions are repeated. The
+    Periods are at least as wide as the average version is long, so few versions are repeated, and
+    are sized by the time in which versions do start, so a stray date does not widen them. The
     histories numbered in `piled` also deal a crowded bucket's versions into piles. A cell is one
     pile of each, and a fact visits every cell. Helper columns begin with `own`.
     """
@@ -144,12 +147,13 @@ class _Layouts:
             )
             for n, sample in samples.items()
         )
+        # One bit per season. Those 64 apart share it, which only lets periods share a bucket.
+        seasons = f"bit_count(bit_or(shiftleft(1L, INT(pmod(start DIV {SEASON_DAYS}, 64)))))"
         histories = aggregate(
             reduce(DataFrame.union, dated),
             ["key"],
             versions="sum(_weight)",
-            first="coalesce(min(start), 0)",
-            span="coalesce(max(start) - min(start), 0) + 1",
+            span=f"coalesce(least(max(start) - min(start) + 1, {seasons} * {SEASON_DAYS}), 1)",
             days="sum(days) DIV count(*)",
             **{f"versions{n}": f"sum(IF(history = {n}, _weight, 0))" for n in samples},
         )
@@ -161,11 +165,11 @@ class _Layouts:
             .orderBy(F.desc("versions"), "key")
             .limit(MAX_LAYOUTS)
             .selectExpr("*", f"{width} AS width", f"ceil(span / {width}) AS buckets")
-            .selectExpr("key", f"struct(first, width, buckets, {', '.join(piles)})")
+            .selectExpr("key", f"struct(width, buckets, {', '.join(piles)})")
             .toDF(f"{own}key", self.column)
         )
         ones = "".join(f", 1L AS piles{n}" for n in samples)
-        self._uncut = f"struct(0 AS first, 1L AS width, 1L AS buckets{ones})"
+        self._uncut = f"struct(1L AS width, 1L AS buckets{ones})"
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `column`, the layout of each row's key."""
@@ -175,14 +179,15 @@ class _Layouts:
         return joined.withColumn(self.column, F.expr(f"coalesce({self.column}, {self._uncut})"))
 
     def bucket_of(self, day: str) -> str:
-        """The bucket of `day`. The first and the last reach to the open ends."""
-        place = f"(unix_date({day}) - {self.column}.first) DIV {self.column}.width"
-        return f"INT(least(greatest({place}, 0), {self.column}.buckets - 1))"
+        """The bucket of `day`."""
+        return self._bucket(self._period(day))
 
     def in_buckets(self, versions: DataFrame, name: str) -> DataFrame:
         """Each row that covers any day, once for every bucket that it reaches into."""
-        reach = f"sequence({self.bucket_of('start_date')}, {self.bucket_of('end_date')})"
-        return versions.where("start_date <= end_date").selectExpr("*", f"explode({reach}) {name}")
+        first, last = self._period("start_date"), self._period("end_date")
+        reach = f"sequence({first}, least({last}, {first} + {self.column}.buckets - 1))"
+        rows = versions.where("start_date <= end_date").selectExpr("*", f"explode({reach}) {name}")
+        return rows.withColumn(name, F.expr(self._bucket(name)))
 
     def place_facts(self, facts: DataFrame, day: str) -> DataFrame:
         """Each fact with its `bucket`, once for every `cell`."""
@@ -227,6 +232,12 @@ class _Layouts:
         markers = covered.selectExpr("*", f"0 AS {self._own}pile", f"false AS {is_version}")
         return dealt.unionByName(markers, allowMissingColumns=True)
 
+    def _period(self, day: str) -> str:
+        return f"unix_date({day}) DIV {self.column}.width"
+
+    def _bucket(self, period: str) -> str:
+        return f"INT(pmod({period}, {self.column}.buckets))"
+
     def _cells(self, histories: Sequence[int]) -> str:
         return f"({' * '.join(['1', *(f'{self.column}.piles{n}' for n in histories)])})"
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,11 +147,18 @@ def test_two_piled_histories_share_a_shuffle_and_double_nothing(skewed, as_if_la
     assert_same(as_of_join(facts, histories, ["owner"], "due", "left"), plain)
 
 
-def test_a_thousand_long_histories_cost_a_fact_no_more_as_they_grow(spark, monkeypatch):
+def pairs_compared(facts, history):
+    """How many pairs of a fact and a version meet in a dated join, before dates are compared."""
+
     def without_dates(facts, lookups, keys, how, conditions, *others, **named):
         equalities = [own.split(" AND ", 2)[2] for own in conditions]
         return lookup_join(facts, lookups, keys, how, equalities, *others, **named)
 
+    with patch.object(dated_joins, "lookup_join", without_dates):
+        return as_of_join(facts, history, ["owner"], "due").count()
+
+
+def test_a_thousand_long_histories_cost_a_fact_no_more_as_they_grow(spark):
     def daily(days, step):
         today = "date_add(DATE '2000-01-01', INT(id DIV 1000))"
         return spark.range(0, 1000 * days, step).selectExpr("id % 1000 AS owner", f"{today} AS due")
@@ -160,10 +168,19 @@ def test_a_thousand_long_histories_cost_a_fact_no_more_as_they_grow(spark, monke
             history = daily(days, 1).selectExpr("owner", "due AS start_date", "due AS end_date")
             facts, history = daily(days, days // 10 + 1), materialize(history)
             assert as_of_join(facts, history, ["owner"], "due").count() == facts.count()
-            with monkeypatch.context() as patched:
-                patched.setattr(dated_joins, "lookup_join", without_dates)
-                compared = as_of_join(facts, history, ["owner"], "due").count()
-            assert compared < 80 * facts.count()
+            assert pairs_compared(facts, history) < 80 * facts.count()
+
+
+def test_stray_dates_and_long_pauses_do_not_crowd_a_bucket(as_if_large):
+    bursts = [day(own) + timedelta(n) for own in ("1968-06-01", "2021-01-01") for n in range(999)]
+    days = [day("1624-03-04"), *bursts, day("9024-03-04"), OPEN_END]
+    dates = [*zip(days, days), (OPEN_START, bursts[500]), (bursts[1500], OPEN_END)]
+    versions = frame("owner int, start_date date, end_date date", [(1, *own) for own in dates])
+    history = materialize(versions.selectExpr("*", "start_date AS since", "end_date AS until"))
+    facts = frame("owner int, due date", [(1, due) for due in days])
+    expected = sorted((1, due, *own) for due in days for own in dates if own[0] <= due <= own[1])
+    assert rows(as_of_join(facts, history, ["owner"], "due")) == expected
+    assert pairs_compared(facts, history) < 50 * len(days)
 
 
 def test_a_join_without_a_key_is_refused(skewed):
