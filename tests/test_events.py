@@ -3,6 +3,8 @@ import json
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark.sql import functions as F
+
 from fundwright.functions.json_text import MAX_DEPTH
 from fundwright.plans.events.logs import trace_events, trigger_run_events
 from fundwright.plans.events.outbox import Outbox
@@ -91,6 +93,15 @@ def test_deep_nesting_in_a_field_that_is_read_stops_no_job():
     assert nested[0] in outcomes[2][2] and nested[1] in outcomes[5][2]
 
 
+def test_a_huge_message_is_routed_until_it_outgrows_a_variant(spark):
+    # These bodies, of 30 and 135 MiB, are made up for the test.
+    opened = file_event("raw/funds/a.csv").removesuffix("}")
+    body = F.concat(F.lit(f'{opened}, "note": "'), F.expr("repeat('x', id << 20)"), F.lit('"}'))
+    messages = spark.range(30, 136, 105, 1).select("id", body.cast("binary").alias("body"))
+    routed = route_messages(messages, routes({"raw/funds/": "load"}), RULES)
+    assert rows(routed.select("id", "reject_reason")) == [(30, None), (135, "unreadable")]
+
+
 def test_a_reshaped_event_copies_its_fields_exactly():
     # These bodies are made up for the test. Only the last top-level member of the name counts.
     values = ["1e400", "123456" * 7, "1.50", '"\\ud800x"', '"1.0"', "null", "true", "[]"]
