@@ -25,6 +25,7 @@ from tests.samples import file_event, message, routes, status, trace, trigger_ru
 from tests.support import (
     arrow_table,
     assert_same,
+    configured,
     executed_plans,
     frame,
     instant,
@@ -205,6 +206,28 @@ def test_a_one_row_micro_batch_costs_the_same_however_much_came_before(spark, tm
     assert rows(job.result(), "passed") == [(False,)] * 9998 + [(True,)] * 2
 
 
+def test_later_micro_batches_read_as_little_as_early_ones(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "workspace_logs")
+    for number in range(12):
+        event = trace(number, f"2024-10-{25 if number == 0 else 28} 10:00", str(number))
+        pq.write_table(arrow_table("workspace_logs", [event]), feed.files / f"{number}.parquet")
+    one_by_one = Warehouse(spark, tmp_path).stream("workspace_logs", bytes_per_batch=1)
+    job = EventReconciliation(spark, tmp_path / "job", triggers())
+    with configured({"spark.sql.shuffle.partitions": "1"}):
+        query = job.start(one_by_one)
+        query.awaitTermination()
+        look_ups = {
+            batch.batchId: [own.customMetrics["rocksdbGetCount"] for own in batch.stateOperators]
+            for batch in query.recentProgress
+        }
+        assert look_ups[11] == look_ups[1] and 0 < sum(look_ups[1]) < 30
+        assert rows(job.result(), "event_log_id", "passed") == [(0, False)]
+
+        late_run = arrow_table("workspace_logs", [trigger_run(100, "2024-10-25 11:00", "0")])
+        pq.write_table(late_run, feed.files / "late.parquet")
+        assert rows(job.catch_up(one_by_one), "event_log_id", "passed") == [(0, True)]
+
+
 def test_a_flood_of_runs_for_one_event_is_passed_by_several_tasks(spark, tmp_path):
     runs = (trigger_run(n, "2024-10-25 11:00", "a") for n in range(1, 4001))
     logs = arrow_table("workspace_logs", [trace(0, "2024-10-25 10:00", "a"), *runs])
