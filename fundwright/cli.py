@@ -6,7 +6,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from fundwright import catalog, defaults
 from fundwright.operators.loading import Lineage
@@ -124,23 +124,25 @@ def _ingest_users(warehouse: Warehouse, args: Namespace) -> None:
 
 def _take_landed(warehouse: Warehouse, args: Namespace) -> None:
     """Archive, load and audit the files of a landing folder that have not been taken yet."""
-    products = of_kind(warehouse.entities(), "product")
+    products, quiet_for = of_kind(warehouse.entities(), "product"), timedelta(seconds=args.quiet)
     listener = LandingListener(
-        warehouse.spark, args.files, args.output, products, args.as_of, args.provider
+        warehouse.spark, args.files, args.output, products, args.as_of, args.provider, quiet_for
     )
-    _listen(listener, args.every)
+    _listen(listener, args)
 
 
 def _stage_fund_files(warehouse: Warehouse, args: Namespace) -> None:
     """Archive, check and stage a landing folder's new CSV files of fund changes for load-funds."""
     loader = FundLoader(warehouse.spark, args.output, warehouse.table("fund_attrs"))
-    listener = FundFileListener(warehouse.spark, args.files, f"{args.output}/files", loader)
-    _listen(listener, args.every)
+    root, quiet_for = f"{args.output}/files", timedelta(seconds=args.quiet)
+    _listen(FundFileListener(warehouse.spark, args.files, root, loader, quiet_for), args)
 
 
-def _listen(listener: FolderListener, every: str | None) -> None:
-    if every:
-        listener.start(every).awaitTermination()
+def _listen(listener: FolderListener, args: Namespace) -> None:
+    if args.corrected:
+        listener.take_corrected()
+    if args.every:
+        listener.start(args.every).awaitTermination()
     else:
         listener.poll()
 
@@ -173,10 +175,23 @@ def _parser() -> ArgumentParser:
             options.add_argument(text, required=True)
         return options
 
+    def listening(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--every", help="keep listening at this interval, such as '1 minute'")
+        options.add_argument(
+            "--quiet",
+            type=float,
+            default=0,
+            metavar="SECONDS",
+            help="leave a file until it has not changed for so long",
+        )
+        options.add_argument(
+            "--corrected", action="store_true", help="first take failed files that were replaced"
+        )
+        return options
+
     lineage = ("--batch-id", "--provider", "--data-source")
     a_day = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
     an_instant = {"type": datetime.fromisoformat, "required": True, "metavar": "YYYY-MM-DDThh:mmZ"}
-    an_interval = {"help": "keep listening at this interval, such as '1 minute'"}
 
     options = command(_query)
     options.add_argument("name", choices=sorted(catalog.queries()), metavar="NAME")
@@ -213,12 +228,10 @@ def _parser() -> ArgumentParser:
     options = command(_ingest_users, *lineage, "--files")
     options.add_argument("--as-of", **a_day)
 
-    options = command(_take_landed, "--files", "--provider")
+    options = listening(command(_take_landed, "--files", "--provider"))
     options.add_argument("--as-of", **a_day)
-    options.add_argument("--every", **an_interval)
 
-    options = command(_stage_fund_files, "--files")
-    options.add_argument("--every", **an_interval)
+    listening(command(_stage_fund_files, "--files"))
 
     options = command(_accrue_expenses, "--view")
     options.add_argument("--first-day", **a_day)

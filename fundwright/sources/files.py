@@ -14,11 +14,13 @@ import codecs
 import csv
 import hashlib
 import io
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import StrEnum
 from functools import reduce
 from itertools import chain
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fundwright.functions.dates import micros
 from fundwright.operators.intermediate import materialize_parts
 from fundwright.sources.folders import Folder
 
 LISTING = "path binary, file_name string, landed_at timestamp"
 ARCHIVED = f"{LISTING}, archive_path binary, byte_count bigint, fault string"
 ROWS_PER_BATCH, BYTES_PER_BATCH = 10_000, 16 * 2**20
-# The largest file that is read as one value. Spark's JSON variants stop at this size too.
+# The largest file or CSV record that is read at once. Spark's JSON variants stop at this size too.
 MAX_TEXT_BYTES = 128 * 2**20
 # The years 1 to 9999, in seconds since 1970.
 _CALENDAR_SECONDS = range(-62_135_596_800, 253_402_300_800)
@@ -91,10 +94,33 @@ def list_files(spark: SparkSession, folder: str, known: DataFrame | None = None)
         level = _spread(stored["folder"].select("path"))
 
 
-def archive_files(listing: DataFrame, folder: str, archive: str) -> DataFrame:
+def replaced_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The `LISTING` of the files that now have another time than any that they are listed with."""
+    source = Folder.at(listing.sparkSession, folder)
+
+    def examine(path: bytes) -> Iterator[tuple]:
+        if (modified := _modified_micros(source, path)) is not None:
+            yield path, name_of(path), modified
+
+    present = _for_each(_spread(listing.select("path")).distinct(), examine, LISTING)
+    return present.join(listing, ["path", "file_name", "landed_at"], "left_anti")
+
+
+def archive_files(
+    listing: DataFrame,
+    folder: str,
+    archive: str,
+    prefix: bytes = b"",
+    quiet_for: timedelta = timedelta(0),
+) -> DataFrame:
     """Copy each listed file, a piece at a time, and describe it as in `ARCHIVED`.
 
     A file keeps its path if the archive can hold that. `archive_path` is null if it was not read.
+
+    Args:
+        prefix: Put before each path in the archive, so that an earlier copy stays.
+        quiet_for: A file that was changed within this time of now, or that changes while it is
+            copied, is still being written and gives no row.
     """
     source, target = (Folder.at(listing.sparkSession, name) for name in (folder, archive))
 
@@ -105,9 +131,9 @@ def archive_files(listing: DataFrame, folder: str, archive: str) -> DataFrame:
         try:
             first = next(pieces, b"")
             try:
-                kept_as, file = path, target.create(path)
+                kept_as, file = prefix + path, target.create(prefix + path)
             except OSError:
-                kept_as = b"renamed-" + hashlib.sha256(path).hexdigest().encode()
+                kept_as = b"renamed-" + hashlib.sha256(prefix + path).hexdigest().encode()
                 file = target.create(kept_as)
             with file:
                 for piece in chain([first], pieces, [b""]):
@@ -120,7 +146,16 @@ def archive_files(listing: DataFrame, folder: str, archive: str) -> DataFrame:
             kept_as, size, fault = None, None, error.args[0]
         yield path, *listed, kept_as, size, fault
 
-    return _for_each(_spread(listing.select("path", "file_name", "landed_at")), copy, ARCHIVED)
+    def copy_if_quiet(path: bytes, *listed: object) -> list[tuple]:
+        before = _modified_micros(source, path)
+        # The sender's clock may be a little ahead. A time far ahead must not hold a file for ever.
+        if before is not None and abs(time.time_ns() // 1000 - before) < micros(quiet_for):
+            return []
+        copied = list(copy(path, *listed))
+        return copied if _modified_micros(source, path) in (before, None) else []
+
+    files = _spread(listing.select("path", "file_name", "landed_at"))
+    return _for_each(files, copy_if_quiet if quiet_for else copy, ARCHIVED)
 
 
 def read_files(listing: DataFrame, folder: str, trusted: bool = False) -> DataFrame:
@@ -156,26 +191,33 @@ def read_files(listing: DataFrame, folder: str, trusted: bool = False) -> DataFr
 def read_csv_files(listing: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
     """The `file_name` and the `columns`, as text, of each record in a trusted folder's CSV files.
 
-    Files follow RFC 4180, are of any size, and name at least `columns` in their header. An empty
-    field is null unless it is quoted. A file that breaks these rules ends with a row that has only
-    a `fault`, and its earlier rows are not to be used.
+    Files follow RFC 4180 and name each of `columns` once in their header. They are of any size, but
+    no record has over `MAX_TEXT_BYTES` characters. An empty field is null unless it is quoted. A
+    file that breaks these rules ends with a row that has only a `fault`, and its earlier rows are
+    not to be used.
     """
     source, limit = Folder.at(listing.sparkSession, folder), MAX_TEXT_BYTES
 
     def read(path: bytes, file_name: str) -> Iterator[tuple]:
-        csv.field_size_limit(limit)
         try:
-            with io.TextIOWrapper(source.open(path), "utf-8-sig", newline="") as lines:
-                records = filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL, strict=True))
+            with io.TextIOWrapper(source.open(path), "utf-8-sig", newline="") as text:
+                records = _csv_records(text, limit)
                 header = next(records, [])
+                if any(header.count(column) != 1 for column in columns):
+                    raise csv.Error("A column is missing from the header, or is in it twice")
                 places = [header.index(column) for column in columns]
                 for record in records:
                     if len(record) != len(header):
                         raise csv.Error("A record does not fit the header")
                     yield file_name, None, *(record[place] for place in places)
-        except (csv.Error, ValueError, FileNotFoundError) as error:
-            fault = Fault.VANISHED if isinstance(error, OSError) else Fault.MALFORMED
-            yield file_name, fault, *[None] * len(columns)
+            return
+        except (csv.Error, UnicodeDecodeError):
+            fault = Fault.MALFORMED
+        except FileNotFoundError:
+            fault = Fault.VANISHED
+        except _Unread as error:
+            fault = error.args[0]
+        yield file_name, fault, *[None] * len(columns)
 
     schema = ", ".join(f"{name} string" for name in ("file_name", "fault", *columns))
     return _for_each(_spread(listing.select("path", "file_name")), read, schema)
@@ -186,6 +228,25 @@ def name_of(path: bytes) -> str:
     return path.replace(b"\\", b"\\\\").decode(errors="backslashreplace")
 
 
+def _csv_records(text: TextIO, limit: int) -> Iterator[list[str | None]]:
+    """The records but for blank lines. One over `limit` fails before it is held in memory."""
+    size = 0
+
+    def lines() -> Iterator[str]:
+        nonlocal size
+        while line := text.readline(limit + 1 - size):
+            size += len(line)
+            if size > limit:
+                raise _Unread(Fault.TOO_LARGE)
+            yield line
+
+    csv.field_size_limit(limit)
+    for record in csv.reader(lines(), quoting=csv.QUOTE_NOTNULL, strict=True):
+        size = 0
+        if record:
+            yield record
+
+
 def _modified_micros(folder: Folder, path: bytes) -> int | None:
     try:
         return _as_timestamp(folder.modified_nanos(path))

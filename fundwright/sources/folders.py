@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import BinaryIO, NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
@@ -34,8 +35,7 @@ class Folder(ABC):
     def at(spark: SparkSession, folder: str) -> Folder:
         """The folder that Spark takes this name to mean."""
         ship_library(spark)
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-        address = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+        address = _full_path(spark, folder).toUri()
         if address.getScheme() == "file":
             return MountedFolder(address.getPath().encode())
         return RemoteFolder(address.toASCIIString().replace("s3a://", "s3://", 1))
@@ -115,3 +115,14 @@ class RemoteFolder(Folder):
             return f"{self._storage[1]}/{path.decode()}".rstrip("/")
         except UnicodeDecodeError as error:
             raise OSError(f"{self.address} cannot hold the name {path!r}") from error
+
+
+def lies_within(spark: SparkSession, inner: str, outer: str) -> bool:
+    """Whether the folder `inner` is `outer` or under it, however the two names are written."""
+    inner, outer = (f"{_full_path(spark, name).toString().rstrip('/')}/" for name in (inner, outer))
+    return inner.startswith(outer)
+
+
+def _full_path(spark: SparkSession, folder: str) -> JavaObject:
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,9 @@ from fundwright.sources.files import (
     list_files,
     read_csv_files,
     read_files,
+    replaced_files,
 )
+from fundwright.sources.folders import lies_within
 from fundwright.sources.tables import Table
 
 # The lists of taken files are merged after so many loads, so that a poll opens few files.
@@ -35,28 +37,51 @@ _AUDIT = """file_name string, byte_count bigint, load_status smallint, added big
 class FolderListener(ABC):
     """Takes the files of `landing` into `archive`, loads them, and keeps `audit` under `root`.
 
-    A file is known by its name alone, so its age and size don't matter. It must appear whole, as it
-    does when it is moved into place. Files count as taken once they are archived, and are loaded
-    from the archive, so a stopped poll is finished even if the sender has removed them meanwhile.
+    A file is known by its name alone, so its age and size don't matter. Files count as taken once
+    they are archived, and are loaded from the archive, so a stopped poll is finished even if the
+    sender has removed them meanwhile.
+
+    A file should appear whole, as it does when it is moved into place. For a sender that writes in
+    place, give `quiet_for`: a file then waits until it has not changed for so long.
 
     The audit has each file's valid rows as `added` and its invalid ones as `quarantined`. A file
     with a `fault` fails alone. One that vanished or could not be read is audited so once, and is
     still taken if a later poll can read it.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, landing: str, root: str, quiet_for: timedelta = timedelta(0)
+    ) -> None:
         ship_library(spark)
         self.spark = spark
         self.landing = str(landing)
         self.archive = f"{root}/archive"
+        if lies_within(spark, root, landing) or lies_within(spark, landing, self.archive):
+            raise ValueError(f"A listener under {root} would take its own files from {landing}")
+        self._quiet_for = quiet_for
         self.audit = Table(spark, f"{root}/audit", _AUDIT)
         self._taken = Table(spark, f"{root}/taken", ARCHIVED)
 
     def poll(self) -> None:
         """Finish whatever a stop left undone, and then take the files that are new."""
         self._finish()
-        self._take()
+        taken = self._taken.read()
+        fresh = list_files(self.spark, self.landing, taken.where("archive_path IS NOT NULL"))
+        if fresh.inputFiles():
+            self._take(fresh, taken)
+
+    def take_corrected(self) -> None:
+        """Take again the files that failed whole, if the sender has replaced them since.
+
+        They gave no rows before, so none is doubled. The failed copy and its audit record stay, and
+        the new copy goes to a subfolder of the archive that is named after the load.
+        """
         self._finish()
+        taken = self._taken.read()
+        outcomes = aggregate(self.audit.read(), ["file_name"], failed="every(fault IS NOT NULL)")
+        copies = taken.where("archive_path IS NOT NULL")
+        failed = copies.join(outcomes.where("failed"), "file_name", "left_semi")
+        self._take(replaced_files(failed, self.landing), taken, again=True)
 
     def start(self, every: str) -> StreamingQuery:
         """Poll `every` interval, such as `"1 minute"`, until the returned query is stopped."""
@@ -75,18 +100,18 @@ class FolderListener(ABC):
         Returns the `file_name` and `is_valid` of each row, and each failed file with its `fault`.
         """
 
-    def _take(self) -> None:
-        taken = self._taken.read()
-        fresh = list_files(self.spark, self.landing, taken.where("archive_path IS NOT NULL"))
-        if not fresh.inputFiles():
-            return
-        tried = archive_files(fresh, self.landing, self.archive)
+    def _take(self, listing: DataFrame, taken: DataFrame, again: bool = False) -> None:
+        """Archive, load and audit some files as the next load. `taken` are all earlier ones."""
+        number = 1 + sum(int(own.partition("-")[2]) for own in self._taken.labels(last=1))
+        label = f"landing-{number:08d}"
+        prefix = f"corrected-{label}/".encode() if again else b""
+        tried = archive_files(listing, self.landing, self.archive, prefix, self._quiet_for)
         news = materialize(tried.join(taken, ["path", "fault"], "left_anti"))
         if not news.isEmpty():
-            number = 1 + sum(int(own.partition("-")[2]) for own in self._taken.labels(last=1))
             if number % LOADS_PER_MERGE == 0:
                 self._taken.replace(taken)
-            self._taken.append(news, f"landing-{number:08d}")
+            self._taken.append(news, label)
+            self._finish()
 
     def _finish(self) -> None:
         """Load and audit the files that were taken last, unless that has been done."""
@@ -109,8 +134,9 @@ class LandingListener(FolderListener):
         products: DataFrame,
         as_of: date,
         provider: str,
+        quiet_for: timedelta = timedelta(0),
     ) -> None:
-        super().__init__(spark, landing, root)
+        super().__init__(spark, landing, root, quiet_for)
         self.loader = ServiceLoader(spark, root)
         self._products = products
         self._as_of = as_of
@@ -130,8 +156,15 @@ class LandingListener(FolderListener):
 class FundFileListener(FolderListener):
     """Stages CSV files of fund changes for `loader`: all the records of a file, or none of them."""
 
-    def __init__(self, spark: SparkSession, landing: str, root: str, loader: FundLoader) -> None:
-        super().__init__(spark, landing, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        root: str,
+        loader: FundLoader,
+        quiet_for: timedelta = timedelta(0),
+    ) -> None:
+        super().__init__(spark, landing, root, quiet_for)
         if self.audit.root == loader.audit.root:
             raise ValueError("The listener and the loader need a folder each")
         self.loader = loader

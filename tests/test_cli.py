@@ -39,6 +39,8 @@ def test_landed_files_are_taken_and_reporting_views_published(spark, data_folder
     assert (tmp_path / "out" / "archive" / "_empty").exists()
 
     funds = ["--warehouse", data_folder, "--output", str(tmp_path / "funds")]
+    assert main(["stage-fund-files", "--quiet", "3600", "--corrected", *landing[:2], *funds]) == 0
+    assert not (tmp_path / "funds" / "files" / "archive").exists()
     assert main(["stage-fund-files", *landing[:2], *funds]) == 0
     assert (tmp_path / "funds" / "files" / "archive" / "_empty").exists()
 

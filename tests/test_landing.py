@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -25,10 +27,11 @@ def landing(tmp_path):
     return tmp_path / "landing"
 
 
-def put(folder, name, content):
+def put(folder, name, content, hours_ago=0):
     path = folder / os.fsdecode(name)
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content)
+    os.utime(path, (time.time() - 3600 * hours_ago,) * 2)
 
 
 def remove_after_listing(monkeypatch, path):
@@ -181,6 +184,87 @@ def test_fund_files_are_staged_whole_or_not_at_all_and_then_load(
     assert rows(loader.versions(), *shown) == [(OPEN_START, OPEN_END, ' é,"x"\r\n\n ', "", None)]
 
 
+def test_an_endless_record_or_an_ambiguous_header_fails_only_its_own_file(
+    spark, landing, monkeypatch
+):
+    class WithEndlessFile(MountedFolder):
+        def open(self, path):
+            return open("/dev/zero", "rb") if path == b"endless" else super().open(path)
+
+    contents = {
+        "endless": b"",
+        "long field": b'a,b\n1,"' + b"line\n" * 300 + b'"\n',
+        "many fields": b"a,b\n" + b"," * 2000,
+        "named twice": b"a,b,a\n1,2,3\n",
+        "sound": b"b,a,c,c\n" + (b"x" * 995 + b",1,,\n\n") * 3,
+    }
+    for name, content in contents.items():
+        put(landing, name, content)
+    listing = files.list_files(spark, landing)
+    monkeypatch.setattr(Folder, "at", lambda *_: WithEndlessFile(os.fsencode(landing)))
+    monkeypatch.setattr(files, "MAX_TEXT_BYTES", 1000)
+    assert rows(files.read_csv_files(listing, landing, ["a"])) == [
+        *[(name, "too_large", None) for name in ("endless", "long field", "many fields")],
+        ("named twice", "malformed", None),
+        *[("sound", None, "1")] * 3,
+    ]
+
+
+def test_a_file_that_is_still_being_written_is_left(spark, landing, tmp_path, monkeypatch):
+    class WrittenMeanwhile(MountedFolder):
+        def open(self, path):
+            if path == b"resumed":
+                os.utime(landing / "resumed")
+            return super().open(path)
+
+    ages = {"done": 2, "fresh": 0, "fast clock": -0.5, "far ahead": -9000, "resumed": 2}
+    for name, hours_ago in ages.items():
+        put(landing, name, b"text", hours_ago)
+    archive = tmp_path / "archive"
+    folders = {landing: WrittenMeanwhile(os.fsencode(landing)), archive: Folder.at(spark, archive)}
+    monkeypatch.setattr(Folder, "at", lambda _, name: folders[name])
+    listing = files.list_files(spark, landing)
+    copied = files.archive_files(listing, landing, archive, quiet_for=timedelta(hours=1))
+    assert rows(copied, "file_name", "byte_count") == [("done", 4), ("far ahead", 4)]
+
+
+def test_a_corrected_file_is_staged_once_and_a_loaded_one_never_again(spark, landing, tmp_path):
+    loader = FundLoader(spark, tmp_path / "funds", frame("fund_attrs"))
+    listener = listeners.FundFileListener(spark, landing, tmp_path, loader, timedelta(hours=1))
+    for name in ("corrected", "left", "removed"):
+        put(landing, name, b"cut", hours_ago=5)
+    put(landing, "sound", fund_file({"stage_id": "1"}), hours_ago=5)
+    put(landing, "uploading", fund_file({"stage_id": "2"}))
+    listener.poll()
+
+    (landing / "removed").unlink()
+    put(landing, "sound", fund_file({"stage_id": "3"}), hours_ago=4)
+    put(landing, "corrected", fund_file({"stage_id": "4"}), hours_ago=4)
+    with stopping_before_commit("audit"):
+        listener.take_corrected()
+    put(landing, "corrected", fund_file({"stage_id": "5"}), hours_ago=3)
+    listener.take_corrected()
+
+    assert rows(loader.staged(), "stage_id") == [(1,), (4,)]
+    assert rows(listener.audit.read(), "file_name", "fault") == [
+        ("corrected", None),
+        *[(name, "malformed") for name in ("corrected", "left", "removed")],
+        ("sound", None),
+    ]
+    copies = sorted(file.read_bytes() for file in (tmp_path / "archive").rglob("corrected"))
+    assert copies == [fund_file({"stage_id": "4"}), b"cut"]
+
+
+@pytest.mark.parametrize(
+    ("folder", "root"), [("in", "in"), ("in/", "other/../in/out"), ("out/archive/new", "out")]
+)
+def test_a_listener_refuses_to_listen_to_its_own_output(spark, tmp_path, folder, root):
+    loader = FundLoader(spark, tmp_path / "funds", frame("fund_attrs"))
+    with pytest.raises(ValueError, match="its own files"):
+        listeners.FundFileListener(spark, f"file:{tmp_path}/{folder}", tmp_path / root, loader)
+    listeners.FundFileListener(spark, tmp_path / folder, tmp_path / "in-order", loader)
+
+
 def test_a_value_fits_its_type_exactly_or_not_at_all():
     cases = {
         "fund_id": {"-7": -7, "7.0": None, " 7": None, "9" * 19: None, "": None},
