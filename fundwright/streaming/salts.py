@@ -2,7 +2,8 @@
 
 A row in join state can never move to another task. So how a key is split is settled before its
 first row is stored, and kept with the checkpoint. Each start of a job counts the backlog that is
-waiting then, and splits the busy keys in it that the join has not met yet.
+waiting then, and splits the busy keys in it that the join has not met yet. The split keys add up
+over a job's life, so they are a table that both streams look up.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
+from fundwright.operators.intermediate import has_small_sources
 from fundwright.operators.joins import grid, helper_prefix, with_every_salt, with_one_salt
 from fundwright.operators.skew import MAX_BUSY_KEYS, key_hash, piece_count
 from fundwright.sources.tables import Table
@@ -23,6 +25,8 @@ from fundwright.sources.tables import Table
 ROWS_PER_PIECE = 250
 # An owner that has had a busy key may have more. Its other keys get at most so many pieces.
 OWNER_PIECES = 8
+# The most tasks in which one key's rows are looked up, if the list of split keys is shuffled.
+LIST_COPIES = 64
 
 # For the hash of a key or an owner, the pieces of the left and of the right side.
 Pieces = dict[int, list[int]]
@@ -41,7 +45,7 @@ class StreamSalts:
         self._checkpoint = checkpoint
         self._keys = list(keys)
         self._owner = list(owner or keys)
-        self._pieces: Pieces = {}
+        self._split: DataFrame | None = None
 
     def settle(self, left: DataFrame, right: DataFrame, foreseen: DataFrame | None = None) -> None:
         """Read the stored split, and add to it from the two streams' backlog.
@@ -53,35 +57,51 @@ class StreamSalts:
         table = Table(spark, f"{self._checkpoint}/salts", _STORED)
         keys, owners = self._of_backlog(left, right)
         if table.exists():
-            stored = dict(table.read().collect())
-            new = self._unmet(left, keys.keys() - stored.keys())
-            self._pieces = stored | {key: keys[key] for key in new}
-            if not new:
-                return
+            listed = table.read().where(F.col("hash").isin(list(keys))).collect()
+            unmet = self._unmet(left, keys.keys() - {row.hash for row in listed})
+            new = {key: keys[key] for key in unmet}
         else:
             if foreseen is not None:
                 for (owner,) in foreseen.selectExpr(key_hash(left, self._owner)).collect():
                     owners[owner][0] = OWNER_PIECES
-            self._pieces = owners | keys
-        rows = pa.table({"hash": list(self._pieces), "pieces": list(self._pieces.values())})
-        table.replace(spark.createDataFrame(rows, _STORED).coalesce(1))
+            new = owners | keys
+        if new or not table.exists():
+            rows = pa.table({"hash": list(new), "pieces": list(new.values())})
+            split = table.read().union(spark.createDataFrame(rows, _STORED))
+            table.replace(split.hint("rebalance"))
+        self._split = None if table.read().isEmpty() else table.read()
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The inner join. A split key's rows meet in a grid, each pair in exactly one cell."""
-        salt, lane = (helper_prefix(left, right) + name for name in ("salt", "lane"))
-        ways, lanes = grid(*(self._pieces_of_row(left, side) for side in (0, 1)))
+        own = helper_prefix(left, right)
+        salt, lane, pieces = (own + name for name in ("salt", "lane", "pieces"))
+        hashes = list(dict.fromkeys(key_hash(left, key) for key in (self._keys, self._owner)))
+        left, right = (self._with_pieces(side, pieces, hashes) for side in (left, right))
+        ways, lanes = grid(F.col(pieces)[0], F.col(pieces)[1])
         left = with_every_salt(with_one_salt(left, salt, ways, by="0"), lane, lanes)
         right = with_every_salt(with_one_salt(right, lane, lanes, by="0"), salt, ways)
-        cell = (F.col(salt) * lanes + F.col(lane)).cast("int")
-        left, right = (side.withColumn(salt, cell).drop(lane) for side in (left, right))
+        # The cell is part of the state's key, whose type must stay when the first key is split.
+        cell = F.coalesce((F.col(salt) * lanes + F.col(lane)).cast("int"), F.lit(0))
+        left, right = (side.withColumn(salt, cell).drop(lane, pieces) for side in (left, right))
         return left.join(right, [*self._keys, salt]).drop(salt)
 
-    def _pieces_of_row(self, rows: DataFrame, side: int) -> Column:
-        if not self._pieces:
-            return F.lit(1)
-        listed = f"map({', '.join(f'{key}L, {own[side]}' for key, own in self._pieces.items())})"
-        hashes = (key_hash(rows, columns) for columns in (self._keys, self._owner))
-        return F.coalesce(*(F.expr(f"try_element_at({listed}, {own})") for own in hashes), F.lit(1))
+    def _with_pieces(self, rows: DataFrame, name: str, hashes: Sequence[str]) -> DataFrame:
+        """Add column `name`: the pieces stored for the first of a row's `hashes` that has any."""
+        whole = F.array(F.lit(1), F.lit(1))
+        if self._split is None:
+            return rows.withColumn(name, whole)
+        # A list too long to broadcast is repeated, or it would draw each busy key into one task.
+        is_short = has_small_sources(self._split)
+        copies = F.lit(1 if is_short else min(piece_count(rows), LIST_COPIES))
+        listed, copy, sent_to = (f"{name}_{role}" for role in ("hash", "copy", "sent_to"))
+        split = with_every_salt(self._split, copy, copies)
+        split = F.broadcast(split) if is_short else split
+        rows = with_one_salt(rows, sent_to, copies, by="1")
+        found = [f"{name}{n}" for n in range(len(hashes))]
+        for own, column in zip(hashes, found):
+            is_listed = F.expr(f"{own} = {listed} AND {sent_to} = {copy}")
+            rows = rows.join(split.toDF(listed, column, copy), is_listed, "left").drop(listed, copy)
+        return rows.withColumn(name, F.coalesce(*found, whole)).drop(sent_to, *found)
 
     def _of_backlog(self, left: DataFrame, right: DataFrame) -> tuple[Pieces, Pieces]:
         """The pieces of the busiest keys that came since the last start, and of their owners."""

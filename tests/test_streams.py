@@ -13,6 +13,7 @@ from fundwright.defaults import EVENT_TOPIC, RUN_LIMIT
 from fundwright.functions.dates import OPEN_END, OPEN_START
 from fundwright.plans.events.routing import RoutingRules
 from fundwright.plans.events.telemetry import TelemetryLog
+from fundwright.sources.tables import Table
 from fundwright.sources.warehouse import Warehouse
 from fundwright.streaming.copies import thin_out
 from fundwright.streaming.loads import FileStaging, FundDimensionFeed
@@ -270,6 +271,25 @@ def test_a_bulk_switch_is_spread_and_an_ordinary_leg_is_stored_once(spark, tmp_p
     assert stored == 2000 + 8 + 300 and sum(per_task) == 2300 and max(per_task) < 1500
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_calm_job_can_split_a_key_at_a_later_start(spark, tmp_path, broadcast_bytes):
+    types = frame("lookups", [("switch", "tx_type", "40A", "SW", "S", "Switches")])
+    job, feed = SwitchPairing(spark, tmp_path / "job", types), Feed(spark, tmp_path, "fund_tx")
+    job.catch_up(feed.add(arrow_table("fund_tx", [switch_leg(1, "one", 1, -5)])))
+
+    # As if a long life of starts had split these, none of which comes again.
+    split = Table(spark, f"{job.checkpoint}/salts", "hash bigint, pieces array<int>")
+    split.replace(spark.range(50_000, numPartitions=1).selectExpr("id hash", "array(8, 1) pieces"))
+    bulk = [switch_leg(2, "bulk", n, 5 if n else -5) for n in range(2001)]
+    legs = arrow_table("fund_tx", [*bulk, switch_leg(1, "one", 2, 5)])
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        pairs = job.catch_up(feed.add(legs))
+    assert rows(pairs, "policy_id", "in_fund_id") == [(1, 2), *((2, n) for n in range(1, 2001))]
+    files = tmp_path.glob("job/pairs/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 1200
+    assert split.read().count() == 50_001
+
+
 def test_every_event_is_released_at_its_first_chance(spark, data_folder):
     first_chances = f"""
         WITH states AS ({expected_sql("run_states")}),
