@@ -51,9 +51,12 @@ def piece_count(df: DataFrame) -> int:
 
 
 def key_hash(df: DataFrame, keys: Sequence[str]) -> str:
-    """One number that stands for the values of `keys`, in the types that they have in `df`."""
+    """One number that stands for the values of `keys`, in the types that they have in `df`.
+
+    Another table may have wider types. A value that does not fit can match no row of `df`.
+    """
     types = dict(df.dtypes)
-    return f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
 
 
 def pieces_of_key(sample: DataFrame, key: str) -> Column:

@@ -308,3 +308,9 @@ def test_validation_names_the_missing_fields():
         (0, [], True),
         (1, ["name"], False),
     ]
+
+
+def test_a_lookup_may_hold_keys_that_do_not_fit_the_type_of_the_facts(as_if_large):
+    facts = frame("key int, n int", [(7, n) for n in range(200)])
+    lookup = frame("key bigint, name string", [(7, "busy"), (2**32 + 7, "too wide")])
+    assert rows(lookup_join(facts, lookup, ["key"]), "name") == [("busy",)] * 200
