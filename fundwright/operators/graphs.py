@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fundwright.operators.grouping import aggregate
 from fundwright.operators.intermediate import materialize
-from fundwright.operators.joins import lookup_join
-from fundwright.operators.skew import key_sample
+from fundwright.operators.joins import lookup_join, with_every_salt, with_one_salt
+from fundwright.operators.skew import key_hash, key_sample, pieces_of_key
 
 # Under one hash a star of any size is merged in two passes; under fresh ones it only halves.
 PASSES_PER_HASH = 3
@@ -91,16 +91,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     When changes shrink at just that rate, their remainder is added at once (Haveliwala and others,
     "Computing PageRank using power extrapolation", 2003).
     """
+    edges = edges.select("source", "target", "weight")
     ends = edges.selectExpr("stack(2, source, DOUBLE(weight), target, 0D) AS (node, weight)")
-    nodes = materialize(aggregate(ends, ["node"], outgoing="sum(weight)"))
-    links = materialize(
-        lookup_join(edges, nodes.toDF("source", "outgoing"), ["source"]).selectExpr(
-            "source AS node", "target", f"{damping}D * weight / outgoing AS share"
-        )
+    # The links never change, so those of a hub are dealt into its `ways` salts once for all steps.
+    ways = pieces_of_key(key_sample(edges.selectExpr("source AS node")), key_hash(ends, ["node"]))
+    nodes = materialize(aggregate(ends, ["node"], outgoing="sum(weight)").withColumn("ways", ways))
+    shares = lookup_join(edges, nodes.toDF("source", "outgoing", "ways"), ["source"]).selectExpr(
+        "source AS node", "target", f"{damping}D * weight / outgoing AS share", "ways"
     )
-    ranks = nodes.selectExpr("node", "outgoing", "1D AS score")
+    links = materialize(with_one_salt(shares, "salt", F.col("ways"), "target").drop("ways"))
+    ranks = nodes.selectExpr("*", "1D AS score")
     if ranks.isEmpty():
-        return ranks.drop("outgoing")
+        return ranks.select("node", "score")
 
     slowest, extrapolations, change = damping**STEPS_PER_PASS, 0, math.inf
     while change > tolerance:
@@ -115,19 +117,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
 
 def _pass_scores_on(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Take `STEPS_PER_PASS` steps, keeping the scores at the start as `before`."""
+    """Take `STEPS_PER_PASS` steps, keeping the scores at the start as `before`.
+
+    Scores meet links in a merge join. Left to itself, Spark would broadcast whichever looks small,
+    and so collect that whole table in the driver again and again.
+    """
     # What the links don't pass on is shared evenly. Any positive amount gives the same
     # proportions in the end; this one keeps the total steady, which converges fastest.
     even = ranks.selectExpr(f"avg(score * IF(outgoing > 0, {1 - damping}D, 1))").first()[0]
-    start = ranks.selectExpr("node", "outgoing", "score AS before", f"{even}D AS score")
+    start = ranks.selectExpr("node", "outgoing", "ways", "score AS before", f"{even}D AS score")
     for _ in range(STEPS_PER_PASS):
-        sent = lookup_join(links, ranks, ["node"], spread_by="target").selectExpr(
+        scores = with_every_salt(ranks, "salt", F.col("ways")).hint("merge")
+        sent = lookup_join(links, scores, ["node", "salt"], salted=False).selectExpr(
             "target AS node", "score * share AS score"
         )
         ranks = aggregate(
             start.unionByName(sent, allowMissingColumns=True),
             ["node"],
             outgoing="max(outgoing)",
+            ways="max(ways)",
             score="sum(score)",
             before="max(before)",
         )

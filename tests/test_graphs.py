@@ -1,14 +1,15 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from fundwright.catalog import expected_sql
+from fundwright.operators import graphs
 from fundwright.operators.graphs import page_rank, trace_roots
 from fundwright.plans.flows.holders import linked_groups
 from fundwright.plans.switches.queries import fund_switch_attraction
-from tests.support import frame, in_order, rows, run_sql
+from tests.support import configured, executed_plans, frame, in_order, rows, run_sql
 
 
 def solve_page_rank(edges, damping=0.85):
@@ -37,6 +38,28 @@ def test_page_rank_with_a_hub_a_closed_loop_and_dead_ends(as_if_large):
     assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges, damping=0.4), rel=1e-8)
 
 
+def test_page_rank_steps_send_neither_scores_nor_links_through_the_driver():
+    edges = [(n, (n * n + step) % 50, float(step)) for n in range(40) for step in (1, 2, 3)]
+    with executed_plans() as plans:
+        scores = page_rank(frame("source bigint, target bigint, weight double", edges), damping=0.4)
+    passes = [plan for plan in plans if "share#" in plan and "score#" in plan]
+    assert len(passes) > 1
+    assert sum("BroadcastExchange" in plan for plan in passes) == 0
+    assert dict(rows(scores)) == pytest.approx(solve_page_rank(edges, damping=0.4), rel=1e-8)
+
+
+def test_page_rank_spreads_the_links_of_a_hub_over_tasks(spark, as_if_large, monkeypatch):
+    joined, join = [], graphs.lookup_join
+    monkeypatch.setattr(
+        graphs, "lookup_join", lambda *args, **kw: joined.append(join(*args, **kw)) or joined[-1]
+    )
+    edges = spark.range(1, 4001).selectExpr("0L AS source", "id AS target", "1D AS weight")
+    with configured({"spark.sql.shuffle.partitions": "16"}):
+        page_rank(edges)
+        per_task = Counter(rows(joined[-1].selectExpr("spark_partition_id()")))
+    assert per_task.total() == 4000 and max(per_task.values()) < 4000 / 4
+
+
 def test_page_rank_of_no_edges_is_empty():
     assert rows(page_rank(frame("source bigint, target bigint, weight double"))) == []
 
